@@ -1,0 +1,12 @@
+"""Nested constants for query plans."""
+
+import json
+from typing import Any
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def constant(value: Any, data_type: str) -> Column:
+    """Lists and dicts as one typed literal, also when they are empty or nested."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
