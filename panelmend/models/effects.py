@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import SERIES
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.functions.series import count_present, loaded_numbers, mean_present
 from panelmend.operators.impute import gap_reason
 from panelmend.operators.panel import Panel

@@ -17,13 +17,18 @@ _RIDGE = 1e-4
 _COEFFICIENT_DIGITS = 7
 
 
-def fit_linear(examples: DataFrame, features: Sequence[Column], target: Column) -> Column:
-    """The least-squares prediction of ``target``; 0 if there is nothing to learn from."""
-    training = materialize(examples.select(_as_array(features), target.alias("label")))
-    lowest, highest = training.selectExpr("min(label)", "max(label)").first()
+def labelled(features: Sequence[Column], label: Column) -> list[Column]:
+    """The two columns of a training example: ``features`` as one array, and ``label``."""
+    values = F.array(*[feature.cast("double") for feature in features])
+    return [values.alias("features"), label.cast("double").alias("label")]
+
+
+def fit_linear(examples: DataFrame, features: Sequence[Column]) -> Column:
+    """The least-squares prediction from stored, ``labelled`` examples; 0 if there are none."""
+    lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.lit(lowest or 0.0)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_vectorized(training))
+    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_vectorized(examples))
     return _linear_form(features, model.coefficients, model.intercept)
 
 
@@ -34,9 +39,7 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column)
     small table of weights, so the data is read once however many steps the fit takes.
     """
     training = materialize(
-        examples.groupBy(_as_array(features), label.cast("double").alias("label"))
-        .count()
-        .orderBy("features", "label")
+        examples.groupBy(*labelled(features, label)).count().orderBy("features", "label")
     )
     per_label = dict(training.groupBy("label").sum("count").collect())
     if len(per_label) < 2:
@@ -45,10 +48,6 @@ def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column)
     return 1 / (1 + F.exp(-_linear_form(features, model.coefficients, model.intercept)))
 
 
-def _as_array(features: Sequence[Column]) -> Column:
-    return F.array(*[feature.cast("double") for feature in features]).alias("features")
-
-
 def _vectorized(training: DataFrame) -> DataFrame:
     return training.withColumn("features", array_to_vector(F.col("features")))
 

@@ -6,14 +6,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import SERIES
-from panelmend.functions.series import history, median_present
-from panelmend.models.fitting import fit_linear
+from panelmend.functions.frames import with_computed
+from panelmend.functions.series import history, mean_present, median_present, number_before
+from panelmend.models.fitting import fit_linear, labelled
 from panelmend.operators.impute import rule_estimate
 from panelmend.operators.panel import Panel
-from panelmend.policy import REACH
+from panelmend.policy import REACH, span
 from panelmend.reports.quality import SUSPICIOUS_FACTOR
+from panelmend.session import materialize
+
+# How many years back the figures lie that a prediction rests on.
+_AGES = range(1, 7)
 
-_HISTORY_YEARS = 6
 _TRAINING_YEARS = 3
 
 # On the log scale, how far from a series' level a figure may lie and still be believed.
@@ -30,9 +34,14 @@ def forecast(panel: Panel, year: int) -> DataFrame:
     panel = panel.registered()
     training_years = range(year - _TRAINING_YEARS, year)
     features = _features()
+    is_reach = F.col("family") == REACH
     miss = F.expr("ln(number) - level")
-    examples = _with_level(panel, training_years).where(F.abs(miss) < _BELIEVABLE)
-    predicted = F.exp(F.col("level") + fit_linear(examples, features, miss))
+    cases = _with_level(panel, training_years).where(F.abs(miss) < _BELIEVABLE)
+    examples = materialize(cases.select("family", *labelled(features, miss)))
+    correction = F.when(is_reach, fit_linear(examples.where(is_reach), features)).otherwise(
+        fit_linear(examples.where(~is_reach), features)
+    )
+    predicted = F.exp(F.col("level") + correction)
     return (
         _with_level(panel, range(year, year + 1))
         .select(
@@ -55,20 +64,22 @@ def scorecard(forecasts: DataFrame) -> DataFrame:
 
 
 def _with_level(panel: Panel, years: range) -> DataFrame:
+    """Cells with their ``level`` and, per year of age, a believable figure's deviation from it."""
     # The logarithm of a zero or a negative figure is null, which leaves it out.
-    logs = {f"log_{slot}": F.log(number) for slot, number in enumerate(history(_HISTORY_YEARS))}
-    return (
-        panel.cells(years, range(years[0] - _HISTORY_YEARS, years[-1] + 1))
-        .withColumns(logs)
-        .withColumn("level", median_present([F.col(name) for name in logs]))
+    logs = {f"log_{age}": F.log(number_before(age)) for age in _AGES}
+    cells = with_computed(panel.cells(years, span(years[0] - _AGES[-1], years[-1])), logs)
+    level = median_present([F.col(name) for name in logs])
+    return with_computed(cells, {"level": level}).selectExpr(
+        "*",
+        *[
+            f"IF(abs(log_{age} - level) < {_BELIEVABLE}D, log_{age} - level, NULL) AS off_{age}"
+            for age in _AGES
+        ],
     )
 
 
 def _features() -> list[Column]:
-    features = [F.col("family") == REACH]
-    for family_test in ("=", "!="):
-        for slot in range(_HISTORY_YEARS):
-            usable = f"family {family_test} '{REACH}' AND abs(log_{slot} - level) < {_BELIEVABLE}D"
-            features.append(F.expr(f"IF({usable}, log_{slot} - level, 0)"))
-            features.append(F.expr(f"IF({usable}, 1, 0)"))
-    return features
+    """The deviations, and the mean age of their years, which stands for the trend since then."""
+    deviations = [F.expr(f"coalesce(off_{age}, 0)") for age in _AGES]
+    mean_age = mean_present([F.expr(f"IF(off_{age} IS NULL, NULL, {age}D)") for age in _AGES])
+    return [*deviations, F.coalesce(mean_age, F.lit(0.0))]

@@ -16,7 +16,7 @@ from panelmend.functions.series import (
 )
 from panelmend.operators.cells import resolve_series
 from panelmend.operators.impute import gap_reason
-from panelmend.operators.panel import Panel, members
+from panelmend.operators.panel import Panel, members, spread
 from panelmend.operators.skew import HotKeys
 from panelmend.policy import DEFAULT_POLICY, Policy
 from panelmend.session import materialize
@@ -114,13 +114,14 @@ def _assign(profiles: DataFrame, groups: int, seed: int) -> DataFrame:
 
 def _gaps_and_reporters(panel: Panel, year: int) -> DataFrame:
     policy = panel.policy
+    size_entry = panel.indicators.measures.index(policy.size_code)
     sized = (
         panel.rows([year])
-        .withColumn("series", F.try_element_at("series_by_code", F.lit(policy.size_code)))
+        .withColumn("series", F.col("entries")[size_entry]["series"])
         .withColumn("size", latest_present(loaded_numbers(policy.window(year))))
     )
     needs_donor = gap_reason().isNotNull() & (count_present(history(policy.lookback)) == 0)
-    cells = panel.spread(sized).where(F.isnotnull("number") | needs_donor)
+    cells = spread(sized.drop("series")).where(F.isnotnull("number") | needs_donor)
     return cells.select(*SERIES, "zone", "size", "number")
 
 

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.operators.participation import track_records
 from panelmend.operators.skew import HotKeys
 from panelmend.policy import DEFAULT_POLICY, Policy

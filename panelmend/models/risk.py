@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.functions.codes import SERIES
+from panelmend.functions.codes import CELL, SERIES
+from panelmend.functions.frames import with_computed
 from panelmend.functions.series import count_present, history, median_present, only_positive
 from panelmend.models.fitting import fit_logistic
 from panelmend.operators.panel import Panel
@@ -56,7 +57,8 @@ def override_risk(panel: Panel, overrides: DataFrame, years: range) -> DataFrame
     }
 
     def figures_of(wanted: range) -> DataFrame:
-        cells = panel.registered().cells(wanted).where("number IS NOT NULL").withColumns(described)
+        cells = panel.registered().cells(wanted).where("number IS NOT NULL")
+        cells = with_computed(cells, described).select(*CELL, "number", *described)
         return with_overridden(cells, overrides.where(F.col("kpi_year").isin(*wanted)))
 
     far = _FACTOR_STEPS[-1]

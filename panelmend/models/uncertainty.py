@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import SERIES
 from panelmend.functions.draws import normal, uniform
 from panelmend.functions.figures import total
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.functions.series import history, median_present
 from panelmend.operators.impute import impute
 from panelmend.operators.panel import Panel

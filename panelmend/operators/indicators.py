@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import published_code
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant, one_row
 from panelmend.policy import DEFAULT_POLICY, REACH, STATUS, Policy
 
 # The catalogue describes one questionnaire, so it does not grow with the data. Its codes become
@@ -48,11 +48,9 @@ class Indicators:
         """The codes of one family."""
         return [code for code in self.families if self.families[code] == family]
 
-    def each(self, codes: list[str] | None = None) -> Column:
-        """A generator that repeats a row per measure, or per code given, adding code and family."""
-        codes = self.measures if codes is None else codes
-        entries = [{"kpi_code": code, "family": self.families.get(code)} for code in codes]
-        return F.inline(constant(entries, "array<struct<kpi_code: string, family: string>>"))
+    def family_map(self, codes: list[str]) -> Column:
+        """A literal map from each of ``codes``, in their order, to its family."""
+        return constant({code: self.families.get(code) for code in codes}, "map<string, string>")
 
     def group(
         self,
@@ -67,7 +65,8 @@ class Indicators:
         Each measure, or each of ``codes``, gets an extra row of nulls for every combination of
         levels. Aggregates must therefore count the values of a column rather than rows.
         """
-        groups = rows.sparkSession.range(1, numPartitions=1).select(self.each(codes))
+        families = self.family_map(self.measures if codes is None else codes)
+        groups = one_row(rows.sparkSession).select(F.explode(families).alias("kpi_code", "family"))
         for name, level in levels.items():
             groups = groups.withColumn(name, F.explode(F.lit(list(level))))
         keys = [*levels, "kpi_code", "family"] if with_family else [*levels, "kpi_code"]
@@ -76,7 +75,7 @@ class Indicators:
 
 def classify(catalog: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """One row per code with a family, with its published code and the size of that family."""
-    named = catalog.sparkSession.range(1, numPartitions=1).select(
+    named = one_row(catalog.sparkSession).select(
         F.explode(constant(list(policy.named_families), "array<string>")).alias("kpi_code")
     )
     return (

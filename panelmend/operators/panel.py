@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.functions.series import number_before
 from panelmend.operators.cells import gather_slots, saves_with_text, year_slots
 from panelmend.operators.indicators import Indicators
@@ -74,17 +74,26 @@ class Panel:
             registry=self.registry.join(registry_keys, "kpi_don_code", "semi"),
         )
 
-    def rows(self, years: Sequence[int], loaded: range | None = None) -> DataFrame:
+    def cells(
+        self, years: Sequence[int], loaded: range | None = None, codes: list[str] | None = None
+    ) -> DataFrame:
+        """Every cell of ``years``, gaps included: ``rows`` followed by ``spread``."""
+        return spread(self.rows(years, loaded, codes))
+
+    def rows(
+        self, years: Sequence[int], loaded: range | None = None, codes: list[str] | None = None
+    ) -> DataFrame:
         """One row per panel row of ``years``.
 
-        Each has the registry's columns, ``registered``, ``submitted``, ``submitted_governance``
-        and ``series_by_code``, a map to the entity's series over the ``loaded`` years. By default
-        those reach back as far as the policy lets a fill look.
+        Each has the registry's columns, ``registered``, ``submitted``, ``submitted_governance`` and
+        ``entries``: for each measure in turn, or each of ``codes``, the entity's series over the
+        ``loaded`` years. By default those reach back as far as the policy lets a fill look.
         """
         loaded = loaded or span(min(years) - self.policy.lookback, max(years))
         wanted = [{"kpi_year": year, "slot": loaded.index(year)} for year in years]
         return self._rows(
-            loaded, year_slots(loaded), constant(wanted, "array<struct<kpi_year: int, slot: int>>")
+            self._records(loaded, year_slots(loaded), codes),
+            constant(wanted, "array<struct<kpi_year: int, slot: int>>"),
         )
 
     def rows_as_of(self, year: int, cutoffs: Sequence[date]) -> DataFrame:
@@ -103,63 +112,57 @@ class Panel:
             for block, cutoff in enumerate(cutoffs, start=1)
         ]
         return self._rows(
-            loaded, slots, constant(wanted, "array<struct<kpi_year: int, slot: int, cutoff: date>>")
+            self._records(loaded, slots),
+            constant(wanted, "array<struct<kpi_year: int, slot: int, cutoff: date>>"),
         )
 
-    def spread(self, rows: DataFrame, codes: list[str] | None = None) -> DataFrame:
-        """One cell per row of ``rows`` and measure, or per row and each of ``codes``.
-
-        A cell adds ``kpi_code``, ``family``, its ``series`` and its own ``number``.
-        """
-        return (
-            rows.select("*", self.indicators.each(codes))
-            .withColumn("series", F.try_element_at("series_by_code", F.col("kpi_code")))
-            .withColumn("number", number_before(0))
-            .drop("series_by_code")
-        )
-
-    def cells(
-        self, years: Sequence[int], loaded: range | None = None, codes: list[str] | None = None
-    ) -> DataFrame:
-        """Every cell of ``years``, gaps included: ``rows`` followed by ``spread``."""
-        return self.spread(self.rows(years, loaded), codes)
-
-    def _rows(self, loaded: range, slots: list[str], wanted: Column) -> DataFrame:
-        rows = self._entities(loaded, slots).select("*", F.inline(wanted))
+    def _rows(self, records: DataFrame, wanted: Column) -> DataFrame:
         in_panel = "registered" if self.registered_only else "registered OR answered[slot]"
-        flags = {
-            "submitted": _is_set(self.policy.submitted_flag),
-            "submitted_governance": _is_set(self.policy.governance_flag),
-        }
+        flags = {name: F.expr(f"{name}[slot] <=> 1") for name in self._flags()}
+        rows = records.select("*", F.inline(wanted))
         return rows.where(in_panel).withColumns(flags).drop("answered")
 
-    def _entities(self, loaded: range, slots: list[str]) -> DataFrame:
-        indicators = self.indicators
-        codes = indicators.measures if self.registered_only else indicators.classified
-        # The two flags gate fills even where the catalogue gives them no family.
-        flags = sorted({self.policy.submitted_flag, self.policy.governance_flag} - set(codes))
-        series = gather_slots(saves_with_text(self.values, codes + flags, loaded), slots)
+    def _records(self, loaded: range, slots: list[str], codes: list[str] | None = None) -> DataFrame:
+        """One row per entity, from a single aggregation over its series and its registry row."""
+        code = F.col("kpi_code")
+        classified, flags = self.indicators.classified, self._flags()
+        codes = self.indicators.measures if codes is None else codes
+        # The flags gate fills even where the catalogue gives them no family.
+        needed = {*codes, *flags.values(), *([] if self.registered_only else classified)}
+        series = gather_slots(saves_with_text(self.values, sorted(needed), loaded), slots)
+        reported = F.collect_list(F.when(code.isin(codes), F.struct(code, "series")))
         answered = ", ".join(
             f"bool_or(has_family AND series[{slot}] IS NOT NULL)" for slot in range(len(slots))
         )
+        entries = F.expr(
+            """map_values(map_zip_with(families, reported, (kpi_code, family, series) ->
+                   named_struct('kpi_code', kpi_code, 'family', family, 'series', series)))"""
+        )
         return (
             series.unionByName(members(self.registry), allowMissingColumns=True)
             .repartition("doncode")
-            .withColumn("has_family", ~F.col("kpi_code").isin(flags))
+            .withColumn("has_family", ~code.isin(sorted(needed - set(classified))))
             .groupBy("doncode")
             .agg(
                 F.expr("count(registered) > 0 AS registered"),
-                F.expr("max(nso_don_name) AS nso_don_name"),
-                F.expr("max(zone) AS zone"),
-                F.expr("max(iso_3) AS iso_3"),
+                *[F.max(name).alias(name) for name in ("nso_don_name", "zone", "iso_3")],
+                *[F.max(F.when(code == flag, F.col("series"))).alias(n) for n, flag in flags.items()],
                 F.expr(f"array({answered}) AS answered"),
-                F.expr(
-                    """map_from_entries(collect_list(struct(kpi_code, series))
-                                        FILTER (WHERE series IS NOT NULL)) AS series_by_code"""
-                ),
+                F.map_from_entries(reported).alias("reported"),
+                self.indicators.family_map(codes).alias("families"),
             )
+            .withColumn("entries", entries)
+            .drop("reported", "families")
         )
 
+    def _flags(self) -> dict[str, str]:
+        return {
+            "submitted": self.policy.submitted_flag,
+            "submitted_governance": self.policy.governance_flag,
+        }
+
 
-def _is_set(flag: str) -> Column:
-    return F.get(F.try_element_at("series_by_code", F.lit(flag)), "slot").eqNullSafe(1)
+def spread(rows: DataFrame) -> DataFrame:
+    """One cell per entry of each panel row: ``kpi_code``, ``family``, ``series`` and ``number``."""
+    cells = rows.selectExpr("* EXCEPT (entries)", "inline(entries)")
+    return cells.withColumn("number", number_before(0))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.operators.attempts import ATTEMPT_ORDER, is_accepted, latest_accepted
 from panelmend.operators.skew import HotKeys
 

@@ -12,7 +12,7 @@ from panelmend.functions.series import (
     mean_present,
 )
 from panelmend.operators.impute import SECTION, UNSUBMITTED, gap_reason, rule_estimate
-from panelmend.operators.panel import Panel
+from panelmend.operators.panel import Panel, spread
 from panelmend.policy import REACH, span
 
 
@@ -59,7 +59,7 @@ def forced(panel: Panel, forced_entities: DataFrame, year: int) -> DataFrame:
     # A gap in the last year has no later numbers, so there this is the standard estimate.
     estimate = rule_estimate(history(panel.policy.lookback), averaged=loaded_numbers(window))
     allowed = F.col("forced") | ((F.col("kpi_year") == year) & gap_reason().isNotNull())
-    return panel.spread(rows).select(
+    return spread(rows).select(
         *CELL,
         "forced",
         F.col("number").alias("original"),

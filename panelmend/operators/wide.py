@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import holds_dates, row_key
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.functions.parsing import moment_of, number_of
 from panelmend.operators.cells import saves_with_text
 from panelmend.operators.panel import Panel, member_years

@@ -15,6 +15,9 @@ from panelmend.operators.panel import Panel
 from panelmend.operators.published import published_cells, rows_of_measures
 from panelmend.operators.release import SOURCE_IMPUTED, prepare
 
+# With this many lots per measure, an interval's width is off by about 2% at random.
+_LOTS = 1024
+
 
 def predictions(panel: Panel, years: range) -> DataFrame:
     """Each reported cell that has a history, with what each of the two methods would have said."""
@@ -51,23 +54,32 @@ def backtest(panel: Panel, years: range) -> DataFrame:
 def method_gap_interval(panel: Panel, years: range, resamples: int, seed: int) -> DataFrame:
     """Per measure, the mean's error less the carry-forward's, with a 95% bootstrap interval.
 
-    This is the Poisson bootstrap: a resample takes each case a Poisson(1) number of times. Every
-    task adds up all resamples of its own cases, so only those sums are shuffled.
+    This is the Poisson bootstrap: a resample takes each case a Poisson(1) number of times. Cases
+    are first dealt at random into lots that share their draws. That leaves the spread of the mean
+    as it is, and the cost of resampling no longer grows with the number of cases.
     """
     actual = F.col("actual")
     gap = relative_error(F.col(MEAN), actual) - relative_error(F.col(CARRY_FORWARD), actual)
-    cases = predictions(panel, years).select(
-        "kpi_code", gap.alias("gap"), F.xxhash64(F.lit(seed), *CELL).alias("case")
+    # Decimal sums within a lot and a fixed order of lots make a rerun agree to the last digit.
+    exact_sum = F.sum(gap.cast("decimal(18, 17)")).cast("double")
+    lots = (
+        predictions(panel, years)
+        .groupBy("kpi_code", F.floor(uniform(F.lit(seed), *CELL) * _LOTS).alias("lot"))
+        .agg(F.count("*").alias("size"), exact_sum.alias("gaps"))
+        .repartition(len(panel.indicators.measures), "kpi_code")
+        .sortWithinPartitions("kpi_code", "lot")
     )
     # Resample 0 is the sample itself.
     times = F.when(F.col("resample") == 0, 1).otherwise(poisson_one(F.col("chance")))
     means = (
-        cases.repartition(int(cases.sparkSession.conf.get("spark.sql.shuffle.partitions")), "case")
-        .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("chance", uniform("case", "resample"))
+        lots.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("chance", uniform(F.lit(seed), "lot", "resample"))
         .withColumn("times", times)
         .groupBy("kpi_code", "resample")
-        .agg(F.sum("times").alias("cases"), F.expr("try_divide(sum(times * gap), sum(times)) AS gap"))
+        .agg(
+            F.expr("sum(times * size) AS cases"),
+            F.expr("try_divide(sum(times * gaps), sum(times * size)) AS gap"),
+        )
     )
     interval = F.expr("percentile(gap, array(0.025, 0.975)) FILTER (WHERE resample > 0)")
     return means.groupBy("kpi_code").agg(

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import holds_dates
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant
 from panelmend.functions.series import loaded_numbers
 from panelmend.functions.times import utc_clock
 from panelmend.operators.cells import resolve_cells

@@ -19,7 +19,7 @@ from panelmend.operators.impute import (
     rule_estimate,
     was_filled,
 )
-from panelmend.operators.panel import Panel
+from panelmend.operators.panel import Panel, spread
 from panelmend.operators.release import prepare, tag
 from panelmend.operators.variants import column_gated
 
@@ -69,7 +69,7 @@ def by_lookback(panel: Panel, year: int, longest: int) -> DataFrame:
 
 def by_vintage(panel: Panel, year: int, cutoffs: Sequence[date]) -> DataFrame:
     """The release's totals as they stood at each cutoff, with the ``revision`` since the last."""
-    cells = panel.spread(panel.rows_as_of(year, cutoffs))
+    cells = spread(panel.rows_as_of(year, cutoffs))
     release = tag(fill_gaps(cells, rule_estimate(history(panel.policy.lookback))))
     previous_total = F.lag("total").over(Window.partitionBy("kpi_code").orderBy("cutoff"))
     return (

@@ -10,7 +10,7 @@ import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,7 +92,7 @@ class Table:
         if stored_schema is None:
             raise FileNotFoundError(f"there is no table at {self.location.path}")
         schema = StructType.fromJson(stored_schema)
-        columns = schema.fieldNames()
+        columns = [f"`{name.replace('`', '``')}`" for name in schema.fieldNames()]
         rows = self.location.spark.read.load(
             [(self.location / folder).path for folder in folders],
             self.file_format,
@@ -100,7 +100,7 @@ class Table:
             basePath=self.location.path,
             **self.options,
         )
-        return self._resolve(rows, sorted({_version_of(f) for f in folders})).select(columns)
+        return self._resolve(rows, sorted({_version_of(f) for f in folders})).selectExpr(*columns)
 
     def _resolve(self, rows: DataFrame, versions: list[int]) -> DataFrame:
         return rows
@@ -159,7 +159,7 @@ class KeyedTable(Table):
     precedence: Sequence[str] = ()
 
     def upsert(self, rows: DataFrame, batch: int | str | None = None) -> None:
-        """Insert or update ``rows``, which must hold each key at most once."""
+        """Insert or update ``rows``, which must hold each key at most once and none with a null."""
         self.append(rows, batch)
 
     def _resolve(self, rows: DataFrame, versions: list[int]) -> DataFrame:
@@ -168,14 +168,16 @@ class KeyedTable(Table):
         # Only keys that were upserted are compared; the bulk of the table passes straight through.
         base = rows.where(F.col(_VERSION) == versions[0])
         upserted = rows.where(F.col(_VERSION) > versions[0])
-        touched = upserted.select(F.struct(*self.key).alias("touched"))
-        is_touched = F.struct(*self.key) == F.col("touched")
-        rank = F.struct(*map(F.expr, self.precedence), _VERSION)
+        key = list(self.key)
+        touched = upserted.select(key)
         contenders = upserted
         if self.precedence:
-            contenders = upserted.unionByName(base.join(touched, is_touched, "semi"))
-        winners = contenders.groupBy(*self.key).agg(F.max_by(F.struct("*"), rank).alias("row"))
-        return base.join(touched, is_touched, "anti").unionByName(winners.select("row.*"))
+            contenders = upserted.unionByName(base.join(touched, key, "semi"))
+        # A key has one row per version at most, so its partition of this window is small.
+        best_first = [F.expr(rank).desc() for rank in (*self.precedence, _VERSION)]
+        place = F.row_number().over(Window.partitionBy(key).orderBy(best_first))
+        winners = contenders.withColumn("_place", place).where("_place = 1").drop("_place")
+        return base.join(touched, key, "anti").unionByName(winners)
 
 
 def output_folder(spark: SparkSession, out: str | None, purpose: str) -> Location:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from panelmend.folders import Location
 from panelmend.functions.codes import PUBLISHED_SUFFIX
-from panelmend.functions.literals import constant
+from panelmend.functions.frames import constant, one_row
 from panelmend.operators.indicators import Indicators
 from panelmend.policy import DEFAULT_POLICY, Policy
 from panelmend.service.calls import Service, query_string
@@ -29,7 +29,7 @@ _PULL_PREFIX = "pull="
 
 def single_page(spark: SparkSession) -> DataFrame:
     """The pages of a service that answers for all entities at once."""
-    return spark.range(1, numPartitions=1).selectExpr("CAST(NULL AS bigint) AS page_id")
+    return one_row(spark).selectExpr("CAST(NULL AS bigint) AS page_id")
 
 
 def known_pages(landed: DataFrame) -> DataFrame:

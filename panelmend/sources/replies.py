@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL
 from panelmend.functions.figures import total, whole
+from panelmend.functions.frames import with_computed
 from panelmend.functions.parsing import moment_of, number_of
 from panelmend.operators.attempts import is_accepted
 from panelmend.operators.skew import HotKeys
@@ -60,10 +61,8 @@ def parse(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFram
         """IF(damage IS NULL AND seal = xxhash64(body) AND array_size(arrays) = 1
               AND NOT exists(get(arrays, 0), element -> element IS NULL), get(arrays, 0), NULL)"""
     )
-    # Behind a generator the body is parsed once; a projection would be copied into each filter.
-    return replies.select("*", F.inline(F.array(parsed))).select(
-        *replies.columns, elements.alias("elements")
-    )
+    opened = with_computed(replies, {"parsed": parsed}).select("*", "parsed.*")
+    return opened.select(*replies.columns, elements.alias("elements"))
 
 
 def catalog(replies: DataFrame) -> DataFrame:
