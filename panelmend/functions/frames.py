@@ -18,6 +18,11 @@ def one_row(spark: SparkSession) -> DataFrame:
     return spark.range(1, numPartitions=1).drop("id")
 
 
+def quoted(name: str) -> str:
+    """A column name that Spark takes literally, even with dots or spaces in it."""
+    return f"`{name.replace('`', '``')}`"
+
+
 def with_computed(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly ``columns`` so that each is worked out only once per row.
 

@@ -13,7 +13,7 @@ from panelmend.operators.impute import rule_estimate
 from panelmend.operators.panel import Panel
 from panelmend.policy import REACH, span
 from panelmend.reports.quality import SUSPICIOUS_FACTOR
-from panelmend.session import materialize
+from panelmend.session import materialize, side_by_side
 
 # How many years back the figures lie that a prediction rests on.
 _AGES = range(1, 7)
@@ -38,10 +38,12 @@ def forecast(panel: Panel, year: int) -> DataFrame:
     miss = F.expr("ln(number) - level")
     cases = _with_level(panel, training_years).where(F.abs(miss) < _BELIEVABLE)
     examples = materialize(cases.select("family", *labelled(features, miss)))
-    correction = F.when(is_reach, fit_linear(examples.where(is_reach), features)).otherwise(
-        fit_linear(examples.where(~is_reach), features)
+    for_reach, for_others = side_by_side(
+        examples.sparkSession,
+        lambda: fit_linear(examples.where(is_reach), features),
+        lambda: fit_linear(examples.where(~is_reach), features),
     )
-    predicted = F.exp(F.col("level") + correction)
+    predicted = F.exp(F.col("level") + F.when(is_reach, for_reach).otherwise(for_others))
     return (
         _with_level(panel, range(year, year + 1))
         .select(

@@ -58,7 +58,10 @@ def cluster_peers(
         grouped.join(F.broadcast(centres), "peer_group")
         .unionByName(entities.where("profile IS NULL"), allowMissingColumns=True)
         .selectExpr(
-            "doncode", "profile IS NOT NULL AS complete", "peer_group", f"sqrt({squares}) AS distance"
+            "doncode",
+            "profile IS NOT NULL AS complete",
+            "peer_group",
+            f"sqrt({squares}) AS distance",
         )
     )
 

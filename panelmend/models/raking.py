@@ -60,7 +60,8 @@ def raked_weights(
     if few_zones:
         weighted = responders.join(F.broadcast(zone_factors), "area")
     else:
-        weighted = HotKeys.find(responders, ["area"]).join(responders, zone_factors, "inner", "doncode")
+        hot = HotKeys.find(responders, ["area"])
+        weighted = hot.join(responders, zone_factors, "inner", spread_by="doncode")
     history_factor = F.get(constant(factors.tolist(), "array<double>"), "history")
     return weighted.select(
         "doncode", "area.zone", "history", (F.col("zone_factor") * history_factor).alias("weight")

@@ -49,7 +49,7 @@ def pooled_totals(panel: Panel, year: int, draws: int, seed: int) -> DataFrame:
         .groupBy("kpi_code", "draw")
         .agg(F.count("*").alias("cells"), F.sum(_drawn_figure(seed)).alias("drawn"))
     )
-    both = per_draw.unionByName(cells.select("kpi_code", "number", "filled"), allowMissingColumns=True)
+    both = per_draw.unionByName(cells, allowMissingColumns=True)
     pooled = total("number") + F.coalesce(F.avg("drawn"), F.lit(0.0))
     std_error = F.sqrt(F.coalesce(F.var_samp("drawn"), F.lit(0.0)) * (1 + 1 / draws))
     margin = std_error * _t_quantile(0.975, draws - 1)

@@ -5,9 +5,10 @@ feed that saves one cell millions of times leaves each task as a single row.
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, SERIES
@@ -48,24 +49,25 @@ def resolve_cells(
 def resolve_series(values: DataFrame, codes: Sequence[str], years: range) -> DataFrame:
     """One row per entity and code that has a text in ``years``, with its ``series``.
 
-    ``slot`` points at the last year. See ``panelmend.functions.series`` for both columns.
+    See ``panelmend.functions.series`` for what a series holds and how to read it.
     """
-    series = gather_slots(saves_with_text(values, codes, years), year_slots(years))
-    return series.withColumn("slot", F.lit(len(years) - 1))
+    firsts = _first_readings([f"kpi_year = {year}" for year in years])
+    return _readings(values, codes, years).groupBy(*SERIES).agg(firsts.alias("series"))
 
 
-def year_slots(years: range) -> list[str]:
-    """For each year, the SQL condition that picks its saves."""
-    return [f"kpi_year = {year}" for year in years]
-
-
-def gather_slots(saves: DataFrame, slots: Sequence[str]) -> DataFrame:
-    """Per entity and code, a ``series`` of the first save that meets each SQL condition."""
-    firsts = ", ".join(f"min_by(reading, seq) FILTER (WHERE {slot})" for slot in slots)
+def resolve_series_as_of(
+    values: DataFrame, codes: Sequence[str], years: range, cutoffs: Sequence[date]
+) -> DataFrame:
+    """Series with one block of ``years`` per cutoff, from what was saved before that day in UTC."""
+    firsts = _first_readings([f"saved_at < TIMESTAMP '{day} 00:00:00Z'" for day in cutoffs])
+    blocks = [f"in_{year}[{block}]" for block in range(len(cutoffs)) for year in years]
     return (
-        saves.withColumn("reading", F.coalesce(number_of("value"), F.lit(float("nan"))))
+        _readings(values, codes, years)
+        .groupBy(*CELL)
+        .agg(firsts.alias("by_cutoff"))
         .groupBy(*SERIES)
-        .agg(F.expr(f"array({firsts}) AS series"))
+        .agg(*[F.expr(f"max(IF(kpi_year = {y}, by_cutoff, NULL)) AS in_{y}") for y in years])
+        .selectExpr(*SERIES, f"array({', '.join(blocks)}) AS series")
     )
 
 
@@ -93,3 +95,13 @@ def value_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
         for origin, rows in tables.items()
     ]
     return reduce(lambda ledger, part: ledger.unionByName(part, allowMissingColumns=True), parts)
+
+
+def _readings(values: DataFrame, codes: Sequence[str], years: range) -> DataFrame:
+    reading = F.coalesce(number_of("value"), F.lit(float("nan")))
+    return saves_with_text(values, codes, years).withColumn("reading", reading)
+
+
+def _first_readings(conditions: Sequence[str]) -> Column:
+    firsts = [f"min_by(reading, seq) FILTER (WHERE {condition})" for condition in conditions]
+    return F.expr(f"array({', '.join(firsts)})")

@@ -13,8 +13,9 @@ from panelmend.functions.figures import delta, percent_change, total
 from panelmend.operators.attempts import is_accepted
 from panelmend.operators.indicators import Indicators
 from panelmend.operators.panel import Panel
-from panelmend.operators.published import snapshot
+from panelmend.operators.published import is_measure, published_cells, snapshot
 from panelmend.operators.release import corrected
+from panelmend.policy import span
 
 
 def compare(
@@ -22,7 +23,7 @@ def compare(
 ) -> DataFrame:
     """The cells of ``measures`` in the release of ``year``, each with its ``published_value``."""
     cells = release.where(F.col("kpi_code").isin(*measures)).select(*CELL, "value", "source")
-    return cells.join(snapshot(published, measures, year), CELL, "left")
+    return cells.join(snapshot(published, measures, year), CELL, "left").drop("published_source")
 
 
 def compare_corrected(
@@ -98,6 +99,30 @@ def describe_changes(
     )
 
 
+def mistagged(
+    release: DataFrame, published: DataFrame, measures: Sequence[str], year: int
+) -> DataFrame:
+    """The cells whose public figure is right but whose public source tag is not."""
+    return (
+        release.join(snapshot(published, measures, year), CELL)
+        .where("value = published_value AND NOT source <=> published_source")
+        .select(*SERIES, "value", "source", "published_source")
+    )
+
+
+def left_behind(panel: Panel, published: DataFrame, year: int) -> DataFrame:
+    """The public figures of ``year`` that lie outside its release, with the ``reason``."""
+    figures = published_cells(published.where((F.col("kpi_year") == year) & F.isnotnull("value")))
+    released = is_measure(panel.indicators.measures)
+    retired = figures.where(~released).withColumn("reason", F.lit("no_measure"))
+    vanished = (
+        figures.where(released)
+        .join(panel.rows([year], span(year, year), codes=[]), "doncode", "anti")
+        .withColumn("reason", F.lit("not_in_panel"))
+    )
+    return retired.unionByName(vanished).select(*SERIES, "value", "reason")
+
+
 def impact_on_totals(
     release: DataFrame, published: DataFrame, indicators: Indicators, year: int
 ) -> DataFrame:

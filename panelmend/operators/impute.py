@@ -85,6 +85,13 @@ def eligible_gaps(panel: Panel, year: int) -> DataFrame:
     return panel.registered().cells([year]).withColumns(described).where("reason IS NOT NULL")
 
 
+def expiring(panel: Panel, year: int) -> DataFrame:
+    """The filled cells of ``year`` that rest only on the oldest year of the look-back."""
+    oldest, *later = history(panel.policy.lookback)
+    only_oldest = oldest.isNotNull() & (count_present([oldest, *later]) == 1)
+    return impute(panel.registered(), [year]).where(was_filled() & only_oldest)
+
+
 def lineage(panel: Panel, year: int) -> DataFrame:
     """One row per filled cell of ``year`` and earlier cell that it used, with that one's weight."""
     earlier_years = panel.policy.window(year)[:-1]

@@ -15,10 +15,31 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.frames import constant
 from panelmend.functions.series import number_before
-from panelmend.operators.cells import gather_slots, saves_with_text, year_slots
+from panelmend.operators.cells import resolve_series, resolve_series_as_of
 from panelmend.operators.indicators import Indicators
 from panelmend.policy import DEFAULT_POLICY, Policy, span
 
+# An entity's record, aggregated from its series and its row in the registry.
+_RECORD = (
+    "count(registered) > 0 AS registered",
+    "max(nso_don_name) AS nso_don_name",
+    "max(zone) AS zone",
+    "max(iso_3) AS iso_3",
+    """map_from_entries(collect_list(struct(kpi_code, series)) FILTER (WHERE series IS NOT NULL))
+       AS reported""",
+)
+
+# One entry per wanted code, reported or not. The keys of the first map come first, in their order.
+_ENTRIES = """
+    slice(map_values(map_zip_with(wanted, reported, (code, family, series) ->
+              named_struct('kpi_code', code, 'family', family, 'series', series))),
+          1, size(wanted)) AS entries"""
+
+# The slots in which the entity is a panel row.
+_OWN_SLOTS = """
+    filter(slots, s -> registered OR exists(map_entries(reported), answer ->
+        answer.value[s.slot] IS NOT NULL AND map_contains_key(classified, answer.key)))"""
+
 
 def members(registry: DataFrame) -> DataFrame:
     """The registry under the column names that the other tables and the reports use."""
@@ -90,77 +111,57 @@ class Panel:
         ``loaded`` years. By default those reach back as far as the policy lets a fill look.
         """
         loaded = loaded or span(min(years) - self.policy.lookback, max(years))
-        wanted = [{"kpi_year": year, "slot": loaded.index(year)} for year in years]
-        return self._rows(
-            self._records(loaded, year_slots(loaded), codes),
-            constant(wanted, "array<struct<kpi_year: int, slot: int>>"),
-        )
+        codes = self.indicators.measures if codes is None else codes
+        series = resolve_series(self.values, self._codes_to_load(codes), loaded)
+        slots = [{"kpi_year": year, "slot": loaded.index(year)} for year in years]
+        return self._rows(series, codes, constant(slots, "array<struct<kpi_year: int, slot: int>>"))
 
     def rows_as_of(self, year: int, cutoffs: Sequence[date]) -> DataFrame:
-        """The panel rows of ``year`` as they stood at 00:00 UTC of each ``cutoff``.
-
-        A series holds one block of years per cutoff, so the saves are read only once.
-        """
-        loaded = self.policy.window(year)
+        """The panel rows of ``year`` as they stood at 00:00 UTC of each ``cutoff``."""
+        loaded, codes = self.policy.window(year), self.indicators.measures
+        series = resolve_series_as_of(self.values, self._codes_to_load(codes), loaded, cutoffs)
         slots = [
-            f"{slot} AND saved_at < TIMESTAMP '{cutoff:%Y-%m-%d} 00:00:00Z'"
-            for cutoff in cutoffs
-            for slot in year_slots(loaded)
-        ]
-        wanted = [
-            {"kpi_year": year, "slot": block * len(loaded) - 1, "cutoff": cutoff.isoformat()}
+            {"cutoff": cutoff.isoformat(), "slot": block * len(loaded) - 1}
             for block, cutoff in enumerate(cutoffs, start=1)
         ]
-        return self._rows(
-            self._records(loaded, slots),
-            constant(wanted, "array<struct<kpi_year: int, slot: int, cutoff: date>>"),
-        )
-
-    def _rows(self, records: DataFrame, wanted: Column) -> DataFrame:
-        in_panel = "registered" if self.registered_only else "registered OR answered[slot]"
-        flags = {name: F.expr(f"{name}[slot] <=> 1") for name in self._flags()}
-        rows = records.select("*", F.inline(wanted))
-        return rows.where(in_panel).withColumns(flags).drop("answered")
+        return self._rows(series, codes, constant(slots, "array<struct<cutoff: date, slot: int>>"))
 
-    def _records(self, loaded: range, slots: list[str], codes: list[str] | None = None) -> DataFrame:
-        """One row per entity, from a single aggregation over its series and its registry row."""
-        code = F.col("kpi_code")
-        classified, flags = self.indicators.classified, self._flags()
-        codes = self.indicators.measures if codes is None else codes
+    def _codes_to_load(self, codes: list[str]) -> list[str]:
         # The flags gate fills even where the catalogue gives them no family.
-        needed = {*codes, *flags.values(), *([] if self.registered_only else classified)}
-        series = gather_slots(saves_with_text(self.values, sorted(needed), loaded), slots)
-        reported = F.collect_list(F.when(code.isin(codes), F.struct(code, "series")))
-        answered = ", ".join(
-            f"bool_or(has_family AND series[{slot}] IS NOT NULL)" for slot in range(len(slots))
-        )
-        entries = F.expr(
-            """map_values(map_zip_with(families, reported, (kpi_code, family, series) ->
-                   named_struct('kpi_code', kpi_code, 'family', family, 'series', series)))"""
-        )
-        return (
+        flags = [self.policy.submitted_flag, self.policy.governance_flag]
+        admitting = [] if self.registered_only else self.indicators.classified
+        return sorted({*codes, *flags, *admitting})
+
+    def _rows(self, series: DataFrame, codes: list[str], slots: Column) -> DataFrame:
+        """Gather one record per entity, then repeat it for each of ``slots`` that it belongs to."""
+        records = (
             series.unionByName(members(self.registry), allowMissingColumns=True)
             .repartition("doncode")
-            .withColumn("has_family", ~code.isin(sorted(needed - set(classified))))
             .groupBy("doncode")
-            .agg(
-                F.expr("count(registered) > 0 AS registered"),
-                *[F.max(name).alias(name) for name in ("nso_don_name", "zone", "iso_3")],
-                *[F.max(F.when(code == flag, F.col("series"))).alias(n) for n, flag in flags.items()],
-                F.expr(f"array({answered}) AS answered"),
-                F.map_from_entries(reported).alias("reported"),
-                self.indicators.family_map(codes).alias("families"),
+            .agg(*map(F.expr, _RECORD))
+        )
+        if self.registered_only:
+            records = records.where("registered")
+        policy, reported = self.policy, F.col("reported")
+        return (
+            records.withColumns(
+                {
+                    "wanted": self.indicators.family_map(codes),
+                    "classified": self.indicators.family_map(self.indicators.classified),
+                    "slots": slots,
+                    "submissions": reported[policy.submitted_flag],
+                    "sections": reported[policy.governance_flag],
+                }
+            )
+            .selectExpr("*", _ENTRIES)
+            .selectExpr("*", f"inline({_OWN_SLOTS})")
+            .selectExpr(
+                "* EXCEPT (reported, wanted, classified, slots, submissions, sections)",
+                "submissions[slot] <=> 1 AS submitted",
+                "sections[slot] <=> 1 AS submitted_governance",
             )
-            .withColumn("entries", entries)
-            .drop("reported", "families")
         )
 
-    def _flags(self) -> dict[str, str]:
-        return {
-            "submitted": self.policy.submitted_flag,
-            "submitted_governance": self.policy.governance_flag,
-        }
-
 
 def spread(rows: DataFrame) -> DataFrame:
     """One cell per entry of each panel row: ``kpi_code``, ``family``, ``series`` and ``number``."""

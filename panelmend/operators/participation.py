@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.parsing import number_of
-from panelmend.operators.cells import saves_with_text, year_slots
+from panelmend.operators.cells import saves_with_text
 from panelmend.operators.panel import members
 from panelmend.policy import DEFAULT_POLICY, Policy
 
@@ -17,24 +17,21 @@ def track_records(
     ``submitted`` tells whether it submitted that year, ``active`` whether it saved any text.
     """
     is_flag = F.col("kpi_code") == policy.submitted_flag
-    slots = list(enumerate(year_slots(years)))
-    first_flags = [f"min_by(flag, seq) FILTER (WHERE is_flag AND {year})" for _, year in slots]
+    flags = [f"min_by(flag, seq) FILTER (WHERE is_flag AND kpi_year = {y}) <=> 1" for y in years]
+    saves = [f"bool_or(kpi_year = {y})" for y in years]
     per_entity = (
         saves_with_text(values, years=years)
         .withColumns({"is_flag": is_flag, "flag": F.when(is_flag, number_of("value"))})
         .groupBy("doncode")
         .agg(
-            F.expr(f"array({', '.join(first_flags)}) AS flags"),
-            F.expr(f"array({', '.join(f'bool_or({year})' for _, year in slots)}) AS saved"),
+            F.expr(f"array({', '.join(flags)}) AS submitted"),
+            F.expr(f"array({', '.join(saves)}) AS active"),
         )
     )
+    never = F.array_repeat(F.lit(False), len(years))
     return (
         members(registry)
+        .select("doncode", "zone")
         .join(per_entity, "doncode", "left")
-        .selectExpr(
-            "doncode",
-            "zone",
-            f"array({', '.join(f'flags[{slot}] <=> 1' for slot, _ in slots)}) AS submitted",
-            f"array({', '.join(f'saved[{slot}] IS TRUE' for slot, _ in slots)}) AS active",
-        )
+        .withColumns({name: F.coalesce(name, never) for name in ("submitted", "active")})
     )

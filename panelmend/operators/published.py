@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
@@ -23,17 +23,21 @@ def published_cells(published: DataFrame) -> DataFrame:
     )
 
 
+def is_measure(measures: Sequence[str]) -> Column:
+    """Whether a published row's code is that of one of ``measures``."""
+    return F.col("kpi_code").isin([measure + PUBLISHED_SUFFIX for measure in measures])
+
+
 def rows_of_measures(published: DataFrame, measures: Sequence[str]) -> DataFrame:
     """The published rows of ``measures``, under their plain codes."""
-    codes = [measure + PUBLISHED_SUFFIX for measure in measures]
-    return published.where(F.col("kpi_code").isin(codes)).withColumn("kpi_code", plain_code())
+    return published.where(is_measure(measures)).withColumn("kpi_code", plain_code())
 
 
 def snapshot(published: DataFrame, measures: Sequence[str], year: int) -> DataFrame:
-    """The cells of ``measures`` that have a public figure in ``year``, as ``published_value``."""
+    """The cells of ``measures`` with a public figure in ``year``: its value and its source tag."""
     rows = rows_of_measures(published, measures).where(F.col("kpi_year") == year)
     cells = published_cells(rows.where("value IS NOT NULL"))
-    return cells.selectExpr(*CELL, "value AS published_value")
+    return cells.selectExpr(*CELL, "value AS published_value", "source AS published_source")
 
 
 def public_measures(published: DataFrame, measures: Sequence[str], year: int) -> list[str]:
@@ -49,7 +53,8 @@ def snapshots_with_fallback(
     """The listed cells of each requested year, or of ``fallback_year`` where it lists nothing."""
     rows = rows_of_measures(published, measures)
     year = F.col("kpi_year")
-    listed = {row.kpi_year for row in rows.where(year.isin(*years)).select(year).distinct().collect()}
+    found = rows.where(year.isin(*years)).select(year).distinct()
+    listed = {row.kpi_year for row in found.collect()}
     read_from = {wanted: wanted if wanted in listed else fallback_year for wanted in years}
     requests = constant(
         [

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import holds_dates, row_key
-from panelmend.functions.frames import constant
+from panelmend.functions.frames import constant, quoted
 from panelmend.functions.parsing import moment_of, number_of
 from panelmend.operators.cells import saves_with_text
 from panelmend.operators.panel import Panel, member_years
@@ -119,6 +119,18 @@ def wide_release(
     return release.withColumn("place", _place(codes)).groupBy("doncode", "nso_don_name").agg(*pairs)
 
 
+def saves_from_wide(wide: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """Turn a wide panel back into saves, so that a table kept that way can be filled as well.
+
+    It needs ``doncode``, ``kpi_year`` and a column named after each of ``codes``.
+    """
+    cells = [
+        F.struct(F.lit(code).alias("kpi_code"), F.col(quoted(code)).cast("string").alias("value"))
+        for code in codes
+    ]
+    return wide.select(F.lit(0).alias("seq"), *_ROW, F.inline(F.array(*cells)))
+
+
 def _columns(layout: Sequence[str], catalogued: Sequence[str]) -> list[str]:
     codes = list(dict.fromkeys([*layout, *catalogued]))
     clashes = [name for name, uses in Counter(map(str.lower, codes)).items() if uses > 1]

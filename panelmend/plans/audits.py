@@ -81,6 +81,8 @@ def approx_distinct_reporters(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiles.distinct_reporters(Inputs(spark, data_dir).read(VALUES))
 
 
-def heavy_resubmitters(spark: SparkSession, data_dir: str, *, min_share: float = 0.001) -> DataFrame:
+def heavy_resubmitters(
+    spark: SparkSession, data_dir: str, *, min_share: float = 0.001
+) -> DataFrame:
     """The pairs of entity and code that flood the store with saves, such as a runaway feed."""
     return profiles.flooding_series(Inputs(spark, data_dir).read(VALUES), min_share)

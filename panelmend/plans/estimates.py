@@ -74,8 +74,9 @@ def two_way_effects_fill(
     year: int = RELEASE_YEAR,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Estimate gaps from an entity level and a common year effect, so that they follow the trend."""
-    return effects.two_way_estimates(Inputs(spark, data_dir, policy).panel(), span(first_year, year))
+    """Estimate gaps from an entity level and a common year effect, to follow the trend."""
+    panel = Inputs(spark, data_dir, policy).panel()
+    return effects.two_way_estimates(panel, span(first_year, year))
 
 
 def learned_fill(
@@ -122,7 +123,8 @@ def nonresponse_raking(
 ) -> DataFrame:
     """Weights that make the submitters stand for the registry, by zone and past diligence."""
     inputs = Inputs(spark, data_dir)
-    return raking.raked_weights(inputs.read(VALUES), inputs.read(REGISTRY), year, iterations, policy)
+    values, registry = inputs.read(VALUES), inputs.read(REGISTRY)
+    return raking.raked_weights(values, registry, year, iterations, policy)
 
 
 def nonresponse_model(

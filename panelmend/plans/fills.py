@@ -40,6 +40,14 @@ def fill_lineage(
     return impute.lineage(Inputs(spark, data_dir, policy).panel(), year)
 
 
+def expiring_estimates(
+    spark: SparkSession, data_dir: str, *, year: int = RELEASE_YEAR, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Estimates that will turn blank next year unless the entity reports, and so leave a total."""
+    cells = impute.expiring(Inputs(spark, data_dir, policy).panel(), year)
+    return cells.select(*SERIES, "nso_don_name", "zone", "filled", "method")
+
+
 def impute_column_gated(
     spark: SparkSession, data_dir: str, *, year: int = SETTLED_YEAR, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -52,7 +60,7 @@ def impute_column_gated(
 def capped_mean_fill(
     spark: SparkSession, data_dir: str, *, year: int = SETTLED_YEAR, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Fill the first gaps of each reach series with the mean of all its years, whatever the flags."""
+    """Fill each reach series' first gaps with the mean of all its years, whatever the flags."""
     return variants.capped_mean(Inputs(spark, data_dir, policy).panel(), policy.long_window(year))
 
 

@@ -13,7 +13,8 @@ from panelmend.sources.tables import ATTEMPTS, LOG_FILES, PUBLISHED, Inputs
 
 def publish_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every failed attempt to publish a cell, with the reply and whether it got through later."""
-    failed = attempts.failures(Inputs(spark, data_dir).read(ATTEMPTS), "run_id", "status", "message")
+    recorded = Inputs(spark, data_dir).read(ATTEMPTS)
+    failed = attempts.failures(recorded, "run_id", "status", "message")
     return failed.withColumn("kpi_code", plain_code()).select(
         "attempt_id", "run_id", *CELL, "status", "message", "recovered"
     )

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelmend.operators import cells
 from panelmend.policy import DEFAULT_POLICY, RELEASE_YEAR, Policy
 from panelmend.service.calls import Service
+from panelmend.session import side_by_side
 from panelmend.sinks.table import Table, output_folder, output_table
 from panelmend.sources import pull, replies, run_logs
 from panelmend.sources.tables import LOG_FILES, REPLIES, VALUES, Inputs
@@ -27,7 +28,7 @@ def fetch_from_service(
     """
     page_ids = spark.range(pages).toDF("page_id") if pages else pull.single_page(spark)
     landed = pull.fetch_release_inputs(page_ids, service, data_dir, year, policy)
-    return replies.tally(replies.receipts(replies.parse(landed)))
+    return replies.tally(replies.receipts(replies.screen(landed)))
 
 
 def refetch_list(
@@ -63,10 +64,13 @@ def read_observations(spark: SparkSession, data_dir: str, *, out: str | None = N
     """
     landed = replies.value_replies(_landed(spark, data_dir))
     folder = output_folder(spark, out, "observations")
-    rejected = replies.rejects(replies.parse(landed)).distinct()
-    Table(folder / "rejected_value_replies").replace(rejected)
     observations = replies.observations(replies.parse(landed.distinct()))
-    return Table(folder / "observations", ["kpi_year"]).replace(observations)
+    stored, _ = side_by_side(
+        spark,
+        lambda: Table(folder / "observations", ["kpi_year"]).replace(observations),
+        lambda: Table(folder / "rejected_value_replies").replace(replies.bad_replies(landed)),
+    )
+    return stored
 
 
 def scan_rejects(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
@@ -75,8 +79,7 @@ def scan_rejects(spark: SparkSession, data_dir: str, *, out: str | None = None)
     The replies themselves are kept, bodies included, in the table ``quarantine``.
     """
     landed = _landed(spark, data_dir)
-    rejected = replies.rejects(replies.parse(landed)).distinct()
-    quarantined = output_table(spark, out, "quarantine").replace(rejected)
+    quarantined = output_table(spark, out, "quarantine").replace(replies.bad_replies(landed))
     return replies.with_recovery(quarantined.drop("fetched_at", "body"), landed)
 
 
@@ -97,8 +100,12 @@ def read_run_logs(spark: SparkSession, data_dir: str, *, out: str | None = None)
     """
     log_files = Inputs(spark, data_dir).checked(LOG_FILES).read(LOG_FILES)
     folder = output_folder(spark, out, "run_logs")
-    Table(folder / "log_problems").replace(run_logs.problems(log_files))
-    return Table(folder / "log_records", ["kpi_year"]).replace(run_logs.records(log_files))
+    stored, _ = side_by_side(
+        spark,
+        lambda: Table(folder / "log_records", ["kpi_year"]).replace(run_logs.records(log_files)),
+        lambda: Table(folder / "log_problems").replace(run_logs.problems(log_files)),
+    )
+    return stored
 
 
 def _landed(spark: SparkSession, data_dir: str) -> DataFrame:

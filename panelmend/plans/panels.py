@@ -39,9 +39,9 @@ def build_panel(
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
-    """A dense, typed table of a year and its look-back: a row per entity and year, a column per code.
+    """A dense, typed table with one row per entity and year and one column per code.
 
-    The result becomes the table ``panel``.
+    It covers a year and its look-back, and becomes the table ``panel``.
     """
     panel = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES).panel()
     rows = wide.wide_panel(panel, policy.window(year))

@@ -59,6 +59,27 @@ def publish_estimate(
     return changes.sending_time(_compared(Inputs(spark, data_dir, policy), year), seconds_per_cell)
 
 
+def stale_sources(
+    spark: SparkSession, data_dir: str, *, year: int = RELEASE_YEAR, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Public figures that are right but carry the wrong tag, such as a confirmed estimate.
+
+    A release compares figures only, so it never sends these cells again.
+    """
+    inputs = Inputs(spark, data_dir, policy)
+    panel = inputs.panel()
+    corrected = release.corrected(panel, inputs.read(OVERRIDES), year)
+    return changes.mistagged(corrected, inputs.read(PUBLISHED), panel.indicators.measures, year)
+
+
+def orphaned_published(
+    spark: SparkSession, data_dir: str, *, year: int = RELEASE_YEAR, policy: Policy = DEFAULT_POLICY
+) -> DataFrame:
+    """Public figures of retired codes or vanished entities, which no release revises or blanks."""
+    inputs = Inputs(spark, data_dir, policy)
+    return changes.left_behind(inputs.panel(), inputs.read(PUBLISHED), year)
+
+
 def override_report(
     spark: SparkSession, data_dir: str, *, year: int = RELEASE_YEAR, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -23,7 +23,8 @@ def status_crosstab(
     spark: SparkSession, data_dir: str, *, year: int = RELEASE_YEAR, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
     """The status counts of a year and its look-back, year beside year."""
-    return coverage.status_side_by_side(Inputs(spark, data_dir, policy).panel(), policy.window(year))
+    panel = Inputs(spark, data_dir, policy).panel()
+    return coverage.status_side_by_side(panel, policy.window(year))
 
 
 def submission_curves(

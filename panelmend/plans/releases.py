@@ -20,6 +20,7 @@ from panelmend.policy import (
 )
 from panelmend.service.calls import SECONDS_PER_REQUEST, Service
 from panelmend.service.transport import replay
+from panelmend.session import side_by_side
 from panelmend.sinks.publisher import UNNAMED_ANALYST, Publisher, Target, publish_query
 from panelmend.sinks.table import Table, output_table
 from panelmend.sources import replies
@@ -136,8 +137,8 @@ def release_without_zeros(
     compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
     run = publisher.start_run(year)
     preview = run.keep("preview", compared)
-    outcomes = run.send(run.keep("changes", changes.change_set(preview.where(~changes.is_new_zero()))))
-    return changes.after_sending(preview, outcomes)
+    changed = run.keep("changes", changes.change_set(preview.where(~changes.is_new_zero())))
+    return changes.after_sending(preview, run.send(changed))
 
 
 def refresh_published_year(
@@ -213,12 +214,14 @@ def release_from_replies(
     """
     landed = Inputs(spark, data_dir).checked(REPLIES).read(REPLIES)
     publisher = Publisher(spark, target, analyst)
-    Table(publisher.folder / "quarantine").replace(replies.rejects(replies.parse(landed)).distinct())
-    panel = Panel.of(
-        replies.saved_values(landed), replies.registry(landed), replies.catalog(landed), policy
-    )
+    saves, registry = replies.saved_values(landed), replies.registry(landed)
     pulled = published_cells(replies.published_values(landed))
-    published = publisher.published(pulled.select(F.monotonically_increasing_id().alias("seq"), "*"))
+    panel, published, _ = side_by_side(
+        spark,
+        lambda: Panel.of(saves, registry, replies.catalog(landed), policy),
+        lambda: publisher.published(pulled.selectExpr("monotonically_increasing_id() AS seq", "*")),
+        lambda: Table(publisher.folder / "quarantine").replace(replies.bad_replies(landed)),
+    )
     prepared = release.prepare(panel, [year])
     compared = changes.compare(prepared, published, panel.indicators.measures, year)
     run = publisher.start_run(year)
@@ -250,7 +253,8 @@ def publish_cells(
         inputs.read(ATTEMPTS).where(F.col("kpi_year") == year), "status", "message"
     ).selectExpr(*CELL, "struct(status, message AS body) AS recorded")
     run = publisher.start_run(year)
-    outcomes = run.send(run.keep("changes", changes.change_set(compared).join(recorded, CELL, "left")))
+    changed = run.keep("changes", changes.change_set(compared).join(recorded, CELL, "left"))
+    outcomes = run.send(changed)
     return outcomes.withColumn("accepted", attempts.is_accepted()).selectExpr(
         *CELL,
         "value",

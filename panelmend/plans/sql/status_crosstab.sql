@@ -13,5 +13,6 @@ SELECT kpi_code, (row_number() OVER (ORDER BY priority NULLS LAST, kpi_code))::I
        max(missing) FILTER (WHERE kpi_year = 2022) AS missing_2022,
        max(missing) FILTER (WHERE kpi_year = 2023) AS missing_2023
 FROM status_counts
-FULL JOIN (VALUES ('KPI_WasSubmitted', 1), ('validated', 2)) main (kpi_code, priority) USING (kpi_code)
+FULL JOIN (VALUES ('KPI_WasSubmitted', 1), ('validated', 2)) main (kpi_code, priority)
+USING (kpi_code)
 GROUP BY kpi_code, priority

@@ -30,7 +30,7 @@ def value_quantiles(values: DataFrame, indicators: Indicators) -> DataFrame:
 
 
 def distinct_reporters(values: DataFrame) -> DataFrame:
-    """Per code and year, about how many entities answered then, and how many had answered by then."""
+    """Per code and year, about how many entities answered in it, and in any year up to it."""
     so_far = Window.partitionBy("kpi_code").orderBy("kpi_year")
     # The sketch would ignore an empty code, so it is given the code's hash.
     yearly = (

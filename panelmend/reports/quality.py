@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, holds_dates
+from panelmend.functions.frames import with_computed
 from panelmend.functions.parsing import has_text, moment_of, number_of
 from panelmend.functions.series import history, median_present, number_before, only_positive
 from panelmend.operators.cells import resolve_cells, resolve_series, saves_with_text
@@ -120,9 +121,8 @@ def inconsistent_breakdowns(values: DataFrame, catalog: DataFrame, tolerance: fl
     parts = catalog.selectExpr("kpi_code", "details.parent_code AS total_code").dropna()
     totals = parts.groupBy("total_code").agg(F.count("*").alias("listed"))
     # A code can be a total and a part at once; ``listed`` marks the row where it is the total.
-    roles = broadcast_if_small(
-        parts.unionByName(totals.selectExpr("*", "total_code AS kpi_code"), allowMissingColumns=True)
-    )
+    totals = totals.withColumn("kpi_code", F.col("total_code"))
+    roles = broadcast_if_small(parts.unionByName(totals, allowMissingColumns=True))
     sums = (
         resolve_cells(values.join(roles, "kpi_code", "semi"))
         .join(roles, "kpi_code")
@@ -146,15 +146,17 @@ def suspicious_figures(
     """Figures of the window's last year that are ``factor`` times off the median of the others."""
     number, baseline = F.col("number"), F.col("baseline")
     direction = F.when(number > baseline * factor, "high").when(baseline > number * factor, "low")
-    far_off = (
+    figures = (
         resolve_series(values, indicators.measures, window)
-        .withColumn("kpi_year", F.lit(window[-1]))
-        .select(
-            *CELL,
-            number_before(0).alias("number"),
-            median_present(only_positive(history(len(window) - 1))).alias("baseline"),
-        )
-        .withColumns({"ratio": F.try_divide(number, baseline), "direction": direction})
-        .where("number > 0 AND direction IS NOT NULL")
+        .withColumns({"kpi_year": F.lit(window[-1]), "slot": F.lit(len(window) - 1)})
+        .withColumn("number", number_before(0))
+        .where("number > 0")
+    )
+    earlier = only_positive(history(len(window) - 1))
+    far_off = (
+        with_computed(figures, {"baseline": median_present(earlier)})
+        .select(*CELL, number, baseline, (number / baseline).alias("ratio"))
+        .withColumn("direction", direction)
+        .where("direction IS NOT NULL")
     )
     return with_overridden(far_off, overrides)

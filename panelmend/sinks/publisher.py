@@ -27,6 +27,7 @@ from panelmend.folders import Location
 from panelmend.functions.codes import CELL
 from panelmend.operators.attempts import is_accepted
 from panelmend.service.calls import Service, query_string
+from panelmend.session import side_by_side
 from panelmend.sinks.audit_log import ACCEPTED, ATTEMPTED, CSV_OPTIONS, belongs_in
 from panelmend.sinks.table import KeyedTable, Table, output_folder
 
@@ -122,7 +123,7 @@ class Run:
         return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
 
     def send(self, cells: DataFrame) -> DataFrame:
-        """Send stored ``cells``, settle the run, and return them with ``status`` and ``message``."""
+        """Send stored ``cells``, settle the run, and return each ``status`` and ``message``."""
         service, analyst = self._target.service, self._publisher.analyst
         for wave in self._waves(cells):
             if service is None:
@@ -151,18 +152,16 @@ class Run:
         Each step is skipped if it is already done, so this can be repeated after any stop.
         """
         outcomes = self.outcomes.read()
-        self._upsert(outcomes.where(is_accepted()))
-        _write_csv_once(
-            self._publisher.folder / "logs" / f"imputed_values_{self.name}.csv",
-            outcomes.where(belongs_in(F.lit(self._target.log_kind))).select(
-                *CELL, "value", "source", "analyst"
-            ),
+        log_folder = self._publisher.folder / "logs" / f"imputed_values_{self.name}.csv"
+        logged = outcomes.where(belongs_in(F.lit(self._target.log_kind)))
+        failed = outcomes.where(~is_accepted())
+        by_status, *_ = side_by_side(
+            outcomes.sparkSession,
+            lambda: dict(outcomes.groupBy("status").count().collect()),
+            lambda: self._upsert(outcomes.where(is_accepted())),
+            lambda: _write_csv_once(log_folder, logged, "source", "analyst"),
+            lambda: _write_csv_once(self.folder / "failures.csv", failed, "status", "message"),
         )
-        _write_csv_once(
-            self.folder / "failures.csv",
-            outcomes.where(~is_accepted()).select(*CELL, "value", "status", "message"),
-        )
-        by_status = dict(outcomes.groupBy("status").count().collect())
         accepted = by_status.pop(HTTPStatus.OK, 0)
         summary = {
             "environment": self._target.environment,
@@ -192,6 +191,7 @@ class Run:
             yield outbox.where(F.col("wave") == wave).drop("wave")
 
 
-def _write_csv_once(folder: Location, rows: DataFrame) -> None:
+def _write_csv_once(folder: Location, cells: DataFrame, *details: str) -> None:
     if not folder.exists():
-        folder.write_rows(rows.write.format("csv").options(**CSV_OPTIONS))
+        lines = cells.select(*CELL, "value", *details)
+        folder.write_rows(lines.write.format("csv").options(**CSV_OPTIONS))

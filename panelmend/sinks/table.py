@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelmend.folders import Location
+from panelmend.functions.frames import quoted
 from panelmend.session import scratch_folder
 
 _VERSION = "version"
@@ -92,7 +93,7 @@ class Table:
         if stored_schema is None:
             raise FileNotFoundError(f"there is no table at {self.location.path}")
         schema = StructType.fromJson(stored_schema)
-        columns = [f"`{name.replace('`', '``')}`" for name in schema.fieldNames()]
+        columns = [quoted(name) for name in schema.fieldNames()]
         rows = self.location.spark.read.load(
             [(self.location / folder).path for folder in folders],
             self.file_format,

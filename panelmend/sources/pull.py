@@ -68,7 +68,7 @@ def unanswered(requests: DataFrame, landed: DataFrame) -> DataFrame:
     # Null fields are part of a request, and inside a struct they match each other in a join.
     key = F.struct(*REQUEST).alias("key")
     tried = (
-        replies.parse(landed)
+        replies.screen(landed)
         .groupBy(key)
         .agg(
             F.count_distinct("reply_id").alias("tries"),

@@ -50,8 +50,9 @@ def parse(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFram
     """
     element = ", ".join(f"{field}: string" for field in fields)
     # Quoting such a number keeps its spelling; the parser would pass it through a double.
-    body = F.regexp_replace("body", _FRACTIONAL_VALUE, '$1"$2"')
-    envelope = F.concat(F.lit('{"arrays":['), body, F.expr("""'],"seal":' || xxhash64(body) || '}'"""))
+    body = F.regexp_replace("body", _FRACTIONAL_VALUE, '$1"$2"') if "value" in fields else "body"
+    seal = F.xxhash64("body").cast("string")
+    envelope = F.concat(F.lit('{"arrays":['), body, F.lit('],"seal":'), seal, F.lit("}"))
     parsed = F.from_json(
         F.when(is_accepted(), envelope),
         f"arrays array<array<struct<{element}>>>, seal bigint, damage string",
@@ -65,6 +66,11 @@ def parse(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFram
     return opened.select(*replies.columns, elements.alias("elements"))
 
 
+def screen(replies: DataFrame) -> DataFrame:
+    """``parse`` without any fields: enough to tell good replies from bad and to count elements."""
+    return parse(replies, fields=())
+
+
 def catalog(replies: DataFrame) -> DataFrame:
     """The indicators of the newest good catalogue reply; a repeated code's first entry wins."""
     good = _good(replies, CATALOG_ENDPOINT, _CATALOG_FIELDS)
@@ -132,9 +138,15 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where("elements IS NULL").drop("elements").withColumn("reason", reason)
 
 
+def bad_replies(replies: DataFrame) -> DataFrame:
+    """The ``rejects`` among replies that may have been delivered more than once."""
+    return rejects(screen(replies)).distinct()
+
+
 def receipts(parsed: DataFrame) -> DataFrame:
     """The parsed replies without their bodies; ``elements`` is a count, null for a bad reply."""
-    return parsed.select("reply_id", *REQUEST, "fetched_at", F.array_size("elements").alias("elements"))
+    count = F.array_size("elements").alias("elements")
+    return parsed.select("reply_id", *REQUEST, "fetched_at", count)
 
 
 def tally(reply_receipts: DataFrame) -> DataFrame:
@@ -153,7 +165,7 @@ def with_recovery(rejected: DataFrame, replies: DataFrame) -> DataFrame:
     request = F.struct(*REQUEST).alias("request")
     failed = rejected.select("*", request)
     last_good = (
-        parse(replies)
+        screen(replies)
         .where("elements IS NOT NULL")
         .groupBy(*REQUEST)
         .agg(F.max("reply_id").alias("last_good"))

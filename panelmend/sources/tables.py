@@ -1,6 +1,7 @@
 """The input tables, each stored as ``NAME.parquet`` (one file or a folder) in a data folder."""
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from panelmend.folders import Location
 from panelmend.operators.indicators import Indicators
 from panelmend.operators.panel import Panel
 from panelmend.policy import DEFAULT_POLICY, Policy
+from panelmend.session import side_by_side
 
 CATALOG = "indicator_catalog"
 REGISTRY = "entity_registry"
@@ -111,7 +113,8 @@ class Inputs:
 
     def checked(self, *tables: str) -> "Inputs":
         """These inputs, after making sure that ``tables`` have the declared columns and types."""
-        problems = [problem for table in tables for problem in self._problems(table)]
+        found = side_by_side(self.spark, *[partial(self._problems, table) for table in tables])
+        problems = [problem for of_table in found for problem in of_table]
         if problems:
             raise SchemaError("; ".join(problems))
         return self

@@ -50,7 +50,7 @@ def stream_ingest_replies(
 def stream_resolve_cells(
     spark: SparkSession, data_dir: str, *, out: str | None = None, schedule: Schedule = CATCH_UP
 ) -> DataFrame:
-    """Keep the table ``cells`` at one value per cell while saves arrive repeated and out of order."""
+    """Keep the table ``cells`` at one value per cell as saves arrive, repeated and out of order."""
     inputs = Inputs(spark, data_dir).checked(VALUES)
     folder = output_folder(spark, out, "stream_cells")
     stored = KeyedTable(folder / "cells", ["kpi_year"], key=CELL, precedence=_FIRST_SAVE_WINS)

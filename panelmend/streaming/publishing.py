@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
 from panelmend.functions.times import HOUR_MICROS, period_start
 from panelmend.operators import attempts, cells, published
+from panelmend.session import side_by_side
 from panelmend.sinks.table import KeyedTable, Table, output_folder
 from panelmend.sources.tables import ATTEMPTS, PUBLISHED, VALUES, Inputs
 from panelmend.streaming.runner import CATCH_UP, Ledger, Schedule, during
@@ -21,7 +22,9 @@ def stream_merge_published(
     inputs = Inputs(spark, data_dir).checked(PUBLISHED, ATTEMPTS)
     folder = output_folder(spark, out, "stream_replica")
     # A listed figure has no attempt, and a null loses to every post.
-    replica = KeyedTable(folder / "replica", ["kpi_year"], key=CELL, precedence=attempts.ATTEMPT_ORDER)
+    replica = KeyedTable(
+        folder / "replica", ["kpi_year"], key=CELL, precedence=attempts.ATTEMPT_ORDER
+    )
     if not replica.exists():
         replica.replace(
             published.published_cells(inputs.read(PUBLISHED)).selectExpr(
@@ -102,8 +105,11 @@ def stream_publish_lag(
     )
 
     def match(events: DataFrame, batch: int) -> None:
-        old_saves, new_saves = save_ledger.admit(events.select(saves.columns).dropna(), batch)
-        old_posts, new_posts = post_ledger.admit(events.select(posts.columns).dropna(), batch)
+        (old_saves, new_saves), (old_posts, new_posts) = side_by_side(
+            spark,
+            lambda: save_ledger.admit(events.select(saves.columns).dropna(), batch),
+            lambda: post_ledger.admit(events.select(posts.columns).dropna(), batch),
+        )
         found = attempts.posts_after_saves(new_saves, new_posts, within)
         if pairs.exists():
             near_posts = old_posts.where(during(new_saves, "saved_at", "posted_at", within))

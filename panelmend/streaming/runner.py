@@ -71,7 +71,8 @@ class Ledger:
 
 def during(rows: DataFrame, their_time: str, time: str, margin_micros: int = 0) -> Column:
     """A filter, fit for pushing down, that keeps a ``time`` within the span that ``rows`` cover."""
-    first, last = rows.agg(F.unix_micros(F.min(their_time)), F.unix_micros(F.max(their_time))).first()
+    micros = F.unix_micros(their_time)
+    first, last = rows.agg(F.min(micros), F.max(micros)).first()
     if first is None:
         return F.lit(False)
     start, end = F.lit(first - margin_micros), F.lit(last + margin_micros)

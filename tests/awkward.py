@@ -85,6 +85,7 @@ _BAD_BODIES = [
     "[[]]",
     "<html>down</html>",
 ]
+_LOGGED_VALUES = ["3", "-2", "12.0", "12.5", "nan", "", " 5", "5\r", "9" * 18, "9" * 19]
 _WHOLE = [None, None, 0, 0, 3, 5, 12, -2, 2**53 + 1]
 
 # Noon on the eve of a day on which American clocks skip an hour.
@@ -97,7 +98,8 @@ def write_awkward_tables(folder, seed=1):
     tables = Tables(folder)
     made = {
         CATALOG: [
-            (code, note, None, parent and {"parent_code": parent}) for code, note, parent in _CATALOG
+            (code, note, None, parent and {"parent_code": parent})
+            for code, note, parent in _CATALOG
         ],
         REGISTRY: [(entity, *_description(chance)) for entity in REGISTERED],
         VALUES: _with_copies(chance, [_save(chance, seq) for seq in range(-5, 6000)]),
@@ -174,25 +176,26 @@ def _attempt(chance, attempt_id):
 
 
 def _reply(chance, reply_id):
-    endpoint = chance.choices(["indicator", "entities", "KpiValue", "KpiImputedValue"], [1, 1, 20, 8])
+    endpoints = ["indicator", "entities", "KpiValue", "KpiImputedValue"]
+    [endpoint] = chance.choices(endpoints, [1, 1, 20, 8])
     code = year = None
-    if endpoint == ["indicator"]:
+    if endpoint == "indicator":
         elements = [
             {"KPI_Code": code, "KPI_Note": note, "details": parent and {"parent_code": parent}}
             for code, note, parent in chance.choices([*_CATALOG, (None, "Metadata", None)], k=30)
         ]
-    elif endpoint == ["entities"]:
+    elif endpoint == "entities":
         fields = ("KPI_DON_code", "NSO_DON_name", "NSO_ZON_name", "iso_3")
         listed = chance.choices([*REGISTERED, None], k=8)
         elements = [dict(zip(fields, (entity, *_description(chance)))) for entity in listed]
     else:
-        codes = MEASURES + FLAGS + DATES if endpoint == ["KpiValue"] else PUBLISHED_CODES
+        codes = MEASURES + FLAGS + DATES if endpoint == "KpiValue" else PUBLISHED_CODES
         code, year = chance.choice([*codes, None]), chance.choice([2021, 2022, 2023, 2023, None])
         elements = [_observation(chance, code) for _ in range(chance.randint(0, 12))]
     body = json.dumps(elements, ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
     body = chance.choice(_BAD_BODIES) if chance.random() < 0.25 else body
     status = chance.choices([200, 204, 500, None], [20, 1, 1, 1])[0]
-    return reply_id, *endpoint, code, year, chance.choice([1, 2, None]), _time(chance), status, body
+    return reply_id, endpoint, code, year, chance.choice([1, 2, None]), _time(chance), status, body
 
 
 def _observation(chance, code):
@@ -205,7 +208,7 @@ def _log_file(chance, number):
     header = chance.choice([",0,1,2", ",0", '""', None])
     lines = [header] if header else []
     for index in range(chance.randint(0, 25)):
-        value = chance.choice(["3", "-2", "12.0", "12.5", "nan", "", " 5", "5\r", "9" * 18, "9" * 19])
+        value = chance.choice(_LOGGED_VALUES)
         record = [_entity(chance), chance.choice(PUBLISHED_CODES), value]
         shape = header if chance.random() < 0.8 else chance.choice([",0,1,2", ",0", None])
         if shape == ",0":

@@ -90,7 +90,8 @@ class Tables:
                 rows = [dict(zip(columns, row, strict=True)) for row in self.pending[table]]
                 folder = self.folder / f"{table}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)
-                pq.write_table(pa.Table.from_pylist(rows, schema), folder / f"{self._writes}.parquet")
+                file = folder / f"{self._writes}.parquet"
+                pq.write_table(pa.Table.from_pylist(rows, schema), file)
                 self.pending[table] = []
         self._writes += 1
         return str(self.folder)

@@ -60,8 +60,8 @@ def test_mistakes_in_the_configuration_are_explained(config_file, capsys):
 
 
 def test_only_publishing_is_paced_and_uses_the_write_key(config_file):
-    config = Config.load(config_file(environments={"staging": {"base_url": "https://example.invalid"}}))
-    staging = config.environment("staging")
+    path = config_file(environments={"staging": {"base_url": "https://example.invalid"}})
+    staging = Config.load(path).environment("staging")
     services = staging.source(), staging.target().service
     assert [(s.transport.key_variable, s.seconds_per_request) for s in services] == [
         ("PANELMEND_READ_KEY", 0),

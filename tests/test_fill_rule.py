@@ -1,9 +1,12 @@
 """The fill rule and its variants, on cases worked out by hand."""
 
+from dataclasses import replace
+
 import pytest
 
-from panelmend import Policy
-from panelmend.plans import fills, releases, trends
+from panelmend import Inputs, Policy
+from panelmend.operators import release, wide
+from panelmend.plans import fills, panels, releases, trends
 from panelmend.sources.tables import FORCED, REGISTRY
 from tests.helpers import (
     FINANCE,
@@ -160,3 +163,13 @@ def test_an_entity_that_leaves_the_panel_is_a_dropout(spark, tables):
     tables.save("stranger", REACH, [12, _])
     changes = rows_of(trends.trend_decomposition(spark, tables.write()))
     assert ("imputed", 2023, REACH, 0, 0, 12, -12, 1) in changes
+
+
+def test_a_wide_panel_gives_the_same_release_as_the_saves(spark, sample_dir):
+    panel = Inputs(spark, sample_dir).panel().registered()
+    saves = wide.saves_from_wide(panels.build_panel(spark, sample_dir), panel.indicators.classified)
+    from_saves, from_wide = [
+        rows_of(release.prepare(source, [2023]), "doncode", "kpi_code", "value", "method")
+        for source in (panel, replace(panel, values=saves))
+    ]
+    assert from_wide == from_saves

@@ -4,7 +4,6 @@ import math
 import random
 import shutil
 from collections import Counter, defaultdict
-from pathlib import Path
 
 import numpy as np
 import pyarrow.compute as pc
@@ -35,9 +34,10 @@ def area_under_curve(scored):
     return np.mean((positive > negative) + 0.5 * (positive == negative))
 
 
-def without_recent_years(data_dir, table, folder):
+def without_recent_years(data_dir, table, tmp_path):
+    folder = tmp_path / "old"
     shutil.copytree(data_dir, folder, copy_function=shutil.copyfile)
-    path = Path(folder) / f"{table}.parquet"
+    path = folder / f"{table}.parquet"
     pq.write_table(pq.read_table(path).filter(pc.field("kpi_year") < 2023), path)
     return str(folder)
 
@@ -48,8 +48,8 @@ def test_models_cope_with_next_to_no_data(spark, tables, job):
     tables.register("A", "silent")
     for code in (REACH, GOVERNANCE, FINANCE):
         tables.save("A", code, [5, 5, 6, 0, None])
-    figures = [x for row in rows_of(job(spark, tables.write())) for x in row if isinstance(x, float)]
-    assert all(map(math.isfinite, figures))
+    rows = rows_of(job(spark, tables.write()))
+    assert all(math.isfinite(value) for row in rows for value in row if isinstance(value, float))
 
 
 def test_two_way_effects_equal_a_dense_least_squares_fit(spark, any_dir):
@@ -100,9 +100,8 @@ def test_raking_equals_scaling_each_weight_in_turn(spark, any_dir, iterations, m
             targets = responders[margin].map(entities[margin].value_counts())
             responders["weight"] *= targets / responders.groupby(margin).weight.transform("sum")
     inputs = Inputs(spark, any_dir)
-    result = raked_weights(
-        inputs.read(VALUES), inputs.read(REGISTRY), 2023, iterations, max_local_zones=max_local_zones
-    )
+    values, registry = inputs.read(VALUES), inputs.read(REGISTRY)
+    result = raked_weights(values, registry, 2023, iterations, max_local_zones=max_local_zones)
     assert dict(rows_of(result, "doncode", "weight")) == pytest.approx(responders.weight.to_dict())
     assert dict(rows_of(result, "doncode", "history")) == responders.history.to_dict()
 
@@ -117,7 +116,7 @@ def test_the_learned_fill_beats_the_rule_without_seeing_the_year(spark, sample_d
     [scorecard] = rows_of(output_table(spark, str(tmp_path), "scorecard").read())
     assert scorecard == pytest.approx((len(actual), *errors))
 
-    blind = estimates.learned_fill(spark, without_recent_years(sample_dir, VALUES, tmp_path / "old"))
+    blind = estimates.learned_fill(spark, without_recent_years(sample_dir, VALUES, tmp_path))
     prediction = "doncode", "kpi_code", "predicted"
     assert rows_of(blind, *prediction) == rows_of(forecasts, *prediction)
 
@@ -127,7 +126,8 @@ def test_the_learned_fill_covers_every_series_with_a_history(spark, awkward_dir)
     rule = cells.earlier_mean.where(cells.family == "reach", cells.earlier_latest)
     expected = rule.set_axis(list(zip(cells.doncode, cells.kpi_code))).dropna().to_dict()
     forecasts = estimates.learned_fill(spark, awkward_dir).collect()
-    assert {(row.doncode, row.kpi_code): row.rule_value for row in forecasts} == pytest.approx(expected)
+    rule_values = {(row.doncode, row.kpi_code): row.rule_value for row in forecasts}
+    assert rule_values == pytest.approx(expected)
     assert all(0 <= row.predicted < math.inf for row in forecasts)
 
 
@@ -137,11 +137,11 @@ def test_nonresponse_is_predicted_from_earlier_years_alone(spark, sample_dir, tm
     missed = ~rows.query("kpi_year == 2023").set_index("doncode").submitted
     assert dict(rows_of(result, "doncode", "missed")) == missed.to_dict()
     scored = rows_of(result, "missed", "probability")
-    last_years_share = 1 - rows.query("kpi_year == 2022").submitted.mean()
+    last_share = 1 - rows.query("kpi_year == 2022").submitted.mean()
     assert area_under_curve(scored) >= 0.7
-    assert sum((y - p) ** 2 for y, p in scored) < sum((y - last_years_share) ** 2 for y, _ in scored)
+    assert sum((y - p) ** 2 for y, p in scored) < sum((y - last_share) ** 2 for y, _ in scored)
 
-    blind = estimates.nonresponse_model(spark, without_recent_years(sample_dir, VALUES, tmp_path / "old"))
+    blind = estimates.nonresponse_model(spark, without_recent_years(sample_dir, VALUES, tmp_path))
     assert rows_of(blind, "doncode", "probability") == rows_of(result, "doncode", "probability")
 
 
@@ -153,7 +153,7 @@ def test_corrections_are_predicted_from_earlier_corrections_alone(spark, sample_
     assert all(0 <= risk <= 1 for _, risk in scored)
     assert area_under_curve(scored) >= 0.75
 
-    blind = estimates.override_risk_model(spark, without_recent_years(data, OVERRIDES, tmp_path / "old"))
+    blind = estimates.override_risk_model(spark, without_recent_years(data, OVERRIDES, tmp_path))
     score = "doncode", "kpi_code", "risk"
     assert rows_of(blind, *score) == rows_of(result, *score)
 

@@ -34,8 +34,8 @@ def test_numbers(spark):
 
 
 def test_texts_that_are_no_numbers(spark):
-    texts = ["", ".", "1,200", "NaN", "Infinity", "12d", "0x1F", "１２", "4\n", "\t4", "1e15", "1e400"]
-    texts += [None, "falſe", "9" * 100_000 + "x"]
+    texts = ["", ".", "1,200", "NaN", "Infinity", "12d", "0x1F", "１２", "4\n", "\t4"]
+    texts += ["1e15", "1e400", None, "falſe", "9" * 100_000 + "x"]
     assert set(evaluate(spark, number_of, texts).values()) == {None}
 
 

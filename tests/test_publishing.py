@@ -4,7 +4,7 @@ import csv
 import json
 import re
 from pathlib import Path
-from urllib.parse import parse_qs
+from urllib.parse import parse_qsl
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -32,6 +32,7 @@ FIGURES = {
     "zero blanked": (None, 0),
 }
 CHANGED = sorted(entity for entity, (new, old) in FIGURES.items() if new != old)
+RELEASED = {(entity, 2023, new) for entity, (new, _) in FIGURES.items()}
 
 
 @pytest.fixture
@@ -74,7 +75,7 @@ class Receiver:
 
     def requests(self):
         lines = self.path.read_text().splitlines()
-        return [{k: v for k, [v] in parse_qs(line, keep_blank_values=True).items()} for line in lines]
+        return [dict(parse_qsl(line, keep_blank_values=True)) for line in lines]
 
 
 @pytest.fixture
@@ -99,9 +100,8 @@ def entities(rows):
 def test_a_release_updates_only_what_changed_and_a_second_sends_nothing(spark, data, folder):
     target = Target(str(folder))
     assert entities(releases.incremental_release(spark, data, target=target).collect()) == CHANGED
-    expected = {(entity, 2023, new) for entity, (new, _) in FIGURES.items()}
     after = public(spark, folder)
-    assert set(after) == expected | {("revised", 2022, 4), (None, 2023, 9)}
+    assert set(after) == RELEASED | {("revised", 2022, 4), (None, 2023, 9)}
     assert len(after) == len(set(after))
 
     [log] = (folder / "logs").iterdir()
@@ -115,7 +115,8 @@ def test_a_release_updates_only_what_changed_and_a_second_sends_nothing(spark, d
 
 def test_failures_are_recorded_and_sent_again_by_the_next_run(spark, data, folder, receiver):
     service = receiver.service(refused={"revised"}, unreachable={"added"})
-    releases.incremental_release(spark, data, analyst="a b", target=Target(str(folder), service=service))
+    target = Target(str(folder), service=service)
+    releases.incremental_release(spark, data, analyst="a b", target=target)
     request = {"kpicode": CODE, "year": "2023", "don_code": "blanked", "value": "", "source": "I"}
     assert request | {"user": "a b"} in receiver.requests()
     failures = {(row["doncode"], row["status"]) for row in csv_rows(folder, "runs/*/failures.csv")}
@@ -146,13 +147,14 @@ def test_a_restart_skips_the_cells_recorded_as_accepted(spark, data, folder, rec
     )
     assert 0 < restart.count() < len(CHANGED) - 1
     assert entities(csv_rows(folder, "logs/*")) == CHANGED
-    assert {(entity, 2023, new) for entity, (new, _) in FIGURES.items()} < set(public(spark, folder))
+    assert RELEASED < set(public(spark, folder))
 
 
 def test_new_zeros_are_withheld_on_every_run(spark, data, folder):
     def run():
         cells = releases.release_without_zeros(spark, data, target=Target(str(folder)))
-        return {row.doncode: (row.value, row.outcome) for row in cells.collect() if row.kpi_code == CODE}
+        rows = cells.where(cells.kpi_code == CODE).collect()
+        return {row.doncode: (row.value, row.outcome) for row in rows}
 
     first, second = run(), run()
     assert first["to zero"] == second["to zero"] == (5, "withheld")
@@ -175,7 +177,8 @@ def test_refreshing_a_year_adds_no_measure_to_it(spark, tables, folder):
 
 def test_a_full_release_replaces_only_its_year(spark, data, folder):
     target = Target(str(folder))
-    sizes = [releases.full_release(spark, data, year=y, target=target).count() for y in (2022, 2023, 2023)]
+    years = (2022, 2023, 2023)
+    sizes = [releases.full_release(spark, data, year=year, target=target).count() for year in years]
     stored = Table(Publisher(spark, target).folder / "full_release").read()
     assert rows_of(stored.groupBy("kpi_year").count()) == [(2022, sizes[0]), (2023, sizes[1])]
     estimate = json.loads(next(folder.glob("runs/2022_*/estimate.json")).read_text())
@@ -210,7 +213,8 @@ def test_a_release_from_replies_quarantines_and_can_be_rerun(spark, tables, fold
 def test_wrong_inputs_stop_a_release_before_it_writes(spark, data, folder):
     overrides = pa.table({"seq": [1], "doncode": ["A"], "value": ["12"]})
     pq.write_table(overrides, Path(data) / "manual_overrides.parquet" / "0.parquet")
-    with pytest.raises(SchemaError, match="kpi_year must be int but is missing.*value must be bigint"):
+    both_problems = "kpi_year must be int but is missing.*value must be bigint"
+    with pytest.raises(SchemaError, match=both_problems):
         releases.incremental_release(spark, data, target=Target(str(folder)))
     assert not folder.exists()
 

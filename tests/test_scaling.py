@@ -81,9 +81,8 @@ def test_medians_are_exact(spark):
     chance = random.Random(0)
     groups = {size: [chance.random() for _ in range(size)] for size in (1, 2, 3, 4, 30_000, 30_001)}
     groups[0] = [0.0] * 10_000 + [1.0] * 10_000
-    rows = spark.createDataFrame(
-        [(key, value) for key, values in groups.items() for value in values], "key int, value double"
-    )
+    pairs = [(key, value) for key, values in groups.items() for value in values]
+    rows = spark.createDataFrame(pairs, "key int, value double")
     medians = summarize_with_median(rows, ["key"], "value", "median")
     assert dict(rows_of(medians)) == {key: statistics.median(v) for key, v in groups.items()}
 
@@ -91,7 +90,8 @@ def test_medians_are_exact(spark):
 def test_a_release_is_prepared_with_two_shuffles_and_no_join(spark, sample_dir, capsys):
     plan = plan_of(releases.prepare_release(spark, sample_dir), capsys)
     assert plan.count("- Exchange") == 2
-    assert not [word for word in ("Join", "Cartesian", "Window", "Python", "saved_at") if word in plan]
+    for unwanted in ("Join", "Cartesian", "Window", "Python", "saved_at"):
+        assert unwanted not in plan
     assert "GreaterThanOrEqual(kpi_year,2020)" in plan
     assert "partial_min_by" in plan
 

@@ -4,7 +4,7 @@ import io
 import json
 import urllib.error
 import urllib.request
-from urllib.parse import parse_qs
+from urllib.parse import parse_qsl
 
 import pytest
 from pyspark.sql import functions as F
@@ -82,14 +82,14 @@ def test_a_pace_needs_a_number_of_connections():
 
 def stand_in(down_in_year=None):
     def transport(request):
-        asked = {name: value for name, [value] in parse_qs(request["query"]).items()}
+        asked = dict(parse_qsl(request["query"]))
         if request["path"] == "indicator":
             return 200, json.dumps([{"KPI_Code": "KPI_New", "KPI_Note": "NS Reach - CPD"}])
         entity = f"E{asked['page']}"
         if request["path"] == "entities/ns/":
             return 200, json.dumps([{"KPI_DON_code": entity}])
         assert asked["showunpublished"] == "true"
-        if (request["path"], asked["kpicode"]) not in [("KpiValue", REACH), ("KpiValue", "KPI_New")]:
+        if request["path"] != "KpiValue" or asked["kpicode"] not in (REACH, "KPI_New"):
             return 200, "[]"
         if asked["year"] == down_in_year:
             return 503, ""

@@ -22,7 +22,7 @@ def location(spark, tmp_path):
 @pytest.fixture
 def rows(spark):
     def build(*values):
-        return spark.sql(f"FROM VALUES {', '.join(map(str, values))} AS t (id, kpi_year, value) SELECT *")
+        return spark.sql(f"VALUES {', '.join(map(str, values))} AS t (id, kpi_year, value)")
 
     return build
 
@@ -112,3 +112,12 @@ def test_the_archive_keeps_earlier_runs_and_logs_nothing_twice(spark, tables, tm
     assert rows_of(first_run, "doncode", "value") == [("A", None), ("B", 2**63 - 1), ("late", 0)]
     lines = "".join(map(Path.read_text, out.glob("audit_log/*/log_kind=accepted/*/*/*.csv")))
     assert f"1,1,20240701_120000,A,{REACH}_IP,\n" in lines
+
+
+def test_any_entity_code_survives_the_archive(spark, tables):
+    codes = ["", " ", '"', '""', "\\", '\\"', "a\rb", "a\r\nb", "\n", "#a", "null", "\ta,"]
+    codes.append("x" * 50_000)
+    for code in codes:
+        tables.attempt(code, 1, status=None)
+    logged = history.write_audit_log(spark, tables.write())
+    assert [code for _, code in rows_of(logged, "attempt_id", "doncode")] == codes
