@@ -1,7 +1,7 @@
 """Small building blocks for query plans."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,12 @@ def constant(value: Any, data_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(value)), data_type)
 
 
+def is_among(expression: str, numbers: Iterable[int]) -> Column:
+    """Whether an SQL expression is one of ``numbers``; unlike ``isin``, quick for thousands."""
+    listed = ", ".join(f"{number:d}" for number in sorted(numbers))
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def one_row(spark: SparkSession) -> DataFrame:
     """A single row to select constants from."""
     return spark.range(1, numPartitions=1).drop("id")

@@ -86,15 +86,6 @@ class Panel:
         """This panel without the entities that the registry lacks."""
         return replace(self, registered_only=True)
 
-    def of_entities(self, entities: DataFrame) -> "Panel":
-        """This panel for the ``doncode`` values in ``entities`` only."""
-        registry_keys = entities.selectExpr("doncode AS kpi_don_code")
-        return replace(
-            self,
-            values=self.values.join(entities, "doncode", "semi"),
-            registry=self.registry.join(registry_keys, "kpi_don_code", "semi"),
-        )
-
     def cells(
         self, years: Sequence[int], loaded: range | None = None, codes: list[str] | None = None
     ) -> DataFrame:

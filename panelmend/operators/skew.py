@@ -8,9 +8,10 @@ route. Which keys count as hot only changes how the work is spread, never the re
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from panelmend.functions.frames import is_among
 from panelmend.session import materialize
 
 # A session setting: the number of rows from which a key is worth spreading.
@@ -20,8 +21,8 @@ _DEFAULT_HOT_ROWS = 10_000
 # Sizes are estimated from enough rows to meet a key at the threshold about this often.
 _SIGHTINGS = 100
 
-# With this many of the largest keys spread per shuffle partition, any other key holds less than
-# a quarter of an average partition.
+# A key is hot only if it would also fill a quarter of an average shuffle partition, so there can
+# be no more hot keys than this per partition.
 _HOT_KEYS_PER_PARTITION = 4
 
 _SALT = "_salt"
@@ -43,16 +44,18 @@ class HotKeys:
         hot_rows = int(settings.get(HOT_ROWS_SETTING, str(_DEFAULT_HOT_ROWS)))
         ways = int(settings.get("spark.sql.shuffle.partitions"))
         sightings = min(_SIGHTINGS, hot_rows)
-        largest = (
-            rows.select(*keys)
+        most = _HOT_KEYS_PER_PARTITION * ways
+        # The rollup's extra row, whose hash is null, counts all rows.
+        sizes = dict(
+            rows.select(F.xxhash64(*keys).alias("hash"))
             .sample(sightings / hot_rows, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("hash"))
+            .rollup("hash")
             .count()
-            .where(F.col("count") >= sightings)
             .orderBy(F.desc("count"))
-            .take(_HOT_KEYS_PER_PARTITION * ways)
+            .take(most + 1)
         )
-        return cls(keys, [group.hash for group in largest], ways)
+        threshold = max(sightings, sizes.pop(None, 0) / most)
+        return cls(keys, [key for key, size in sizes.items() if size >= threshold], ways)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str) -> DataFrame:
         """Join ``rows`` to a table with one row per key; ``how`` is ``inner`` or ``left``.
@@ -85,7 +88,7 @@ class HotKeys:
         return OrderedGroups(both, self.keys, order, sliced=True)
 
     def _is_hot(self) -> Column:
-        return F.xxhash64(*self.keys).isin(*self.hashes)
+        return is_among(f"xxhash64({', '.join(self.keys)})", self.hashes)
 
 
 @dataclass(frozen=True)
@@ -126,7 +129,7 @@ class OrderedGroups:
         """The rows with the columns added so far."""
         return self.rows.drop(_SLICE)
 
-    def _slices(self):
+    def _slices(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _SLICE)
 
     def _with_nearest(

@@ -14,6 +14,7 @@ from panelmend.operators.medians import summarize_with_median
 from panelmend.operators.panel import Panel
 from panelmend.operators.published import published_cells, rows_of_measures
 from panelmend.operators.release import SOURCE_IMPUTED, prepare
+from panelmend.session import materialize
 
 # With this many lots per measure, an interval's width is off by about 2% at random.
 _LOTS = 1024
@@ -36,7 +37,7 @@ def backtest(panel: Panel, years: range) -> DataFrame:
     keys = ["kpi_year", "kpi_code", "method"]
     predicted, actual = F.col("predicted"), F.col("actual")
     errors = (
-        predictions(panel, years)
+        materialize(predictions(panel, years).drop("doncode"))
         .unpivot(["kpi_year", "kpi_code", "actual"], [MEAN, CARRY_FORWARD], "method", "predicted")
         .withColumn("rel_error", relative_error(predicted, actual))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import SERIES
+from panelmend.functions.frames import is_among
 from panelmend.operators.cells import resolve_cells, saves_with_text
 from panelmend.operators.indicators import Indicators
 
@@ -56,7 +57,7 @@ def flooding_series(values: DataFrame, min_share: float) -> DataFrame:
     candidates = saves.freqItems(["pair"], min_share / 2).first()[0]
     total_rows = saves.count()
     return (
-        saves.where(f"pair IN ({', '.join(map(str, candidates)) or 'NULL'})")
+        saves.where(is_among("pair", candidates))
         .groupBy(*SERIES)
         .agg(F.count("*").alias("saves"), F.lit(total_rows).cast("bigint").alias("total_rows"))
         .where(F.col("saves") / F.col("total_rows") >= min_share)

@@ -68,7 +68,7 @@ class AuditArchive:
             .withColumn("log_kind", F.explode(F.lit([ATTEMPTED, ACCEPTED])))
             .where(belongs_in(F.col("log_kind")))
             .select(*_COLUMNS, F.left("run_stamp", F.lit(self.stamp_digits)).alias("run_period"))
-            .hint("rebalance", *table.partition_by)
+            .repartitionByRange(*order)
             .sortWithinPartitions(*order)
         )
 
@@ -90,4 +90,5 @@ class AuditArchive:
         return replace(self._table(), options=CSV_READ_OPTIONS).read()
 
     def _table(self) -> Table:
-        return Table(self.location, ["log_kind", "kpi_year", "run_period"], "csv", CSV_OPTIONS)
+        folders = ["log_kind", "kpi_year", "run_period"]
+        return Table(self.location, folders, file_format="csv", options=CSV_OPTIONS)

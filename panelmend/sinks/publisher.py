@@ -29,7 +29,7 @@ from panelmend.operators.attempts import is_accepted
 from panelmend.service.calls import Service, query_string
 from panelmend.session import side_by_side
 from panelmend.sinks.audit_log import ACCEPTED, ATTEMPTED, CSV_OPTIONS, belongs_in
-from panelmend.sinks.table import KeyedTable, Table, output_folder
+from panelmend.sinks.table import Table, output_folder
 
 STAGING = "staging"
 PRODUCTION = "production"
@@ -90,7 +90,7 @@ class Publisher:
         self.target = target
         self.analyst = analyst
         self.folder = output_folder(spark, target.folder, target.environment)
-        self.copy = KeyedTable(self.folder / "published", ["kpi_year"], key=CELL)
+        self.copy = Table(self.folder / "published", ["kpi_year"], key=CELL)
         for name in (self.folder / "runs").names():
             run = Run(self, name)
             if not (run.folder / _SUMMARY).exists() and run.outcomes.exists():
@@ -175,8 +175,7 @@ class Run:
     def _upsert(self, accepted: DataFrame) -> None:
         copy = self._publisher.copy
         if copy.exists():
-            last_seq = copy.read().selectExpr("coalesce(max(seq), 0)").first()[0]
-            seq = F.monotonically_increasing_id() + (last_seq + 1)
+            seq = F.monotonically_increasing_id() + ((copy.highest("seq") or 0) + 1)
             copy.upsert(accepted.select(seq.alias("seq"), *CELL, "value", "source"), self.name)
 
     def _waves(self, cells: DataFrame) -> Iterator[DataFrame]:

@@ -1,14 +1,14 @@
 """Output tables that a stopped or repeated job cannot damage.
 
 Spark's overwrite mode deletes a table before it writes the new one, and its append mode doubles
-rows on a rerun. So every write here goes to a new ``version=N`` folder, and a small commit file
-then names the folders that make up the table. Readers follow the newest commit. Nothing is ever
-deleted, and a table takes one writer at a time.
+rows on a rerun. So every write here goes to a new ``version=N`` folder and ends with a small commit
+file, which names the folders that now make up the table. Readers follow the newest commit. Nothing
+is ever deleted, and a table takes one writer at a time.
 """
 
 import json
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,11 @@ from panelmend.folders import Location
 from panelmend.functions.frames import quoted
 from panelmend.session import scratch_folder
 
+# Tells one write from another, so that a replay of it can be recognised.
+Batch = int | str | None
+
 _VERSION = "version"
-_COMMITS = "_commits"
+_COMMIT_FILE = "_commit.json"
 
 # Appended versions are merged into one when this many have piled up.
 _MAX_APPENDED = 32
@@ -27,17 +30,27 @@ _MAX_APPENDED = 32
 
 @dataclass(frozen=True)
 class _Commit:
+    version: int = 0
     folders: list[str] = field(default_factory=list)
     schema: dict | None = None
-    batch: int | str | None = None
+    batch: Batch = None
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
 
 
 @dataclass(frozen=True)
 class Table:
-    """A table that can be replaced, whole or year by year, or appended to."""
+    """A table that can be replaced, whole or year by year, appended to, or upserted by ``key``.
+
+    An upsert writes only the rows that it is given. Which row of a key counts is settled on
+    reading: the one with the greatest ``precedence``, a list of SQL expressions, and among equals
+    the one written last. A DataFrame that was read keeps its rows, whatever is written later.
+    """
 
     location: Location
     partition_by: Sequence[str] = ()
+    key: Sequence[str] = ()
+    precedence: Sequence[str] = ()
     file_format: str = "parquet"
     options: Mapping[str, str] = field(default_factory=dict)
 
@@ -45,11 +58,27 @@ class Table:
         """Whether any write has completed."""
         return self._commit().schema is not None
 
-    def read(self) -> DataFrame:
-        """The current rows. Later writes do not change a DataFrame that was already returned."""
-        return self._read(self._commit().folders)
+    def has_taken(self, batch: Batch) -> bool:
+        """Whether ``batch`` is the one that was written last."""
+        return batch is not None and self._commit().batch == batch
+
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows: all, or those that agree with a row of ``matching`` in its columns."""
+        commit = self._commit()
+        return self._read(commit, commit.folders, matching)
 
-    def replace(self, rows: DataFrame, batch: int | str | None = None) -> DataFrame:
+    def last_write(self) -> DataFrame:
+        """The rows that the last write added."""
+        commit = self._commit()
+        return self._read(commit, [f for f in commit.folders if _version_of(f) == commit.version])
+
+    def before_last_write(self, matching: DataFrame | None = None) -> DataFrame:
+        """What ``read`` gave before the last write added its rows."""
+        commit = self._commit()
+        earlier = [f for f in commit.folders if _version_of(f) < commit.version]
+        return self._read(commit, earlier, matching)
+
+    def replace(self, rows: DataFrame, batch: Batch = None) -> DataFrame:
         """Make ``rows`` the whole table, unless ``batch`` is a replay; returns what is stored."""
         if not self.has_taken(batch):
             self._write(rows, [], batch)
@@ -66,33 +95,36 @@ class Table:
         self._write(rows.where(in_years), kept)
         return self.read().where(in_years)
 
-    def append(self, rows: DataFrame, batch: int | str | None = None) -> None:
-        """Add ``rows``, unless they are a replay of the ``batch`` that was added last."""
+    def append(self, rows: DataFrame, batch: Batch = None) -> None:
+        """Add ``rows``, unless ``batch`` is a replay."""
         if not self.has_taken(batch):
             self._merge_small_versions()
             self._write(rows, self._commit().folders, batch)
 
-    def has_taken(self, batch: int | str | None) -> bool:
-        """Whether ``batch`` is the one that was added last."""
-        return batch is not None and self._commit().batch == batch
+    def upsert(self, rows: DataFrame, batch: Batch = None) -> None:
+        """Insert or update ``rows``, which must hold each key at most once and none with a null."""
+        if not self.key:
+            raise ValueError(f"{self.location.path} has no key to upsert by")
+        self.append(rows, batch)
 
-    def split_at_last_write(self) -> tuple[DataFrame, DataFrame]:
-        """The rows that were there before the last write, and those that it added."""
-        folders = self._commit().folders
-        last = self._last_version()
-        added = [folder for folder in folders if _version_of(folder) == last]
-        return self._read([f for f in folders if f not in added]), self._read(added)
+    def highest(self, column: str) -> int | None:
+        """The greatest stored value of ``column``, counting rows that an upsert has replaced."""
+        commit = replace(self._commit(), key=())
+        return self._read(commit, commit.folders).agg(F.max(column)).first()[0]
 
     def unused_folders(self) -> list[str]:
-        """Superseded or unfinished versions, for a retention job to clear while nothing runs."""
-        live = {_version_of(folder) for folder in self._commit().folders}
-        return [(self.location / f"{_VERSION}={v}").path for v in self._versions() if v not in live]
-
-    def _read(self, folders: Sequence[str]) -> DataFrame:
-        stored_schema = self._commit().schema
-        if stored_schema is None:
+        """Superseded or abandoned versions, which a retention job may clear."""
+        commit = self._commit()
+        live = {_version_of(folder) for folder in commit.folders}
+        unused = [v for v in self._versions() if v < commit.version and v not in live]
+        return [self._folder(version).path for version in unused]
+
+    def _read(
+        self, commit: _Commit, folders: Sequence[str], matching: DataFrame | None = None
+    ) -> DataFrame:
+        if commit.schema is None:
             raise FileNotFoundError(f"there is no table at {self.location.path}")
-        schema = StructType.fromJson(stored_schema)
+        schema = StructType.fromJson(commit.schema)
         columns = [quoted(name) for name in schema.fieldNames()]
         rows = self.location.spark.read.load(
             [(self.location / folder).path for folder in folders],
@@ -101,23 +133,25 @@ class Table:
             basePath=self.location.path,
             **self.options,
         )
-        return self._resolve(rows, sorted({_version_of(f) for f in folders})).selectExpr(*columns)
-
-    def _resolve(self, rows: DataFrame, versions: list[int]) -> DataFrame:
-        return rows
-
-    def _write(self, rows: DataFrame, keep: list[str], batch: int | str | None = None) -> None:
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "semi")
+        versions = {_version_of(folder) for folder in folders}
+        if commit.key and len(versions) > 1:
+            rows = _winners(rows, min(versions), list(commit.key), commit.precedence)
+        return rows.selectExpr(*columns)
+
+    def _write(self, rows: DataFrame, keep: list[str], batch: Batch = None) -> None:
         version = max(self._versions(), default=0) + 1
-        name = f"{_VERSION}={version}"
-        folder = self.location / name
+        name, folder = f"{_VERSION}={version}", self._folder(version)
         rows.write.save(
             folder.path, self.file_format, partitionBy=list(self.partition_by), **self.options
         )
         written = [name]
         if self.partition_by:
             written = [f"{name}/{part}" for part in folder.names() if "=" in part]
-        commit = _Commit(keep + written, rows.schema.jsonValue(), batch)
-        (self.location / _COMMITS / f"{version}.json").write_text(json.dumps(asdict(commit)))
+        schema = rows.schema.jsonValue()
+        commit = _Commit(version, keep + written, schema, batch, self.key, self.precedence)
+        (folder / _COMMIT_FILE).write_text(json.dumps(asdict(commit)))
 
     def _merge_small_versions(self) -> None:
         """Rewrite the appended versions as one, and the oldest too once they outweigh it."""
@@ -129,56 +163,24 @@ class Table:
         appended = [folder for folder in commit.folders if folder not in base]
         if self._size(appended) > self._size(base):
             base, appended = [], commit.folders
-        self._write(self._read(appended), base, commit.batch)
+        self._write(self._read(commit, appended), base, commit.batch)
 
     def _size(self, folders: list[str]) -> int:
         return sum((self.location / folder).size() for folder in folders)
 
-    def _versions(self) -> list[int]:
-        return [_version_of(name) for name in self.location.names() if name.startswith(_VERSION)]
+    def _folder(self, version: int) -> Location:
+        return self.location / f"{_VERSION}={version}"
 
-    def _last_version(self) -> int | None:
-        names = (self.location / _COMMITS).names()
-        return max((int(name[:-5]) for name in names if name.endswith(".json")), default=None)
+    def _versions(self) -> list[int]:
+        names = self.location.names()
+        return sorted(_version_of(name) for name in names if name.startswith(f"{_VERSION}="))
 
     def _commit(self) -> _Commit:
-        version = self._last_version()
-        if version is None:
-            return _Commit()
-        return _Commit(**json.loads((self.location / _COMMITS / f"{version}.json").read_text()))
-
-
-@dataclass(frozen=True, kw_only=True)
-class KeyedTable(Table):
-    """A table whose rows can be upserted by ``key`` at the cost of writing only those rows.
-
-    Which row of a key counts is settled on reading: the one with the greatest ``precedence``, a
-    list of SQL expressions, and among equals the one written last.
-    """
-
-    key: Sequence[str]
-    precedence: Sequence[str] = ()
-
-    def upsert(self, rows: DataFrame, batch: int | str | None = None) -> None:
-        """Insert or update ``rows``, which must hold each key at most once and none with a null."""
-        self.append(rows, batch)
-
-    def _resolve(self, rows: DataFrame, versions: list[int]) -> DataFrame:
-        if len(versions) < 2:
-            return rows
-        # Only keys that were upserted are compared; the bulk of the table passes straight through.
-        base = rows.where(F.col(_VERSION) == versions[0])
-        upserted = rows.where(F.col(_VERSION) > versions[0])
-        key = list(self.key)
-        touched = upserted.select(key)
-        contenders = upserted
-        if self.precedence:
-            contenders = upserted.unionByName(base.join(touched, key, "semi"))
-        # A key has one row per version at most, so its partition of this window is small.
-        best_first = [F.expr(rank).desc() for rank in (*self.precedence, _VERSION)]
-        place = F.row_number().over(Window.partitionBy(key).orderBy(best_first))
-        winners = contenders.withColumn("_place", place).where("_place = 1").drop("_place")
-        return base.join(touched, key, "anti").unionByName(winners)
+        for version in reversed(self._versions()):
+            commit_file = self._folder(version) / _COMMIT_FILE
+            if commit_file.exists():
+                return _Commit(**json.loads(commit_file.read_text()))
+        return _Commit()
 
 
 def output_folder(spark: SparkSession, out: str | None, purpose: str) -> Location:
@@ -193,5 +195,21 @@ def output_table(
     return Table(output_folder(spark, out, name) / name, partition_by)
 
 
+def _winners(
+    rows: DataFrame, base_version: int, key: list[str], precedence: Sequence[str]
+) -> DataFrame:
+    """Settle the keys that were upserted; the bulk of the table passes straight through."""
+    base = rows.where(F.col(_VERSION) == base_version)
+    contenders = rows.where(F.col(_VERSION) > base_version)
+    touched = contenders.select(key)
+    if precedence:
+        contenders = contenders.unionByName(base.join(touched, key, "semi"))
+    # A key has one row per version at most, so its partition of this window is small.
+    best_first = [F.expr(rank).desc() for rank in (*precedence, _VERSION)]
+    place = F.row_number().over(Window.partitionBy(key).orderBy(best_first))
+    winners = contenders.withColumn("_place", place).where("_place = 1").drop("_place")
+    return base.join(touched, key, "anti").unionByName(winners)
+
+
 def _version_of(folder: str) -> int:
     return int(folder.partition("/")[0].removeprefix(f"{_VERSION}="))

@@ -8,16 +8,15 @@ from panelmend.functions.parsing import has_text, number_of
 from panelmend.operators import cells, release
 from panelmend.operators.panel import Panel, members
 from panelmend.policy import DEFAULT_POLICY, RELEASE_YEAR, Policy
-from panelmend.sinks.table import KeyedTable, Table, output_folder
+from panelmend.sinks.table import Table, output_folder
 from panelmend.sources import replies
 from panelmend.sources.tables import PANEL_TABLES, REGISTRY, REPLIES, VALUES, Inputs
-from panelmend.streaming.runner import CATCH_UP, Ledger, Schedule
+from panelmend.streaming.ledger import Ledger
+from panelmend.streaming.runner import CATCH_UP, Schedule
 
 # Of two versions of a cell, the one that arrived first at the source counts.
 _FIRST_SAVE_WINS = ["-first_seq"]
 
-_RELEASED = ["value", "source", "method"]
-
 
 def stream_ingest_replies(
     spark: SparkSession, data_dir: str, *, out: str | None = None, schedule: Schedule = CATCH_UP
@@ -39,7 +38,7 @@ def stream_ingest_replies(
             try:
                 observations.append(replies.observations(parsed), batch)
                 quarantine.append(replies.rejects(parsed), batch)
-                ledger.table.append(replies.receipts(parsed), batch)
+                ledger.record(replies.receipts(parsed), batch)
             finally:
                 parsed.unpersist()
 
@@ -53,7 +52,7 @@ def stream_resolve_cells(
     """Keep the table ``cells`` at one value per cell as saves arrive, repeated and out of order."""
     inputs = Inputs(spark, data_dir).checked(VALUES)
     folder = output_folder(spark, out, "stream_cells")
-    stored = KeyedTable(folder / "cells", ["kpi_year"], key=CELL, precedence=_FIRST_SAVE_WINS)
+    stored = Table(folder / "cells", ["kpi_year"], key=CELL, precedence=_FIRST_SAVE_WINS)
 
     def upsert(saves: DataFrame, batch: int) -> None:
         stored.upsert(cells.resolve_cells(saves).drop("moment"), batch)
@@ -80,22 +79,25 @@ def stream_release(
     indicators, registry = inputs.indicators(), inputs.read(REGISTRY)
     codes = [*indicators.classified, policy.submitted_flag, policy.governance_flag]
     folder = output_folder(spark, out, "stream_release")
-    stored = KeyedTable(folder / "cells", key=CELL, precedence=_FIRST_SAVE_WINS)
+    stored = Table(folder / "cells", key=CELL, precedence=_FIRST_SAVE_WINS)
     audit_log = Table(folder / "changes")
-    released = KeyedTable(folder / "release", key=CELL)
+    released = Table(folder / "release", key=CELL)
+
+    def prepared(stored_cells: DataFrame, entities: DataFrame) -> DataFrame:
+        values = stored_cells.selectExpr(*CELL, "first_seq AS seq", "cell_text AS value")
+        panel = Panel(values, entities, indicators, policy)
+        return release.prepare(panel, [year]).select(*CELL, "value", "source", "method")
 
     def refresh(saves: DataFrame, batch: int) -> None:
         stored.upsert(cells.resolve_cells(saves).select(*CELL, "first_seq", "cell_text"), batch)
-        values = stored.read().selectExpr(*CELL, "first_seq AS seq", "cell_text AS value")
-        panel = Panel(values, registry, indicators, policy)
         if released.exists():
-            touched = stored.split_at_last_write()[1].select("doncode").distinct()
-            before = released.read().join(touched, "doncode", "semi")
-            changed = _released_cells(panel.of_entities(touched), year).subtract(before)
+            touched = stored.last_write().select("doncode").distinct()
+            entities = registry.join(touched.toDF("kpi_don_code"), "kpi_don_code", "semi")
+            changed = prepared(stored.read(touched), entities).subtract(released.read(touched))
         else:
-            changed = _released_cells(panel, year)
+            changed = prepared(stored.read(), registry)
         audit_log.append(changed.withColumn("batch", F.lit(batch).cast("bigint")), batch)
-        released.upsert(audit_log.split_at_last_write()[1].drop("batch"), batch)
+        released.upsert(audit_log.last_write().drop("batch"), batch)
 
     saves = inputs.stream(VALUES, schedule.files_per_batch)
     schedule.run(cells.saves_with_text(saves, codes, policy.window(year)), refresh, folder)
@@ -113,36 +115,40 @@ def stream_submission_progress(
     """Follow the collection live: the entities per zone that started, submitted and are validated.
 
     The stream's state is one small row per entity and year, mirrored in the table ``standings``.
-    After each batch the years that it touched are refreshed in ``progress``, which is returned.
+    A batch moves the counts in ``progress``, which is returned, by the standings that it changed.
     """
     inputs = Inputs(spark, data_dir).checked(REGISTRY, VALUES)
     zones = members(inputs.read(REGISTRY)).select("doncode", "zone")
     folder = output_folder(spark, out, "stream_progress")
-    standings = KeyedTable(folder / "standings", ["kpi_year"], key=["doncode", "kpi_year"])
-    progress = Table(folder / "progress", ["kpi_year"])
+    key = ["doncode", "kpi_year"]
+    standings = Table(folder / "standings", key=key)
+    progress = Table(folder / "progress")
     flags = {"submitted": policy.submitted_flag, "validated": policy.validated_flag}
 
+    def counted(rows: DataFrame, sign: int) -> DataFrame:
+        counts = [F.expr(f"IF({name} = 1, {sign}, 0) AS {name}") for name in flags]
+        return rows.select(*key, F.lit(sign).alias("started"), *counts, "last_saved_at")
+
     def refresh(updated: DataFrame, batch: int) -> None:
-        # Written again on a replay: Spark commits its state only if the batch is consumed.
-        standings.upsert(updated)
-        touched = standings.split_at_last_write()[1].select("kpi_year").distinct()
-        years = [row.kpi_year for row in touched.collect()]
-        counts = (
-            standings.read()
-            .join(zones, "doncode")
-            .groupBy("kpi_year", "zone")
-            .agg(
-                F.count("*").alias("started"),
-                *[F.count_if(F.col(name) == 1).alias(name) for name in flags],
-                F.max("last_saved_at").alias("last_saved_at"),
-            )
+        if standings.has_taken(batch):
+            # Spark commits its state only if the batch is consumed, on a replay too.
+            updated.write.format("noop").mode("append").save()
+        standings.upsert(updated, batch)
+        now = standings.last_write()
+        moves = counted(now, 1).union(counted(standings.before_last_write(now.select(key)), -1))
+        counts = moves.join(zones, "doncode").drop("doncode")
+        if progress.exists():
+            counts = counts.unionByName(progress.read())
+        totals = counts.groupBy("kpi_year", "zone").agg(
+            *[F.sum(name).alias(name) for name in ("started", *flags)],
+            F.max("last_saved_at").alias("last_saved_at"),
         )
-        progress.replace_years(counts, years)
+        progress.replace(totals, batch)
 
     per_entity = (
         inputs.stream(VALUES, schedule.files_per_batch)
         .where("doncode IS NOT NULL")
-        .groupBy("doncode", "kpi_year")
+        .groupBy(key)
         .agg(
             *[_first_number(code).alias(name) for name, code in flags.items()],
             F.max("saved_at").alias("last_saved_at"),
@@ -152,10 +158,6 @@ def stream_submission_progress(
     return progress.read()
 
 
-def _released_cells(panel: Panel, year: int) -> DataFrame:
-    return release.prepare(panel, [year]).select(*CELL, *_RELEASED)
-
-
 def _first_number(code: str) -> Column:
     counts = (F.col("kpi_code") == code) & has_text("value")
     return F.min_by(F.when(counts, number_of("value")), F.when(counts, F.col("seq")))

@@ -7,9 +7,10 @@ from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
 from panelmend.functions.times import HOUR_MICROS, period_start
 from panelmend.operators import attempts, cells, published
 from panelmend.session import side_by_side
-from panelmend.sinks.table import KeyedTable, Table, output_folder
+from panelmend.sinks.table import Table, output_folder
 from panelmend.sources.tables import ATTEMPTS, PUBLISHED, VALUES, Inputs
-from panelmend.streaming.runner import CATCH_UP, Ledger, Schedule, during
+from panelmend.streaming.ledger import Ledger
+from panelmend.streaming.runner import CATCH_UP, Schedule
 
 
 def stream_merge_published(
@@ -22,9 +23,7 @@ def stream_merge_published(
     inputs = Inputs(spark, data_dir).checked(PUBLISHED, ATTEMPTS)
     folder = output_folder(spark, out, "stream_replica")
     # A listed figure has no attempt, and a null loses to every post.
-    replica = KeyedTable(
-        folder / "replica", ["kpi_year"], key=CELL, precedence=attempts.ATTEMPT_ORDER
-    )
+    replica = Table(folder / "replica", ["kpi_year"], key=CELL, precedence=attempts.ATTEMPT_ORDER)
     if not replica.exists():
         replica.replace(
             published.published_cells(inputs.read(PUBLISHED)).selectExpr(
@@ -61,8 +60,7 @@ def stream_failure_rates(
     }
 
     def refresh(outcomes: DataFrame, batch: int) -> None:
-        _, unseen = ledger.admit(outcomes, batch)
-        counts = unseen.select(
+        counts = ledger.admit(outcomes, batch).select(
             period_start("posted_at", HOUR_MICROS).alias("hour_start"),
             *[condition.cast("bigint").alias(name) for name, condition in counted.items()],
         )
@@ -105,15 +103,15 @@ def stream_publish_lag(
     )
 
     def match(events: DataFrame, batch: int) -> None:
-        (old_saves, new_saves), (old_posts, new_posts) = side_by_side(
+        new_saves, new_posts = side_by_side(
             spark,
             lambda: save_ledger.admit(events.select(saves.columns).dropna(), batch),
             lambda: post_ledger.admit(events.select(posts.columns).dropna(), batch),
         )
         found = attempts.posts_after_saves(new_saves, new_posts, within)
         if pairs.exists():
-            near_posts = old_posts.where(during(new_saves, "saved_at", "posted_at", within))
-            near_saves = old_saves.where(during(new_posts, "posted_at", "saved_at", within))
+            near_posts = post_ledger.earlier_near(new_saves, "saved_at", within)
+            near_saves = save_ledger.earlier_near(new_posts, "posted_at", within)
             found = found.union(attempts.posts_after_saves(new_saves, near_posts, within))
             found = found.union(attempts.posts_after_saves(near_saves, new_posts, within))
         pairs.append(found, batch)

@@ -1,7 +1,8 @@
 """A small data folder in which most rows are odd in some way.
 
 Everything here is made up for the tests, including the deliberately corrupted values, replies and
-log files. Few entities and codes are shared by many rows, so repeats and ties are the rule.
+log files. Few entities and codes are shared by many rows, so repeats and ties are the rule, and one
+cell holds a fifth of them.
 """
 
 import json
@@ -102,11 +103,11 @@ def write_awkward_tables(folder, seed=1):
             for code, note, parent in _CATALOG
         ],
         REGISTRY: [(entity, *_description(chance)) for entity in REGISTERED],
-        VALUES: _with_copies(chance, [_save(chance, seq) for seq in range(-5, 6000)]),
+        VALUES: _with_copies(chance, [_save(chance, seq) for seq in range(-5, 7500)]),
         PUBLISHED: _with_copies(chance, [_listing(chance, seq) for seq in range(1200)]),
         OVERRIDES: [_override(chance, seq) for seq in range(200)],
         FORCED: [(chance.choice(ENTITIES), None) for _ in range(12)],
-        REPLIES: _with_copies(chance, [_reply(chance, reply_id) for reply_id in range(500)]),
+        REPLIES: _with_copies(chance, [_reply(chance, reply_id) for reply_id in range(700)]),
         ATTEMPTS: _with_copies(chance, [_attempt(chance, number) for number in range(1500)]),
         LOG_FILES: [_log_file(chance, number) for number in range(60)],
     }
@@ -132,6 +133,12 @@ def _entity(chance):
     return "E1" if chance.random() < 0.33 else chance.choice(ENTITIES)
 
 
+def _cell(chance, first_year, codes):
+    if chance.random() < 0.2:
+        return "E1", 2023, codes[0]
+    return _entity(chance), chance.randint(first_year, 2023), chance.choice(codes)
+
+
 def _text(chance, code):
     if code in FLAGS:
         return chance.choice(_FLAG_TEXTS + _BLANKS)
@@ -148,11 +155,12 @@ def _time(chance):
 
 
 def _save(chance, seq):
-    code = chance.choice(MEASURES + FLAGS * 2 + DATES + OTHERS)
-    entity = None if chance.random() < 0.02 else _entity(chance)
+    entity, year, code = _cell(chance, 2015, MEASURES + FLAGS * 2 + DATES + OTHERS)
+    entity = None if chance.random() < 0.02 else entity
+    year = 2024 if chance.random() < 0.05 else year
     on_a_cutoff = utc(2024, chance.randint(1, 12), 1) - timedelta(microseconds=chance.randint(0, 1))
     saved_at = chance.choice([_time(chance), on_a_cutoff, utc(2025, 2, 1)])
-    return seq, entity, chance.randint(2015, 2024), code, _text(chance, code), saved_at
+    return seq, entity, year, code, _text(chance, code), saved_at
 
 
 def _listing(chance, seq):
@@ -162,12 +170,12 @@ def _listing(chance, seq):
 
 
 def _override(chance, seq):
-    cell = _entity(chance), chance.randint(2022, 2023), chance.choice(MEASURES + OTHERS[:1])
+    cell = _cell(chance, 2022, MEASURES + OTHERS[:1])
     return seq, *cell, chance.choice(_WHOLE), _time(chance), chance.choice([None, "by phone"])
 
 
 def _attempt(chance, attempt_id):
-    cell = _entity(chance), chance.randint(2022, 2023), chance.choice(PUBLISHED_CODES)
+    cell = _cell(chance, 2022, PUBLISHED_CODES)
     run = chance.choice([1, 1, 2, chance.randint(3, 200)])
     status = chance.choice([200, 200, 200, 202, 503, None])
     answer = status, chance.choice(["OK", None, 'said "no",\nand hung up'])
@@ -191,6 +199,7 @@ def _reply(chance, reply_id):
     else:
         codes = MEASURES + FLAGS + DATES if endpoint == "KpiValue" else PUBLISHED_CODES
         code, year = chance.choice([*codes, None]), chance.choice([2021, 2022, 2023, 2023, None])
+        code, year = (codes[0], 2023) if chance.random() < 0.3 else (code, year)
         elements = [_observation(chance, code) for _ in range(chance.randint(0, 12))]
     body = json.dumps(elements, ensure_ascii=chance.random() < 0.5, indent=chance.choice([None, 1]))
     body = chance.choice(_BAD_BODIES) if chance.random() < 0.25 else body

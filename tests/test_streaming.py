@@ -7,7 +7,7 @@ import pytest
 
 from panelmend.folders import Location
 from panelmend.jobs import JOBS
-from panelmend.sinks.table import Table, output_table
+from panelmend.sinks.table import output_table
 from panelmend.streaming import collection
 from panelmend.streaming.runner import Schedule
 from tests.helpers import FINANCE, REACH, SUBMITTED, assert_same, rows_of, stated
@@ -56,8 +56,8 @@ def test_each_batch_of_a_release_logs_only_the_cells_that_it_changes(spark, tabl
 
     def next_changes():
         collection.stream_release(spark, tables.write(), out=out)
-        audit_log: Table = output_table(spark, out, "changes")
-        return rows_of(audit_log.split_at_last_write()[1], "doncode", "kpi_code", "value", "method")
+        audit_log = output_table(spark, out, "changes")
+        return rows_of(audit_log.last_write(), "doncode", "kpi_code", "value", "method")
 
     tables.register("A", "silent")
     tables.save("A", REACH, [10, None])

@@ -10,7 +10,7 @@ from panelmend.folders import Location
 from panelmend.plans import history, releases
 from panelmend.sinks import table as table_module
 from panelmend.sinks.audit_log import AuditArchive
-from panelmend.sinks.table import KeyedTable, Table, output_table
+from panelmend.sinks.table import Table, output_table
 from tests.helpers import NOON, REACH, rows_of
 
 
@@ -55,20 +55,20 @@ def test_a_replayed_batch_is_appended_once(location, rows):
     table = Table(location)
     for batch in (0, 1, 1):
         table.append(rows((batch, 2023, 0)), batch)
-    earlier, added = table.split_at_last_write()
+    earlier, added = table.before_last_write(), table.last_write()
     assert (rows_of(earlier, "id"), rows_of(added, "id")) == ([(0,)], [(1,)])
 
 
 @pytest.mark.parametrize(("precedence", "winner"), [((), 4), (["value"], 9)])
 def test_upserts_survive_the_merging_of_versions(location, rows, monkeypatch, precedence, winner):
     monkeypatch.setattr(table_module, "_MAX_APPENDED", 2)
-    table = KeyedTable(location, ["kpi_year"], key=["id", "kpi_year"], precedence=precedence)
+    table = Table(location, ["kpi_year"], key=["id", "kpi_year"], precedence=precedence)
     untouched = [(number, 2022, number) for number in range(2000)]
     table.replace(rows(*untouched, (1, 2023, 5)))
     for batch, value in enumerate([3, 9, 1, 2, 4]):
         table.upsert(rows((1, 2023, value), (10 + batch, 2023, 0)), batch)
     added = [(10 + batch, 2023, 0) for batch in range(5)]
-    assert rows_of(table.read()) == sorted([*untouched, (1, 2023, winner), *added])
+    assert rows_of(Table(location).read()) == sorted([*untouched, (1, 2023, winner), *added])
     assert table.unused_folders()
 
 
@@ -77,7 +77,7 @@ def test_merging_versions_keeps_every_appended_row(location, rows, monkeypatch):
     table = Table(location)
     for batch in range(5):
         table.append(rows((1, 2023, 0)), batch)
-    assert [part.count() for part in table.split_at_last_write()] == [4, 1]
+    assert (table.before_last_write().count(), table.last_write().count()) == (4, 1)
 
 
 def test_existing_files_are_never_overwritten(location):
