@@ -57,6 +57,7 @@ def _choices(job: Callable) -> list[inspect.Parameter]:
 
 
 def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    option, kind = f"--{parameter.name.replace('_', '-')}", parameter.annotation
     if parameter.name in ("target", "service"):
         command.add_argument("--environment", choices=[STAGING, PRODUCTION], default=STAGING)
     if parameter.name == "target":
@@ -65,10 +66,11 @@ def _add_options(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     elif parameter.name == "schedule":
         command.add_argument("--interval", help='keep running, with a batch every "5 minutes"')
         command.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
+    elif kind is bool:
+        command.add_argument(option, action="store_true")
     elif parameter.name not in ("policy", "service"):
-        kind = parameter.annotation
         command.add_argument(
-            f"--{parameter.name.replace('_', '-')}",
+            option,
             type=(get_args(kind) or [kind])[0],
             nargs="+" if get_origin(kind) is Sequence else None,
             default=parameter.default,

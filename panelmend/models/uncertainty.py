@@ -26,6 +26,11 @@ _PREDICTORS = ("1", "own_level", "other_levels")
 _PRIOR_OBSERVATIONS = 4
 _PRIOR_VARIANCE = 0.25
 
+# A figure further than this factor from what is expected is a slip: it is not learnt from and not
+# drawn. Less is known of a series without history, so its band is wider.
+_BAND_WITH_HISTORY = math.log(SUSPICIOUS_FACTOR)
+_BAND_WITHOUT_HISTORY = math.log(3 * SUSPICIOUS_FACTOR)
+
 _DRAW = "struct<draw: int, zero_chance: double, spread: double, weights: array<double>>"
 
 
@@ -75,6 +80,7 @@ def _described_cells(panel: Panel, year: int) -> DataFrame:
         F.sum(relative).over(entity) - F.col("own_level"),
         F.count(relative).over(entity) - F.col("has_history").cast("int"),
     )
+    band = F.when(F.col("has_history"), _BAND_WITH_HISTORY).otherwise(_BAND_WITHOUT_HISTORY)
     # One row per measure, and the number of measures was checked when the catalogue was loaded.
     return (
         cells.join(F.broadcast(typical), "kpi_code", "left")
@@ -90,6 +96,7 @@ def _described_cells(panel: Panel, year: int) -> DataFrame:
             "coalesce(level - typical, 0) AS own_level",
         )
         .withColumn("other_levels", F.coalesce(others, F.lit(0.0)))
+        .withColumns({"expected": F.expr("coalesce(level, typical + other_levels)"), "band": band})
     )
 
 
@@ -97,12 +104,11 @@ def _sufficient_sums(cells: DataFrame) -> list[Row]:
     """At most two rows per measure, with the cross products of predictors and outcome."""
     terms = [*_PREDICTORS, "outcome"]
     products = ", ".join(f"sum(usable * {a} * {b})" for a in terms for b in terms)
-    believable = f"level IS NULL OR abs(ln(number) - level) < {math.log(SUSPICIOUS_FACTOR)}D"
     return (
         cells.selectExpr(
             "*",
             "ln(number) - typical AS outcome",
-            f"IF(number > 0 AND ({believable}), 1D, NULL) AS usable",
+            "IF(abs(ln(number) - expected) < band, 1D, NULL) AS usable",
         )
         .groupBy("model", "has_history")
         .agg(F.expr(f"array({products}) AS products"), F.expr("count_if(number = 0) AS zeros"))
@@ -140,7 +146,8 @@ def _posterior_draws(sums: Row, draws: int, seed: int) -> Sequence[dict]:
 def _drawn_figure(seed: int) -> Column:
     key = [F.lit(seed), *SERIES, "draw"]
     terms = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(_PREDICTORS))
-    figure = F.exp(F.expr(f"typical + {terms}") + F.col("spread") * normal(*key))
+    log = F.expr(f"typical + {terms}") + F.col("spread") * normal(*key)
+    figure = F.exp(F.greatest(F.expr("expected - band"), F.least(F.expr("expected + band"), log)))
     return F.when(uniform(*key) < F.col("zero_chance"), 0.0).otherwise(figure)
 
 

@@ -30,16 +30,24 @@ def saves_with_text(
 def resolve_cells(
     values: DataFrame, codes: Sequence[str] | None = None, years: range | None = None
 ) -> DataFrame:
-    """One row per cell that has a text: ``first_seq``, ``cell_text``, ``number`` and ``moment``.
+    """One row per cell that has a text: ``first_seq``, ``cell_text``, ``number``, ``moment``."""
+    return (
+        saves_with_text(values, codes, years)
+        .groupBy(*CELL)
+        .agg(F.min("seq").alias("first_seq"), F.trim(F.min_by("value", "seq")).alias("cell_text"))
+        .withColumns({"number": number_of("cell_text"), "moment": moment_of("cell_text")})
+    )
 
-    The four are separate aggregates, so a caller that takes no ``cell_text`` shuffles no text.
-    """
+
+def typed_cells(
+    values: DataFrame, codes: Sequence[str] | None = None, years: range | None = None
+) -> DataFrame:
+    """``resolve_cells`` without the text, which lets Spark aggregate by hashing, not sorting."""
     return (
         saves_with_text(values, codes, years)
         .groupBy(*CELL)
         .agg(
             F.min("seq").alias("first_seq"),
-            F.min_by(F.trim("value"), "seq").alias("cell_text"),
             F.min_by(number_of("value"), "seq").alias("number"),
             F.min_by(moment_of("value"), "seq").alias("moment"),
         )
@@ -74,8 +82,8 @@ def resolve_series_as_of(
 def merge_cells(stored_values: DataFrame, fetched_values: DataFrame) -> DataFrame:
     """Lay freshly fetched cells over stored ones; ``action`` tells what happened to each."""
     content = F.struct("number", "moment")
-    stored = resolve_cells(stored_values).select(*CELL, content.alias("stored"))
-    fetched = resolve_cells(fetched_values).select(*CELL, content.alias("fetched"))
+    stored = typed_cells(stored_values).select(*CELL, content.alias("stored"))
+    fetched = typed_cells(fetched_values).select(*CELL, content.alias("fetched"))
     return stored.join(fetched, CELL, "full").selectExpr(
         *CELL,
         "coalesce(fetched, stored).number AS number",

@@ -68,6 +68,11 @@ def change_set(compared: DataFrame) -> DataFrame:
     return under_published_codes(compared.where(is_changed()))
 
 
+def public_value(accepted: Column) -> Column:
+    """What a compared cell shows after a run: its new value if ``accepted``, else the old one."""
+    return F.when(accepted, F.col("value")).otherwise(F.col("published_value"))
+
+
 def after_sending(compared: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Each compared cell with the ``value`` that is public now, and its ``outcome``."""
     answers = outcomes.select(*CELL, is_accepted().alias("accepted"))
@@ -77,7 +82,7 @@ def after_sending(compared: DataFrame, outcomes: DataFrame) -> DataFrame:
         .when(F.col("accepted"), "sent")
         .otherwise("failed")
     )
-    public = F.expr("IF(accepted, value, published_value) AS value")
+    public = public_value(F.col("accepted")).alias("value")
     cells = under_published_codes(compared).join(answers, CELL, "left")
     return cells.select(*CELL, public, outcome.alias("outcome"))
 

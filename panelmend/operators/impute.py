@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, SERIES
 from panelmend.functions.series import count_present, history, latest_present, mean_present
-from panelmend.operators.cells import resolve_cells
+from panelmend.operators.cells import typed_cells
 from panelmend.operators.panel import Panel
 from panelmend.policy import GOVERNANCE, REACH
 
@@ -108,7 +108,7 @@ def lineage(panel: Panel, year: int) -> DataFrame:
         .select(*SERIES, "method", used.alias("used"))
         .selectExpr(*SERIES, "method", "1 / size(used) AS weight", "explode(used) AS kpi_year")
     )
-    donors = resolve_cells(panel.values, panel.indicators.measures, earlier_years)
+    donors = typed_cells(panel.values, panel.indicators.measures, earlier_years)
     return uses.join(donors, CELL).selectExpr(
         *SERIES,
         "kpi_year AS donor_year",

@@ -1,9 +1,8 @@
 """Turn sparse saves into the dense panel that every fill and report starts from.
 
-The dense panel is never shuffled and never comes from a cross join. Saves are reduced to one row
-per entity and code, those are gathered into one record per entity, and only then is each record
-spread over years and codes. A record holds at most one entry per catalogue code, however many
-saves the entity has made.
+Only sparse data is shuffled. Saves are reduced to one row per entity and code, those are gathered
+into one record per entity, and only then is each record spread over years and codes. A record holds
+at most one entry per catalogue code, however many saves the entity has made.
 """
 
 from collections.abc import Iterable, Sequence
@@ -19,27 +18,6 @@ from panelmend.operators.cells import resolve_series, resolve_series_as_of
 from panelmend.operators.indicators import Indicators
 from panelmend.policy import DEFAULT_POLICY, Policy, span
 
-# An entity's record, aggregated from its series and its row in the registry.
-_RECORD = (
-    "count(registered) > 0 AS registered",
-    "max(nso_don_name) AS nso_don_name",
-    "max(zone) AS zone",
-    "max(iso_3) AS iso_3",
-    """map_from_entries(collect_list(struct(kpi_code, series)) FILTER (WHERE series IS NOT NULL))
-       AS reported""",
-)
-
-# One entry per wanted code, reported or not. The keys of the first map come first, in their order.
-_ENTRIES = """
-    slice(map_values(map_zip_with(wanted, reported, (code, family, series) ->
-              named_struct('kpi_code', code, 'family', family, 'series', series))),
-          1, size(wanted)) AS entries"""
-
-# The slots in which the entity is a panel row.
-_OWN_SLOTS = """
-    filter(slots, s -> registered OR exists(map_entries(reported), answer ->
-        answer.value[s.slot] IS NOT NULL AND map_contains_key(classified, answer.key)))"""
-
 
 def members(registry: DataFrame) -> DataFrame:
     """The registry under the column names that the other tables and the reports use."""
@@ -124,37 +102,64 @@ class Panel:
         return sorted({*codes, *flags, *admitting})
 
     def _rows(self, series: DataFrame, codes: list[str], slots: Column) -> DataFrame:
-        """Gather one record per entity, then repeat it for each of ``slots`` that it belongs to."""
-        records = (
-            series.unionByName(members(self.registry), allowMissingColumns=True)
-            .repartition("doncode")
-            .groupBy("doncode")
-            .agg(*map(F.expr, _RECORD))
-        )
+        """Repeat each entity's record for those of ``slots`` in which it is a panel row."""
+        records = _records(series, self.registry)
         if self.registered_only:
             records = records.where("registered")
-        policy, reported = self.policy, F.col("reported")
+        else:
+            slots = F.filter(slots, lambda at: F.col("registered") | self._has_answered(at["slot"]))
+        reported = F.col("reported")
+        described = {
+            "entries": self._entries(codes),
+            "submitted": reported[self.policy.submitted_flag],
+            "submitted_governance": reported[self.policy.governance_flag],
+        }
         return (
-            records.withColumns(
-                {
-                    "wanted": self.indicators.family_map(codes),
-                    "classified": self.indicators.family_map(self.indicators.classified),
-                    "slots": slots,
-                    "submissions": reported[policy.submitted_flag],
-                    "sections": reported[policy.governance_flag],
-                }
-            )
-            .selectExpr("*", _ENTRIES)
-            .selectExpr("*", f"inline({_OWN_SLOTS})")
+            records.withColumns(described)
+            .select("*", F.inline(slots))
             .selectExpr(
-                "* EXCEPT (reported, wanted, classified, slots, submissions, sections)",
-                "submissions[slot] <=> 1 AS submitted",
-                "sections[slot] <=> 1 AS submitted_governance",
+                "* EXCEPT (reported, submitted, submitted_governance)",
+                "submitted[slot] <=> 1 AS submitted",
+                "submitted_governance[slot] <=> 1 AS submitted_governance",
             )
         )
 
+    def _has_answered(self, slot: Column) -> Column:
+        classified = constant(self.indicators.classified, "array<string>")
+        return F.exists(
+            F.map_entries("reported"),
+            lambda answer: (
+                answer["value"][slot].isNotNull() & F.array_contains(classified, answer["key"])
+            ),
+        )
+
+    def _entries(self, codes: list[str]) -> Column:
+        def entry(code: Column, family: Column, series: Column) -> Column:
+            return F.struct(code.alias("kpi_code"), family.alias("family"), series.alias("series"))
+
+        # Zipped maps have the keys of both, those of the first in front and in their order.
+        zipped = F.map_zip_with(self.indicators.family_map(codes), "reported", entry)
+        return F.slice(F.map_values(zipped), 1, len(codes))
+
 
 def spread(rows: DataFrame) -> DataFrame:
     """One cell per entry of each panel row: ``kpi_code``, ``family``, ``series`` and ``number``."""
     cells = rows.selectExpr("* EXCEPT (entries)", "inline(entries)")
     return cells.withColumn("number", number_before(0))
+
+
+def _records(series: DataFrame, registry: DataFrame) -> DataFrame:
+    """One row per entity: what the registry says of it, and a map of its ``reported`` series."""
+    # The registry rides along in the aggregation, which saves a join. Nothing would combine before
+    # the shuffle, so the rows are moved first and gathered in place.
+    reported = F.expr("collect_list(struct(kpi_code, series)) FILTER (WHERE series IS NOT NULL)")
+    return (
+        series.unionByName(members(registry), allowMissingColumns=True)
+        .repartition("doncode")
+        .groupBy("doncode")
+        .agg(
+            F.expr("count(registered) > 0 AS registered"),
+            *[F.expr(f"max({name}) AS {name}") for name in ("nso_don_name", "zone", "iso_3")],
+            F.map_from_entries(reported).alias("reported"),
+        )
+    )

@@ -28,6 +28,9 @@ from panelmend.sources.tables import ATTEMPTS, OVERRIDES, PANEL_TABLES, PUBLISHE
 
 SCRATCH_TARGET = Target()
 
+# Without a pace a wave takes moments, so it can be far larger than a paced one.
+_CELLS_PER_UNPACED_WAVE = 10_000_000
+
 log = logging.getLogger(__name__)
 
 
@@ -101,6 +104,8 @@ def incremental_release(
     year: int = RELEASE_YEAR,
     analyst: str = UNNAMED_ANALYST,
     target: Target = SCRATCH_TARGET,
+    hold: bool = False,
+    approve: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The main job: fill a year's gaps, apply corrections, and publish the cells that changed.
@@ -108,13 +113,23 @@ def incremental_release(
     The change set is stored before anything is sent, and is what this returns. It is worked out
     against the target's own copy of the public table, so a second run, or a restart after a stop,
     sends only what is still different.
+
+    With ``hold`` the job stops once the change set is stored. Passing that run's name as
+    ``approve`` then sends exactly the cells that were looked at, whatever has been saved since.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, OVERRIDES, PUBLISHED)
-    publisher = Publisher(spark, target, analyst)
-    compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
-    run = publisher.start_run(year)
-    changed = run.keep("changes", changes.change_set(compared))
-    run.send(changed)
+    publisher = Publisher.open(spark, target, analyst)
+    if approve:
+        run = publisher.held_run(year, approve)
+        changed = run.kept("changes")
+    else:
+        compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
+        run = publisher.start_run(year)
+        changed = run.keep("changes", changes.change_set(compared))
+    if hold:
+        log.info("run %s is waiting for approval", run.name)
+    else:
+        run.send(changed)
     return changed
 
 
@@ -133,12 +148,13 @@ def release_without_zeros(
     ``withheld``, ``sent``, or ``failed`` if the service refused it.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, OVERRIDES, PUBLISHED)
-    publisher = Publisher(spark, target, analyst)
+    publisher = Publisher.open(spark, target, analyst)
     compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
     run = publisher.start_run(year)
     preview = run.keep("preview", compared)
     changed = run.keep("changes", changes.change_set(preview.where(~changes.is_new_zero())))
-    return changes.after_sending(preview, run.send(changed))
+    run.send(changed)
+    return changes.after_sending(preview, run.outcomes())
 
 
 def refresh_published_year(
@@ -155,7 +171,7 @@ def refresh_published_year(
     No corrections apply. The run keeps a ``preview`` of all cells; the changes are returned.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, PUBLISHED)
-    publisher = Publisher(spark, target, analyst)
+    publisher = Publisher.open(spark, target, analyst)
     published = publisher.published(inputs.read(PUBLISHED))
     panel = inputs.panel()
     measures = public_measures(published, panel.indicators.measures, year)
@@ -183,7 +199,7 @@ def full_release(
     ``full_release``, and their count and sending time are reported before they go out.
     """
     panel = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES).panel()
-    publisher = Publisher(spark, target, analyst)
+    publisher = Publisher.open(spark, target, analyst)
     filled = release.tag(variants.column_gated(panel, policy.long_window(year)))
     cells = Table(publisher.folder / "full_release", ["kpi_year"]).replace_years(
         changes.under_published_codes(filled).select(*CELL, "value", "source"), [year]
@@ -213,7 +229,7 @@ def release_from_replies(
     target's ``quarantine`` with a reason and leave gaps. No corrections apply.
     """
     landed = Inputs(spark, data_dir).checked(REPLIES).read(REPLIES)
-    publisher = Publisher(spark, target, analyst)
+    publisher = Publisher.open(spark, target, analyst)
     saves, registry = replies.saved_values(landed), replies.registry(landed)
     pulled = published_cells(replies.published_values(landed))
     panel, published, _ = side_by_side(
@@ -236,34 +252,44 @@ def publish_cells(
     *,
     year: int = RELEASE_YEAR,
     analyst: str = UNNAMED_ANALYST,
+    seconds_per_cell: float = 0,
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """Rehearse a release against the service's recorded answers, and keep every outcome.
 
-    The change set goes through the real sender, unpaced and without a network. A cell gets the
-    answer to its latest recorded attempt, or is accepted if it has none. ``stored_value`` is what
-    is public afterwards; a rerun with the same ``out`` sends exactly the cells that were refused.
+    The change set goes through the real sender, without a network and by default without its pace.
+    A cell gets the answer to its latest recorded attempt, or is accepted if it has none.
+    ``stored_value`` is what is public afterwards; a rerun with the same ``out`` sends exactly the
+    cells that were refused.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, OVERRIDES, PUBLISHED, ATTEMPTS)
-    rehearsal = Service(replay, seconds_per_request=0, connections=None)
-    publisher = Publisher(spark, Target(out, service=rehearsal, cells_per_wave=None), analyst)
+    publisher = Publisher.open(spark, _rehearsal(out, seconds_per_cell), analyst)
     compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
     recorded = attempts.latest(
         inputs.read(ATTEMPTS).where(F.col("kpi_year") == year), "status", "message"
     ).selectExpr(*CELL, "struct(status, message AS body) AS recorded")
     run = publisher.start_run(year)
     changed = run.keep("changes", changes.change_set(compared).join(recorded, CELL, "left"))
-    outcomes = run.send(changed)
-    return outcomes.withColumn("accepted", attempts.is_accepted()).selectExpr(
+    run.send(changed)
+    answers = run.outcomes().select(*CELL, "status", "message")
+    accepted = attempts.is_accepted()
+    return changed.join(answers, CELL).select(
         *CELL,
         "value",
         "status",
         "message",
-        "accepted",
-        "IF(accepted, value, published_value) AS stored_value",
+        accepted.alias("accepted"),
+        changes.public_value(accepted).alias("stored_value"),
     )
 
 
+def _rehearsal(folder: str | None, seconds_per_cell: float) -> Target:
+    if seconds_per_cell:
+        return Target(folder, service=Service(replay, seconds_per_cell))
+    unpaced = Service(replay, seconds_per_request=0, connections=None)
+    return Target(folder, service=unpaced, cells_per_wave=_CELLS_PER_UNPACED_WAVE)
+
+
 def _compared(inputs: Inputs, published: DataFrame, year: int) -> DataFrame:
     return changes.compare_corrected(inputs.panel(), inputs.read(OVERRIDES), published, year)

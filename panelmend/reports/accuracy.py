@@ -7,7 +7,7 @@ from panelmend.functions.codes import CELL, SERIES
 from panelmend.functions.draws import poisson_one, uniform
 from panelmend.functions.figures import relative_error, whole
 from panelmend.functions.series import history, latest_present, mean_present
-from panelmend.operators.cells import resolve_cells
+from panelmend.operators.cells import typed_cells
 from panelmend.operators.impute import CARRY_FORWARD, MEAN, was_filled
 from panelmend.operators.indicators import Indicators
 from panelmend.operators.medians import summarize_with_median
@@ -101,7 +101,7 @@ def estimates_against_reports(
         .selectExpr(*CELL, "value AS estimate")
     )
     reports = (
-        resolve_cells(values, indicators.measures)
+        typed_cells(values, indicators.measures)
         .where("number IS NOT NULL")
         .select(*CELL, whole(F.col("number")).alias("reported"))
     )

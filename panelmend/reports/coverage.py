@@ -9,7 +9,7 @@ from panelmend.functions.codes import holds_dates
 from panelmend.functions.frames import constant
 from panelmend.functions.series import loaded_numbers
 from panelmend.functions.times import utc_clock
-from panelmend.operators.cells import resolve_cells
+from panelmend.operators.cells import typed_cells
 from panelmend.operators.panel import Panel
 from panelmend.operators.participation import track_records
 from panelmend.policy import DEFAULT_POLICY, STATUS, Policy
@@ -52,7 +52,7 @@ def monthly_submissions(values: DataFrame, date_codes: Sequence[str], years: ran
     """Dates counted by month of the year, with a running total per code and reporting year."""
     so_far = Window.partitionBy("kpi_code", "kpi_year").orderBy("month")
     return (
-        resolve_cells(values, date_codes, years)
+        typed_cells(values, date_codes, years)
         .where("moment IS NOT NULL")
         .groupBy("kpi_code", "kpi_year", F.month(utc_clock("moment")).alias("month"))
         .agg(F.count("*").alias("submissions"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from panelmend.functions.codes import SERIES
 from panelmend.functions.frames import is_among
-from panelmend.operators.cells import resolve_cells, saves_with_text
+from panelmend.operators.cells import saves_with_text, typed_cells
 from panelmend.operators.indicators import Indicators
 
 # A quantile is misplaced by at most one part in this many of its group.
@@ -20,7 +20,7 @@ def value_quantiles(values: DataFrame, indicators: Indicators) -> DataFrame:
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
     sketch = F.percentile_approx("number", list(quantiles.values()), _QUANTILE_ACCURACY)
     return (
-        resolve_cells(values, indicators.measures)
+        typed_cells(values, indicators.measures)
         .where("number IS NOT NULL")
         .groupBy("kpi_year", "kpi_code")
         .agg(

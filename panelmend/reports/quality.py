@@ -7,7 +7,7 @@ from panelmend.functions.codes import CELL, holds_dates
 from panelmend.functions.frames import with_computed
 from panelmend.functions.parsing import has_text, moment_of, number_of
 from panelmend.functions.series import history, median_present, number_before, only_positive
-from panelmend.operators.cells import resolve_cells, resolve_series, saves_with_text
+from panelmend.operators.cells import resolve_cells, resolve_series, saves_with_text, typed_cells
 from panelmend.operators.indicators import Indicators
 from panelmend.operators.panel import members
 from panelmend.operators.release import with_overridden
@@ -124,7 +124,7 @@ def inconsistent_breakdowns(values: DataFrame, catalog: DataFrame, tolerance: fl
     totals = totals.withColumn("kpi_code", F.col("total_code"))
     roles = broadcast_if_small(parts.unionByName(totals, allowMissingColumns=True))
     sums = (
-        resolve_cells(values.join(roles, "kpi_code", "semi"))
+        typed_cells(values.join(roles, "kpi_code", "semi"))
         .join(roles, "kpi_code")
         .groupBy("doncode", "kpi_year", F.col("total_code").alias("kpi_code"))
         .agg(

@@ -2,10 +2,11 @@
 
 A target is a folder, and optionally the web service that it mirrors::
 
+    environment                    staging or production; a folder serves only one of them
     published/                     a copy of the public table, with every accepted cell upserted
+    post_attempts.parquet/         the answer to every cell sent, for the jobs that read that table
     logs/imputed_values_RUN.csv/   the audit log of a run; RUN is its year and UTC start time
     runs/RUN/changes/              what the run set out to send, stored before it sent anything
-    runs/RUN/outcomes/             the answer to every cell
     runs/RUN/failures.csv/         the cells that were refused, with status and message
     runs/RUN/summary.json          counts; written last, so it also marks the run as settled
 
@@ -15,7 +16,6 @@ Cells carry absolute values, so sending one twice after a lost executor does no
 import json
 import logging
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http import HTTPStatus
@@ -30,6 +30,7 @@ from panelmend.service.calls import Service, query_string
 from panelmend.session import side_by_side
 from panelmend.sinks.audit_log import ACCEPTED, ATTEMPTED, CSV_OPTIONS, belongs_in
 from panelmend.sinks.table import Table, output_folder
+from panelmend.sources.tables import ATTEMPTS, COLUMNS, schema_of
 
 STAGING = "staging"
 PRODUCTION = "production"
@@ -40,7 +41,8 @@ UNNAMED_ANALYST = "data+release@example.invalid"
 # The endpoint that takes one published cell per request.
 _PUBLISH_PATH = "ImputedKPI"
 
-_SUMMARY = "summary.json"
+# Beyond this many waves, a larger change set makes the waves larger instead.
+_MAX_WAVES = 100
 
 log = logging.getLogger(__name__)
 
@@ -51,13 +53,13 @@ class Target:
 
     Without a ``service`` the folder itself is the receiver and accepts every cell. With one, cells
     go out in waves of about ``cells_per_wave`` whose outcomes are stored one by one, so a stopped
-    run loses the record of one wave at most. ``None`` sends everything as one wave.
+    run loses the record of one wave at most.
     """
 
     folder: str | None = None
     environment: str = STAGING
     service: Service | None = None
-    cells_per_wave: int | None = 1000
+    cells_per_wave: int = 1000
     log_kind: str = ACCEPTED
 
     def __post_init__(self) -> None:
@@ -81,79 +83,109 @@ def publish_query(analyst: str) -> Column:
     )
 
 
+@dataclass(frozen=True)
 class Publisher:
-    """An open target. Opening it settles any run that was stopped after it had begun to send."""
+    """A target that an analyst has opened."""
+
+    target: Target
+    analyst: str
+    folder: Location
 
-    def __init__(self, spark: SparkSession, target: Target, analyst: str = UNNAMED_ANALYST):
+    @classmethod
+    def open(
+        cls, spark: SparkSession, target: Target, analyst: str = UNNAMED_ANALYST
+    ) -> "Publisher":
+        """Check that the folder suits the target, and settle any run that stopped while sending."""
         if target.environment == PRODUCTION and analyst in ("", UNNAMED_ANALYST):
             raise ValueError("a release to production must name its analyst")
-        self.target = target
-        self.analyst = analyst
-        self.folder = output_folder(spark, target.folder, target.environment)
-        self.copy = Table(self.folder / "published", ["kpi_year"], key=CELL)
-        for name in (self.folder / "runs").names():
-            run = Run(self, name)
-            if not (run.folder / _SUMMARY).exists() and run.outcomes.exists():
-                log.warning("settling the interrupted run %s", name)
+        publisher = cls(target, analyst, output_folder(spark, target.folder, target.environment))
+        marker = publisher.folder / "environment"
+        if not marker.exists():
+            marker.write_text(target.environment)
+        elif marker.read_text() != target.environment:
+            raise ValueError(f"{publisher.folder.path} belongs to {marker.read_text()}")
+        for run in publisher.runs():
+            if not run.is_settled() and run.has_outcomes():
+                log.warning("settling the interrupted run %s", run.name)
                 run.settle()
+        return publisher
+
+    @property
+    def copy(self) -> Table:
+        """The target's copy of the public table."""
+        return Table(self.folder / "published", ["kpi_year"], key=CELL)
 
     def published(self, initial: DataFrame) -> DataFrame:
         """What is public at this target. On first use that is a copy of ``initial``."""
         return self.copy.read() if self.copy.exists() else self.copy.replace(initial)
 
+    def runs(self) -> list["Run"]:
+        """All runs so far, by year and then by time."""
+        return [Run(self, name) for name in (self.folder / "runs").names()]
+
     def start_run(self, year: int) -> "Run":
         """A new run, named by ``year`` and the current time."""
         return Run(self, f"{year}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}")
 
+    def held_run(self, year: int, name: str) -> "Run":
+        """The run ``name``, if it is the newest of ``year`` and has not sent anything yet."""
+        run = Run(self, name)
+        of_year = [other for other in self.runs() if other.name.startswith(f"{year}_")]
+        if of_year[-1:] != [run] or run.has_outcomes():
+            raise ValueError(f"{name} is not a run of {year} that is waiting for approval")
+        return run
+
 
+@dataclass(frozen=True)
 class Run:
     """One pass of storing, sending and recording a change set."""
 
-    def __init__(self, publisher: Publisher, name: str):
-        self.name = name
-        self.folder = publisher.folder / "runs" / name
-        self.outcomes = Table(self.folder / "outcomes")
-        self._publisher = publisher
-        self._target = publisher.target
+    publisher: Publisher
+    name: str
+
+    @property
+    def folder(self) -> Location:
+        """Where this run keeps its files."""
+        return self.publisher.folder / "runs" / self.name
+
+    def is_settled(self) -> bool:
+        """Whether the run has ended in good order."""
+        return (self.folder / "summary.json").exists()
+
+    def has_outcomes(self) -> bool:
+        """Whether the outcomes of any wave are stored."""
+        return any(name.startswith("wave=") for name in self._outcome_folder().names())
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` with this run and return them as stored."""
         folder = self.folder / name
         folder.write_rows(rows.write.format("parquet"))
-        return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
-
-    def send(self, cells: DataFrame) -> DataFrame:
-        """Send stored ``cells``, settle the run, and return each ``status`` and ``message``."""
-        service, analyst = self._target.service, self._publisher.analyst
-        for wave in self._waves(cells):
-            if service is None:
-                accepted = HTTPStatus.OK
-                answers = wave.withColumns(
-                    {"status": F.lit(accepted.value), "body": F.lit(accepted.phrase)}
-                ).withColumn("answered_at", F.current_timestamp())
-            else:
-                address = {"path": F.lit(_PUBLISH_PATH), "query": publish_query(analyst)}
-                answers = service.call(wave.withColumns(address), "POST")
-            self.outcomes.append(
-                answers.select(
-                    *cells.columns,
-                    F.lit(analyst).alias("analyst"),
-                    F.col("answered_at").alias("posted_at"),
-                    "status",
-                    F.col("body").alias("message"),
-                )
-            )
+        return folder.spark.read.schema(rows.schema).parquet(folder.path)
+
+    def kept(self, name: str) -> DataFrame:
+        """The rows that this run stored as ``name``."""
+        return self.folder.spark.read.parquet((self.folder / name).path)
+
+    def send(self, cells: DataFrame) -> None:
+        """Send stored ``cells``, record what became of each, and settle the run."""
+        for number, wave in enumerate(self._waves(cells)):
+            folder = self._outcome_folder() / f"wave={number}"
+            folder.write_rows(self._attempt(wave).write.format("parquet"))
         self.settle()
-        return self.outcomes.read()
+
+    def outcomes(self) -> DataFrame:
+        """This run's attempts: every cell that it sent, with ``status`` and ``message``."""
+        folder = self._outcome_folder()
+        return folder.spark.read.schema(schema_of(ATTEMPTS)).parquet(folder.path).drop("wave")
 
     def settle(self) -> None:
         """Carry the stored outcomes into the copy, the log and the failure list.
 
         Each step is skipped if it is already done, so this can be repeated after any stop.
         """
-        outcomes = self.outcomes.read()
-        log_folder = self._publisher.folder / "logs" / f"imputed_values_{self.name}.csv"
-        logged = outcomes.where(belongs_in(F.lit(self._target.log_kind)))
+        target, outcomes = self.publisher.target, self.outcomes()
+        log_folder = self.publisher.folder / "logs" / f"imputed_values_{self.name}.csv"
+        logged = outcomes.where(belongs_in(F.lit(target.log_kind)))
         failed = outcomes.where(~is_accepted())
         by_status, *_ = side_by_side(
             outcomes.sparkSession,
@@ -163,32 +195,48 @@ class Run:
             lambda: _write_csv_once(self.folder / "failures.csv", failed, "status", "message"),
         )
         accepted = by_status.pop(HTTPStatus.OK, 0)
-        summary = {
-            "environment": self._target.environment,
-            "accepted": accepted,
-            "failed": sum(by_status.values()),
-            "failed_by_status": by_status,
-        }
-        (self.folder / _SUMMARY).write_text(json.dumps(summary))
-        log.log(logging.WARNING if by_status else logging.INFO, "run %s: %s", self.name, summary)
+        summary = {"accepted": accepted, "failed": sum(by_status.values()), "failures": by_status}
+        (self.folder / "summary.json").write_text(json.dumps(summary))
+        level = logging.WARNING if by_status else logging.INFO
+        log.log(level, "%s run %s: %s", target.environment, self.name, summary)
+
+    def _outcome_folder(self) -> Location:
+        return self.publisher.folder / f"{ATTEMPTS}.parquet" / f"run={self.name}"
+
+    def _waves(self, cells: DataFrame) -> list[DataFrame]:
+        target = self.publisher.target
+        wanted = math.ceil(cells.count() / target.cells_per_wave) if target.service else 1
+        if wanted <= 1:
+            return [cells]
+        waves = min(wanted, _MAX_WAVES)
+        numbered = cells.withColumn("wave", F.pmod(F.xxhash64(*CELL), F.lit(waves)))
+        outbox = Table(self.folder / "outbox", ["wave"]).replace(numbered.hint("rebalance", "wave"))
+        return [outbox.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
+
+    def _attempt(self, cells: DataFrame) -> DataFrame:
+        service, analyst = self.publisher.target.service, self.publisher.analyst
+        if service:
+            address = {"path": F.lit(_PUBLISH_PATH), "query": publish_query(analyst)}
+            answers = service.call(cells.withColumns(address), "POST")
+        else:
+            answers = cells.selectExpr("*", "200 AS status", "'OK' AS body", "now() AS answered_at")
+        run = F.lit(self.name)
+        return answers.withColumns(
+            {
+                "attempt_id": F.xxhash64(run, *CELL),
+                "run_id": F.shiftrightunsigned(F.xxhash64(run), 1),
+                "posted_at": F.col("answered_at"),
+                "analyst": F.lit(analyst),
+                "message": F.col("body"),
+            }
+        ).selectExpr(*COLUMNS[ATTEMPTS])
 
     def _upsert(self, accepted: DataFrame) -> None:
-        copy = self._publisher.copy
+        copy = self.publisher.copy
         if copy.exists():
             seq = F.monotonically_increasing_id() + ((copy.highest("seq") or 0) + 1)
             copy.upsert(accepted.select(seq.alias("seq"), *CELL, "value", "source"), self.name)
 
-    def _waves(self, cells: DataFrame) -> Iterator[DataFrame]:
-        size = self._target.cells_per_wave
-        waves = math.ceil(cells.count() / size) if size and self._target.service else 1
-        if waves <= 1:
-            yield cells
-            return
-        numbered = cells.withColumn("wave", F.pmod(F.xxhash64(*CELL), F.lit(waves)))
-        outbox = Table(self.folder / "outbox", ["wave"]).replace(numbered.hint("rebalance", "wave"))
-        for wave in range(waves):
-            yield outbox.where(F.col("wave") == wave).drop("wave")
-
 
 def _write_csv_once(folder: Location, cells: DataFrame, *details: str) -> None:
     if not folder.exists():

@@ -10,12 +10,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from panelmend.plans import releases
+from panelmend.plans import history, releases
 from panelmend.service.calls import Service
 from panelmend.sinks.audit_log import ATTEMPTED
 from panelmend.sinks.publisher import PRODUCTION, Publisher, Target
 from panelmend.sinks.table import Table
 from panelmend.sources.tables import SchemaError
+from panelmend.streaming.publishing import stream_failure_rates
 from tests.helpers import FINANCE, REACH, rows_of
 
 CODE = f"{REACH}_IP"
@@ -84,7 +85,7 @@ def receiver(tmp_path):
 
 
 def public(spark, folder):
-    copy = Publisher(spark, Target(str(folder))).copy.read()
+    copy = Publisher.open(spark, Target(str(folder))).copy.read()
     return rows_of(copy, "doncode", "kpi_year", "value")
 
 
@@ -130,6 +131,33 @@ def test_failures_are_recorded_and_sent_again_by_the_next_run(spark, data, folde
     assert entities(again.collect()) == ["added", "revised"]
 
 
+def test_a_target_is_a_data_folder_for_the_jobs_on_attempts(spark, data, folder, receiver):
+    target = Target(str(folder), service=receiver.service(refused={"revised"}), cells_per_wave=4)
+    for _ in range(2):
+        releases.incremental_release(spark, data, target=target)
+    runs = history.run_summary(spark, str(folder))
+    assert rows_of(runs, "attempts", "failures") == [(1, 1), (len(CHANGED), 1)]
+    queue = history.retry_queue(spark, str(folder))
+    assert rows_of(queue, "doncode", "value", "failures") == [("revised", 8, 2)]
+    hours = stream_failure_rates(spark, str(folder))
+    assert rows_of(hours.groupBy().sum("attempts", "failures")) == [(len(CHANGED) + 1, 2)]
+
+
+def test_approval_sends_what_was_held_and_only_once(spark, tables, data, folder):
+    target = Target(str(folder))
+    for _ in range(2):
+        releases.incremental_release(spark, data, target=target, hold=True)
+    outdated, held = sorted(path.name for path in (folder / "runs").iterdir())
+    assert not (folder / "logs").exists()
+    tables.override("same", REACH, 99)
+    tables.write()
+    releases.incremental_release(spark, data, target=target, approve=held)
+    assert entities(csv_rows(folder, "logs/*")) == CHANGED
+    for name in (outdated, held):
+        with pytest.raises(ValueError, match="waiting for approval"):
+            releases.incremental_release(spark, data, target=target, approve=name)
+
+
 def test_a_log_of_all_attempts_lists_failures_too(spark, data, folder, receiver):
     target = Target(str(folder), service=receiver.service(refused={"revised"}), log_kind=ATTEMPTED)
     releases.incremental_release(spark, data, target=target)
@@ -179,7 +207,7 @@ def test_a_full_release_replaces_only_its_year(spark, data, folder):
     target = Target(str(folder))
     years = (2022, 2023, 2023)
     sizes = [releases.full_release(spark, data, year=year, target=target).count() for year in years]
-    stored = Table(Publisher(spark, target).folder / "full_release").read()
+    stored = Table(Publisher.open(spark, target).folder / "full_release").read()
     assert rows_of(stored.groupBy("kpi_year").count()) == [(2022, sizes[0]), (2023, sizes[1])]
     estimate = json.loads(next(folder.glob("runs/2022_*/estimate.json")).read_text())
     assert estimate == {"cells": sizes[0], "minutes": sizes[0] * 0.5 / 60}
@@ -206,7 +234,7 @@ def test_a_release_from_replies_quarantines_and_can_be_rerun(spark, tables, fold
     assert rows_of(changes) == [("A", 2023, CODE, 4, "I", None)]
     assert releases.release_from_replies(spark, data, target=target).isEmpty()
     assert public(spark, folder) == [("A", 2023, 4)]
-    quarantine = Table(Publisher(spark, target).folder / "quarantine").read()
+    quarantine = Table(Publisher.open(spark, target).folder / "quarantine").read()
     assert rows_of(quarantine, "reason") == [("bad_body",)]
 
 
@@ -224,3 +252,9 @@ def test_production_needs_a_folder_and_an_analyst(spark, data, folder):
         Target(environment=PRODUCTION)
     with pytest.raises(ValueError, match="analyst"):
         releases.incremental_release(spark, data, target=Target(str(folder), PRODUCTION))
+
+
+def test_a_rehearsal_cannot_touch_a_production_folder(spark, data, folder):
+    Publisher.open(spark, Target(str(folder), PRODUCTION), "someone")
+    with pytest.raises(ValueError, match="belongs to production"):
+        releases.publish_cells(spark, data, out=str(folder))
