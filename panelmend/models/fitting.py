@@ -1,4 +1,8 @@
-"""Fit a linear model with MLlib and get it back as a column expression to score with."""
+"""Fit a linear model with MLlib and get it back as a column expression to score with.
+
+Both fits take stored examples with the columns of ``labelled``, and both results read the column
+``features``, so scoring is plain arithmetic inside the query.
+"""
 
 from collections.abc import Sequence
 
@@ -14,46 +18,44 @@ from panelmend.session import materialize
 _RIDGE = 1e-4
 
 # Digits beyond these only reflect the order in which tasks happened to add up their sums.
-_COEFFICIENT_DIGITS = 7
+_DIGITS = 7
 
 
 def labelled(features: Sequence[Column], label: Column) -> list[Column]:
-    """The two columns of a training example: ``features`` as one array, and ``label``."""
-    values = F.array(*[feature.cast("double") for feature in features])
-    return [values.alias("features"), label.cast("double").alias("label")]
+    """The two columns of an example: ``features`` as one array, and ``label``."""
+    return [
+        F.array(*[feature.cast("double") for feature in features]).alias("features"),
+        label.cast("double").alias("label"),
+    ]
 
 
-def fit_linear(examples: DataFrame, features: Sequence[Column]) -> Column:
-    """The least-squares prediction from stored, ``labelled`` examples; 0 if there are none."""
+def fit_linear(examples: DataFrame) -> Column:
+    """The least-squares prediction of the label; 0 if there is nothing to learn from."""
     lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.lit(lowest or 0.0)
     model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_vectorized(examples))
-    return _linear_form(features, model.coefficients, model.intercept)
+    return _linear_form(model.coefficients, model.intercept)
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """The modelled probability that ``label`` holds, from features that each take few values.
+def fit_logistic(examples: DataFrame) -> Column:
+    """The modelled probability that the label is 1, from features that each take few values.
 
     Examples are first counted per combination of values. The optimizer then iterates over that
     small table of weights, so the data is read once however many steps the fit takes.
     """
-    training = materialize(
-        examples.groupBy(*labelled(features, label)).count().orderBy("features", "label")
-    )
-    per_label = dict(training.groupBy("label").sum("count").collect())
+    counted = materialize(examples.groupBy("features", "label").count().sort("features", "label"))
+    per_label = dict(counted.groupBy("label").sum("count").collect())
     if len(per_label) < 2:
         return F.lit((per_label.get(1.0, 0) + 1) / (sum(per_label.values()) + 2))
-    model = LogisticRegression(regParam=_RIDGE, weightCol="count").fit(_vectorized(training))
-    return 1 / (1 + F.exp(-_linear_form(features, model.coefficients, model.intercept)))
+    model = LogisticRegression(regParam=_RIDGE, weightCol="count").fit(_vectorized(counted))
+    return 1 / (1 + F.exp(-_linear_form(model.coefficients, model.intercept)))
 
 
-def _vectorized(training: DataFrame) -> DataFrame:
-    return training.withColumn("features", array_to_vector(F.col("features")))
+def _vectorized(examples: DataFrame) -> DataFrame:
+    return examples.withColumn("features", array_to_vector(F.col("features")))
 
 
-def _linear_form(features: Sequence[Column], weights: Sequence[float], intercept: float) -> Column:
-    score = F.lit(round(intercept, _COEFFICIENT_DIGITS))
-    for feature, weight in zip(features, weights, strict=True):
-        score = score + feature.cast("double") * round(float(weight), _COEFFICIENT_DIGITS)
-    return score
+def _linear_form(weights: Sequence[float], intercept: float) -> Column:
+    terms = [f"features[{place}] * {weight:.{_DIGITS}f}D" for place, weight in enumerate(weights)]
+    return F.expr(" + ".join([*terms, f"{intercept:.{_DIGITS}f}D"]))

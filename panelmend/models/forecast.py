@@ -5,7 +5,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.functions.codes import SERIES
+from panelmend.functions.codes import CELL, SERIES
 from panelmend.functions.frames import with_computed
 from panelmend.functions.series import history, mean_present, median_present, number_before
 from panelmend.models.fitting import fit_linear, labelled
@@ -31,28 +31,20 @@ def forecast(panel: Panel, year: int) -> DataFrame:
     move. A regression, trained on the preceding years, corrects that level by how each earlier year
     deviated from it. Reach is noisier than the other families and gets weights of its own.
     """
-    panel = panel.registered()
-    training_years = range(year - _TRAINING_YEARS, year)
-    features = _features()
+    trains = (F.col("kpi_year") < year) & (F.abs("label") < _BELIEVABLE)
+    is_scored = (F.col("kpi_year") == year) & F.isnotnull("rule_value")
     is_reach = F.col("family") == REACH
-    miss = F.expr("ln(number) - level")
-    cases = _with_level(panel, training_years).where(F.abs(miss) < _BELIEVABLE)
-    examples = materialize(cases.select("family", *labelled(features, miss)))
+    examples = materialize(
+        _examples(panel.registered(), span(year - _TRAINING_YEARS, year)).where(trains | is_scored)
+    )
     for_reach, for_others = side_by_side(
         examples.sparkSession,
-        lambda: fit_linear(examples.where(is_reach), features),
-        lambda: fit_linear(examples.where(~is_reach), features),
+        lambda: fit_linear(examples.where(trains & is_reach)),
+        lambda: fit_linear(examples.where(trains & ~is_reach)),
     )
     predicted = F.exp(F.col("level") + F.when(is_reach, for_reach).otherwise(for_others))
-    return (
-        _with_level(panel, range(year, year + 1))
-        .select(
-            *SERIES,
-            rule_estimate(history(panel.policy.lookback)).alias("rule_value"),
-            F.col("number").alias("actual"),
-            F.coalesce(predicted, F.lit(0.0)).alias("predicted"),
-        )
-        .where("rule_value IS NOT NULL")
+    return examples.where(is_scored).select(
+        *SERIES, "rule_value", "actual", F.coalesce(predicted, F.lit(0.0)).alias("predicted")
     )
 
 
@@ -65,23 +57,26 @@ def scorecard(forecasts: DataFrame) -> DataFrame:
     )
 
 
-def _with_level(panel: Panel, years: range) -> DataFrame:
-    """Cells with their ``level`` and, per year of age, a believable figure's deviation from it."""
+def _examples(panel: Panel, years: range) -> DataFrame:
+    lookback = panel.policy.lookback
+    loaded = span(years[0] - max(_AGES[-1], lookback), years[-1])
     # The logarithm of a zero or a negative figure is null, which leaves it out.
     logs = {f"log_{age}": F.log(number_before(age)) for age in _AGES}
-    cells = with_computed(panel.cells(years, span(years[0] - _AGES[-1], years[-1])), logs)
     level = median_present([F.col(name) for name in logs])
-    return with_computed(cells, {"level": level}).selectExpr(
-        "*",
-        *[
-            f"IF(abs(log_{age} - level) < {_BELIEVABLE}D, log_{age} - level, NULL) AS off_{age}"
-            for age in _AGES
-        ],
+    cells = with_computed(with_computed(panel.cells(years, loaded), logs), {"level": level})
+    return cells.select(
+        *CELL,
+        "family",
+        "level",
+        rule_estimate(history(lookback)).alias("rule_value"),
+        F.col("number").alias("actual"),
+        *labelled(_features(), F.expr("ln(number) - level")),
     )
 
 
 def _features() -> list[Column]:
-    """The deviations, and the mean age of their years, which stands for the trend since then."""
-    deviations = [F.expr(f"coalesce(off_{age}, 0)") for age in _AGES]
-    mean_age = mean_present([F.expr(f"IF(off_{age} IS NULL, NULL, {age}D)") for age in _AGES])
+    """Each believable figure's deviation from the level, and their mean age for the trend."""
+    believable = {age: f"abs(log_{age} - level) < {_BELIEVABLE}D" for age in _AGES}
+    deviations = [F.expr(f"IF({believable[age]}, log_{age} - level, 0)") for age in _AGES]
+    mean_age = mean_present([F.expr(f"IF({believable[age]}, {age}D, NULL)") for age in _AGES])
     return [*deviations, F.coalesce(mean_age, F.lit(0.0))]

@@ -6,18 +6,37 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import CELL, SERIES
 from panelmend.functions.frames import with_computed
 from panelmend.functions.series import count_present, history, median_present, only_positive
-from panelmend.models.fitting import fit_logistic
+from panelmend.models.fitting import fit_logistic, labelled
 from panelmend.operators.panel import Panel
 from panelmend.operators.participation import track_records
 from panelmend.operators.release import with_overridden
 from panelmend.policy import DEFAULT_POLICY, Policy
 from panelmend.session import materialize
 
-# How many of an entity's latest years are features one by one.
-_RECENT_YEARS = 3
+# What is known of an entity before the year at ``slot``: its last three years, whether it at least
+# saved something last year, and the share of all earlier years that it submitted.
+_TRACK_RECORD = (
+    "submitted[slot - 1]",
+    "submitted[slot - 2]",
+    "submitted[slot - 3]",
+    "active[slot - 1]",
+    "size(array_remove(slice(submitted, 1, slot), false)) / slot",
+)
+_TRACK_RECORD_YEARS = 3
 
-# The factors at which a figure's distance from its history is cut into steps.
-_FACTOR_STEPS = (3, 10, 30)
+# What draws an analyst to a figure. ``ratio`` compares it with the median of its history.
+_WARNING_SIGNS = (
+    "number = 0",
+    "number < 0",
+    "history_years = 0",
+    "ratio > 3",
+    "ratio > 10",
+    "ratio > 30",
+    "ratio < 1 / 3",
+    "ratio < 1 / 10",
+    "ratio < 1 / 30",
+    "history_years > 1 AND (ratio > 30 OR ratio < 1 / 30)",
+)
 
 
 def nonresponse_risk(
@@ -27,20 +46,18 @@ def nonresponse_risk(
 
     The model learns from the earlier years how a miss follows from the track record before it.
     """
-    features = [
-        *[F.expr(f"submitted[slot - {age}]") for age in range(1, _RECENT_YEARS + 1)],
-        F.expr("active[slot - 1]"),
-        F.expr("size(array_remove(slice(submitted, 1, slot), false)) / slot"),
-    ]
-    missed = F.expr("NOT submitted[slot]")
     last_slot = len(years) - 1
-    records = materialize(track_records(values, registry, years, policy))
-    examples = records.selectExpr("*", "posexplode(submitted) AS (slot, done)").where(
-        F.col("slot").between(_RECENT_YEARS, last_slot - 1)
+    if last_slot <= _TRACK_RECORD_YEARS:
+        raise ValueError(f"the model needs more than {_TRACK_RECORD_YEARS} years before the last")
+    examples = materialize(
+        track_records(values, registry, years, policy)
+        .selectExpr("*", "posexplode(submitted) AS (slot, done)")
+        .where(F.col("slot") >= _TRACK_RECORD_YEARS)
+        .select("doncode", "slot", *labelled(list(map(F.expr, _TRACK_RECORD)), ~F.col("done")))
     )
-    probability = fit_logistic(examples, features, missed)
-    return records.withColumn("slot", F.lit(last_slot)).select(
-        "doncode", missed.alias("missed"), probability.alias("probability")
+    probability = fit_logistic(examples.where(F.col("slot") < last_slot))
+    return examples.where(F.col("slot") == last_slot).select(
+        "doncode", F.expr("label = 1 AS missed"), probability.alias("probability")
     )
 
 
@@ -51,25 +68,20 @@ def override_risk(panel: Panel, overrides: DataFrame, years: range) -> DataFrame
     lay from the entity's own history.
     """
     earlier = only_positive(history(panel.policy.lookback))
-    described = {
-        "ratio": F.when(F.col("number") > 0, F.try_divide("number", median_present(earlier))),
-        "history_years": count_present(earlier),
-    }
-
-    def figures_of(wanted: range) -> DataFrame:
-        cells = panel.registered().cells(wanted).where("number IS NOT NULL")
-        cells = with_computed(cells, described).select(*CELL, "number", *described)
-        return with_overridden(cells, overrides.where(F.col("kpi_year").isin(*wanted)))
-
-    far = _FACTOR_STEPS[-1]
-    signs = [
-        "number = 0",
-        "number < 0",
-        "history_years = 0",
-        *[f"ratio > {factor}" for factor in _FACTOR_STEPS],
-        *[f"ratio < 1 / {factor}" for factor in _FACTOR_STEPS],
-        f"history_years > 1 AND ratio NOT BETWEEN 1 / {far} AND {far}",
-    ]
-    features = [F.expr(f"({sign}) IS TRUE") for sign in signs]
-    risk = fit_logistic(figures_of(years[:-1]), features, F.col("overridden"))
-    return figures_of(years[-1:]).select(*SERIES, "number", "overridden", risk.alias("risk"))
+    figures = with_computed(
+        panel.registered().cells(years).where("number IS NOT NULL"),
+        {
+            "ratio": F.when(F.col("number") > 0, F.try_divide("number", median_present(earlier))),
+            "history_years": count_present(earlier),
+        },
+    )
+    signs = [F.expr(f"({sign}) IS TRUE") for sign in _WARNING_SIGNS]
+    examples = materialize(
+        with_overridden(figures, overrides).select(
+            *CELL, "number", *labelled(signs, F.col("overridden"))
+        )
+    )
+    risk = fit_logistic(examples.where(F.col("kpi_year") < years[-1]))
+    return examples.where(F.col("kpi_year") == years[-1]).select(
+        *SERIES, "number", F.expr("label = 1 AS overridden"), risk.alias("risk")
+    )

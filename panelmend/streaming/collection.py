@@ -8,6 +8,7 @@ from panelmend.functions.parsing import has_text, number_of
 from panelmend.operators import cells, release
 from panelmend.operators.panel import Panel, members
 from panelmend.policy import DEFAULT_POLICY, RELEASE_YEAR, Policy
+from panelmend.session import materialize, side_by_side
 from panelmend.sinks.table import Table, output_folder
 from panelmend.sources import replies
 from panelmend.sources.tables import PANEL_TABLES, REGISTRY, REPLIES, VALUES, Inputs
@@ -34,13 +35,13 @@ def stream_ingest_replies(
     def ingest(landed: DataFrame, batch: int) -> None:
         # The receipts are written last, so a replayed batch finds the same replies unseen.
         if not ledger.table.has_taken(batch):
-            parsed = replies.parse(ledger.unseen(landed)).persist()
-            try:
-                observations.append(replies.observations(parsed), batch)
-                quarantine.append(replies.rejects(parsed), batch)
-                ledger.record(replies.receipts(parsed), batch)
-            finally:
-                parsed.unpersist()
+            parsed = materialize(replies.parse(ledger.unseen(landed)))
+            side_by_side(
+                spark,
+                lambda: observations.append(replies.observations(parsed), batch),
+                lambda: quarantine.append(replies.rejects(parsed), batch),
+            )
+            ledger.record(replies.receipts(parsed), batch)
 
     schedule.run(inputs.stream(REPLIES, schedule.files_per_batch), ingest, folder)
     return replies.tally(ledger.table.read())
