@@ -94,10 +94,14 @@ def posts_after_saves(saves: DataFrame, posts: DataFrame, within_micros: int) ->
     saves = saves.withColumn("period", period_start("saved_at", within_micros))
     earliest_save = F.timestamp_micros(F.unix_micros("posted_at") - within_micros)
     periods = F.array(*[period_start(time, within_micros) for time in (earliest_save, "posted_at")])
+    posts = posts.withColumn("period", F.explode(periods))
+    # Either side can be the crowded one, and that side is the one to spread.
+    by_saves, by_posts = HotKeys.find(saves, keys), HotKeys.find(posts, keys)
+    crowded = by_posts.is_hot()
+    pairs = by_saves.join(saves, posts.where(~crowded), "inner", spread_by="seq").unionByName(
+        by_posts.join(posts.where(crowded), saves.where(crowded), "inner", spread_by="attempt_id")
+    )
     lag = micros_between("saved_at", "posted_at")
-    return (
-        HotKeys.find(saves, keys)
-        .join(saves, posts.withColumn("period", F.explode(periods)), "inner", spread_by="seq")
-        .where(lag.between(0, within_micros))
-        .select("seq", "attempt_id", *CELL, F.floor(lag / SECOND_MICROS).alias("lag_seconds"))
+    return pairs.where(lag.between(0, within_micros)).select(
+        "seq", "attempt_id", *CELL, F.floor(lag / SECOND_MICROS).alias("lag_seconds")
     )

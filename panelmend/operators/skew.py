@@ -58,14 +58,14 @@ class HotKeys:
         return cls(keys, [key for key, size in sizes.items() if size >= threshold], ways)
 
     def join(self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str) -> DataFrame:
-        """Join ``rows`` to a table with one row per key; ``how`` is ``inner`` or ``left``.
+        """Join ``rows`` to a table with few rows per key; ``how`` is ``inner`` or ``left``.
 
-        A hot key's rows are salted by the column ``spread_by``, and its one partner is repeated
-        for every salt.
+        A hot key's rows are salted by the column ``spread_by``, and its partners are repeated for
+        every salt.
         """
         if not self.hashes:
             return rows.join(per_key, list(self.keys), how)
-        salts = F.when(self._is_hot(), self.ways).otherwise(1)
+        salts = F.when(self.is_hot(), self.ways).otherwise(1)
         salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
         repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
         return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
@@ -80,14 +80,15 @@ class HotKeys:
             return OrderedGroups(whole, self.keys, order, sliced=False)
         # Stored, because every later use has to see the same slice boundaries.
         sliced = materialize(
-            rows.where(self._is_hot())
+            rows.where(self.is_hot())
             .repartitionByRange(self.ways, *self.keys, *order)
             .withColumn(_SLICE, F.spark_partition_id())
         )
-        both = whole.where(~self._is_hot()).unionByName(sliced)
+        both = whole.where(~self.is_hot()).unionByName(sliced)
         return OrderedGroups(both, self.keys, order, sliced=True)
 
-    def _is_hot(self) -> Column:
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
         return is_among(f"xxhash64({', '.join(self.keys)})", self.hashes)
 
 

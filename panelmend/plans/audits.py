@@ -13,15 +13,15 @@ def validate_observations(
 ) -> DataFrame:
     """Quarantine saves with an unknown entity, an unknown code or unreadable content.
 
-    One pass writes the table ``checked_values``, with the folders ``verdict=valid`` and
-    ``verdict=quarantine``. The quarantined saves are returned, each with its reason.
+    One pass writes the table ``checked_values``, with the folders ``outcome=valid`` and
+    ``outcome=quarantine``. The quarantined saves are returned, each with its reason.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES)
-    judged = quality.judge_saves(inputs.read(VALUES), inputs.read(REGISTRY), inputs.indicators())
-    stored = output_table(spark, out, "checked_values", ["verdict"]).replace(
-        judged.selectExpr("*", "IF(reason IS NULL, 'valid', 'quarantine') AS verdict")
+    checked = quality.check_saves(inputs.read(VALUES), inputs.read(REGISTRY), inputs.indicators())
+    stored = output_table(spark, out, "checked_values", ["outcome"]).replace(
+        checked.selectExpr("*", "IF(reason IS NULL, 'valid', 'quarantine') AS outcome")
     )
-    return stored.where("verdict = 'quarantine'").drop("saved_at", "verdict")
+    return stored.where("outcome = 'quarantine'").drop("saved_at", "outcome")
 
 
 def numeric_column_check(

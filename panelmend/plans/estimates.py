@@ -1,4 +1,4 @@
-"""Jobs that judge the fill rule, try other estimates beside it, or score what to look at first."""
+"""Jobs that assess the fill rule, try other estimates beside it, or score what to look at."""
 
 import logging
 
@@ -53,7 +53,7 @@ def bootstrap_method_gap(
 def estimates_vs_late_reports(
     spark: SparkSession, data_dir: str, *, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Judge the published estimates against the figures that entities have reported since."""
+    """Compare the published estimates with the figures that entities have reported since."""
     inputs = Inputs(spark, data_dir, policy)
     values, published = inputs.read(VALUES), inputs.read(PUBLISHED)
     return accuracy.estimates_against_reports(values, published, inputs.indicators())

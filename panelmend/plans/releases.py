@@ -19,7 +19,6 @@ from panelmend.policy import (
     span,
 )
 from panelmend.service.calls import SECONDS_PER_REQUEST, Service
-from panelmend.service.transport import replay
 from panelmend.session import side_by_side
 from panelmend.sinks.publisher import UNNAMED_ANALYST, Publisher, Target, publish_query
 from panelmend.sinks.table import Table, output_table
@@ -28,9 +27,6 @@ from panelmend.sources.tables import ATTEMPTS, OVERRIDES, PANEL_TABLES, PUBLISHE
 
 SCRATCH_TARGET = Target()
 
-# Without a pace a wave takes moments, so it can be far larger than a paced one.
-_CELLS_PER_UNPACED_WAVE = 10_000_000
-
 log = logging.getLogger(__name__)
 
 
@@ -264,7 +260,8 @@ def publish_cells(
     cells that were refused.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, OVERRIDES, PUBLISHED, ATTEMPTS)
-    publisher = Publisher.open(spark, _rehearsal(out, seconds_per_cell), analyst)
+    target = Target(out, service=Service.rehearsal(seconds_per_cell))
+    publisher = Publisher.open(spark, target, analyst)
     compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
     recorded = attempts.latest(
         inputs.read(ATTEMPTS).where(F.col("kpi_year") == year), "status", "message"
@@ -284,12 +281,5 @@ def publish_cells(
     )
 
 
-def _rehearsal(folder: str | None, seconds_per_cell: float) -> Target:
-    if seconds_per_cell:
-        return Target(folder, service=Service(replay, seconds_per_cell))
-    unpaced = Service(replay, seconds_per_request=0, connections=None)
-    return Target(folder, service=unpaced, cells_per_wave=_CELLS_PER_UNPACED_WAVE)
-
-
 def _compared(inputs: Inputs, published: DataFrame, year: int) -> DataFrame:
     return changes.compare_corrected(inputs.panel(), inputs.read(OVERRIDES), published, year)

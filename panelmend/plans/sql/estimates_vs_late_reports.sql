@@ -1,5 +1,5 @@
 -- uses: cells, public_figures
-WITH judged AS (
+WITH compared AS (
     SELECT kpi_year, kpi_code, published_value AS estimate, trunc(number)::BIGINT AS reported
     FROM cells JOIN public_figures USING (doncode, kpi_year, kpi_code)
     WHERE number IS NOT NULL AND published_source = 'I'
@@ -8,4 +8,4 @@ SELECT kpi_year, kpi_code, count(*) AS cells, sum(estimate)::BIGINT AS estimated
        sum(reported)::BIGINT AS reported_total, sum(abs(estimate - reported))::BIGINT AS abs_error,
        count(*) FILTER (WHERE estimate > reported) AS too_high,
        count(*) FILTER (WHERE estimate < reported) AS too_low
-FROM judged GROUP BY ALL
+FROM compared GROUP BY ALL

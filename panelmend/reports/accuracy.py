@@ -1,4 +1,4 @@
-"""How good the fills are, judged by figures that were in fact reported."""
+"""How good the fills are, going by figures that were in fact reported."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F

@@ -18,7 +18,7 @@ from panelmend.policy import STATUS
 SUSPICIOUS_FACTOR = 10
 
 
-def judge_saves(values: DataFrame, registry: DataFrame, indicators: Indicators) -> DataFrame:
+def check_saves(values: DataFrame, registry: DataFrame, indicators: Indicators) -> DataFrame:
     """Every save once, with the first ``reason`` to reject it, or null if it is valid."""
     code = F.col("kpi_code")
     status_codes = indicators.of_family(STATUS)

@@ -1,5 +1,6 @@
 """Make one request per row of a DataFrame."""
 
+import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,7 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.service import transport as transport_module
-from panelmend.service.transport import Transport, answer_all
+from panelmend.service.transport import Transport, answer_all, replay
+from panelmend.session import scratch_folder
 
 # Sends the module along with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(transport_module)
@@ -16,6 +18,9 @@ cloudpickle.register_pickle_by_value(transport_module)
 # The pace that the service asks of those who publish to it.
 SECONDS_PER_REQUEST = 0.5
 
+# Beyond this many waves, more requests make the waves larger instead.
+_MAX_WAVES = 100
+
 
 @dataclass(frozen=True)
 class Service:
@@ -28,11 +33,34 @@ class Service:
     transport: Transport
     seconds_per_request: float = SECONDS_PER_REQUEST
     connections: int | None = 4
+    requests_per_wave: int = 1000
 
     def __post_init__(self) -> None:
         if self.seconds_per_request and not self.connections:
             raise ValueError("a pace can only be kept over a known number of connections")
 
+    @classmethod
+    def rehearsal(cls, seconds_per_request: float = 0) -> "Service":
+        """A service that needs no network: it gives each request's ``recorded`` answer."""
+        if seconds_per_request:
+            return cls(replay, seconds_per_request)
+        return cls(replay, seconds_per_request=0, connections=None, requests_per_wave=10_000_000)
+
+    def waves(self, requests: DataFrame) -> list[DataFrame]:
+        """Cut stored ``requests`` into waves, to be sent and recorded one after another.
+
+        A write only counts once it is complete, so a job that is stopped after hours of requests
+        would otherwise have nothing to show for them.
+        """
+        waves = min(math.ceil(requests.count() / self.requests_per_wave), _MAX_WAVES)
+        if waves <= 1:
+            return [requests]
+        folder = scratch_folder(requests.sparkSession, "waves")
+        numbered = requests.withColumn("wave", F.pmod(F.xxhash64("*"), F.lit(waves)))
+        numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
+        outbox = requests.sparkSession.read.schema(numbered.schema).parquet(folder)
+        return [outbox.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
+
     def call(self, requests: DataFrame, method: str) -> DataFrame:
         """Send each row's ``path`` and ``query``; adds ``status``, ``body`` and ``answered_at``.
 

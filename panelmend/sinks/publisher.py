@@ -15,7 +15,6 @@ Cells carry absolute values, so sending one twice after a lost executor does no
 
 import json
 import logging
-import math
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from http import HTTPStatus
@@ -41,9 +40,6 @@ UNNAMED_ANALYST = "data+release@example.invalid"
 # The endpoint that takes one published cell per request.
 _PUBLISH_PATH = "ImputedKPI"
 
-# Beyond this many waves, a larger change set makes the waves larger instead.
-_MAX_WAVES = 100
-
 log = logging.getLogger(__name__)
 
 
@@ -52,14 +48,13 @@ class Target:
     """Where a release goes. The default is a throw-away staging folder in the scratch space.
 
     Without a ``service`` the folder itself is the receiver and accepts every cell. With one, cells
-    go out in waves of about ``cells_per_wave`` whose outcomes are stored one by one, so a stopped
-    run loses the record of one wave at most.
+    go out in waves whose outcomes are stored one by one, so a stopped run loses the record of one
+    wave at most.
     """
 
     folder: str | None = None
     environment: str = STAGING
     service: Service | None = None
-    cells_per_wave: int = 1000
     log_kind: str = ACCEPTED
 
     def __post_init__(self) -> None:
@@ -168,7 +163,8 @@ class Run:
 
     def send(self, cells: DataFrame) -> None:
         """Send stored ``cells``, record what became of each, and settle the run."""
-        for number, wave in enumerate(self._waves(cells)):
+        service = self.publisher.target.service
+        for number, wave in enumerate(service.waves(cells) if service else [cells]):
             folder = self._outcome_folder() / f"wave={number}"
             folder.write_rows(self._attempt(wave).write.format("parquet"))
         self.settle()
@@ -203,16 +199,6 @@ class Run:
     def _outcome_folder(self) -> Location:
         return self.publisher.folder / f"{ATTEMPTS}.parquet" / f"run={self.name}"
 
-    def _waves(self, cells: DataFrame) -> list[DataFrame]:
-        target = self.publisher.target
-        wanted = math.ceil(cells.count() / target.cells_per_wave) if target.service else 1
-        if wanted <= 1:
-            return [cells]
-        waves = min(wanted, _MAX_WAVES)
-        numbered = cells.withColumn("wave", F.pmod(F.xxhash64(*CELL), F.lit(waves)))
-        outbox = Table(self.folder / "outbox", ["wave"]).replace(numbered.hint("rebalance", "wave"))
-        return [outbox.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
-
     def _attempt(self, cells: DataFrame) -> DataFrame:
         service, analyst = self.publisher.target.service, self.publisher.analyst
         if service:

@@ -11,6 +11,7 @@ from panelmend.functions.frames import constant, one_row
 from panelmend.operators.indicators import Indicators
 from panelmend.policy import DEFAULT_POLICY, Policy
 from panelmend.service.calls import Service, query_string
+from panelmend.session import materialize
 from panelmend.sources import replies
 from panelmend.sources.replies import (
     CATALOG_ENDPOINT,
@@ -24,7 +25,7 @@ from panelmend.sources.tables import COLUMNS, REPLIES, Inputs
 # The registry's address differs from the endpoint name that its replies are landed under.
 _ENTITIES_PATH = "entities/ns/"
 
-_PULL_PREFIX = "pull="
+_WAVE_PREFIX = "wave="
 
 
 def single_page(spark: SparkSession) -> DataFrame:
@@ -88,23 +89,24 @@ def unanswered(requests: DataFrame, landed: DataFrame) -> DataFrame:
 def fetch(requests: DataFrame, service: Service, folder: str) -> DataFrame:
     """Make the requests that ``folder`` has no good reply to yet, and return all its replies.
 
-    Every answer is landed, errors included, so calling this again resumes a pull. One folder holds
-    one pull: a later refresh goes to a new folder.
+    Answers are landed wave by wave, errors included, so calling this again resumes a pull. One
+    folder holds one pull: a later refresh goes to a new folder.
     """
     landing = Inputs(requests.sparkSession, folder)
     table = landing.location(REPLIES)
-    earlier_pulls = _count_pulls(table)
-    next_id = 0
-    if earlier_pulls:
-        landed = landing.read(REPLIES)
-        requests = unanswered(requests, landed).select(requests.columns)
-        next_id = landed.selectExpr("coalesce(max(reply_id) + 1, 0)").first()[0]
-    answers = service.call(_addressed(requests), "GET").withColumns(
-        {"reply_id": F.monotonically_increasing_id() + next_id, "fetched_at": F.col("answered_at")}
-    )
-    (table / f"{_PULL_PREFIX}{earlier_pulls}").write_rows(
-        answers.select(*COLUMNS[REPLIES]).write.format("parquet")
-    )
+    landed_waves = _count_waves(table)
+    if landed_waves:
+        requests = unanswered(requests, landing.read(REPLIES)).select(requests.columns)
+    waves = service.waves(materialize(_addressed(requests)))
+    for number, wave in enumerate(waves, start=landed_waves):
+        last_id = landing.read(REPLIES).agg(F.max("reply_id")).first()[0] if number else None
+        reply_id = F.monotonically_increasing_id() + ((last_id or 0) + 1)
+        answers = service.call(wave, "GET").withColumns(
+            {"reply_id": reply_id, "fetched_at": F.col("answered_at")}
+        )
+        (table / f"{_WAVE_PREFIX}{number}").write_rows(
+            answers.select(*COLUMNS[REPLIES]).write.format("parquet")
+        )
     return landing.read(REPLIES)
 
 
@@ -120,10 +122,10 @@ def fetch_release_inputs(
     return fetch(release_requests(pages, indicators, year, policy), service, folder)
 
 
-def _count_pulls(table: Location) -> int:
+def _count_waves(table: Location) -> int:
     if table.exists() and not table.is_folder():
         raise FileExistsError(f"{table.path} is a single file; pull into a new folder")
-    return sum(name.startswith(_PULL_PREFIX) for name in table.names())
+    return sum(name.startswith(_WAVE_PREFIX) for name in table.names())
 
 
 def _addressed(requests: DataFrame) -> DataFrame:

@@ -64,6 +64,8 @@ _DATE_TEXTS = [
     "2024-03-31T23:59:59.999999",
     " 2024-04-01 00:00:00Z",
     "2023-12-31T23:30:00.5Z",
+    "0001-01-01",
+    "9999-12-31T23:59:59.999999",
     "2021-02-30",
     "2024-03-01Z",
     "2024-03-01T24:00:00",

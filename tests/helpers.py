@@ -122,7 +122,7 @@ def stated(name, data_dir):
 
 def rows_of(result, *columns):
     """The rows of a DataFrame or an Arrow table as sorted tuples, with times in UTC."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_table(result)
     table = table.select(list(columns) or table.column_names)
     lists = [_in_utc(column).to_pylist() for column in table.columns]
     return sorted(zip(*lists), key=_order)
@@ -130,7 +130,7 @@ def rows_of(result, *columns):
 
 def assert_same(actual, expected):
     """Require the same columns, types and rows, with floats equal up to rounding."""
-    actual = actual.toArrow()
+    actual = _as_table(actual)
     assert actual.column_names == expected.column_names
     assert [_in_utc(c).type for c in actual.columns] == [_in_utc(c).type for c in expected.columns]
     actual_rows, expected_rows = rows_of(actual), rows_of(expected)
@@ -139,6 +139,10 @@ def assert_same(actual, expected):
     assert len(actual_rows) == len(expected_rows)
 
 
+def _as_table(result):
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
 def _in_utc(column):
     return column.cast(pa.timestamp("us", "UTC")) if pa.types.is_timestamp(column.type) else column
 

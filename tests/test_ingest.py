@@ -54,7 +54,7 @@ def test_every_save_is_either_valid_or_quarantined(spark, tables, tmp_path):
     tables.save("A", REACH, [1, "n/a", " "])
     audits.validate_observations(spark, tables.write(), out=str(tmp_path))
     checked = output_table(spark, str(tmp_path), "checked_values").read()
-    assert rows_of(checked, "seq", "verdict") == [(1, "valid"), (2, "quarantine"), (3, "valid")]
+    assert rows_of(checked, "seq", "outcome") == [(1, "valid"), (2, "quarantine"), (3, "valid")]
 
 
 def test_a_new_indicator_gets_a_column_after_the_standard_ones(spark, tables):

@@ -60,7 +60,7 @@ class Receiver:
         self.path = path
         path.touch()
 
-    def service(self, refused=(), unreachable=(), stop_after=None):
+    def service(self, refused=(), unreachable=(), stop_after=None, per_wave=1000):
         path = str(self.path)
 
         def transport(request):
@@ -72,7 +72,7 @@ class Receiver:
                 raise ConnectionResetError
             return (409, "locked") if request["doncode"] in refused else (200, "OK")
 
-        return Service(transport, seconds_per_request=0, connections=1)
+        return Service(transport, seconds_per_request=0, connections=1, requests_per_wave=per_wave)
 
     def requests(self):
         lines = self.path.read_text().splitlines()
@@ -132,7 +132,7 @@ def test_failures_are_recorded_and_sent_again_by_the_next_run(spark, data, folde
 
 
 def test_a_target_is_a_data_folder_for_the_jobs_on_attempts(spark, data, folder, receiver):
-    target = Target(str(folder), service=receiver.service(refused={"revised"}), cells_per_wave=4)
+    target = Target(str(folder), service=receiver.service(refused={"revised"}, per_wave=4))
     for _ in range(2):
         releases.incremental_release(spark, data, target=target)
     runs = history.run_summary(spark, str(folder))
@@ -165,11 +165,9 @@ def test_a_log_of_all_attempts_lists_failures_too(spark, data, folder, receiver)
 
 
 def test_a_restart_skips_the_cells_recorded_as_accepted(spark, data, folder, receiver):
-    stopping = receiver.service(stop_after=len(CHANGED) - 1)
+    stopping = receiver.service(stop_after=len(CHANGED) - 1, per_wave=1)
     with pytest.raises(Exception, match="the job is stopped"):
-        releases.incremental_release(
-            spark, data, target=Target(str(folder), service=stopping, cells_per_wave=1)
-        )
+        releases.incremental_release(spark, data, target=Target(str(folder), service=stopping))
     restart = releases.incremental_release(
         spark, data, target=Target(str(folder), service=receiver.service())
     )

@@ -95,7 +95,7 @@ def stand_in(down_in_year=None):
             return 503, ""
         return 200, json.dumps([{"doncode": entity, "value": 6}] if asked["year"] == "2022" else [])
 
-    return Service(transport, seconds_per_request=0)
+    return Service(transport, seconds_per_request=0, requests_per_wave=50)
 
 
 def test_an_interrupted_pull_resumes_and_feeds_a_release(spark, tmp_path):
