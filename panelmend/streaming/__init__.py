@@ -1,8 +1,8 @@
 """The streaming jobs, which keep stored tables current as files land in the data folder.
 
-A row counts however late it comes, so no watermark could bound a state store. History is kept in
-tables instead, and every table takes each micro-batch once, which makes a restart harmless. A
-job's checkpoint and tables share the folder ``out`` and belong together.
+A row counts however late it comes, so no watermark could bound a store of raw rows. That history is
+kept in tables instead, and every table takes each micro-batch once, which makes a restart harmless.
+A job's checkpoint and tables belong together, in a folder under ``out`` that is named after it.
 
 By default a job works through what has landed, stops and returns its table; run again with the
 same ``out``, it continues from there. Given an ``interval``, it keeps running.

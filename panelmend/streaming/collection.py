@@ -9,11 +9,11 @@ from panelmend.operators import cells, release
 from panelmend.operators.panel import Panel, members
 from panelmend.policy import DEFAULT_POLICY, RELEASE_YEAR, Policy
 from panelmend.session import materialize, side_by_side
-from panelmend.sinks.table import Table, output_folder
+from panelmend.sinks.table import Table
 from panelmend.sources import replies
 from panelmend.sources.tables import PANEL_TABLES, REGISTRY, REPLIES, VALUES, Inputs
 from panelmend.streaming.ledger import Ledger
-from panelmend.streaming.runner import CATCH_UP, Schedule
+from panelmend.streaming.runner import CATCH_UP, Schedule, stream_folder
 
 # Of two versions of a cell, the one that arrived first at the source counts.
 _FIRST_SAVE_WINS = ["-first_seq"]
@@ -27,7 +27,7 @@ def stream_ingest_replies(
     Returns the counts of good replies, bad replies and elements per endpoint, code and year.
     """
     inputs = Inputs(spark, data_dir).checked(REPLIES)
-    folder = output_folder(spark, out, "stream_replies")
+    folder = stream_folder(spark, out, "stream_ingest_replies")
     ledger = Ledger(Table(folder / "receipts"), "reply_id", "fetched_at")
     observations = Table(folder / "observations", ["kpi_year"])
     quarantine = Table(folder / "quarantine")
@@ -52,7 +52,7 @@ def stream_resolve_cells(
 ) -> DataFrame:
     """Keep the table ``cells`` at one value per cell as saves arrive, repeated and out of order."""
     inputs = Inputs(spark, data_dir).checked(VALUES)
-    folder = output_folder(spark, out, "stream_cells")
+    folder = stream_folder(spark, out, "stream_resolve_cells")
     stored = Table(folder / "cells", ["kpi_year"], key=CELL, precedence=_FIRST_SAVE_WINS)
 
     def upsert(saves: DataFrame, batch: int) -> None:
@@ -79,7 +79,7 @@ def stream_release(
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES)
     indicators, registry = inputs.indicators(), inputs.read(REGISTRY)
     codes = [*indicators.classified, policy.submitted_flag, policy.governance_flag]
-    folder = output_folder(spark, out, "stream_release")
+    folder = stream_folder(spark, out, f"stream_release_{year}")
     stored = Table(folder / "cells", key=CELL, precedence=_FIRST_SAVE_WINS)
     audit_log = Table(folder / "changes")
     released = Table(folder / "release", key=CELL)
@@ -120,7 +120,7 @@ def stream_submission_progress(
     """
     inputs = Inputs(spark, data_dir).checked(REGISTRY, VALUES)
     zones = members(inputs.read(REGISTRY)).select("doncode", "zone")
-    folder = output_folder(spark, out, "stream_progress")
+    folder = stream_folder(spark, out, "stream_submission_progress")
     key = ["doncode", "kpi_year"]
     standings = Table(folder / "standings", key=key)
     progress = Table(folder / "progress")

@@ -7,10 +7,10 @@ from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
 from panelmend.functions.times import HOUR_MICROS, period_start
 from panelmend.operators import attempts, cells, published
 from panelmend.session import side_by_side
-from panelmend.sinks.table import Table, output_folder
+from panelmend.sinks.table import Table
 from panelmend.sources.tables import ATTEMPTS, PUBLISHED, VALUES, Inputs
 from panelmend.streaming.ledger import Ledger
-from panelmend.streaming.runner import CATCH_UP, Schedule
+from panelmend.streaming.runner import CATCH_UP, Schedule, stream_folder
 
 
 def stream_merge_published(
@@ -21,7 +21,7 @@ def stream_merge_published(
     An older post that arrives late never overwrites a newer one.
     """
     inputs = Inputs(spark, data_dir).checked(PUBLISHED, ATTEMPTS)
-    folder = output_folder(spark, out, "stream_replica")
+    folder = stream_folder(spark, out, "stream_merge_published")
     # A listed figure has no attempt, and a null loses to every post.
     replica = Table(folder / "replica", ["kpi_year"], key=CELL, precedence=attempts.ATTEMPT_ORDER)
     if not replica.exists():
@@ -50,7 +50,7 @@ def stream_failure_rates(
     A batch adds its unseen attempts to their own hours, however long ago those were.
     """
     inputs = Inputs(spark, data_dir).checked(ATTEMPTS)
-    folder = output_folder(spark, out, "stream_failures")
+    folder = stream_folder(spark, out, "stream_failure_rates")
     ledger = Ledger(Table(folder / "attempts"), "attempt_id", "posted_at")
     hours = Table(folder / "hours")
     counted = {
@@ -87,7 +87,7 @@ def stream_publish_lag(
     A pair is appended to the table ``pairs`` by the batch that brings the later of its two rows.
     """
     inputs = Inputs(spark, data_dir).checked(VALUES, ATTEMPTS)
-    folder = output_folder(spark, out, "stream_lag")
+    folder = stream_folder(spark, out, f"stream_publish_lag_{within_hours}h")
     save_ledger = Ledger(Table(folder / "saves"), "seq", "saved_at")
     post_ledger = Ledger(Table(folder / "posts"), "attempt_id", "posted_at")
     pairs = Table(folder / "pairs")

@@ -3,9 +3,10 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from panelmend.folders import Location
+from panelmend.sinks.table import output_folder
 
 
 @dataclass(frozen=True)
@@ -42,3 +43,8 @@ class Schedule:
 
 
 CATCH_UP = Schedule()
+
+
+def stream_folder(spark: SparkSession, out: str | None, name: str) -> Location:
+    """A stream's own folder inside ``out``, so that no two streams ever share a checkpoint."""
+    return output_folder(spark, out, name) / name

@@ -56,7 +56,7 @@ def test_each_batch_of_a_release_logs_only_the_cells_that_it_changes(spark, tabl
 
     def next_changes():
         collection.stream_release(spark, tables.write(), out=out)
-        audit_log = output_table(spark, out, "changes")
+        audit_log = output_table(spark, out, "stream_release_2023/changes")
         return rows_of(audit_log.last_write(), "doncode", "kpi_code", "value", "method")
 
     tables.register("A", "silent")
