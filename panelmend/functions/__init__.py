@@ -1 +1 @@
-"""Column expressions. All of them are built-in Spark functions and stay inside the JVM."""
+"""Column expressions and other small pieces of plans, all made of built-in Spark functions."""

@@ -87,8 +87,8 @@ def eligible_gaps(panel: Panel, year: int) -> DataFrame:
 
 def expiring(panel: Panel, year: int) -> DataFrame:
     """The filled cells of ``year`` that rest only on the oldest year of the look-back."""
-    oldest, *later = history(panel.policy.lookback)
-    only_oldest = oldest.isNotNull() & (count_present([oldest, *later]) == 1)
+    earlier = history(panel.policy.lookback)
+    only_oldest = earlier[0].isNotNull() & (count_present(earlier) == 1)
     return impute(panel.registered(), [year]).where(was_filled() & only_oldest)
 
 

@@ -78,10 +78,12 @@ def override_effects(release: DataFrame, overrides: DataFrame) -> DataFrame:
 def overtaken_overrides(values: DataFrame, overrides: DataFrame) -> DataFrame:
     """The corrections in force whose cell has had a readable figure saved since."""
     saves = values.selectExpr(*CELL, "seq", "value", "saved_at")
+    hot = HotKeys.find(saves, CELL)
+    # Copies of one save would share a salt, so those of hot cells are collapsed first.
+    saves = saves.where(~hot.is_hot()).union(saves.where(hot.is_hot()).distinct())
     latest = F.max(F.struct("saved_at", "seq", "number"))
     return (
-        HotKeys.find(saves, CELL)
-        .join(saves, _in_force(overrides), "inner", spread_by="seq")
+        hot.join(saves, _in_force(overrides), "inner", spread_by="seq")
         .where("saved_at > entered_at")
         .withColumn("number", number_of("value"))
         .where("number IS NOT NULL")

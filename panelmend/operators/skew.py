@@ -28,6 +28,9 @@ _HOT_KEYS_PER_PARTITION = 4
 _SALT = "_salt"
 _SLICE = "_slice"
 
+# The slice of every group that is left in one piece.
+_UNCUT = -1
+
 
 @dataclass(frozen=True)
 class HotKeys:
@@ -75,7 +78,7 @@ class HotKeys:
 
         Keys and order must not be null, and together they must tell any two rows apart.
         """
-        whole = rows.withColumn(_SLICE, F.lit(-1))
+        whole = rows.withColumn(_SLICE, F.lit(_UNCUT))
         if not self.hashes:
             return OrderedGroups(whole, self.keys, order, sliced=False)
         # Stored, because every later use has to see the same slice boundaries.
@@ -154,7 +157,7 @@ class OrderedGroups:
         passed = Window.partitionBy(*self.keys).orderBy(direction(_SLICE))
         carried = combine.over(passed.rowsBetween(Window.unboundedPreceding, -1))
         carries = (
-            self.rows.where(F.col(_SLICE) >= 0)
+            self.rows.where(F.col(_SLICE) != _UNCUT)
             .groupBy(*self.keys, _SLICE)
             .agg(edge.alias("edge"))
             .select(*self.keys, _SLICE, carried.alias("carried"))

@@ -10,8 +10,9 @@ from tests.helpers import Tables
 
 @pytest.fixture(scope="session")
 def spark():
+    # As on a cluster, a failed task gets another try.
     session = build_session(
-        "local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
+        "local[*,2]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"}
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -90,8 +90,9 @@ class Tables:
                 rows = [dict(zip(columns, row, strict=True)) for row in self.pending[table]]
                 folder = self.folder / f"{table}.parquet"
                 folder.mkdir(parents=True, exist_ok=True)
-                file = folder / f"{self._writes}.parquet"
-                pq.write_table(pa.Table.from_pylist(rows, schema), file)
+                # Written under a hidden name first, so that a running stream sees only whole files.
+                pq.write_table(pa.Table.from_pylist(rows, schema), folder / "_draft")
+                (folder / "_draft").rename(folder / f"{self._writes}.parquet")
                 self.pending[table] = []
         self._writes += 1
         return str(self.folder)

@@ -2,6 +2,7 @@
 
 import csv
 import json
+import os
 import re
 from pathlib import Path
 from urllib.parse import parse_qsl
@@ -9,6 +10,7 @@ from urllib.parse import parse_qsl
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 
 from panelmend.plans import history, releases
 from panelmend.service.calls import Service
@@ -176,6 +178,18 @@ def test_a_restart_skips_the_cells_recorded_as_accepted(spark, data, folder, rec
     assert RELEASED < set(public(spark, folder))
 
 
+def test_a_task_that_is_lost_while_sending_is_recorded_once(spark, data, folder):
+    def transport(request):
+        if request["doncode"] == "revised" and TaskContext.get().attemptNumber() == 0:
+            os._exit(1)
+        return 200, "OK"
+
+    target = Target(str(folder), service=Service(transport, seconds_per_request=0, connections=1))
+    releases.incremental_release(spark, data, target=target)
+    assert entities(csv_rows(folder, "logs/*")) == CHANGED
+    assert RELEASED < set(public(spark, folder))
+
+
 def test_new_zeros_are_withheld_on_every_run(spark, data, folder):
     def run():
         cells = releases.release_without_zeros(spark, data, target=Target(str(folder)))

@@ -1,6 +1,8 @@
 """The streams give the same result however rows are batched, and wherever they are stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -69,3 +71,21 @@ def test_each_batch_of_a_release_logs_only_the_cells_that_it_changes(spark, tabl
     assert next_changes() == [("A", REACH, 99, "reported")]
     tables.save("A", SUBMITTED, ["true"])
     assert next_changes() == [("A", FINANCE, None, "missing")]
+
+
+def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables):
+    tables.save("A", REACH, [2], seq=20)
+    schedule = Schedule(interval="1 second")
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(collection.stream_resolve_cells, spark, tables.write(), schedule=schedule)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            query.processAllAvailable()
+            tables.save("A", REACH, [1], seq=10)
+            tables.write()
+            query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(job.result(), "first_seq", "number") == [(10, 1)]
