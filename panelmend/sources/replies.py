@@ -49,7 +49,7 @@ def parse(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFram
     both, a body is parsed inside an envelope whose seal is only reached if the body ends cleanly.
     """
     element = ", ".join(f"{field}: string" for field in fields)
-    # Quoting such a number keeps its spelling; the parser would pass it through a double.
+    # Quoting a fractional value keeps its spelling; the parser would pass it through a double.
     body = F.regexp_replace("body", _FRACTIONAL_VALUE, '$1"$2"') if "value" in fields else "body"
     seal = F.xxhash64("body").cast("string")
     envelope = F.concat(F.lit('{"arrays":['), body, F.lit('],"seal":'), seal, F.lit("}"))

@@ -1,5 +1,7 @@
 """What the loading jobs set aside. The broken files and replies are made up for the tests."""
 
+import json
+
 import pytest
 
 from panelmend.operators import indicators
@@ -70,3 +72,12 @@ def test_an_oversized_catalogue_is_refused(spark, tables, monkeypatch):
     tables.add(CATALOG, *[(code, None, None, None) for code in "ABC"])
     with pytest.raises(ValueError, match="more than 2 indicators"):
         panels.build_panel(spark, tables.write())
+
+
+def test_very_long_replies_and_logs_are_read_whole(spark, tables):
+    size = 400_000
+    tables.reply(json.dumps([{"doncode": f"E{n}", "value": n + 0.5} for n in range(size)]))
+    tables.add(LOG_FILES, (LOG_NAME, "".join(f",0\n0,É{n}\n1,X_IP\n2,{n}\n" for n in range(size))))
+    data = tables.write()
+    for rows in (ingest.read_observations(spark, data), ingest.read_run_logs(spark, data)):
+        assert rows.where("floor(double(value)) = position").count() == size
