@@ -27,6 +27,9 @@ _COMMIT_FILE = "_commit.json"
 # Appended versions are merged into one when this many have piled up.
 _MAX_APPENDED = 32
 
+# Once upserts reach this share of a table's bytes, ranking all rows beats picking theirs out first.
+_LARGE_SHARE = 0.2
+
 
 @dataclass(frozen=True)
 class _Commit:
@@ -135,10 +138,24 @@ class Table:
         )
         if matching is not None:
             rows = rows.join(matching, matching.columns, "semi")
-        versions = {_version_of(folder) for folder in folders}
-        if commit.key and len(versions) > 1:
-            rows = _winners(rows, min(versions), list(commit.key), commit.precedence)
-        return rows.selectExpr(*columns)
+        return self._settle_upserts(rows, commit, folders).selectExpr(*columns)
+
+    def _settle_upserts(
+        self, rows: DataFrame, commit: _Commit, folders: Sequence[str]
+    ) -> DataFrame:
+        key = list(commit.key)
+        oldest, appended = _split_off_oldest(folders)
+        if not (key and appended):
+            return rows
+        if commit.precedence and self._size(appended) > _LARGE_SHARE * self._size(oldest):
+            return _winners(rows, commit)
+        # Only keys that were upserted are compared; the bulk of the table passes straight through.
+        in_base = F.col(_VERSION) == _version_of(oldest[0])
+        base, contenders = rows.where(in_base), rows.where(~in_base)
+        touched = contenders.select(key)
+        if commit.precedence:
+            contenders = contenders.unionByName(base.join(touched, key, "semi"))
+        return base.join(touched, key, "anti").unionByName(_winners(contenders, commit))
 
     def _write(self, rows: DataFrame, keep: list[str], batch: Batch = None) -> None:
         version = max(self._versions(), default=0) + 1
@@ -156,11 +173,9 @@ class Table:
     def _merge_small_versions(self) -> None:
         """Rewrite the appended versions as one, and the oldest too once they outweigh it."""
         commit = self._commit()
-        versions = {_version_of(folder) for folder in commit.folders}
-        if len(versions) <= _MAX_APPENDED:
+        if len({_version_of(folder) for folder in commit.folders}) <= _MAX_APPENDED:
             return
-        base = [folder for folder in commit.folders if _version_of(folder) == min(versions)]
-        appended = [folder for folder in commit.folders if folder not in base]
+        base, appended = _split_off_oldest(commit.folders)
         if self._size(appended) > self._size(base):
             base, appended = [], commit.folders
         self._write(self._read(commit, appended), base, commit.batch)
@@ -195,20 +210,17 @@ def output_table(
     return Table(output_folder(spark, out, name) / name, partition_by)
 
 
-def _winners(
-    rows: DataFrame, base_version: int, key: list[str], precedence: Sequence[str]
-) -> DataFrame:
-    """Settle the keys that were upserted; the bulk of the table passes straight through."""
-    base = rows.where(F.col(_VERSION) == base_version)
-    contenders = rows.where(F.col(_VERSION) > base_version)
-    touched = contenders.select(key)
-    if precedence:
-        contenders = contenders.unionByName(base.join(touched, key, "semi"))
+def _winners(rows: DataFrame, commit: _Commit) -> DataFrame:
     # A key has one row per version at most, so its partition of this window is small.
-    best_first = [F.expr(rank).desc() for rank in (*precedence, _VERSION)]
-    place = F.row_number().over(Window.partitionBy(key).orderBy(best_first))
-    winners = contenders.withColumn("_place", place).where("_place = 1").drop("_place")
-    return base.join(touched, key, "anti").unionByName(winners)
+    best_first = [F.expr(rank).desc() for rank in (*commit.precedence, _VERSION)]
+    place = F.row_number().over(Window.partitionBy(*commit.key).orderBy(best_first))
+    return rows.withColumn("_place", place).where("_place = 1").drop("_place")
+
+
+def _split_off_oldest(folders: Sequence[str]) -> tuple[list[str], list[str]]:
+    first = min(map(_version_of, folders), default=0)
+    oldest = [folder for folder in folders if _version_of(folder) == first]
+    return oldest, [folder for folder in folders if _version_of(folder) > first]
 
 
 def _version_of(folder: str) -> int:

@@ -59,9 +59,13 @@ def test_a_replayed_batch_is_appended_once(location, rows):
     assert (rows_of(earlier, "id"), rows_of(added, "id")) == ([(0,)], [(1,)])
 
 
+@pytest.mark.parametrize("large_share", [0, 100])
 @pytest.mark.parametrize(("precedence", "winner"), [((), 4), (["value"], 9)])
-def test_upserts_survive_the_merging_of_versions(location, rows, monkeypatch, precedence, winner):
+def test_upserts_survive_the_merging_of_versions(
+    location, rows, monkeypatch, precedence, winner, large_share
+):
     monkeypatch.setattr(table_module, "_MAX_APPENDED", 2)
+    monkeypatch.setattr(table_module, "_LARGE_SHARE", large_share)
     table = Table(location, ["kpi_year"], key=["id", "kpi_year"], precedence=precedence)
     untouched = [(number, 2022, number) for number in range(2000)]
     table.replace(rows(*untouched, (1, 2023, 5)))
