@@ -16,6 +16,11 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    def uri(self) -> str:
+        """This path in full, with its file system, so that it means the same on any machine."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         file_system, path = self._resolve()
@@ -47,12 +52,16 @@ class Location:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create a small UTF-8 file that appears whole or not at all."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._draft()
         file_system, path = draft._resolve()
         stream = file_system.create(path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft._move_to(self)
