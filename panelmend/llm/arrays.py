@@ -96,3 +96,27 @@ def from_bytes(column: ArrowColumn, dtype: DTypeLike = np.uint8) -> tuple[np.nda
     offsets = np.frombuffer(ends, np.int64, len(column) + 1, 8 * column.offset)
     values = np.frombuffer(content or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
     return values, (offsets - offsets[0]) // values.itemsize
+
+
+def to_varints(values: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
+    """Like ``to_bytes`` for counts, most of them small: seven bits to a byte, lowest first."""
+    values = values.astype(np.int64)
+    ends = offsets_of(np.searchsorted(1 << np.arange(7, 63, 7), values, "right") + 1)
+    content, places = np.empty(ends[-1], np.uint8), ends[:-1]
+    while len(values):
+        goes_on = values > 0x7F
+        content[places] = (values & 0x7F) | (goes_on * 0x80)
+        values, places = values[goes_on] >> 7, places[goes_on] + 1
+    return to_bytes(content, ends[offsets])
+
+
+def from_varints(column: ArrowColumn) -> tuple[np.ndarray, np.ndarray]:
+    """The values and offsets of a column that ``to_varints`` made."""
+    content, offsets = from_bytes(column)
+    last = np.flatnonzero(content < 0x80)
+    values = content[last].astype(np.int64)
+    longer, places = np.arange(len(last)), last
+    while (goes_back := content[places - 1] >= 0x80).any():
+        longer, places = longer[goes_back], places[goes_back] - 1
+        values[longer] = (values[longer] << 7) | (content[places] & 0x7F)
+    return values, np.searchsorted(last, offsets)

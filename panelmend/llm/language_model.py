@@ -27,12 +27,14 @@ from panelmend.llm import ngram_trie
 from panelmend.llm.array_files import map_arrays, save_arrays
 from panelmend.llm.arrays import (
     from_bytes,
+    from_varints,
     offsets_of,
     owners,
     ranges,
     text_blocks,
     to_bytes,
     to_lists,
+    to_varints,
 )
 from panelmend.llm.cluster import (
     Batches,
@@ -56,6 +58,7 @@ _SAMPLE_STRIDE = 64
 _SAMPLE_KEYS_PER_SHARD = 200
 
 _BLOCK = ["block", "content"]
+_MOSTLY_SMALL = ("counts", "fanouts")
 
 
 @dataclass(frozen=True)
@@ -68,6 +71,7 @@ class NgramModel:
     """
 
     order: int
+    discount: float
     tokens: int
     vocabulary: int
     bounds: list[list[int]]
@@ -98,6 +102,7 @@ class NgramModel:
         files = {shard.shard: shard.file for shard in shards}
         model = cls(
             order,
+            discount,
             sum(shard.tokens for shard in shards),
             sum(shard.vocabulary for shard in shards),
             bounds.tolist(),
@@ -135,7 +140,7 @@ class NgramModel:
             """block long, content long, doc_ids array<long>, n_words array<long>,
             fanouts array<binary>, leaves binary""",
         )
-        task = partial(_score_block, self.order, self.tokens + self.vocabulary + 1)
+        task = partial(_score_block, self.order, self.discount, self.tokens + self.vocabulary + 1)
         return (
             layouts.groupBy(_BLOCK)
             .cogroup(answers.groupBy(_BLOCK))
@@ -204,11 +209,11 @@ def _cut_by_shard(order: int, bounds: np.ndarray, names: list[str], batches: Bat
         children = children.clip(offsets[1][shard], offsets[1][shard + 1])
         sent = Forest(
             [forest.words[0][roots], *forest.words[1:]],
-            [np.uint32(counts) for counts in (forest.counts[0][roots], *forest.counts[1:])],
-            [np.uint32(fanouts) for fanouts in (children[1] - children[0], *forest.fanouts[1:])],
+            [forest.counts[0][roots], *forest.counts[1:]],
+            [children[1] - children[0], *forest.fanouts[1:]],
         )
         columns = {
-            f"{kind}_{level}": to_bytes(array, offsets[level])
+            f"{kind}_{level}": array
             for kind, arrays in vars(sent).items()
             for level, array in enumerate(arrays)
         }
@@ -216,7 +221,7 @@ def _cut_by_shard(order: int, bounds: np.ndarray, names: list[str], batches: Bat
             {"shard": np.arange(len(bounds), dtype=np.int32)}
             | {column: np.full(len(bounds), value) for column, value in name.items()}
             | {"first_root": first}
-            | {column: columns[column] for column in names}
+            | {part: _column(part, columns[part], offsets[level_of(part)]) for part in names}
         ).filter(root_counts > 0)
 
 
@@ -230,8 +235,16 @@ def _received(rows: pa.Table, order: int) -> Forest:
     return Forest(levels("words"), levels("counts"), levels("fanouts"))
 
 
+def _column(name: str, values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The array ``name`` as it travels; ``_numbers`` reads it back."""
+    return (to_varints if name.startswith(_MOSTLY_SMALL) else to_bytes)(values, offsets)
+
+
 def _numbers(rows: pa.Table, name: str) -> tuple[np.ndarray, np.ndarray]:
-    return from_bytes(rows[name], np.uint64 if name == "words_0" else np.uint32)
+    if name.startswith(_MOSTLY_SMALL):
+        return from_varints(rows[name])
+    word_type = np.uint32 if level_of(name) else np.uint64
+    return from_bytes(rows[name], word_type if name.startswith("words") else np.uint8)
 
 
 def _build_shard(
@@ -255,36 +268,41 @@ def _answer(files: list[str | None], order: int, rows: pa.Table) -> pa.Table:
     answers = rows.select(["shard", *_BLOCK, "first_root"])
     for name, values in found.items():
         _, offsets = _numbers(rows, f"words_{level_of(name)}")
-        answers = answers.append_column(name, to_bytes(values, offsets))
+        answers = answers.append_column(name, _column(name, values, offsets))
     return answers
 
 
 def _lay_out(order: int, batches: Batches) -> Batches:
     """One row per block that says which of its distinct n-grams starts at each position."""
     for block, name, words, forest, leaves in _forests(order, batches):
+        levels = offsets_of([len(fanouts) for fanouts in forest.fanouts])
+        fanouts = to_varints(np.concatenate(forest.fanouts), levels)
         yield pa.record_batch(
             {column: [value] for column, value in name.items()}
             | {
                 "doc_ids": to_lists(block["doc_id"], [0, block.num_rows]),
                 "n_words": [words.counts],
-                "fanouts": [[np.uint32(fanouts).tobytes() for fanouts in forest.fanouts]],
+                "fanouts": to_lists(fanouts, [0, len(fanouts)]),
                 "leaves": [pack_bits(leaves, len(forest.words[-1]).bit_length()).tobytes()],
             }
         )
 
 
-def _score_block(order: int, word_mass: int, layout: pa.Table, answers: pa.Table) -> pa.Table:
+def _score_block(
+    order: int, discount: float, word_mass: int, layout: pa.Table, answers: pa.Table
+) -> pa.Table:
     if layout.num_rows != 1 or not answers.num_rows:
         raise RuntimeError("the texts changed between two readings; store them before scoring")
     answers = answers.sort_by("shard")
-    fanouts = [np.frombuffer(level, np.uint32) for level in layout["fanouts"][0].as_py()]
-    types = ngram_trie.answer_types(order)
-    known = {name: from_bytes(answers[name], dtype)[0] for name, dtype in types.items()}
-    root_counts = np.diff(from_bytes(answers["counts_0"], np.int64)[1])
+    fanouts, levels = from_varints(layout["fanouts"][0].values)
+    fanouts = np.split(fanouts, levels[1:-1])
+    known = {name: _numbers(answers, name)[0] for name in ngram_trie.answer_types(order)}
+    root_counts = np.diff(_numbers(answers, "counts_0")[1])
     roots = ranges(answers["first_root"].to_numpy(), root_counts)
     counts = np.zeros(len(fanouts[0]), np.int64)
     counts[roots] = known["counts_0"]
-    backoffs = [np.bincount(roots, known["backoffs_0"]) + (counts == 0)]
+    followers = np.bincount(roots, known["fanouts_0"])
+    backoffs = [np.where(counts > 0, discount * followers / np.maximum(counts, 1), 1)]
     backoffs += [BACKOFF_OF[known[f"backoffs_{level}"]] for level in range(1, order - 1)]
 
     n_tokens = layout["n_words"][0].values.to_numpy() + 1

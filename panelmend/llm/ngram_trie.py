@@ -62,26 +62,25 @@ def compact(forest: Forest, discount: float) -> Arrays:
 
     Every n-gram gives up ``discount`` of its count, and its context passes that on to the shorter
     context as its backoff weight. A level's words rise throughout, because each context's are
-    stored relative to the last one of the context before. Only roots keep exact figures.
+    stored relative to the last one of the context before. Roots keep exact counts, from which
+    their backoff weights follow once all shards have told how many children they have.
     """
     arrays = {"roots": forest.words[0], **_encoded("counts", offsets_of(forest.counts[0]))}
     for level, fanouts in enumerate(forest.fanouts, start=1):
         words, context_counts = forest.words[level].astype(np.int64), forest.counts[level - 1]
         pointers, context = offsets_of(fanouts), owners(fanouts)
         bases = offsets_of(np.where(fanouts > 0, np.append(words, 0)[pointers[1:] - 1] + 1, 0))
-        backoffs = discount * fanouts / context_counts
         shares = (forest.counts[level] - discount) / context_counts[context]
         arrays |= _encoded(f"pointers_{level}", pointers)
         arrays |= _encoded(f"words_{level}", np.append(0, bases[context] + words + 1))
         arrays[f"probabilities_{level}"] = _quantised(shares)
-        arrays[f"backoffs_{level - 1}"] = (
-            backoffs.astype(np.float32) if level == 1 else _quantised(backoffs)
-        )
+        if level > 1:
+            arrays[f"backoffs_{level - 1}"] = _quantised(discount * fanouts / context_counts)
     return arrays
 
 
 def look_up(trie: Mapping[str, np.ndarray], asked: Forest) -> Arrays:
-    """For each node of ``asked``, what the compact ``trie`` holds: counts, codes and backoffs."""
+    """For each node of ``asked``, what the compact ``trie`` holds: counts and codes."""
     roots = asked.words[0]
     nodes = np.searchsorted(trie["roots"], roots).clip(max=len(trie["roots"]) - 1)
     found = np.flatnonzero(trie["roots"][nodes] == roots)
@@ -89,11 +88,14 @@ def look_up(trie: Mapping[str, np.ndarray], asked: Forest) -> Arrays:
     answers = nothing_known(asked)
     answers["counts_0"][found] = counts[nodes + 1] - counts[nodes]
     for level, fanouts in enumerate(asked.fanouts, start=1):
-        answers[f"backoffs_{level - 1}"][found] = trie[f"backoffs_{level - 1}"][nodes]
         pointers, words = _sequence(trie, f"pointers_{level}"), _sequence(trie, f"words_{level}")
-        bases, ends = words[pointers[nodes]] + 1, pointers[nodes + 1]
+        starts, ends = pointers[nodes], pointers[nodes + 1]
+        if level == 1:
+            answers["fanouts_0"][found] = ends - starts
+        else:
+            answers[f"backoffs_{level - 1}"][found] = trie[f"backoffs_{level - 1}"][nodes]
         children = ranges(offsets_of(fanouts)[found], fanouts[found])
-        targets = np.repeat(bases, fanouts[found]) + asked.words[level][children]
+        targets = np.repeat(words[starts] + 1, fanouts[found]) + asked.words[level][children]
         places, is_there = words.successor(targets)
         is_there &= places <= np.repeat(ends, fanouts[found])
         found, nodes = children[is_there], places[is_there] - 1
@@ -105,7 +107,7 @@ def answer_types(order: int) -> dict[str, type]:
     """The arrays that answer a forest, by name; a name ends in the level that it is about."""
     codes = [f"probabilities_{level}" for level in range(1, order)]
     codes += [f"backoffs_{level}" for level in range(1, order - 1)]
-    return {"counts_0": np.int64, "backoffs_0": np.float32} | dict.fromkeys(codes, np.uint8)
+    return {"counts_0": np.int64, "fanouts_0": np.int64} | dict.fromkeys(codes, np.uint8)
 
 
 def level_of(name: str) -> int:

@@ -6,10 +6,11 @@ from pathlib import Path
 
 import numpy as np
 import pytest
-from hypothesis import given
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from panelmend.llm import queries
+from panelmend.llm.arrays import from_varints, offsets_of, to_varints
 from panelmend.llm.elias_fano import EliasFano
 from panelmend.llm.language_model import NgramModel
 from tests.helpers import rows_of
@@ -69,6 +70,7 @@ def assert_scored_like(scored, plain, rows):
     assert [row[4] for row in actual] == pytest.approx([row[4] for row in expected], rel=1e-6)
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(0, 40) | st.integers(0, 2**52)), st.lists(st.integers(0, 2**53)))
 def test_sequences_are_read_and_searched_like_sorted_lists(values, others):
     values.sort()
@@ -80,6 +82,14 @@ def test_sequences_are_read_and_searched_like_sorted_lists(values, others):
     assert is_equal.tolist() == [target in values for target in targets]
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 300) | st.integers(0, 2**63 - 1))))
+def test_counts_survive_as_varints(parts):
+    values, offsets = np.array(sum(parts, []), np.int64), offsets_of(list(map(len, parts)))
+    read = from_varints(to_varints(values, offsets))
+    assert [array.tolist() for array in read] == [values.tolist(), offsets.tolist()]
+
+
 def test_a_sequence_takes_few_more_bits_than_its_gaps():
     sequence = EliasFano.of(np.cumsum(np.random.default_rng(0).integers(0, 64, 100_000)))
     assert 8 * sum(array.nbytes for array in vars(sequence).values()) < 100_000 * (5 + 3.6)

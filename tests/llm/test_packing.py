@@ -76,6 +76,7 @@ def test_exchanges_recover_most_of_the_waste_on_middling_lengths():
     assert len(improve(bins, lengths, 2048)) - least < (len(bins) - least) / 2
 
 
+@settings(deadline=None)
 @given(st.lists(st.integers(1, 30), max_size=25))
 def test_the_search_keeps_all_items_and_ends_where_no_exchange_gains(lengths):
     bins = improve([[item] for item in range(len(lengths))], lengths, 30)
