@@ -22,12 +22,6 @@ def uniform(*key: Column | str) -> Column:
     return (bits + 0.5) / float(2**_UNIFORM_BITS)
 
 
-def normal(*key: Column | str) -> Column:
-    """A standard normal number, by the Box-Muller transform."""
-    radius = F.sqrt(F.log(uniform(*key, F.lit("radius"))) * -2)
-    return radius * F.cos(uniform(*key, F.lit("angle")) * math.tau)
-
-
 def poisson_one(chance: Column) -> Column:
     """The Poisson count with mean 1 that a uniform ``chance`` stands for."""
     bounds = accumulate(math.exp(-1) / math.factorial(count) for count in range(_LARGEST_COUNT))

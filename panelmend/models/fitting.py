@@ -29,12 +29,13 @@ def labelled(features: Sequence[Column], label: Column) -> list[Column]:
     ]
 
 
-def fit_linear(examples: DataFrame) -> Column:
-    """The least-squares prediction of the label; 0 if there is nothing to learn from."""
+def fit_linear(examples: DataFrame, weight: Column) -> Column:
+    """The weighted least-squares prediction of the label; 0 if there is nothing to learn from."""
     lowest, highest = examples.selectExpr("min(label)", "max(label)").first()
     if lowest == highest:
         return F.lit(lowest or 0.0)
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(_vectorized(examples))
+    regression = LinearRegression(solver="normal", regParam=_RIDGE, weightCol="weight")
+    model = regression.fit(_vectorized(examples).withColumn("weight", weight))
     return _linear_form(model.coefficients, model.intercept)
 
 

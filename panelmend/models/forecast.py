@@ -15,32 +15,31 @@ from panelmend.policy import REACH, span
 from panelmend.reports.quality import SUSPICIOUS_FACTOR
 from panelmend.session import materialize, side_by_side
 
-# How many years back the figures lie that a prediction rests on.
-_AGES = range(1, 7)
-
-_TRAINING_YEARS = 3
-
 # On the log scale, how far from a series' level a figure may lie and still be believed.
 _BELIEVABLE = math.log(SUSPICIOUS_FACTOR)
 
+# An example that misses its level by more than this, on the log scale, pulls no harder for it.
+_FULL_WEIGHT_MISS = 0.5
 
-def forecast(panel: Panel, year: int) -> DataFrame:
-    """Predict each series' figure for ``year`` from earlier years, beside the rule's value.
+
+def forecast(panel: Panel, years: range) -> DataFrame:
+    """Predict each series' figure for the last of ``years`` from all others, beside the rule's.
 
     A series' *level* is the median of its earlier logarithms, which a slip of the unit cannot
-    move. A regression, trained on the preceding years, corrects that level by how each earlier year
-    deviated from it. Reach is noisier than the other families and gets weights of its own.
+    move. A regression corrects that level by how each earlier year deviated from it. It is trained
+    on every earlier figure that has a level, with Huber weights against slips. Reach is noisier
+    than the other families and gets coefficients of its own.
     """
-    trains = (F.col("kpi_year") < year) & (F.abs("label") < _BELIEVABLE)
+    year = years[-1]
+    trains = (F.col("kpi_year") < year) & F.isnotnull("label")
     is_scored = (F.col("kpi_year") == year) & F.isnotnull("rule_value")
     is_reach = F.col("family") == REACH
-    examples = materialize(
-        _examples(panel.registered(), span(year - _TRAINING_YEARS, year)).where(trains | is_scored)
-    )
+    weight = _FULL_WEIGHT_MISS / F.greatest(F.abs("label"), F.lit(_FULL_WEIGHT_MISS))
+    examples = materialize(_examples(panel.registered(), years).where(trains | is_scored))
     for_reach, for_others = side_by_side(
         examples.sparkSession,
-        lambda: fit_linear(examples.where(trains & is_reach)),
-        lambda: fit_linear(examples.where(trains & ~is_reach)),
+        lambda: fit_linear(examples.where(trains & is_reach), weight),
+        lambda: fit_linear(examples.where(trains & ~is_reach), weight),
     )
     predicted = F.exp(F.col("level") + F.when(is_reach, for_reach).otherwise(for_others))
     return examples.where(is_scored).select(
@@ -59,9 +58,10 @@ def scorecard(forecasts: DataFrame) -> DataFrame:
 
 def _examples(panel: Panel, years: range) -> DataFrame:
     lookback = panel.policy.lookback
-    loaded = span(years[0] - max(_AGES[-1], lookback), years[-1])
+    loaded = span(min(years[0], years[-1] - lookback), years[-1])
+    ages = range(1, len(loaded))
     # The logarithm of a zero or a negative figure is null, which leaves it out.
-    logs = {f"log_{age}": F.log(number_before(age)) for age in _AGES}
+    logs = {f"log_{age}": F.log(number_before(age)) for age in ages}
     level = median_present([F.col(name) for name in logs])
     cells = with_computed(with_computed(panel.cells(years, loaded), logs), {"level": level})
     return cells.select(
@@ -70,13 +70,13 @@ def _examples(panel: Panel, years: range) -> DataFrame:
         "level",
         rule_estimate(history(lookback)).alias("rule_value"),
         F.col("number").alias("actual"),
-        *labelled(_features(), F.expr("ln(number) - level")),
+        *labelled(_features(ages), F.expr("ln(number) - level")),
     )
 
 
-def _features() -> list[Column]:
+def _features(ages: range) -> list[Column]:
     """Each believable figure's deviation from the level, and their mean age for the trend."""
-    believable = {age: f"abs(log_{age} - level) < {_BELIEVABLE}D" for age in _AGES}
-    deviations = [F.expr(f"IF({believable[age]}, log_{age} - level, 0)") for age in _AGES]
-    mean_age = mean_present([F.expr(f"IF({believable[age]}, {age}D, NULL)") for age in _AGES])
+    believable = {age: f"abs(log_{age} - level) < {_BELIEVABLE}D" for age in ages}
+    deviations = [F.expr(f"IF({believable[age]}, log_{age} - level, 0)") for age in ages]
+    mean_age = mean_present([F.expr(f"IF({believable[age]}, {age}D, NULL)") for age in ages])
     return [*deviations, F.coalesce(mean_age, F.lit(0.0))]

@@ -1,75 +1,123 @@
 """How uncertain each total is: fill the gaps many times from a model, and pool the totals."""
 
-import math
 import zlib
-from collections.abc import Sequence
-from statistics import NormalDist
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import SERIES
-from panelmend.functions.draws import normal, uniform
+from panelmend.functions.draws import uniform
 from panelmend.functions.figures import total
-from panelmend.functions.frames import constant
+from panelmend.functions.frames import constant, with_computed
 from panelmend.functions.series import history, median_present
 from panelmend.operators.impute import impute
+from panelmend.operators.indicators import Indicators
 from panelmend.operators.panel import Panel
-from panelmend.reports.quality import SUSPICIOUS_FACTOR
+from panelmend.policy import FINANCE, GOVERNANCE, REACH
 from panelmend.session import materialize
 
 # The predictors of a figure, all on the log scale and relative to the measure's typical figure.
 _PREDICTORS = ("1", "own_level", "other_levels")
 
 # Weak priors, worth a few observations, that keep a model sane where few entities report.
-_PRIOR_OBSERVATIONS = 4
-_PRIOR_VARIANCE = 0.25
+_PRIOR_ERRORS = np.array([-0.66, -0.25, 0.25, 0.66])
+_PRIOR_OBSERVATIONS = len(_PRIOR_ERRORS)
 
-# A figure further than this factor from what is expected is a slip: it is not learnt from and not
-# drawn. Less is known of a series without history, so its band is wider.
-_BAND_WITH_HISTORY = math.log(SUSPICIOUS_FACTOR)
-_BAND_WITHOUT_HISTORY = math.log(3 * SUSPICIOUS_FACTOR)
+# Errors are pooled by family and by whether the series has a history. Each pool is counted in a
+# histogram, which the range of a double bounds, and drawn from through its evenly spaced quantiles.
+_FAMILIES = (REACH, GOVERNANCE, FINANCE)
+_ERROR_DIGITS = 2
+_ERROR_QUANTILES = 4096
 
-_DRAW = "struct<draw: int, zero_chance: double, spread: double, weights: array<double>>"
+# The shares of a normal distribution below -1.96, -1, 0, 1 and 1.96 standard deviations.
+_POOLED_AT = (0.025, 0.1587, 0.5, 0.8413, 0.975)
 
 
 def pooled_totals(panel: Panel, year: int, draws: int, seed: int) -> DataFrame:
     """Per measure, the total over registered entities with a 95% interval for the filled part.
 
     Each measure has a Bayesian regression for series with a history and one for those without,
-    fitted on this year's reporters. It predicts the logarithm of a figure from the series' own
-    level and the entity's level in the other measures; zeros have a chance of their own. Every
-    draw takes new parameters and new noise, and Rubin's rules pool the completed totals. The
-    collection is a census, so a completed total has no sampling variance of its own.
+    fitted on all of this year's positive figures. It predicts the logarithm of a figure from the
+    series' own level and the entity's level in the other measures; zeros have a chance of their
+    own. Every draw takes new parameters, and for each gap one of the errors that the model really
+    made, so slips of the unit come up as often as they were reported and nothing is clipped.
+
+    Completed totals are skewed, so they are pooled by their quantiles: the median, the central
+    95%, and as ``std_error`` half the width of the central 68%.
     """
-    if draws < 5:
-        raise ValueError("an interval needs at least 5 draws")
-    cells = materialize(_described_cells(panel.registered(), year))
-    models = {row.model: _posterior_draws(row, draws, seed) for row in _sufficient_sums(cells)}
-    parameters = F.try_element_at(constant(models, f"map<string, array<{_DRAW}>>"), "model")
+    return pool(described_cells(panel.registered(), year), panel.indicators, draws, seed)
+
+
+def pool(cells: DataFrame, indicators: Indicators, draws: int, seed: int) -> DataFrame:
+    """``pooled_totals`` of ``described_cells``, whose ``eligible`` ones are drawn."""
+    if draws < 40:
+        raise ValueError("a 95% interval needs at least 40 draws")
+    cells = materialize(cells)
+    posteriors = {sums.model: _Posterior(sums) for sums in _sufficient_sums(cells)}
+    drawn = [posterior.draw(draws, seed) for posterior in posteriors.values()]
+    parameters = cells.sparkSession.createDataFrame(
+        pa.concat_tables(drawn) if drawn else [],
+        "model string, draw long, zero_chance double, weights array<double>",
+    )
+    gaps = cells.where("eligible AND typical IS NOT NULL")
+    # Two models per measure, and the number of measures was checked when the catalogue was loaded.
     per_draw = (
-        cells.where("eligible AND typical IS NOT NULL")
-        .select("*", F.inline(parameters))
+        with_computed(gaps, {"gap": F.xxhash64(F.lit(seed), *SERIES)})
+        .join(F.broadcast(parameters), "model")
         .groupBy("kpi_code", "draw")
-        .agg(F.count("*").alias("cells"), F.sum(_drawn_figure(seed)).alias("drawn"))
+        .agg(F.count("*").alias("cells"), F.sum(_drawn_figure(cells, posteriors)).alias("drawn"))
     )
-    both = per_draw.unionByName(cells, allowMissingColumns=True)
-    pooled = total("number") + F.coalesce(F.avg("drawn"), F.lit(0.0))
-    std_error = F.sqrt(F.coalesce(F.var_samp("drawn"), F.lit(0.0)) * (1 + 1 / draws))
-    margin = std_error * _t_quantile(0.975, draws - 1)
-    return panel.indicators.group(both).agg(
+    quantiles = F.percentile("drawn", _POOLED_AT)
+    low, below, middle, above, high = (
+        total("number") + F.coalesce(quantiles[place], F.lit(0.0))
+        for place in range(len(_POOLED_AT))
+    )
+    return indicators.group(per_draw.unionByName(cells, allowMissingColumns=True)).agg(
         F.coalesce(F.max("cells"), F.lit(0)).alias("imputed_cells"),
         total("number").alias("reported_total"),
         total("filled").alias("rule_total"),
-        pooled.alias("pooled_total"),
-        std_error.alias("std_error"),
-        F.greatest(pooled - margin, total("number")).alias("low"),
-        (pooled + margin).alias("high"),
+        middle.alias("pooled_total"),
+        ((above - below) / 2).alias("std_error"),
+        low.alias("low"),
+        high.alias("high"),
     )
 
 
-def _described_cells(panel: Panel, year: int) -> DataFrame:
+class _Posterior:
+    """What one model's reporters say about its weights and its chance of a zero."""
+
+    def __init__(self, sums: Row) -> None:
+        size = len(_PREDICTORS)
+        products = np.nan_to_num(np.array(sums.products, float)).reshape(size + 1, size + 1)
+        # Before any data, a figure is expected at its own level or else at the entity's others.
+        prior = np.array([0.0, 1.0, 0.0] if sums.has_history else [0.0, 0.0, 1.0])
+        moments = products[:size, size] + _PRIOR_OBSERVATIONS * prior
+        self._covariance = np.linalg.inv(products[:-1, :-1] + _PRIOR_OBSERVATIONS * np.eye(size))
+        self.weights = self._covariance @ moments
+        self._squares = products[size, size] - self.weights @ moments
+        self._squares += _PRIOR_OBSERVATIONS * (prior @ prior + _PRIOR_ERRORS.var())
+        self._model, self._zeros = sums.model, sums.zeros
+        self._positives = products[0, 0] + _PRIOR_OBSERVATIONS
+
+    def draw(self, draws: int, seed: int) -> pa.Table:
+        random = np.random.default_rng([seed, zlib.crc32(self._model.encode())])
+        spreads = np.sqrt(self._squares / random.chisquare(self._positives, (draws, 1)))
+        steps = random.standard_normal((draws, len(self.weights)))
+        weights = self.weights + spreads * (steps @ np.linalg.cholesky(self._covariance).T)
+        return pa.table(
+            {
+                "model": [self._model] * draws,
+                "draw": np.arange(draws),
+                "zero_chance": random.beta(self._zeros + 0.5, self._positives, draws),
+                "weights": weights.tolist(),
+            }
+        )
+
+
+def described_cells(panel: Panel, year: int) -> DataFrame:
+    """Every cell of ``year`` with its model and predictors."""
     # The logarithm of a zero or a negative figure is null, which leaves it out.
     level = median_present([F.log(number) for number in history(panel.policy.lookback)])
     cells = impute(panel, [year]).withColumn("level", level)
@@ -80,7 +128,6 @@ def _described_cells(panel: Panel, year: int) -> DataFrame:
         F.sum(relative).over(entity) - F.col("own_level"),
         F.count(relative).over(entity) - F.col("has_history").cast("int"),
     )
-    band = F.when(F.col("has_history"), _BAND_WITH_HISTORY).otherwise(_BAND_WITHOUT_HISTORY)
     # One row per measure, and the number of measures was checked when the catalogue was loaded.
     return (
         cells.join(F.broadcast(typical), "kpi_code", "left")
@@ -94,9 +141,9 @@ def _described_cells(panel: Panel, year: int) -> DataFrame:
             "level IS NOT NULL AS has_history",
             "concat(IF(level IS NULL, 'new ', 'known '), kpi_code) AS model",
             "coalesce(level - typical, 0) AS own_level",
+            f"2 * array_position(array{_FAMILIES}, family) - IF(level IS NULL, 2, 1) AS pool",
         )
         .withColumn("other_levels", F.coalesce(others, F.lit(0.0)))
-        .withColumns({"expected": F.expr("coalesce(level, typical + other_levels)"), "band": band})
     )
 
 
@@ -108,7 +155,7 @@ def _sufficient_sums(cells: DataFrame) -> list[Row]:
         cells.selectExpr(
             "*",
             "ln(number) - typical AS outcome",
-            "IF(abs(ln(number) - expected) < band, 1D, NULL) AS usable",
+            "IF(number > 0, 1D, NULL) AS usable",
         )
         .groupBy("model", "has_history")
         .agg(F.expr(f"array({products}) AS products"), F.expr("count_if(number = 0) AS zeros"))
@@ -116,42 +163,28 @@ def _sufficient_sums(cells: DataFrame) -> list[Row]:
     )
 
 
-def _posterior_draws(sums: Row, draws: int, seed: int) -> Sequence[dict]:
-    size = len(_PREDICTORS)
-    products = np.nan_to_num(np.array(sums.products, float)).reshape(size + 1, size + 1)
-    positives = products[0, 0]
-    # Before any data, a figure is expected at its own level or else at the entity's other levels.
-    prior = np.array([0.0, 1.0, 0.0] if sums.has_history else [0.0, 0.0, 1.0])
-    precision = products[:size, :size] + _PRIOR_OBSERVATIONS * np.eye(size)
-    moments = products[:size, size] + _PRIOR_OBSERVATIONS * prior
-    centre = np.linalg.solve(precision, moments)
-    squares = products[size, size] - centre @ moments
-    squares += _PRIOR_OBSERVATIONS * (prior @ prior + _PRIOR_VARIANCE)
-
-    random = np.random.default_rng([seed, zlib.crc32(sums.model.encode())])
-    spreads = np.sqrt(squares / random.chisquare(positives + _PRIOR_OBSERVATIONS, draws))
-    steps = random.standard_normal((draws, size)) @ np.linalg.cholesky(np.linalg.inv(precision)).T
-    zero_chances = random.beta(sums.zeros + 0.5, positives + _PRIOR_OBSERVATIONS, draws)
-    return [
-        {
-            "draw": draw,
-            "zero_chance": zero_chances[draw],
-            "spread": spreads[draw],
-            "weights": (centre + spreads[draw] * steps[draw]).tolist(),
-        }
-        for draw in range(draws)
-    ]
-
-
-def _drawn_figure(seed: int) -> Column:
-    key = [F.lit(seed), *SERIES, "draw"]
+def _expected_log() -> Column:
     terms = " + ".join(f"weights[{place}] * {name}" for place, name in enumerate(_PREDICTORS))
-    log = F.expr(f"typical + {terms}") + F.col("spread") * normal(*key)
-    figure = F.exp(F.greatest(F.expr("expected - band"), F.least(F.expr("expected + band"), log)))
-    return F.when(uniform(*key) < F.col("zero_chance"), 0.0).otherwise(figure)
-
-
-def _t_quantile(probability: float, degrees: int) -> float:
-    """Student's t quantile, by its Cornish-Fisher expansion about the normal one."""
-    z = NormalDist().inv_cdf(probability)
-    return z + (z**3 + z) / (4 * degrees) + (5 * z**5 + 16 * z**3 + 3 * z) / (96 * degrees**2)
+    return F.expr(f"typical + {terms}")
+
+
+def _error_quantiles(cells: DataFrame, posteriors: dict[str, _Posterior]) -> list[float]:
+    """The quantiles of the reported figures' errors on the log scale, pool after pool."""
+    fitted = {model: posterior.weights.tolist() for model, posterior in posteriors.items()}
+    weights = F.try_element_at(constant(fitted, "map<string, array<double>>"), "model")
+    error = F.round(F.log("number") - _expected_log(), _ERROR_DIGITS)
+    reported = cells.where("number > 0").withColumn("weights", weights)
+    histogram = reported.groupBy("pool", error).count().collect()
+    shares, quantiles = (np.arange(_ERROR_QUANTILES) + 0.5) / _ERROR_QUANTILES, []
+    for number in range(2 * len(_FAMILIES)):
+        seen = [row[1:] for row in histogram if row.pool == number]
+        errors, counts = np.array(sorted([*seen, *[(prior, 1) for prior in _PRIOR_ERRORS]])).T
+        quantiles += errors[np.searchsorted(np.cumsum(counts), shares * counts.sum())].tolist()
+    return quantiles
+
+
+def _drawn_figure(cells: DataFrame, posteriors: dict[str, _Posterior]) -> Column:
+    errors = constant(_error_quantiles(cells, posteriors), "array<double>")
+    quantile = F.floor(uniform("gap", "draw", F.lit(1)) * _ERROR_QUANTILES)
+    figure = F.exp(_expected_log() + errors[F.col("pool") * _ERROR_QUANTILES + quantile])
+    return F.when(uniform("gap", "draw") < F.col("zero_chance"), 0.0).otherwise(figure)

@@ -83,6 +83,7 @@ def learned_fill(
     spark: SparkSession,
     data_dir: str,
     *,
+    first_year: int = FIRST_COLLECTED_YEAR,
     year: int = RELEASE_YEAR,
     out: str | None = None,
     policy: Policy = DEFAULT_POLICY,
@@ -94,7 +95,8 @@ def learned_fill(
     """
     panel = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES).panel()
     folder = output_folder(spark, out, "learned_fill")
-    forecasts = Table(folder / "forecasts").replace(forecast.forecast(panel, year))
+    predicted = forecast.forecast(panel, span(first_year, year))
+    forecasts = Table(folder / "forecasts").replace(predicted)
     scorecard = Table(folder / "scorecard").replace(forecast.scorecard(forecasts))
     log.info("mean absolute log error in %d: %s", year, scorecard.first().asDict())
     return forecasts
@@ -105,7 +107,7 @@ def multiple_imputation(
     data_dir: str,
     *,
     year: int = RELEASE_YEAR,
-    draws: int = 20,
+    draws: int = 500,
     seed: int = 0,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:

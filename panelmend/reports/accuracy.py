@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import CELL, SERIES
 from panelmend.functions.draws import poisson_one, uniform
 from panelmend.functions.figures import relative_error, whole
+from panelmend.functions.frames import with_computed
 from panelmend.functions.series import history, latest_present, mean_present
 from panelmend.operators.cells import typed_cells
 from panelmend.operators.impute import CARRY_FORWARD, MEAN, was_filled
@@ -16,8 +17,8 @@ from panelmend.operators.published import published_cells, rows_of_measures
 from panelmend.operators.release import SOURCE_IMPUTED, prepare
 from panelmend.session import materialize
 
-# With this many lots per measure, an interval's width is off by about 2% at random.
-_LOTS = 1024
+# Multiples of this below 1 add up without rounding, in any order, for billions of cases.
+_GRAIN = 2.0**-20
 
 
 def predictions(panel: Panel, years: range) -> DataFrame:
@@ -55,31 +56,25 @@ def backtest(panel: Panel, years: range) -> DataFrame:
 def method_gap_interval(panel: Panel, years: range, resamples: int, seed: int) -> DataFrame:
     """Per measure, the mean's error less the carry-forward's, with a 95% bootstrap interval.
 
-    This is the Poisson bootstrap: a resample takes each case a Poisson(1) number of times. Cases
-    are first dealt at random into lots that share their draws. That leaves the spread of the mean
-    as it is, and the cost of resampling no longer grows with the number of cases.
+    This is the Poisson bootstrap: a resample takes each case a Poisson(1) number of times, drawn
+    for that case alone. Tasks add up their own cases, so only sums per resample are shuffled.
     """
     actual = F.col("actual")
     gap = relative_error(F.col(MEAN), actual) - relative_error(F.col(CARRY_FORWARD), actual)
-    # Decimal sums within a lot and a fixed order of lots make a rerun agree to the last digit.
-    exact_sum = F.sum(gap.cast("decimal(18, 17)")).cast("double")
-    lots = (
-        predictions(panel, years)
-        .groupBy("kpi_code", F.floor(uniform(F.lit(seed), *CELL) * _LOTS).alias("lot"))
-        .agg(F.count("*").alias("size"), exact_sum.alias("gaps"))
-        .repartition(len(panel.indicators.measures), "kpi_code")
-        .sortWithinPartitions("kpi_code", "lot")
-    )
+    # Summing a coarse and a fine part exactly makes a rerun agree to the last digit.
+    coarse = F.rint(gap / _GRAIN) * _GRAIN
+    parts = {"coarse": coarse, "fine": F.rint((gap - coarse) / _GRAIN**2) * _GRAIN**2}
+    cases = with_computed(predictions(panel, years), parts | {"id": F.xxhash64(F.lit(seed), *CELL)})
     # Resample 0 is the sample itself.
     times = F.when(F.col("resample") == 0, 1).otherwise(poisson_one(F.col("chance")))
     means = (
-        lots.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
-        .withColumn("chance", uniform(F.lit(seed), "lot", "resample"))
+        cases.withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
+        .withColumn("chance", uniform("id", "resample"))
         .withColumn("times", times)
         .groupBy("kpi_code", "resample")
         .agg(
-            F.expr("sum(times * size) AS cases"),
-            F.expr("try_divide(sum(times * gaps), sum(times * size)) AS gap"),
+            F.expr("sum(times) AS cases"),
+            F.expr("try_divide(sum(times * coarse) + sum(times * fine), sum(times)) AS gap"),
         )
     )
     interval = F.expr("percentile(gap, array(0.025, 0.975)) FILTER (WHERE resample > 0)")

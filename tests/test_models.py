@@ -9,8 +9,11 @@ import numpy as np
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from panelmend.models import uncertainty
 from panelmend.models.raking import raked_weights
+from panelmend.operators.impute import impute
 from panelmend.plans import estimates
 from panelmend.sinks.table import output_table
 from panelmend.sources.tables import OVERRIDES, REGISTRY, VALUES, Inputs
@@ -199,3 +202,26 @@ def test_pooled_intervals_cover_totals_that_were_held_out(spark, tables):
     for truth, row in pooled:
         assert 0 < row.high - row.low < 0.25 * truth
         assert abs(row.pooled_total - truth) < abs(row.rule_total - truth)
+
+
+def test_pooled_intervals_cover_hidden_reporters_whatever_the_seed(spark, sample_root):
+    panel = Inputs(spark, str(sample_root / "sf0.1")).panel()
+    reported = impute(panel.registered(), [2023]).where("submitted AND number IS NOT NULL")
+    is_hidden = F.expr("pmod(xxhash64(doncode), 4) = 0")
+    held_out = reported.where(is_hidden).groupBy("kpi_code").sum("number")
+    truths = dict(rows_of(held_out))
+    cells = uncertainty.described_cells(panel.registered(), 2023)
+    gaps = reported.where(is_hidden).selectExpr("doncode", "kpi_code", "true AS eligible")
+    cells = cells.drop("eligible").join(gaps, ["doncode", "kpi_code"], "left")
+    cells = cells.withColumn("number", F.expr("IF(eligible, NULL, number)"))
+    first, second = (
+        uncertainty.pool(cells, panel.indicators, 500, seed).toPandas().set_index("kpi_code")
+        for seed in (0, 1)
+    )
+    first, second = first.loc[list(truths)], second.loc[list(truths)]
+    true_totals = first.reported_total + list(truths.values())
+    assert true_totals.between(first.low, first.high).mean() >= 0.8
+    assert (first.low > first.reported_total).all()
+    assert (first.std_error / second.std_error).between(0.5, 2).all()
+    assert (first.low / second.low).between(0.98, 1.02).all()
+    assert (first.high / second.high).between(0.5, 2).all()
