@@ -1,5 +1,7 @@
 """Streams on the way in: replies and saved values, up to the release that follows from them."""
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,7 @@ from panelmend.session import materialize, side_by_side
 from panelmend.sinks.table import Table
 from panelmend.sources import replies
 from panelmend.sources.tables import PANEL_TABLES, REGISTRY, REPLIES, VALUES, Inputs
+from panelmend.streaming.buckets import BUCKET, EntityBuckets, around
 from panelmend.streaming.ledger import Ledger
 from panelmend.streaming.runner import CATCH_UP, Schedule, stream_folder
 
@@ -73,16 +76,18 @@ def stream_release(
 ) -> DataFrame:
     """Keep a year's prepared release current as late reports arrive, in place of periodic reruns.
 
-    A batch recomputes only the entities that it touches. The cells that come out different are
-    appended to ``changes`` and upserted into ``release``, which is returned.
+    A batch reads and recomputes only the entities that it touches. The cells that come out
+    different are appended to ``changes`` and upserted into ``release``, which is returned.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES)
     indicators, registry = inputs.indicators(), inputs.read(REGISTRY)
     codes = [*indicators.classified, policy.submitted_flag, policy.governance_flag]
     folder = stream_folder(spark, out, f"stream_release_{year}")
-    stored = Table(folder / "cells", key=CELL, precedence=_FIRST_SAVE_WINS)
+    buckets = EntityBuckets.of(folder, registry)
+    divided_registry = cache(lambda: buckets.registry(registry))
+    stored = buckets.table("cells", CELL, _FIRST_SAVE_WINS)
     audit_log = Table(folder / "changes")
-    released = Table(folder / "release", key=CELL)
+    released = buckets.table("release", CELL)
 
     def prepared(stored_cells: DataFrame, entities: DataFrame) -> DataFrame:
         values = stored_cells.selectExpr(*CELL, "first_seq AS seq", "cell_text AS value")
@@ -90,19 +95,22 @@ def stream_release(
         return release.prepare(panel, [year]).select(*CELL, "value", "source", "method")
 
     def refresh(saves: DataFrame, batch: int) -> None:
-        stored.upsert(cells.resolve_cells(saves).select(*CELL, "first_seq", "cell_text"), batch)
+        resolved = cells.resolve_cells(saves).select(*CELL, "first_seq", "cell_text")
+        stored.upsert(buckets.arranged(resolved), batch)
         if released.exists():
-            touched = stored.last_write().select("doncode").distinct()
-            entities = registry.join(touched.toDF("kpi_don_code"), "kpi_don_code", "semi")
-            changed = prepared(stored.read(touched), entities).subtract(released.read(touched))
+            touched = stored.last_write().select(BUCKET, "doncode").distinct()
+            near = around(touched)
+            entities = divided_registry().where(near).join(touched, "doncode", "semi")
+            before = released.read(touched).where(near).drop(BUCKET)
+            changed = prepared(stored.read(touched).where(near), entities).subtract(before)
         else:
             changed = prepared(stored.read(), registry)
         audit_log.append(changed.withColumn("batch", F.lit(batch).cast("bigint")), batch)
-        released.upsert(audit_log.last_write().drop("batch"), batch)
+        released.upsert(buckets.arranged(audit_log.last_write().drop("batch")), batch)
 
     saves = inputs.stream(VALUES, schedule.files_per_batch)
     schedule.run(cells.saves_with_text(saves, codes, policy.window(year)), refresh, folder)
-    return released.read()
+    return released.read().drop(BUCKET)
 
 
 def stream_submission_progress(
@@ -119,10 +127,12 @@ def stream_submission_progress(
     A batch moves the counts in ``progress``, which is returned, by the standings that it changed.
     """
     inputs = Inputs(spark, data_dir).checked(REGISTRY, VALUES)
-    zones = members(inputs.read(REGISTRY)).select("doncode", "zone")
+    registry = inputs.read(REGISTRY)
     folder = stream_folder(spark, out, "stream_submission_progress")
     key = ["doncode", "kpi_year"]
-    standings = Table(folder / "standings", key=key)
+    buckets = EntityBuckets.of(folder, registry)
+    entities = buckets.registry(registry)
+    standings = buckets.table("standings", key)
     progress = Table(folder / "progress")
     flags = {"submitted": policy.submitted_flag, "validated": policy.validated_flag}
 
@@ -134,10 +144,12 @@ def stream_submission_progress(
         if standings.has_taken(batch):
             # Spark commits its state only if the batch is consumed, on a replay too.
             updated.write.format("noop").mode("append").save()
-        standings.upsert(updated, batch)
+        standings.upsert(buckets.arranged(updated), batch)
         now = standings.last_write()
-        moves = counted(now, 1).union(counted(standings.before_last_write(now.select(key)), -1))
-        counts = moves.join(zones, "doncode").drop("doncode")
+        near = around(now)
+        before = standings.before_last_write(now.select(key)).where(near)
+        zones = members(entities.where(near)).select("doncode", "zone")
+        counts = counted(now, 1).union(counted(before, -1)).join(zones, "doncode").drop("doncode")
         if progress.exists():
             counts = counts.unionByName(progress.read())
         totals = counts.groupBy("kpi_year", "zone").agg(

@@ -29,7 +29,7 @@ def test_a_stop_after_any_write_neither_loses_nor_doubles(
     def commit_and_stop(location, text):
         write_commit(location, text)
         commits.append(location.path)
-        if len(commits) <= 6:
+        if len(commits) <= 8:
             raise RuntimeError("the job is stopped")
 
     monkeypatch.setattr(Location, "write_text", commit_and_stop)
@@ -73,6 +73,29 @@ def test_each_batch_of_a_release_logs_only_the_cells_that_it_changes(spark, tabl
     assert next_changes() == [("A", FINANCE, None, "missing")]
 
 
+@pytest.mark.parametrize("name", ["stream_release", "stream_submission_progress"])
+def test_a_batch_of_one_entity_opens_only_its_own_bucket(spark, tables, tmp_path, name):
+    out = tmp_path / "out"
+    tables.register(*[f"E{number}" for number in range(60)])
+    for entities in (range(60), [0]):
+        for number in entities:
+            tables.save(f"E{number}", REACH, [number, None])
+        JOBS[name](spark, tables.write(), out=str(out))
+    [own] = {folder.name for folder in out.glob("*/*/version=2/bucket=*")}
+    files = list(out.glob("*/*/*/bucket=*/*.parquet"))
+    others = {file: file.read_bytes() for file in files if file.parent.name != own}
+    assert len(others) > 0.8 * len(files)
+
+    # The other buckets are made unreadable on purpose, for the length of one batch.
+    for file, content in others.items():
+        file.write_bytes(bytes(len(content)))
+    tables.save("E0", SUBMITTED, [1])
+    result = JOBS[name](spark, tables.write(), out=str(out))
+    for file, content in others.items():
+        file.write_bytes(content)
+    assert_same(result, stated(name, tables.folder))
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables):
     tables.save("A", REACH, [2], seq=20)
     schedule = Schedule(interval="1 second")
