@@ -25,6 +25,7 @@ class Environment:
     write_key_variable: str = "PANELMEND_WRITE_KEY"
     seconds_per_cell: float = SECONDS_PER_REQUEST
     connections: int = 4
+    retries: int = 2
     log_kind: str = ACCEPTED
 
     def target(self) -> Target:
@@ -42,7 +43,8 @@ class Environment:
     def _service(self, key_variable: str, pace: float) -> Service | None:
         if not self.base_url:
             return None
-        return Service(HttpTransport(self.base_url, key_variable), pace, self.connections)
+        transport = HttpTransport(self.base_url, key_variable)
+        return Service(transport, pace, self.connections, self.retries)
 
 
 @dataclass(frozen=True)
@@ -65,7 +67,7 @@ class Config:
                 name: Environment(name, **values)
                 for name, values in sections.pop("environments", {}).items()
             }
-            return cls(Policy(**policy), environments, **sections)
+            return cls(Policy(**policy) if policy else DEFAULT_POLICY, environments, **sections)
         except TypeError as error:
             raise ValueError(f"{path}: {error}") from None
 

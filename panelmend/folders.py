@@ -5,6 +5,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
+_DRAFTED = "_drafted"
+_WRITTEN = "_written"
+
 
 @dataclass(frozen=True)
 class Location:
@@ -66,11 +69,26 @@ class Location:
             stream.close()
         draft._move_to(self)
 
+    def is_written(self) -> bool:
+        """Whether ``write_rows`` has completed here."""
+        return (self / _WRITTEN).exists()
+
     def write_rows(self, writer: DataFrameWriter) -> None:
-        """Create a folder of Spark output that appears only once all of it is written."""
-        draft = self._draft()
-        writer.save(draft.path)
-        draft._move_to(self)
+        """Create a folder of Spark output, exactly once however often this is stopped and called.
+
+        An object store cannot rename a folder in one step. So a finished draft is noted in a
+        marker, its files are moved one by one, and a second marker says that all have arrived.
+        """
+        if self.is_written():
+            return
+        if not (self / _DRAFTED).exists():
+            name = f"_draft-{uuid.uuid4().hex}"
+            writer.save((self / name).path)
+            (self / _DRAFTED).write_text(name)
+        draft = self / (self / _DRAFTED).read_text()
+        for name in draft.names():
+            (draft / name)._move_to(self / name)
+        (self / _WRITTEN).write_text("")
 
     def _draft(self) -> "Location":
         # Spark's readers skip names that start with an underscore.

@@ -1,5 +1,7 @@
 """Calendar arithmetic in UTC, whatever time zone the session is set to."""
 
+from datetime import datetime, timezone
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -7,6 +9,12 @@ SECOND_MICROS = 1_000_000
 HOUR_MICROS = 3600 * SECOND_MICROS
 
 
+def utc_moment(text: str) -> Column:
+    """The moment that an ISO date or time stands for, in UTC unless it names an offset."""
+    moment = datetime.fromisoformat(text)
+    return F.lit(moment.replace(tzinfo=moment.tzinfo or timezone.utc))
+
+
 def utc_clock(moment: Column | str) -> Column:
     """What a UTC clock shows at ``moment``, as a timestamp without time zone."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

@@ -31,6 +31,12 @@ def latest_accepted(attempts: DataFrame) -> DataFrame:
     return latest(attempts.where(is_accepted()), "value", "source")
 
 
+def runs_begun(attempts: DataFrame, since: Column, before: Column) -> DataFrame:
+    """The ``run_id`` of each run whose first attempt, failed or not, lies in a span of time."""
+    runs = attempts.groupBy("run_id").agg(F.min("posted_at").alias("begun_at"))
+    return runs.where((F.col("begun_at") >= since) & (F.col("begun_at") < before)).select("run_id")
+
+
 def failures(attempts: DataFrame, *columns: str) -> DataFrame:
     """Each failed attempt once, with ``columns`` and whether its cell has ``recovered`` since."""
     failed = attempts.where(~is_accepted()).select(*CELL, *ATTEMPT_ORDER, *columns)

@@ -54,7 +54,7 @@ def typed_cells(
     )
 
 
-def resolve_series(values: DataFrame, codes: Sequence[str], years: range) -> DataFrame:
+def resolve_series(values: DataFrame, codes: Sequence[str] | None, years: range) -> DataFrame:
     """One row per entity and code that has a text in ``years``, with its ``series``.
 
     See ``panelmend.functions.series`` for what a series holds and how to read it.
@@ -64,7 +64,7 @@ def resolve_series(values: DataFrame, codes: Sequence[str], years: range) -> Dat
 
 
 def resolve_series_as_of(
-    values: DataFrame, codes: Sequence[str], years: range, cutoffs: Sequence[date]
+    values: DataFrame, codes: Sequence[str] | None, years: range, cutoffs: Sequence[date]
 ) -> DataFrame:
     """Series with one block of ``years`` per cutoff, from what was saved before that day in UTC."""
     firsts = _first_readings([f"saved_at < TIMESTAMP '{day} 00:00:00Z'" for day in cutoffs])
@@ -105,7 +105,7 @@ def value_ledger(tables: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(lambda ledger, part: ledger.unionByName(part, allowMissingColumns=True), parts)
 
 
-def _readings(values: DataFrame, codes: Sequence[str], years: range) -> DataFrame:
+def _readings(values: DataFrame, codes: Sequence[str] | None, years: range) -> DataFrame:
     reading = F.coalesce(number_of("value"), F.lit(float("nan")))
     return saves_with_text(values, codes, years).withColumn("reading", reading)
 

@@ -19,10 +19,10 @@ from panelmend.policy import span
 
 
 def compare(
-    release: DataFrame, published: DataFrame, measures: Sequence[str], year: int
+    release: DataFrame, published: DataFrame, measures: Sequence[str], year: int, *more: str
 ) -> DataFrame:
     """The cells of ``measures`` in the release of ``year``, each with its ``published_value``."""
-    cells = release.where(F.col("kpi_code").isin(*measures)).select(*CELL, "value", "source")
+    cells = release.where(F.col("kpi_code").isin(*measures)).select(*CELL, "value", "source", *more)
     return cells.join(snapshot(published, measures, year), CELL, "left").drop("published_source")
 
 
@@ -90,15 +90,13 @@ def after_sending(compared: DataFrame, outcomes: DataFrame) -> DataFrame:
 def describe_changes(
     release: DataFrame, published: DataFrame, measures: Sequence[str], year: int
 ) -> DataFrame:
-    """Each changed cell with its ``delta`` and the figure published for the year before."""
+    """The change set with each cell's ``method``, ``delta`` and figure of the year before."""
     year_before = snapshot(published, measures, year - 1).selectExpr(
         *SERIES, "published_value AS previous_value"
     )
-    changed = compare(release, published, measures, year).where(is_changed())
+    changed = compare(release, published, measures, year, "method").where(is_changed())
     return under_published_codes(changed.join(year_before, SERIES, "left")).select(
-        *SERIES,
-        "value",
-        "published_value",
+        *changed.columns,
         delta(F.col("value"), F.col("published_value")).alias("delta"),
         "previous_value",
     )

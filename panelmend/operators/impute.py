@@ -64,9 +64,9 @@ def fill_gaps(cells: DataFrame, estimate: Column) -> DataFrame:
     )
 
 
-def impute(panel: Panel, years: Sequence[int]) -> DataFrame:
-    """Every cell of ``years``, each year filled on its own from the years before it."""
-    return fill_gaps(panel.cells(years), rule_estimate(history(panel.policy.lookback)))
+def impute(panel: Panel, years: Sequence[int], codes: list[str] | None = None) -> DataFrame:
+    """The cells of ``years``, of all measures or ``codes``, each year filled from those before."""
+    return fill_gaps(panel.cells(years, codes=codes), rule_estimate(history(panel.policy.lookback)))
 
 
 def impute_with_history(panel: Panel, year: int) -> DataFrame:

@@ -10,34 +10,29 @@ from panelmend.functions.codes import published_code
 from panelmend.functions.frames import constant, one_row
 from panelmend.policy import DEFAULT_POLICY, REACH, STATUS, Policy
 
-# The catalogue describes one questionnaire, so it does not grow with the data. Its codes become
-# literals in query plans; a catalogue beyond this size is refused as a mistake.
+# The codes with a family are those of one questionnaire, so they do not grow with the data. They
+# become literals in query plans; more than these are refused as a mistake.
 MAX_INDICATORS = 10_000
 
 
 @dataclass(frozen=True)
 class Indicators:
-    """The known indicator codes, each with its family or ``None``."""
+    """The indicator codes that have a family, each with it."""
 
-    families: Mapping[str, str | None]
+    families: Mapping[str, str]
 
     @classmethod
     def load(cls, catalog: DataFrame, policy: Policy = DEFAULT_POLICY) -> "Indicators":
         """Read the codes of ``catalog`` and add those that the policy names."""
-        listed = catalog.select("kpi_code", _family(policy)).take(MAX_INDICATORS + 1)
+        listed = catalog.select("kpi_code", _family(policy)).dropna().take(MAX_INDICATORS + 1)
         if len(listed) > MAX_INDICATORS:
-            raise ValueError(f"the catalogue lists more than {MAX_INDICATORS} indicators")
+            raise ValueError(f"more than {MAX_INDICATORS} indicators have a family")
         return cls(dict(sorted((policy.named_families | dict(listed)).items())))
 
-    @property
-    def known(self) -> list[str]:
-        """Every code in the catalogue or the policy."""
-        return list(self.families)
-
     @property
     def classified(self) -> list[str]:
         """The codes that have a family."""
-        return [code for code, family in self.families.items() if family]
+        return list(self.families)
 
     @property
     def measures(self) -> list[str]:

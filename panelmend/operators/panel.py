@@ -81,25 +81,31 @@ class Panel:
         """
         loaded = loaded or span(min(years) - self.policy.lookback, max(years))
         codes = self.indicators.measures if codes is None else codes
-        series = resolve_series(self.values, self._codes_to_load(codes), loaded)
+        series = resolve_series(self._saves_to_load(codes, years), None, loaded)
         slots = [{"kpi_year": year, "slot": loaded.index(year)} for year in years]
         return self._rows(series, codes, constant(slots, "array<struct<kpi_year: int, slot: int>>"))
 
     def rows_as_of(self, year: int, cutoffs: Sequence[date]) -> DataFrame:
         """The panel rows of ``year`` as they stood at 00:00 UTC of each ``cutoff``."""
         loaded, codes = self.policy.window(year), self.indicators.measures
-        series = resolve_series_as_of(self.values, self._codes_to_load(codes), loaded, cutoffs)
+        series = resolve_series_as_of(self._saves_to_load(codes, [year]), None, loaded, cutoffs)
         slots = [
             {"cutoff": cutoff.isoformat(), "slot": block * len(loaded) - 1}
             for block, cutoff in enumerate(cutoffs, start=1)
         ]
         return self._rows(series, codes, constant(slots, "array<struct<cutoff: date, slot: int>>"))
 
-    def _codes_to_load(self, codes: list[str]) -> list[str]:
+    def _saves_to_load(self, codes: list[str], years: Sequence[int]) -> DataFrame:
+        code = F.col("kpi_code")
         # The flags gate fills even where the catalogue gives them no family.
-        flags = [self.policy.submitted_flag, self.policy.governance_flag]
-        admitting = [] if self.registered_only else self.indicators.classified
-        return sorted({*codes, *flags, *admitting})
+        wanted = sorted({*codes, self.policy.submitted_flag, self.policy.governance_flag})
+        others = sorted({*self.indicators.classified} - {*wanted})
+        if self.registered_only or not others:
+            return self.values.where(code.isin(wanted))
+        # Other codes only say who is a panel row. They need no history, and can pass for one.
+        admits = code.isin(others) & F.col("kpi_year").isin(*years)
+        as_one = F.when(code.isin(wanted), code).otherwise(others[0])
+        return self.values.where(code.isin(wanted) | admits).withColumn("kpi_code", as_one)
 
     def _rows(self, series: DataFrame, codes: list[str], slots: Column) -> DataFrame:
         """Repeat each entity's record for those of ``slots`` in which it is a panel row."""

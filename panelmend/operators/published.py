@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
 from panelmend.functions.frames import constant
 from panelmend.operators.attempts import ATTEMPT_ORDER, is_accepted, latest_accepted
+from panelmend.operators.release import SOURCE_IMPUTED
 from panelmend.operators.skew import HotKeys
 
 
@@ -87,6 +88,45 @@ def merge_accepted(published: DataFrame, attempts: DataFrame) -> DataFrame:
     )
 
 
+def as_published_rows(attempts: DataFrame) -> DataFrame:
+    """Each cell's latest accepted post as a row of the published table."""
+    return latest_accepted(attempts).selectExpr("attempt_id AS seq", *CELL, "value", "source")
+
+
+def without_runs(
+    published: DataFrame, attempts: DataFrame, withdrawn: DataFrame, public: DataFrame
+) -> DataFrame:
+    """What to send to undo the ``withdrawn`` runs, each cell with the ``run_id`` that set it.
+
+    A cell goes back to its latest accepted post of another run, or else to what ``published``
+    lists, or else to a blank. It is left alone unless ``public`` still shows the withdrawn figure.
+    """
+    accepted = attempts.where(is_accepted())
+    marks = withdrawn.selectExpr("run_id", "true AS withdrawn")
+    order = ", ".join(ATTEMPT_ORDER)
+    post = f"struct({order}, run_id, withdrawn, struct(value, source) AS content)"
+    posted = (
+        HotKeys.find(accepted, ["run_id"])
+        .join(accepted, marks, "left", spread_by="attempt_id")
+        .groupBy(*CELL)
+        .agg(
+            F.expr(f"max({post}) AS last"),
+            F.expr(f"max({post}) FILTER (WHERE withdrawn IS NULL) AS standing"),
+        )
+        .where("last.withdrawn")
+    )
+    listed = published_cells(published).selectExpr(*CELL, "struct(value, source) AS listed")
+    shown = published_cells(public).selectExpr(*CELL, "value AS published_value")
+    blank = f"struct(CAST(NULL AS bigint) AS value, '{SOURCE_IMPUTED}' AS source)"
+    return (
+        posted.join(listed, CELL, "left")
+        .join(shown, CELL, "left")
+        .withColumn("restored", F.expr(f"coalesce(standing.content, listed, {blank})"))
+        .where("published_value <=> last.content.value AND NOT published_value <=> restored.value")
+        .select(*CELL, "restored.*", "published_value", "last.run_id")
+    )
+
+
 def versions(published: DataFrame, attempts: DataFrame) -> DataFrame:
     """Every figure that each cell has shown, with the period in which it was public.
 

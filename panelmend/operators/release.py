@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import CELL, SERIES
 from panelmend.functions.figures import delta, whole
 from panelmend.functions.parsing import number_of
-from panelmend.operators.impute import impute
+from panelmend.functions.series import history
+from panelmend.operators.impute import impute, rule_estimate
 from panelmend.operators.panel import Panel
 from panelmend.operators.skew import HotKeys
 
@@ -16,7 +17,9 @@ from panelmend.operators.skew import HotKeys
 SOURCE_REPORTED = "NSI"
 SOURCE_IMPUTED = "I"
 
+# The methods of cells that an analyst had a hand in.
 OVERRIDE = "override"
+FORCED = "forced"
 
 
 def prepare(panel: Panel, years: Sequence[int]) -> DataFrame:
@@ -30,9 +33,23 @@ def tag(filled_cells: DataFrame) -> DataFrame:
     return filled_cells.withColumns({"value": whole(F.col("filled")), "source": source})
 
 
-def corrected(panel: Panel, overrides: DataFrame, year: int) -> DataFrame:
-    """The prepared release of ``year`` with that year's corrections applied."""
-    return apply_overrides(prepare(panel, [year]), overrides.where(F.col("kpi_year") == year))
+def corrected(
+    panel: Panel,
+    overrides: DataFrame,
+    year: int,
+    measures: list[str] | None = None,
+    forced_entities: DataFrame | None = None,
+) -> DataFrame:
+    """The release of ``year``, of all or some ``measures``, with that year's corrections applied.
+
+    The gaps of registered ``forced_entities`` are filled first, whatever they submitted.
+    """
+    cells = impute(panel, [year], measures)
+    if forced_entities is not None:
+        cells = _force(cells, forced_entities, panel.policy.lookback)
+    if measures is not None:
+        overrides = overrides.where(F.col("kpi_code").isin(measures))
+    return apply_overrides(tag(cells), overrides.where(F.col("kpi_year") == year))
 
 
 def apply_overrides(release: DataFrame, overrides: DataFrame) -> DataFrame:
@@ -96,6 +113,17 @@ def overtaken_overrides(values: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+def _force(cells: DataFrame, forced_entities: DataFrame, lookback: int) -> DataFrame:
+    listed = forced_entities.selectExpr("doncode", "true AS listed").distinct()
+    is_open = F.expr("registered AND listed AND filled IS NULL")
+    estimate = F.when(is_open, rule_estimate(history(lookback)))
+    changed = {
+        "filled": F.coalesce("filled", estimate),
+        "method": F.when(estimate.isNotNull(), FORCED).otherwise(F.col("method")),
+    }
+    return cells.join(listed, "doncode", "left").withColumns(changed).drop("listed")
+
+
 def _in_force(overrides: DataFrame) -> DataFrame:
     return overrides.groupBy(*CELL).agg(
         F.max("seq").alias("override_seq"),

@@ -60,18 +60,22 @@ class HotKeys:
         threshold = max(sightings, sizes.pop(None, 0) / most)
         return cls(keys, [key for key, size in sizes.items() if size >= threshold], ways)
 
-    def join(self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str) -> DataFrame:
+    def join(
+        self, rows: DataFrame, per_key: DataFrame, how: str, spread_by: str, distinct: bool = False
+    ) -> DataFrame:
         """Join ``rows`` to a table with few rows per key; ``how`` is ``inner`` or ``left``.
 
         A hot key's rows are salted by the column ``spread_by``, and its partners are repeated for
-        every salt.
+        every salt. Copies of a row share their salt, so ``distinct`` costs no further shuffle.
         """
-        if not self.hashes:
-            return rows.join(per_key, list(self.keys), how)
-        salts = F.when(self.is_hot(), self.ways).otherwise(1)
-        salted = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
-        repeated = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-        return salted.join(repeated, [*self.keys, _SALT], how).drop(_SALT)
+        keys = list(self.keys)
+        if self.hashes:
+            salts = F.when(self.is_hot(), self.ways).otherwise(1)
+            rows = rows.withColumn(_SALT, F.pmod(F.hash(spread_by), salts))
+            per_key = per_key.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
+            keys.append(_SALT)
+        joined = rows.join(per_key, keys, how)
+        return (joined.distinct() if distinct else joined).drop(_SALT)
 
     def in_order(self, rows: DataFrame, order: Sequence[str]) -> "OrderedGroups":
         """Prepare to scan each group of ``rows`` by ``order``.

@@ -1,6 +1,6 @@
 """Lay cells out for people and spreadsheets: one row per entity and year, one column per code.
 
-The columns come from the standard layout and the catalogue, never from the values, so the schema
+The columns come from the policy's layout and the catalogue, never from the values, so the schema
 of a wide table does not move when an indicator happens to go unreported.
 """
 
@@ -17,50 +17,12 @@ from panelmend.operators.cells import saves_with_text
 from panelmend.operators.panel import Panel, member_years
 from panelmend.operators.published import rows_of_measures
 
-# The standard columns of wide tables, in order. They stay, empty, if the catalogue drops a code.
-MEASURE_LAYOUT = (
-    "KPI_ReachDRER_CPD",
-    "KPI_ClimateHeat_CPD",
-    "KPI_ReachMeals_CPD",
-    "KPI_ReachClinic_CPD",
-    "KPI_ReachHousing_CPD",
-    "KPI_ReachWells_CPD",
-    "KPI_ReachVouchers_CPD",
-    "KPI_ReachSchools_CPD",
-    "KPI_ReachElders_CPD",
-    "KPI_ReachTransit_CPD",
-    "KPI_ReachJobs_CPD",
-    "KPI_ReachAlerts_CPD",
-    "KPI_Reach_IPX_CPD",
-    "KPI_ReachOnline_CPD",
-    "KPI_ReachPilot_CPD",
-    "KPI_TrainFA_Tot",
-    "KPI_DonBlood_Tot",
-    "KPI_GB_Tot",
-    "KPI_PeopleVol_Tot",
-    "KPI_PStaff_Tot",
-    "KPI_noLocalUnits",
-    "KPI_IncomeLC_CHF",
-    "KPI_expenditureLC_CHF",
-)
-STATUS_LAYOUT = (
-    "KPI_WasSubmitted",
-    "KPI_Reach_WasSubmitted",
-    "KPI_NSGS_WasSubmitted",
-    "KPI_Money_WasSubmitted",
-    "validated",
-    "KPI_FirstSubmitDate",
-    "KPI_NSR_SubmitDate",
-    "KPI_ReviewDate",
-)
-
 _ROW = ["doncode", "kpi_year"]
 
 
-def wide_panel(
-    panel: Panel, years: range, layout: Sequence[str] = MEASURE_LAYOUT + STATUS_LAYOUT
-) -> DataFrame:
+def wide_panel(panel: Panel, years: range) -> DataFrame:
     """The panel rows of ``years`` with each cell's number, or its moment for a date code."""
+    layout = panel.policy.measure_layout + panel.policy.status_layout
     codes = _columns(layout, panel.indicators.classified)
     firsts = [
         _pick(f"min_by({'moment' if holds_dates(code) else 'number'}, seq)", place, code)
@@ -90,7 +52,7 @@ def wide_published(
     registry: DataFrame,
     measures: Sequence[str],
     years: Sequence[int],
-    layout: Sequence[str] = MEASURE_LAYOUT,
+    layout: Sequence[str] = (),
 ) -> DataFrame:
     """The public figures of ``years`` for all registered entities and any other that has one."""
     codes = _columns(layout, measures)
@@ -107,7 +69,7 @@ def wide_published(
 
 
 def wide_release(
-    release: DataFrame, measures: Sequence[str], layout: Sequence[str] = MEASURE_LAYOUT
+    release: DataFrame, measures: Sequence[str], layout: Sequence[str] = ()
 ) -> DataFrame:
     """One year's release with a value column and a source column per measure."""
     codes = _columns(layout, measures)

@@ -17,7 +17,8 @@ def validate_observations(
     ``outcome=quarantine``. The quarantined saves are returned, each with its reason.
     """
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES)
-    checked = quality.check_saves(inputs.read(VALUES), inputs.read(REGISTRY), inputs.indicators())
+    tables = map(inputs.read, (VALUES, REGISTRY, CATALOG))
+    checked = quality.check_saves(*tables, inputs.indicators())
     stored = output_table(spark, out, "checked_values", ["outcome"]).replace(
         checked.selectExpr("*", "IF(reason IS NULL, 'valid', 'quarantine') AS outcome")
     )

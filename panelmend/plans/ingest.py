@@ -1,5 +1,7 @@
 """Jobs that turn raw replies and old logs into typed tables."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,8 @@ from panelmend.service.calls import Service
 from panelmend.session import side_by_side
 from panelmend.sinks.table import Table, output_folder, output_table
 from panelmend.sources import pull, replies, run_logs
-from panelmend.sources.tables import LOG_FILES, REPLIES, VALUES, Inputs
+from panelmend.sources.tables import LOG_FILES, REPLIES, VALUES, Edition, Inputs
+from panelmend.sources.unpacking import PULLED_TABLES, unpack
 
 
 def fetch_from_service(
@@ -23,14 +26,31 @@ def fetch_from_service(
 ) -> DataFrame:
     """Pull all that a year's release needs from the web service, and land it in the data folder.
 
-    Unpublished values are included. With ``pages``, entities are asked for in that many slices. A
-    rerun makes only the requests that still lack a good reply. Returns the pull's progress.
+    Unpublished values are included. Give ``pages`` only for a service that slices its entities by
+    a ``page`` parameter. A rerun makes only the requests that still lack a good reply. Returns the
+    pull's progress.
     """
     page_ids = spark.range(pages).toDF("page_id") if pages else pull.single_page(spark)
     landed = pull.fetch_release_inputs(page_ids, service, data_dir, year, policy)
     return replies.tally(replies.receipts(replies.screen(landed)))
 
 
+def unpack_pull(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:
+    """Write a pull's catalogue, registry, saved and public values as input tables in ``out``.
+
+    With the analysts' tables beside them, ``out`` is a data folder for every other job. Bad replies
+    go to its table ``quarantine``. Returns the number of rows in each table.
+    """
+    landed, folder = _landed(spark, data_dir), output_folder(spark, out, "pull")
+    tables = Inputs(spark, folder.path)
+    unpack(landed, Edition.of(landed), tables, Table(folder / "quarantine"))
+    counts = [
+        tables.read(table).select(F.lit(table).alias("table"), F.count("*").alias("rows"))
+        for table in PULLED_TABLES
+    ]
+    return reduce(DataFrame.union, counts)
+
+
 def refetch_list(
     spark: SparkSession, data_dir: str, *, year: int = RELEASE_YEAR, policy: Policy = DEFAULT_POLICY
 ) -> DataFrame:
@@ -62,13 +82,13 @@ def read_observations(spark: SparkSession, data_dir: str, *, out: str | None = N
 
     Bad replies are set aside in ``rejected_value_replies``.
     """
-    landed = replies.value_replies(_landed(spark, data_dir))
+    parsed = replies.parse_once(replies.value_replies(_landed(spark, data_dir)))
     folder = output_folder(spark, out, "observations")
-    observations = replies.observations(replies.parse(landed.distinct()))
+    observations = replies.observations(parsed)
     stored, _ = side_by_side(
         spark,
         lambda: Table(folder / "observations", ["kpi_year"]).replace(observations),
-        lambda: Table(folder / "rejected_value_replies").replace(replies.bad_replies(landed)),
+        lambda: Table(folder / "rejected_value_replies").replace(replies.rejects(parsed)),
     )
     return stored
 
@@ -78,9 +98,9 @@ def scan_rejects(spark: SparkSession, data_dir: str, *, out: str | None = None)
 
     The replies themselves are kept, bodies included, in the table ``quarantine``.
     """
-    landed = _landed(spark, data_dir)
-    quarantined = output_table(spark, out, "quarantine").replace(replies.bad_replies(landed))
-    return replies.with_recovery(quarantined.drop("fetched_at", "body"), landed)
+    parsed = replies.parse_once(_landed(spark, data_dir), fields=())
+    quarantined = output_table(spark, out, "quarantine").replace(replies.rejects(parsed))
+    return replies.with_recovery(quarantined.drop("fetched_at", "body"), parsed)
 
 
 def merge_fetched_cells(spark: SparkSession, data_dir: str, *, out: str | None = None) -> DataFrame:

@@ -67,9 +67,9 @@ def published_panel(
 ) -> DataFrame:
     """The public figures of a year and the one before, with a column even for unpublished codes."""
     inputs = Inputs(spark, data_dir, policy)
-    measures = inputs.indicators().measures
+    public, measures = inputs.read(PUBLISHED), inputs.indicators().measures
     return wide.wide_published(
-        inputs.read(PUBLISHED), inputs.read(REGISTRY), measures, [year - 1, year]
+        public, inputs.read(REGISTRY), measures, [year - 1, year], policy.measure_layout
     )
 
 

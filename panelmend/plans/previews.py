@@ -129,5 +129,6 @@ def _compared(inputs: Inputs, year: int) -> DataFrame:
 def _described(inputs: Inputs, year: int, only: str | None = None) -> DataFrame:
     panel = inputs.panel()
     measures = [measure for measure in panel.indicators.measures if only in (None, measure)]
-    corrected = release.corrected(panel, inputs.read(OVERRIDES), year)
-    return changes.describe_changes(corrected, inputs.read(PUBLISHED), measures, year)
+    corrected = release.corrected(panel, inputs.read(OVERRIDES), year, measures)
+    described = changes.describe_changes(corrected, inputs.read(PUBLISHED), measures, year)
+    return described.drop("kpi_year", "source", "method")

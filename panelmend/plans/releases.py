@@ -1,15 +1,19 @@
 """Jobs that prepare a release and publish it."""
 
-import json
-import logging
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, SERIES
+from panelmend.functions.frames import is_among
+from panelmend.functions.times import utc_moment
 from panelmend.operators import attempts, changes, release, variants, wide
 from panelmend.operators.panel import Panel
-from panelmend.operators.published import public_measures, published_cells
+from panelmend.operators.published import public_measures, without_runs
 from panelmend.policy import (
     DEFAULT_POLICY,
     FIRST_RELEASED_YEAR,
@@ -18,16 +22,28 @@ from panelmend.policy import (
     Policy,
     span,
 )
-from panelmend.service.calls import SECONDS_PER_REQUEST, Service
+from panelmend.service.calls import Service
 from panelmend.session import side_by_side
 from panelmend.sinks.publisher import UNNAMED_ANALYST, Publisher, Target, publish_query
-from panelmend.sinks.table import Table, output_table
-from panelmend.sources import replies
-from panelmend.sources.tables import ATTEMPTS, OVERRIDES, PANEL_TABLES, PUBLISHED, REPLIES, Inputs
+from panelmend.sinks.table import Table, output_folder, output_table
+from panelmend.sources.replies import PUBLISHED_ENDPOINT
+from panelmend.sources.tables import (
+    ATTEMPTS,
+    FORCED,
+    OVERRIDES,
+    PANEL_TABLES,
+    PUBLISHED,
+    REPLIES,
+    VALUES,
+    Edition,
+    Inputs,
+)
+from panelmend.sources.unpacking import unpack
 
 SCRATCH_TARGET = Target()
 
-log = logging.getLogger(__name__)
+# Stands in for the year in the name of a run that undoes others.
+_ROLLBACK = "rollback"
 
 
 def prepare_release(
@@ -57,7 +73,7 @@ def release_wide(
     inputs = Inputs(spark, data_dir, policy)
     panel = inputs.panel()
     corrected = release.corrected(panel, inputs.read(OVERRIDES), year)
-    return wide.wide_release(corrected, panel.indicators.measures)
+    return wide.wide_release(corrected, panel.indicators.measures, policy.measure_layout)
 
 
 def backfill_releases(
@@ -100,33 +116,122 @@ def incremental_release(
     year: int = RELEASE_YEAR,
     analyst: str = UNNAMED_ANALYST,
     target: Target = SCRATCH_TARGET,
+    force: bool = False,
     hold: bool = False,
     approve: str | None = None,
     policy: Policy = DEFAULT_POLICY,
 ) -> DataFrame:
     """The main job: fill a year's gaps, apply corrections, and publish the cells that changed.
 
-    The change set is stored before anything is sent, and is what this returns. It is worked out
-    against the target's own copy of the public table, so a second run, or a restart after a stop,
-    sends only what is still different.
+    The change set is stored and its sending time reported before anything is sent, and it is what
+    this returns. It is worked out against the newest public table and what the target has sent
+    since, so a second run, or a restart after a stop, sends only what is still different.
 
-    With ``hold`` the job stops once the change set is stored. Passing that run's name as
-    ``approve`` then sends exactly the cells that were looked at, whatever has been saved since.
+    With ``force``, the entities in ``forced_entities`` are filled whatever they submitted. With
+    ``hold`` the job stops once the change set is stored. Passing that run's name as ``approve``
+    then sends exactly the cells that were looked at, whatever has been saved since.
     """
-    inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, OVERRIDES, PUBLISHED)
+    tables = [*PANEL_TABLES, OVERRIDES, PUBLISHED, *([FORCED] if force else [])]
+    inputs = Inputs(spark, data_dir, policy).checked(*tables)
     publisher = Publisher.open(spark, target, analyst)
     if approve:
-        run = publisher.held_run(year, approve)
-        changed = run.kept("changes")
-    else:
-        compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
-        run = publisher.start_run(year)
-        changed = run.keep("changes", changes.change_set(compared))
-    if hold:
-        log.info("run %s is waiting for approval", run.name)
-    else:
-        run.send(changed)
-    return changed
+        return publisher.held_run(year, approve).approve()
+    panel, published = side_by_side(
+        spark, inputs.panel, lambda: publisher.published(inputs.read(PUBLISHED))
+    )
+    forced = inputs.read(FORCED) if force else None
+    cells = release.corrected(panel, inputs.read(OVERRIDES), year, forced_entities=forced)
+    compared = changes.compare(cells, published, panel.indicators.measures, year)
+    return publisher.start_run(year).release(changes.change_set(compared), hold)
+
+
+def release_as_of(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = RELEASE_YEAR,
+    run_time: str | None = None,
+    analyst: str = UNNAMED_ANALYST,
+    target: Target = SCRATCH_TARGET,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """One release in a table that others publish to as well, from what was known at ``run_time``.
+
+    That is an ISO date or time in UTC; without it, everything counts. The accepted posts in
+    ``post_attempts`` that the target has not met yet are taken to be public first. So a figure
+    that others overwrote is sent again, and one that they put right is not.
+    """
+    inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, OVERRIDES, PUBLISHED, ATTEMPTS)
+
+    def known(table: str, time_column: str) -> DataFrame:
+        rows = inputs.read(table)
+        return rows.where(F.col(time_column) < utc_moment(run_time)) if run_time else rows
+
+    panel = replace(inputs.panel(), values=known(VALUES, "saved_at"))
+    publisher = Publisher.open(spark, target, analyst)
+    publisher.published(inputs.read(PUBLISHED))
+    public = publisher.absorb(known(ATTEMPTS, "posted_at").where(F.col("kpi_year") == year))
+    compared = changes.compare_corrected(panel, known(OVERRIDES, "entered_at"), public, year)
+    return publisher.start_run(year).release(changes.change_set(compared))
+
+
+def recurring_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = RELEASE_YEAR,
+    run_times: Sequence[str] = ("2024-07-01", "2024-08-01"),
+    analyst: str = UNNAMED_ANALYST,
+    target: Target = SCRATCH_TARGET,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Catch a target up on a schedule: ``release_as_of`` each of ``run_times``, and then as of now.
+
+    Returns the changes of each ``run``, numbered from 1. The target remembers the times that it
+    has been through, so a rerun never takes it back to an earlier state of knowledge.
+    """
+    folder = output_folder(spark, target.folder, target.environment)
+    target, sent = replace(target, folder=folder.path), []
+    for number, run_time in enumerate([*run_times, None], start=1):
+        passed = folder / "schedule" / f"{year}_{quote(run_time or '', safe='')}"
+        if not passed.exists():
+            choices = {"year": year, "analyst": analyst, "target": target, "policy": policy}
+            changed = release_as_of(spark, data_dir, run_time=run_time, **choices)
+            sent.append(changed.select(F.lit(number).alias("run"), "*"))
+            if run_time:
+                passed.write_text(run_time)
+    return reduce(DataFrame.union, sent)
+
+
+def rollback_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    runs: Sequence[int] = (),
+    begun_since: str = "2024-08-01",
+    begun_before: str = "2024-10-01",
+    analyst: str = UNNAMED_ANALYST,
+    target: Target = SCRATCH_TARGET,
+    hold: bool = False,
+    approve: str | None = None,
+) -> DataFrame:
+    """Undo faulty runs: send back what would be public without them, in all years.
+
+    They are those with the ids ``runs``, or else all that were begun in a span of UTC time. A cell
+    that another run has set since is left alone. The rollback is stored, held, sent and logged
+    like any release, and the records of the withdrawn runs stay.
+    """
+    inputs = Inputs(spark, data_dir).checked(PUBLISHED, ATTEMPTS)
+    listed, recorded = inputs.read(PUBLISHED), inputs.read(ATTEMPTS)
+    withdrawn = attempts.runs_begun(recorded, utc_moment(begun_since), utc_moment(begun_before))
+    if runs:
+        withdrawn = recorded.where(is_among("run_id", runs)).select("run_id").distinct()
+    publisher = Publisher.open(spark, target, analyst)
+    if approve:
+        return publisher.held_run(_ROLLBACK, approve).approve()
+    publisher.published(listed)
+    restored = without_runs(listed, recorded, withdrawn, publisher.absorb(recorded))
+    return publisher.start_run(_ROLLBACK).release(restored, hold)
 
 
 def release_without_zeros(
@@ -148,8 +253,7 @@ def release_without_zeros(
     compared = _compared(inputs, publisher.published(inputs.read(PUBLISHED)), year)
     run = publisher.start_run(year)
     preview = run.keep("preview", compared)
-    changed = run.keep("changes", changes.change_set(preview.where(~changes.is_new_zero())))
-    run.send(changed)
+    run.release(changes.change_set(preview.where(~changes.is_new_zero())))
     return changes.after_sending(preview, run.outcomes())
 
 
@@ -175,9 +279,7 @@ def refresh_published_year(
     preview = run.keep(
         "preview", changes.compare(release.prepare(panel, [year]), published, measures, year)
     )
-    changed = run.keep("changes", changes.change_set(preview))
-    run.send(changed)
-    return changed
+    return run.release(changes.change_set(preview))
 
 
 def full_release(
@@ -200,12 +302,8 @@ def full_release(
     cells = Table(publisher.folder / "full_release", ["kpi_year"]).replace_years(
         changes.under_published_codes(filled).select(*CELL, "value", "source"), [year]
     )
-    count = cells.count()
-    pace = target.service.seconds_per_request if target.service else SECONDS_PER_REQUEST
-    estimate = {"cells": count, "minutes": count * pace / 60}
-    log.info("sending %(cells)d cells will take about %(minutes).1f minutes", estimate)
     run = publisher.start_run(year)
-    (run.folder / "estimate.json").write_text(json.dumps(estimate))
+    run.announce(cells)
     run.send(cells)
     return cells
 
@@ -226,20 +324,40 @@ def release_from_replies(
     """
     landed = Inputs(spark, data_dir).checked(REPLIES).read(REPLIES)
     publisher = Publisher.open(spark, target, analyst)
-    saves, registry = replies.saved_values(landed), replies.registry(landed)
-    pulled = published_cells(replies.published_values(landed))
-    panel, published, _ = side_by_side(
-        spark,
-        lambda: Panel.of(saves, registry, replies.catalog(landed), policy),
-        lambda: publisher.published(pulled.selectExpr("monotonically_increasing_id() AS seq", "*")),
-        lambda: Table(publisher.folder / "quarantine").replace(replies.bad_replies(landed)),
-    )
+    panel, published = _unpacked(landed, publisher, policy)
     prepared = release.prepare(panel, [year])
     compared = changes.compare(prepared, published, panel.indicators.measures, year)
-    run = publisher.start_run(year)
-    changed = run.keep("changes", changes.change_set(compared))
-    run.send(changed)
-    return changed
+    return publisher.start_run(year).release(changes.change_set(compared))
+
+
+def reviewed_release(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    year: int = RELEASE_YEAR,
+    analyst: str = UNNAMED_ANALYST,
+    target: Target = SCRATCH_TARGET,
+    hold: bool = False,
+    approve: str | None = None,
+    policy: Policy = DEFAULT_POLICY,
+) -> DataFrame:
+    """An analyst's whole session on a fresh pull: fill, force, correct, review and publish.
+
+    The pull is unpacked into input tables below the target's ``pulls``. Corrections and forced
+    entities come from the data folder. Before anything is sent, the run stores the change report
+    that this returns, its ``impact`` on each total and its sending time. ``hold`` stops there, and
+    ``approve`` with that run's name sends what was reviewed.
+    """
+    inputs = Inputs(spark, data_dir).checked(REPLIES, OVERRIDES, FORCED)
+    publisher = Publisher.open(spark, target, analyst)
+    if approve:
+        return publisher.held_run(year, approve).approve()
+    panel, published = _unpacked(inputs.read(REPLIES), publisher, policy)
+    run, indicators = publisher.start_run(year), panel.indicators
+    cells = release.corrected(panel, inputs.read(OVERRIDES), year, None, inputs.read(FORCED))
+    cells = run.keep("preview", cells.select(*CELL, "value", "source", "method"))
+    run.keep("impact", changes.impact_on_totals(cells, published, indicators, year))
+    return run.release(changes.describe_changes(cells, published, indicators.measures, year), hold)
 
 
 def publish_cells(
@@ -267,8 +385,7 @@ def publish_cells(
         inputs.read(ATTEMPTS).where(F.col("kpi_year") == year), "status", "message"
     ).selectExpr(*CELL, "struct(status, message AS body) AS recorded")
     run = publisher.start_run(year)
-    changed = run.keep("changes", changes.change_set(compared).join(recorded, CELL, "left"))
-    run.send(changed)
+    changed = run.release(changes.change_set(compared).join(recorded, CELL, "left"))
     answers = run.outcomes().select(*CELL, "status", "message")
     accepted = attempts.is_accepted()
     return changed.join(answers, CELL).select(
@@ -281,5 +398,15 @@ def publish_cells(
     )
 
 
+def _unpacked(landed: DataFrame, publisher: Publisher, policy: Policy) -> tuple[Panel, DataFrame]:
+    """The panel of a pull, and what is public going by that pull and the posts since."""
+    edition = Edition.of(landed)
+    folder = publisher.folder / "pulls" / edition.checksum
+    pulled = Inputs(landed.sparkSession, folder.path, policy)
+    unpack(landed, edition, pulled, Table(publisher.folder / "quarantine"))
+    public = landed.where((F.col("endpoint") == PUBLISHED_ENDPOINT) & attempts.is_accepted())
+    return pulled.panel(), publisher.published(pulled.read(PUBLISHED), Edition.of(public))
+
+
 def _compared(inputs: Inputs, published: DataFrame, year: int) -> DataFrame:
     return changes.compare_corrected(inputs.panel(), inputs.read(OVERRIDES), published, year)

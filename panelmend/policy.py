@@ -52,6 +52,10 @@ class Policy:
     # How many earlier years a fill may draw on.
     lookback: int = 3
 
+    # Columns that wide tables begin with, and keep even if the catalogue drops their codes.
+    measure_layout: tuple[str, ...] = ()
+    status_layout: tuple[str, ...] = ()
+
     def __post_init__(self) -> None:
         if self.lookback < 1:
             raise ValueError(f"lookback must be at least 1, not {self.lookback}")
@@ -81,4 +85,41 @@ def span(first_year: int, last_year: int) -> range:
     return range(first_year, last_year + 1)
 
 
-DEFAULT_POLICY = Policy()
+# The standard questionnaire, with its codes in the order in which wide tables show them.
+DEFAULT_POLICY = Policy(
+    measure_layout=(
+        "KPI_ReachDRER_CPD",
+        "KPI_ClimateHeat_CPD",
+        "KPI_ReachMeals_CPD",
+        "KPI_ReachClinic_CPD",
+        "KPI_ReachHousing_CPD",
+        "KPI_ReachWells_CPD",
+        "KPI_ReachVouchers_CPD",
+        "KPI_ReachSchools_CPD",
+        "KPI_ReachElders_CPD",
+        "KPI_ReachTransit_CPD",
+        "KPI_ReachJobs_CPD",
+        "KPI_ReachAlerts_CPD",
+        "KPI_Reach_IPX_CPD",
+        "KPI_ReachOnline_CPD",
+        "KPI_ReachPilot_CPD",
+        "KPI_TrainFA_Tot",
+        "KPI_DonBlood_Tot",
+        "KPI_GB_Tot",
+        "KPI_PeopleVol_Tot",
+        "KPI_PStaff_Tot",
+        "KPI_noLocalUnits",
+        "KPI_IncomeLC_CHF",
+        "KPI_expenditureLC_CHF",
+    ),
+    status_layout=(
+        "KPI_WasSubmitted",
+        "KPI_Reach_WasSubmitted",
+        "KPI_NSGS_WasSubmitted",
+        "KPI_Money_WasSubmitted",
+        "validated",
+        "KPI_FirstSubmitDate",
+        "KPI_NSR_SubmitDate",
+        "KPI_ReviewDate",
+    ),
+)

@@ -18,7 +18,9 @@ from panelmend.policy import STATUS
 SUSPICIOUS_FACTOR = 10
 
 
-def check_saves(values: DataFrame, registry: DataFrame, indicators: Indicators) -> DataFrame:
+def check_saves(
+    values: DataFrame, registry: DataFrame, catalog: DataFrame, indicators: Indicators
+) -> DataFrame:
     """Every save once, with the first ``reason`` to reject it, or null if it is valid."""
     code = F.col("kpi_code")
     status_codes = indicators.of_family(STATUS)
@@ -32,13 +34,15 @@ def check_saves(values: DataFrame, registry: DataFrame, indicators: Indicators)
     reason = (
         F.when(F.isnull("doncode"), "no_entity")
         .when(F.isnull("registered"), "unregistered")
-        .when(~code.isin(indicators.known), "unknown_code")
+        .when(F.isnull("listed") & ~code.isin(indicators.classified), "unknown_code")
         .when(has_text("value"), bad_content)
     )
     registered = members(registry).select("doncode", "registered")
+    listed = broadcast_if_small(catalog.selectExpr("kpi_code", "true AS listed"))
     return (
         HotKeys.find(values, ["doncode"])
-        .join(values.distinct(), registered, "left", spread_by="seq")
+        .join(values, registered, "left", spread_by="seq", distinct=True)
+        .join(listed, "kpi_code", "left")
         .select(*values.columns, reason.alias("reason"))
     )
 

@@ -1,6 +1,5 @@
 """Make one request per row of a DataFrame."""
 
-import math
 from dataclasses import dataclass
 from functools import partial
 
@@ -8,76 +7,46 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.service import transport as transport_module
-from panelmend.service.transport import Transport, answer_all, replay
-from panelmend.session import scratch_folder
+from panelmend import task_files
+from panelmend.folders import Location
+from panelmend.service import sender, transport
 
-# Sends the module along with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(transport_module)
+# Sends these modules along with each task, so executors need not have this package installed.
+for _module in (sender, task_files, transport):
+    cloudpickle.register_pickle_by_value(_module)
 
 # The pace that the service asks of those who publish to it.
 SECONDS_PER_REQUEST = 0.5
 
-# Beyond this many waves, more requests make the waves larger instead.
-_MAX_WAVES = 100
-
 
 @dataclass(frozen=True)
-class Service:
-    """A transport and the load that it may be put under.
-
-    ``seconds_per_request`` is the pace of all tasks together: each of the ``connections`` tasks
-    waits that many times as long. Without a pace, ``connections`` may be ``None`` for no limit.
-    """
+class Service(sender.Sender):
+    """A ``Sender`` for a whole DataFrame of requests, by default at the pace for publishing."""
 
-    transport: Transport
     seconds_per_request: float = SECONDS_PER_REQUEST
-    connections: int | None = 4
-    requests_per_wave: int = 1000
-
-    def __post_init__(self) -> None:
-        if self.seconds_per_request and not self.connections:
-            raise ValueError("a pace can only be kept over a known number of connections")
 
     @classmethod
     def rehearsal(cls, seconds_per_request: float = 0) -> "Service":
         """A service that needs no network: it gives each request's ``recorded`` answer."""
         if seconds_per_request:
-            return cls(replay, seconds_per_request)
-        return cls(replay, seconds_per_request=0, connections=None, requests_per_wave=10_000_000)
-
-    def waves(self, requests: DataFrame) -> list[DataFrame]:
-        """Cut stored ``requests`` into waves, to be sent and recorded one after another.
-
-        A write only counts once it is complete, so a job that is stopped after hours of requests
-        would otherwise have nothing to show for them.
-        """
-        waves = min(math.ceil(requests.count() / self.requests_per_wave), _MAX_WAVES)
-        if waves <= 1:
-            return [requests]
-        folder = scratch_folder(requests.sparkSession, "waves")
-        numbered = requests.withColumn("wave", F.pmod(F.xxhash64("*"), F.lit(waves)))
-        numbered.hint("rebalance", "wave").write.parquet(folder, partitionBy="wave")
-        outbox = requests.sparkSession.read.schema(numbered.schema).parquet(folder)
-        return [outbox.where(F.col("wave") == wave).drop("wave") for wave in range(waves)]
-
-    def call(self, requests: DataFrame, method: str) -> DataFrame:
-        """Send each row's ``path`` and ``query``; adds ``status``, ``body`` and ``answered_at``.
+            return cls(transport.replay, seconds_per_request)
+        return cls(transport.replay, seconds_per_request=0, connections=None)
 
-        A connection error is an answer with a null status. Every action on the result sends the
-        requests again, and so does a retried task, so store the result with a single write.
-        """
-        requests = requests.withColumn("method", F.lit(method))
-        answered = requests.selectExpr(
-            "*",
-            "CAST(NULL AS int) AS status",
-            "CAST(NULL AS string) AS body",
-            "CAST(NULL AS timestamp) AS answered_at",
-        )
+    def call(self, requests: DataFrame, method: str, journal: Location) -> None:
+        """Send each row's ``path`` and ``query``, noting every try in a new ``journal`` folder."""
         if self.connections:
-            requests = requests.repartition(self.connections)
-        pause = self.seconds_per_request * (self.connections or 0)
-        return requests.mapInArrow(partial(answer_all, self.transport, pause), answered.schema)
+            requests = requests.repartition(self.connections, "path", "query")
+        in_turn = requests.sortWithinPartitions("path", "query").withColumn("method", F.lit(method))
+        task = partial(sender.Sender(**vars(self)).send_all, journal.uri())
+        in_turn.mapInArrow(task, "nothing int").write.format("noop").mode("append").save()
+
+
+def answers_in(journal: Location, request_columns: str) -> DataFrame:
+    """Each try so far: ``request_columns``, ``status``, ``body``, ``sent_at`` and ``settled``."""
+    schema = f"{request_columns}, status int, body string, sent_at timestamp, settled boolean"
+    reader = journal.spark.read.schema(schema).option("recursiveFileLookup", True)
+    # A line that a dying task left unfinished lacks its last field.
+    return reader.json([journal.path] if journal.exists() else []).where("settled IS NOT NULL")
 
 
 def query_string(**fields: Column) -> Column:

@@ -1,4 +1,4 @@
-"""The only Python that runs inside tasks: making one request after another.
+"""Ways of making one request.
 
 A *transport* is any picklable function from a request to its status and body. A request is a row
 as a dict, with at least ``method``, ``path`` and ``query``. This module imports nothing from the
@@ -6,29 +6,22 @@ rest of the package, so that it can travel to executors inside the task.
 """
 
 import os
-import time
 import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from datetime import datetime, timezone
 from http import HTTPStatus
 from http.client import HTTPException
 from typing import Any
 
-import pyarrow as pa
-
 Answer = tuple[int | None, str | None]
 Transport = Callable[[Mapping[str, Any]], Answer]
 
-# Bodies can be long, so a task hands its answers on in small batches.
-_ANSWERS_PER_BATCH = 256
-
 
 @dataclass(frozen=True)
 class HttpTransport:
-    """Reaches the service over HTTP, retrying with backoff when it is down or overloaded.
+    """Reaches the service over HTTP.
 
     The API key is read on the executor, from the environment variable ``key_variable``. It enters
     no DataFrame, plan or task, and is blanked out of any answer that repeats it.
@@ -37,8 +30,6 @@ class HttpTransport:
     base_url: str
     key_variable: str
     timeout_seconds: float = 60
-    retries: int = 2
-    backoff_seconds: float = 1
 
     def __call__(self, request: Mapping[str, Any]) -> Answer:
         key = os.environ.get(self.key_variable)
@@ -48,11 +39,6 @@ class HttpTransport:
         query = "&".join(filter(None, [f"apiKey={escaped_key}", request["query"]]))
         url = f"{self.base_url.rstrip('/')}/{request['path']}?{query}"
         status, body = self._open(url, request["method"])
-        for retry in range(self.retries):
-            if not _worth_retrying(status):
-                break
-            time.sleep(self.backoff_seconds * 2**retry)
-            status, body = self._open(url, request["method"])
         return status, body.replace(escaped_key, "[key]").replace(key, "[key]")
 
     def _open(self, url: str, method: str) -> tuple[int | None, str]:
@@ -74,36 +60,3 @@ def replay(request: Mapping[str, Any]) -> Answer:
     if recorded is None:
         return HTTPStatus.OK.value, HTTPStatus.OK.phrase
     return recorded["status"], recorded["body"]
-
-
-def answer_all(
-    transport: Transport, pause_seconds: float, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Add ``status``, ``body`` and ``answered_at``, starting requests ``pause_seconds`` apart."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-            requests = batch.slice(start, _ANSWERS_PER_BATCH)
-            statuses, bodies, times = zip(
-                *[_answer(transport, request, pause_seconds) for request in requests.to_pylist()]
-            )
-            yield (
-                requests.append_column("status", pa.array(statuses, pa.int32()))
-                .append_column("body", pa.array(bodies, pa.string()))
-                .append_column("answered_at", pa.array(times, pa.timestamp("us", "UTC")))
-            )
-
-
-def _answer(transport: Transport, request: Mapping[str, Any], pause_seconds: float) -> tuple:
-    started = time.monotonic()
-    try:
-        status, body = transport(request)
-    except OSError as error:
-        status, body = None, type(error).__name__
-    answered_at = datetime.now(timezone.utc)
-    if pause_seconds:
-        time.sleep(max(0.0, started + pause_seconds - time.monotonic()))
-    return status, body, answered_at
-
-
-def _worth_retrying(status: int | None) -> bool:
-    return status in (None, HTTPStatus.TOO_MANY_REQUESTS) or status >= 500

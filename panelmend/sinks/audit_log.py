@@ -1,5 +1,6 @@
 """CSV logs of what was sent to the public table."""
 
+import uuid
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -10,6 +11,7 @@ from panelmend.functions.codes import CELL
 from panelmend.functions.times import utc_stamp
 from panelmend.operators.attempts import is_accepted
 from panelmend.operators.skew import HotKeys
+from panelmend.session import materialize
 from panelmend.sinks.table import Table
 
 # The two kinds of log: every attempt, or only those that got through.
@@ -30,6 +32,7 @@ CSV_OPTIONS = {
 CSV_READ_OPTIONS = CSV_OPTIONS | {"nullValue": "\0", "mode": "FAILFAST"}
 
 _COLUMNS = ["log_kind", "attempt_id", "run_id", "run_stamp", *CELL, "value"]
+_INDEXED = ["attempt_id", "run_id", "posted_at"]
 
 
 def belongs_in(log_kind: Column) -> Column:
@@ -41,36 +44,40 @@ def belongs_in(log_kind: Column) -> Column:
 class AuditArchive:
     """Both kinds of log for any number of runs.
 
-    Folders divide the archive by kind, reporting year and the first ``stamp_digits`` characters of
-    the run stamp, and files are sorted by stamp. The default of one folder per month keeps many
-    small runs from becoming as many small files; 15 gives every run a folder of its own.
+    Folders divide the archive by the first ``stamp_digits`` characters of the run stamp, by kind
+    and by reporting year, and files are sorted by stamp. The default of one folder per month keeps
+    many small runs from becoming as many small files; 15 gives every run a folder of its own. A
+    narrow Parquet index says which attempts are logged, so that adding need not read the logs.
     """
 
     location: Location
     stamp_digits: int = 6
 
     def add(self, attempts: DataFrame) -> None:
-        """Log the attempts that are not logged yet. A run keeps the stamp it was first given."""
-        stamps = attempts.groupBy("run_id").agg(utc_stamp(F.min("posted_at")).alias("run_stamp"))
-        fresh = attempts.select("attempt_id", "run_id", *CELL, "value", "status").distinct()
-        table = self._table()
-        if table.exists():
-            logged = self.read().where(F.col("log_kind") == ATTEMPTED)
-            fresh = fresh.join(logged, "attempt_id", "anti")
-            given = logged.selectExpr("run_id", "run_stamp AS given_stamp").distinct()
-            stamps = stamps.join(given, "run_id", "left").selectExpr(
-                "run_id", "coalesce(given_stamp, run_stamp) AS run_stamp"
-            )
-        order = [*table.partition_by, "run_stamp", "attempt_id"]
-        table.append(
-            HotKeys.find(attempts, ["run_id"])
-            .join(fresh, stamps, "inner", spread_by="attempt_id")
-            .withColumn("log_kind", F.explode(F.lit([ATTEMPTED, ACCEPTED])))
-            .where(belongs_in(F.col("log_kind")))
-            .select(*_COLUMNS, F.left("run_stamp", F.lit(self.stamp_digits)).alias("run_period"))
-            .repartitionByRange(*order)
-            .sortWithinPartitions(*order)
-        )
+        """Log the attempts that are not logged yet. The order of adding makes no difference.
+
+        A late attempt can move its run's stamp. Only then are logs read, those of that month.
+        """
+        table, index, batch = self._table(), Table(self.location / "_index"), uuid.uuid4().hex
+        fresh = attempts.select(*_INDEXED, *CELL, "value", "status").distinct()
+        if not table.exists():
+            index.replace(attempts.select(_INDEXED), batch)
+            table.replace(self._arranged(_lines_of(fresh), _stamps(attempts), attempts), batch)
+            return
+        if index.last_batch() != table.last_batch():
+            # An add was stopped between its two writes.
+            index.replace(index.before_last_write(), table.last_batch())
+        logged = index.read()
+        fresh = materialize(fresh.join(logged, "attempt_id", "anti"))
+        given = _stamps(logged).withColumnRenamed("run_stamp", "given")
+        stamps = _stamps(fresh).join(given, "run_id", "full")
+        stamps = materialize(stamps.withColumn("run_stamp", F.least("run_stamp", "given")))
+        moved = stamps.where("run_stamp != given").select(self._period("given")).distinct()
+        periods = [period for (period,) in moved.collect()]
+        outdated = self._lines().where(F.col("run_period").isin(periods))
+        lines = _lines_of(fresh).unionByName(outdated.drop("run_stamp", "run_period"))
+        index.append(fresh.select(_INDEXED), batch)
+        table.replace_parts(self._arranged(lines, stamps, lines), periods, batch)
 
     def read(self) -> DataFrame:
         """Every line of both logs."""
@@ -86,9 +93,31 @@ class AuditArchive:
             .select(_COLUMNS)
         )
 
+    def _arranged(self, lines: DataFrame, stamps: DataFrame, sized_by: DataFrame) -> DataFrame:
+        order = [*self._table().partition_by, "run_stamp", "attempt_id"]
+        return (
+            HotKeys.find(sized_by, ["run_id"])
+            .join(lines, stamps, "inner", spread_by="attempt_id")
+            .select(*_COLUMNS, self._period("run_stamp").alias("run_period"))
+            .repartitionByRange(*order)
+            .sortWithinPartitions(*order)
+        )
+
+    def _period(self, stamp: str) -> Column:
+        return F.left(stamp, F.lit(self.stamp_digits))
+
     def _lines(self) -> DataFrame:
         return replace(self._table(), options=CSV_READ_OPTIONS).read()
 
     def _table(self) -> Table:
-        folders = ["log_kind", "kpi_year", "run_period"]
+        folders = ["run_period", "log_kind", "kpi_year"]
         return Table(self.location, folders, file_format="csv", options=CSV_OPTIONS)
+
+
+def _stamps(attempts: DataFrame) -> DataFrame:
+    return attempts.groupBy("run_id").agg(utc_stamp(F.min("posted_at")).alias("run_stamp"))
+
+
+def _lines_of(attempts: DataFrame) -> DataFrame:
+    kinds = attempts.withColumn("log_kind", F.explode(F.lit([ATTEMPTED, ACCEPTED])))
+    return kinds.where(belongs_in(F.col("log_kind"))).drop("posted_at", "status")

@@ -4,18 +4,22 @@ A target is a folder, and optionally the web service that it mirrors::
 
     environment                    staging or production; a folder serves only one of them
     published/                     a copy of the public table, with every accepted cell upserted
-    post_attempts.parquet/         the answer to every cell sent, for the jobs that read that table
+    snapshots/N.json               the editions of the public table that the copy was based on
+    absorbed/N/                    which of other publishers' posts have been laid over each
+    post_attempts.parquet/         the answer to every try, for the jobs that read that table
     logs/imputed_values_RUN.csv/   the audit log of a run; RUN is its year and UTC start time
     runs/RUN/changes/              what the run set out to send, stored before it sent anything
+    runs/RUN/estimate.json         how many cells those are, and how long sending them takes
+    runs/RUN/journal/              each answer, written by the sending task as soon as it had it
     runs/RUN/failures.csv/         the cells that were refused, with status and message
     runs/RUN/summary.json          counts; written last, so it also marks the run as settled
 
-Cells carry absolute values, so sending one twice after a lost executor does no harm.
+Cells carry absolute values, so it does no harm that one in flight at a stop is sent again.
 """
 
 import json
 import logging
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from datetime import datetime, timezone
 from http import HTTPStatus
 
@@ -24,12 +28,13 @@ from pyspark.sql import functions as F
 
 from panelmend.folders import Location
 from panelmend.functions.codes import CELL
-from panelmend.operators.attempts import is_accepted
-from panelmend.service.calls import Service, query_string
-from panelmend.session import side_by_side
+from panelmend.operators.attempts import is_accepted, latest
+from panelmend.operators.published import as_published_rows
+from panelmend.service.calls import SECONDS_PER_REQUEST, Service, answers_in, query_string
+from panelmend.session import materialize, side_by_side
 from panelmend.sinks.audit_log import ACCEPTED, ATTEMPTED, CSV_OPTIONS, belongs_in
 from panelmend.sinks.table import Table, output_folder
-from panelmend.sources.tables import ATTEMPTS, COLUMNS, schema_of
+from panelmend.sources.tables import ATTEMPTS, COLUMNS, Edition, Inputs, schema_of
 
 STAGING = "staging"
 PRODUCTION = "production"
@@ -40,6 +45,9 @@ UNNAMED_ANALYST = "data+release@example.invalid"
 # The endpoint that takes one published cell per request.
 _PUBLISH_PATH = "ImputedKPI"
 
+# What is sent of a cell.
+_POSTED = [*CELL, "value", "source", "analyst"]
+
 log = logging.getLogger(__name__)
 
 
@@ -47,9 +55,7 @@ log = logging.getLogger(__name__)
 class Target:
     """Where a release goes. The default is a throw-away staging folder in the scratch space.
 
-    Without a ``service`` the folder itself is the receiver and accepts every cell. With one, cells
-    go out in waves whose outcomes are stored one by one, so a stopped run loses the record of one
-    wave at most.
+    Without a ``service`` the folder itself is the receiver and accepts every cell.
     """
 
     folder: str | None = None
@@ -100,7 +106,7 @@ class Publisher:
         elif marker.read_text() != target.environment:
             raise ValueError(f"{publisher.folder.path} belongs to {marker.read_text()}")
         for run in publisher.runs():
-            if not run.is_settled() and run.has_outcomes():
+            if not run.is_settled() and run.has_started():
                 log.warning("settling the interrupted run %s", run.name)
                 run.settle()
         return publisher
@@ -110,26 +116,60 @@ class Publisher:
         """The target's copy of the public table."""
         return Table(self.folder / "published", ["kpi_year"], key=CELL)
 
-    def published(self, initial: DataFrame) -> DataFrame:
-        """What is public at this target. On first use that is a copy of ``initial``."""
-        return self.copy.read() if self.copy.exists() else self.copy.replace(initial)
+    def published(self, snapshot: DataFrame, edition: Edition | None = None) -> DataFrame:
+        """What is public now, given a ``snapshot`` of the public table.
+
+        On first use, and whenever a newer edition comes, the copy is based on the snapshot anew.
+        The posts that this target had accepted after the snapshot landed are laid over it.
+        """
+        edition, bases = edition or Edition.of(snapshot), self._bases()
+        if bases:
+            base = Edition(**json.loads(bases[-1].read_text()))
+            if edition.checksum == base.checksum or edition.landed_micros < base.landed_micros:
+                return self.copy.read()
+        own = Inputs(self.folder.spark, self.folder.path)
+        if own.location(ATTEMPTS).exists():
+            later = own.read(ATTEMPTS).where(F.unix_micros("posted_at") > edition.landed_micros)
+            posted = as_published_rows(later)
+            snapshot = posted.unionByName(snapshot.join(posted, CELL, "anti"))
+        rows = self.copy.replace(snapshot)
+        self._base(len(bases)).write_text(json.dumps(asdict(edition)))
+        return rows
+
+    def absorb(self, attempts: DataFrame) -> DataFrame:
+        """What is public once others' accepted ``attempts`` are laid over the copy, each once."""
+        absorbed = Table(self.folder / "absorbed" / str(len(self._bases()) - 1))
+        fresh = attempts.where(is_accepted()).drop("analyst", "message")
+        if absorbed.exists():
+            fresh = materialize(fresh.join(absorbed.read(), "attempt_id", "anti"))
+        if not fresh.isEmpty():
+            self.copy.upsert(as_published_rows(fresh))
+            absorbed.append(fresh.select("attempt_id"))
+        return self.copy.read()
 
     def runs(self) -> list["Run"]:
         """All runs so far, by year and then by time."""
         return [Run(self, name) for name in (self.folder / "runs").names()]
 
-    def start_run(self, year: int) -> "Run":
-        """A new run, named by ``year`` and the current time."""
+    def start_run(self, year: int | str) -> "Run":
+        """A new run, named by ``year``, or a word if it spans years, and by the current time."""
         return Run(self, f"{year}_{datetime.now(timezone.utc):%Y%m%d_%H%M%S_%f}")
 
-    def held_run(self, year: int, name: str) -> "Run":
+    def held_run(self, year: int | str, name: str) -> "Run":
         """The run ``name``, if it is the newest of ``year`` and has not sent anything yet."""
         run = Run(self, name)
         of_year = [other for other in self.runs() if other.name.startswith(f"{year}_")]
-        if of_year[-1:] != [run] or run.has_outcomes():
+        if of_year[-1:] != [run] or run.has_started():
             raise ValueError(f"{name} is not a run of {year} that is waiting for approval")
         return run
 
+    def _base(self, number: int) -> Location:
+        return self.folder / "snapshots" / f"{number}.json"
+
+    def _bases(self) -> list[Location]:
+        count = sum(name.endswith(".json") for name in (self.folder / "snapshots").names())
+        return [self._base(number) for number in range(count)]
+
 
 @dataclass(frozen=True)
 class Run:
@@ -147,9 +187,9 @@ class Run:
         """Whether the run has ended in good order."""
         return (self.folder / "summary.json").exists()
 
-    def has_outcomes(self) -> bool:
-        """Whether the outcomes of any wave are stored."""
-        return any(name.startswith("wave=") for name in self._outcome_folder().names())
+    def has_started(self) -> bool:
+        """Whether the run has begun to send."""
+        return (self.folder / "sending.json").exists()
 
     def keep(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` with this run and return them as stored."""
@@ -159,36 +199,74 @@ class Run:
 
     def kept(self, name: str) -> DataFrame:
         """The rows that this run stored as ``name``."""
+        if not (self.folder / name).is_written():
+            raise FileNotFoundError(f"run {self.name} was stopped before it had stored its {name}")
         return self.folder.spark.read.parquet((self.folder / name).path)
 
+    def announce(self, cells: DataFrame) -> None:
+        """Log and store how many ``cells`` there are and how long sending them will take."""
+        service, count = self.publisher.target.service, cells.count()
+        pace = service.seconds_per_request if service else SECONDS_PER_REQUEST
+        estimate = {"cells": count, "minutes": count * pace / 60}
+        log.info("sending %(cells)d cells will take about %(minutes).1f minutes", estimate)
+        (self.folder / "estimate.json").write_text(json.dumps(estimate))
+
+    def release(self, changes: DataFrame, hold: bool = False) -> DataFrame:
+        """Store and announce ``changes``, send them unless on ``hold``, and return them."""
+        changes = self.keep("changes", changes)
+        self.announce(changes)
+        if hold:
+            log.info("run %s is waiting for approval", self.name)
+        else:
+            self.send(changes)
+        return changes
+
+    def approve(self) -> DataFrame:
+        """Send the changes that this run holds, and return them."""
+        changes = self.kept("changes")
+        self.send(changes)
+        return changes
+
     def send(self, cells: DataFrame) -> None:
         """Send stored ``cells``, record what became of each, and settle the run."""
-        service = self.publisher.target.service
-        for number, wave in enumerate(service.waves(cells) if service else [cells]):
-            folder = self._outcome_folder() / f"wave={number}"
-            folder.write_rows(self._attempt(wave).write.format("parquet"))
+        service, analyst = self.publisher.target.service, self.publisher.analyst
+        (self.folder / "sending.json").write_text(json.dumps({"analyst": analyst}))
+        posts = cells.withColumn("analyst", F.lit(analyst))
+        if service:
+            address = {"path": F.lit(_PUBLISH_PATH), "query": publish_query(analyst)}
+            service.call(posts.withColumns(address), "POST", self.folder / "journal")
+        else:
+            self._record(posts.selectExpr("*", "200 AS status", "'OK' AS body", "now() AS sent_at"))
         self.settle()
 
+    def attempts(self) -> DataFrame:
+        """Every try of this run."""
+        folder = self._attempt_folder()
+        return folder.spark.read.schema(schema_of(ATTEMPTS)).parquet(folder.path)
+
     def outcomes(self) -> DataFrame:
-        """This run's attempts: every cell that it sent, with ``status`` and ``message``."""
-        folder = self._outcome_folder()
-        return folder.spark.read.schema(schema_of(ATTEMPTS)).parquet(folder.path).drop("wave")
+        """Every cell that this run sent, with the ``status`` and ``message`` of its last try."""
+        if not (self.folder / "journal").exists():
+            return self.attempts()
+        return latest(self.attempts(), "value", "source", "analyst", "status", "message")
 
     def settle(self) -> None:
-        """Carry the stored outcomes into the copy, the log and the failure list.
+        """Carry the answers into the attempts, the copy, the log and the failure list.
 
         Each step is skipped if it is already done, so this can be repeated after any stop.
         """
-        target, outcomes = self.publisher.target, self.outcomes()
+        if not self._attempt_folder().is_written():
+            self._record(answers_in(self.folder / "journal", schema_of(ATTEMPTS, _POSTED)))
+        target, copy, outcomes = self.publisher.target, self.publisher.copy, self.outcomes()
         log_folder = self.publisher.folder / "logs" / f"imputed_values_{self.name}.csv"
         logged = outcomes.where(belongs_in(F.lit(target.log_kind)))
         failed = outcomes.where(~is_accepted())
         by_status, *_ = side_by_side(
             outcomes.sparkSession,
             lambda: dict(outcomes.groupBy("status").count().collect()),
-            lambda: self._upsert(outcomes.where(is_accepted())),
-            lambda: _write_csv_once(log_folder, logged, "source", "analyst"),
-            lambda: _write_csv_once(self.folder / "failures.csv", failed, "status", "message"),
+            lambda: copy.exists() and copy.upsert(as_published_rows(self.attempts()), self.name),
+            lambda: _write_csv(log_folder, logged, "source", "analyst"),
+            lambda: _write_csv(self.folder / "failures.csv", failed, "status", "message"),
         )
         accepted = by_status.pop(HTTPStatus.OK, 0)
         summary = {"accepted": accepted, "failed": sum(by_status.values()), "failures": by_status}
@@ -196,35 +274,22 @@ class Run:
         level = logging.WARNING if by_status else logging.INFO
         log.log(level, "%s run %s: %s", target.environment, self.name, summary)
 
-    def _outcome_folder(self) -> Location:
+    def _attempt_folder(self) -> Location:
         return self.publisher.folder / f"{ATTEMPTS}.parquet" / f"run={self.name}"
 
-    def _attempt(self, cells: DataFrame) -> DataFrame:
-        service, analyst = self.publisher.target.service, self.publisher.analyst
-        if service:
-            address = {"path": F.lit(_PUBLISH_PATH), "query": publish_query(analyst)}
-            answers = service.call(cells.withColumns(address), "POST")
-        else:
-            answers = cells.selectExpr("*", "200 AS status", "'OK' AS body", "now() AS answered_at")
+    def _record(self, answers: DataFrame) -> None:
         run = F.lit(self.name)
-        return answers.withColumns(
+        attempts = answers.withColumns(
             {
-                "attempt_id": F.xxhash64(run, *CELL),
+                "attempt_id": F.xxhash64(run, *CELL, "sent_at"),
                 "run_id": F.shiftrightunsigned(F.xxhash64(run), 1),
-                "posted_at": F.col("answered_at"),
-                "analyst": F.lit(analyst),
+                "posted_at": F.col("sent_at"),
                 "message": F.col("body"),
             }
         ).selectExpr(*COLUMNS[ATTEMPTS])
-
-    def _upsert(self, accepted: DataFrame) -> None:
-        copy = self.publisher.copy
-        if copy.exists():
-            seq = F.monotonically_increasing_id() + ((copy.highest("seq") or 0) + 1)
-            copy.upsert(accepted.select(seq.alias("seq"), *CELL, "value", "source"), self.name)
+        self._attempt_folder().write_rows(attempts.write.format("parquet"))
 
 
-def _write_csv_once(folder: Location, cells: DataFrame, *details: str) -> None:
-    if not folder.exists():
-        lines = cells.select(*CELL, "value", *details)
-        folder.write_rows(lines.write.format("csv").options(**CSV_OPTIONS))
+def _write_csv(folder: Location, cells: DataFrame, *details: str) -> None:
+    lines = cells.select(*CELL, "value", *details)
+    folder.write_rows(lines.write.format("csv").options(**CSV_OPTIONS))

@@ -61,9 +61,13 @@ class Table:
         """Whether any write has completed."""
         return self._commit().schema is not None
 
+    def last_batch(self) -> Batch:
+        """The batch that was written last."""
+        return self._commit().batch
+
     def has_taken(self, batch: Batch) -> bool:
         """Whether ``batch`` is the one that was written last."""
-        return batch is not None and self._commit().batch == batch
+        return batch is not None and self.last_batch() == batch
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows: all, or those that agree with a row of ``matching`` in its columns."""
@@ -92,12 +96,16 @@ class Table:
         if list(self.partition_by[:1]) != ["kpi_year"]:
             raise ValueError(f"{self.location.path} is not divided by year")
         years = list(years)
-        replaced = tuple(f"/kpi_year={year}" for year in years)
         in_years = F.col("kpi_year").isin(years)
-        kept = [folder for folder in self._commit().folders if not folder.endswith(replaced)]
-        self._write(rows.where(in_years), kept)
+        self.replace_parts(rows.where(in_years), years)
         return self.read().where(in_years)
 
+    def replace_parts(self, rows: DataFrame, parts: Iterable, batch: Batch = None) -> None:
+        """In one step, drop the ``parts`` of the first dividing column and add ``rows``."""
+        dropped = tuple(f"/{self.partition_by[0]}={part}" for part in parts)
+        kept = [folder for folder in self._commit().folders if not folder.endswith(dropped)]
+        self._write(rows, kept, batch)
+
     def append(self, rows: DataFrame, batch: Batch = None) -> None:
         """Add ``rows``, unless ``batch`` is a replay."""
         if not self.has_taken(batch):
@@ -110,11 +118,6 @@ class Table:
             raise ValueError(f"{self.location.path} has no key to upsert by")
         self.append(rows, batch)
 
-    def highest(self, column: str) -> int | None:
-        """The greatest stored value of ``column``, counting rows that an upsert has replaced."""
-        commit = replace(self._commit(), key=())
-        return self._read(commit, commit.folders).agg(F.max(column)).first()[0]
-
     def unused_folders(self) -> list[str]:
         """Superseded or abandoned versions, which a retention job may clear."""
         commit = self._commit()

@@ -10,7 +10,7 @@ from panelmend.functions.codes import PUBLISHED_SUFFIX
 from panelmend.functions.frames import constant, one_row
 from panelmend.operators.indicators import Indicators
 from panelmend.policy import DEFAULT_POLICY, Policy
-from panelmend.service.calls import Service, query_string
+from panelmend.service.calls import Service, answers_in, query_string
 from panelmend.session import materialize
 from panelmend.sources import replies
 from panelmend.sources.replies import (
@@ -20,13 +20,11 @@ from panelmend.sources.replies import (
     REQUEST,
     VALUES_ENDPOINT,
 )
-from panelmend.sources.tables import COLUMNS, REPLIES, Inputs
+from panelmend.sources.tables import COLUMNS, REPLIES, Inputs, schema_of
 
 # The registry's address differs from the endpoint name that its replies are landed under.
 _ENTITIES_PATH = "entities/ns/"
 
-_WAVE_PREFIX = "wave="
-
 
 def single_page(spark: SparkSession) -> DataFrame:
     """The pages of a service that answers for all entities at once."""
@@ -89,24 +87,20 @@ def unanswered(requests: DataFrame, landed: DataFrame) -> DataFrame:
 def fetch(requests: DataFrame, service: Service, folder: str) -> DataFrame:
     """Make the requests that ``folder`` has no good reply to yet, and return all its replies.
 
-    Answers are landed wave by wave, errors included, so calling this again resumes a pull. One
-    folder holds one pull: a later refresh goes to a new folder.
+    Every answer is landed, errors included, also those of a call that was stopped. So calling this
+    again resumes a pull. One folder holds one pull: a later refresh goes to a new folder.
     """
     landing = Inputs(requests.sparkSession, folder)
-    table = landing.location(REPLIES)
-    landed_waves = _count_waves(table)
-    if landed_waves:
+    table, journals = landing.location(REPLIES), Location(landing.spark, folder) / "journals"
+    if table.exists() and not table.is_folder():
+        raise FileExistsError(f"{table.path} is a single file; pull into a new folder")
+    calls = len(journals.names())
+    if calls:
+        _land(landing, journals, calls - 1)
         requests = unanswered(requests, landing.read(REPLIES)).select(requests.columns)
-    waves = service.waves(materialize(_addressed(requests)))
-    for number, wave in enumerate(waves, start=landed_waves):
-        last_id = landing.read(REPLIES).agg(F.max("reply_id")).first()[0] if number else None
-        reply_id = F.monotonically_increasing_id() + ((last_id or 0) + 1)
-        answers = service.call(wave, "GET").withColumns(
-            {"reply_id": reply_id, "fetched_at": F.col("answered_at")}
-        )
-        (table / f"{_WAVE_PREFIX}{number}").write_rows(
-            answers.select(*COLUMNS[REPLIES]).write.format("parquet")
-        )
+    (journals / str(calls) / "_started").write_text("")
+    service.call(materialize(_addressed(requests)), "GET", journals / str(calls))
+    _land(landing, journals, calls)
     return landing.read(REPLIES)
 
 
@@ -122,10 +116,16 @@ def fetch_release_inputs(
     return fetch(release_requests(pages, indicators, year, policy), service, folder)
 
 
-def _count_waves(table: Location) -> int:
-    if table.exists() and not table.is_folder():
-        raise FileExistsError(f"{table.path} is a single file; pull into a new folder")
-    return sum(name.startswith(_WAVE_PREFIX) for name in table.names())
+def _land(landing: Inputs, journals: Location, call: int) -> None:
+    """Turn the journal of one call into replies, numbered after those of earlier calls."""
+    folder = landing.location(REPLIES) / f"call={call}"
+    if not folder.is_written():
+        last_id = landing.read(REPLIES).agg(F.max("reply_id")).first()[0] if call else None
+        reply_id = F.monotonically_increasing_id() + ((last_id or 0) + 1)
+        answers = answers_in(journals / str(call), schema_of(REPLIES, REQUEST)).withColumns(
+            {"reply_id": reply_id, "fetched_at": F.col("sent_at")}
+        )
+        folder.write_rows(answers.select(*COLUMNS[REPLIES]).write.format("parquet"))
 
 
 def _addressed(requests: DataFrame) -> DataFrame:

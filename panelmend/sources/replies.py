@@ -10,11 +10,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL
-from panelmend.functions.figures import total, whole
+from panelmend.functions.figures import total
 from panelmend.functions.frames import with_computed
 from panelmend.functions.parsing import moment_of, number_of
 from panelmend.operators.attempts import is_accepted
-from panelmend.operators.skew import HotKeys
+from panelmend.operators.skew import HotKeys, broadcast_if_small
+from panelmend.session import materialize
 
 # The service's endpoints, as a landed reply names them.
 CATALOG_ENDPOINT = "indicator"
@@ -66,6 +67,20 @@ def parse(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFram
     return opened.select(*replies.columns, elements.alias("elements"))
 
 
+def once(replies: DataFrame) -> DataFrame:
+    """One copy of each reply. Only the bodies of those that were delivered twice are shuffled."""
+    repeated = replies.groupBy("reply_id").count().where("count > 1").drop("count")
+    repeated = broadcast_if_small(materialize(repeated), max_rows=1_000_000)
+    copies = replies.join(repeated, "reply_id", "semi").dropDuplicates(["reply_id"])
+    return replies.join(repeated, "reply_id", "anti").unionByName(copies)
+
+
+def parse_once(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFrame:
+    """``parse`` of one copy of each reply, stored for several uses; only bad ones keep a body."""
+    parsed = parse(once(replies), fields)
+    return materialize(parsed.withColumn("body", F.expr("IF(elements IS NULL, body, NULL)")))
+
+
 def screen(replies: DataFrame) -> DataFrame:
     """``parse`` without any fields: enough to tell good replies from bad and to count elements."""
     return parse(replies, fields=())
@@ -103,28 +118,23 @@ def value_replies(replies: DataFrame) -> DataFrame:
     return replies.where(F.col("endpoint").isin(VALUES_ENDPOINT, PUBLISHED_ENDPOINT))
 
 
-def observations(parsed: DataFrame) -> DataFrame:
-    """One row per element of the parsed value replies, stamped with what was asked for."""
+def observations(parsed: DataFrame, *more: str) -> DataFrame:
+    """One row per element of the parsed value replies, with what was asked for and ``more``."""
     return (
         value_replies(parsed)
         .selectExpr("*", "posexplode(elements) AS (position, entry)")
-        .selectExpr("reply_id", "position", "endpoint", "kpi_code", "kpi_year", "entry.*")
+        .selectExpr("reply_id", "position", "endpoint", "kpi_code", "kpi_year", *more, "entry.*")
         .withColumns({"number": number_of("value"), "moment": moment_of("value")})
     )
 
 
 def saved_values(replies: DataFrame) -> DataFrame:
     """The pulled values in the shape of saves, with reply and position as their ``seq``."""
-    return _in_arrival_order(replies, VALUES_ENDPOINT).select("seq", *CELL, "value")
-
-
-def published_values(replies: DataFrame) -> DataFrame:
-    """The pulled public figures in the shape of the published table."""
-    return _in_arrival_order(replies, PUBLISHED_ENDPOINT).select(
-        "seq",
-        *CELL,
-        whole(F.col("number")).alias("value"),
-        F.lit(None).cast("string").alias("source"),
+    # Copies of a reply share their seq and so cannot change which value is first; they may stay.
+    return (
+        observations(parse(replies.where(F.col("endpoint") == VALUES_ENDPOINT)))
+        .dropna(subset=CELL)
+        .select(F.struct("reply_id", "position").alias("seq"), *CELL, "value")
     )
 
 
@@ -138,11 +148,6 @@ def rejects(parsed: DataFrame) -> DataFrame:
     return parsed.where("elements IS NULL").drop("elements").withColumn("reason", reason)
 
 
-def bad_replies(replies: DataFrame) -> DataFrame:
-    """The ``rejects`` among replies that may have been delivered more than once."""
-    return rejects(screen(replies)).distinct()
-
-
 def receipts(parsed: DataFrame) -> DataFrame:
     """The parsed replies without their bodies; ``elements`` is a count, null for a bad reply."""
     count = F.array_size("elements").alias("elements")
@@ -159,14 +164,13 @@ def tally(reply_receipts: DataFrame) -> DataFrame:
     )
 
 
-def with_recovery(rejected: DataFrame, replies: DataFrame) -> DataFrame:
+def with_recovery(rejected: DataFrame, parsed: DataFrame) -> DataFrame:
     """Add ``recovered``: whether a later reply to the same request was good."""
     # Null fields are part of a request, and inside a struct they match each other in a join.
     request = F.struct(*REQUEST).alias("request")
     failed = rejected.select("*", request)
     last_good = (
-        screen(replies)
-        .where("elements IS NOT NULL")
+        parsed.where("elements IS NOT NULL")
         .groupBy(*REQUEST)
         .agg(F.max("reply_id").alias("last_good"))
         .select(request, "last_good")
@@ -180,12 +184,3 @@ def with_recovery(rejected: DataFrame, replies: DataFrame) -> DataFrame:
 
 def _good(replies: DataFrame, endpoint: str, fields: Sequence[str]) -> DataFrame:
     return parse(replies.where(F.col("endpoint") == endpoint), fields).where("elements IS NOT NULL")
-
-
-def _in_arrival_order(replies: DataFrame, endpoint: str) -> DataFrame:
-    # Copies of a reply share their seq and so cannot change which value is first; they may stay.
-    return (
-        observations(parse(replies.where(F.col("endpoint") == endpoint)))
-        .dropna(subset=CELL)
-        .withColumn("seq", F.struct("reply_id", "position"))
-    )

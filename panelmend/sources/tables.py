@@ -1,5 +1,6 @@
 """The input tables, each stored as ``NAME.parquet`` (one file or a folder) in a data folder."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -80,9 +81,26 @@ class SchemaError(ValueError):
     """An input table lacks a column or stores it as the wrong type."""
 
 
-def schema_of(table: str) -> str:
-    """The declared schema of an input table, as DDL."""
-    return ", ".join(f"{column} {data_type}" for column, data_type in COLUMNS[table].items())
+def schema_of(table: str, columns: Sequence[str] = ()) -> str:
+    """The declared schema of an input table, or of some of its ``columns``, as DDL."""
+    return ", ".join(f"{column} {COLUMNS[table][column]}" for column in columns or COLUMNS[table])
+
+
+@dataclass(frozen=True)
+class Edition:
+    """Tells one delivery of a table from another: a checksum, and when its newest file landed."""
+
+    checksum: str
+    landed_micros: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Edition":
+        """The edition of ``rows``, which must come straight from files."""
+        checksum, landed = rows.selectExpr(
+            "sum(CAST(xxhash64(*) AS decimal(28)))",
+            "unix_micros(max(_metadata.file_modification_time))",
+        ).first()
+        return cls(f"{int(checksum or 0) % 2**64:016x}", landed or 0)
 
 
 @dataclass(frozen=True)

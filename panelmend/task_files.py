@@ -28,6 +28,18 @@ def open_file(path: str, mapped: bool = False) -> pa.NativeFile:
     return file_system.open_input_file(name)
 
 
+def list_files(folder: str) -> list[str]:
+    """The sorted paths of the files in a folder, none if it does not exist."""
+    file_system, name = _resolve(folder)
+    entries = file_system.get_file_info(fs.FileSelector(name, allow_not_found=True))
+    return sorted(f"{folder}/{entry.base_name}" for entry in entries)
+
+
+def keeps_unclosed_files(path: str) -> bool:
+    """Whether what was flushed to a file outlives its writer. In an object store it does not."""
+    return _resolve(path)[0].type_name in ("local", "hdfs")
+
+
 def _resolve(path: str, mapped: bool = False) -> tuple[fs.FileSystem, str]:
     if mounted := _MOUNTED.fullmatch(path):
         return fs.LocalFileSystem(use_mmap=mapped), mounted[1]

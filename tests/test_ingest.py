@@ -6,6 +6,7 @@ import pytest
 
 from panelmend.operators import indicators
 from panelmend.plans import audits, ingest, panels
+from panelmend.policy import Policy
 from panelmend.sinks.table import output_table
 from panelmend.sources.tables import CATALOG, LOG_FILES
 from tests.helpers import REACH, rows_of
@@ -67,9 +68,21 @@ def test_a_new_indicator_gets_a_column_after_the_standard_ones(spark, tables):
     assert rows_of(panel, "row_key") == [(f"A{year}.0",) for year in range(2020, 2024)]
 
 
-def test_an_oversized_catalogue_is_refused(spark, tables, monkeypatch):
+def test_a_policy_of_its_own_gets_only_its_own_columns(spark, tables):
+    policy = Policy(reach_codes=("Meals",), governance_codes=("Staff",), finance_codes=("Income",))
+    panel = panels.build_panel(spark, tables.write(), policy=policy)
+    assert panel.columns[-4:] == ["iso_3", "income", "meals", "staff"]
+
+
+def test_only_codes_with_a_family_can_be_too_many(spark, tables, monkeypatch):
     monkeypatch.setattr(indicators, "MAX_INDICATORS", 2)
     tables.add(CATALOG, *[(code, None, None, None) for code in "ABC"])
+    tables.register("A")
+    tables.save("A", "C", [1])
+    tables.save("A", "Z", [1])
+    rejected = audits.validate_observations(spark, tables.write())
+    assert rows_of(rejected, "kpi_code", "reason") == [("Z", "unknown_code")]
+    tables.add(CATALOG, *[(code, "Metadata", None, None) for code in "DEF"])
     with pytest.raises(ValueError, match="more than 2 indicators"):
         panels.build_panel(spark, tables.write())
 

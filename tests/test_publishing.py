@@ -62,7 +62,7 @@ class Receiver:
         self.path = path
         path.touch()
 
-    def service(self, refused=(), unreachable=(), stop_after=None, per_wave=1000):
+    def service(self, refused=(), unreachable=(), stop_after=None):
         path = str(self.path)
 
         def transport(request):
@@ -74,7 +74,7 @@ class Receiver:
                 raise ConnectionResetError
             return (409, "locked") if request["doncode"] in refused else (200, "OK")
 
-        return Service(transport, seconds_per_request=0, connections=1, requests_per_wave=per_wave)
+        return Service(transport, seconds_per_request=0, connections=1)
 
     def requests(self):
         lines = self.path.read_text().splitlines()
@@ -134,7 +134,7 @@ def test_failures_are_recorded_and_sent_again_by_the_next_run(spark, data, folde
 
 
 def test_a_target_is_a_data_folder_for_the_jobs_on_attempts(spark, data, folder, receiver):
-    target = Target(str(folder), service=receiver.service(refused={"revised"}, per_wave=4))
+    target = Target(str(folder), service=receiver.service(refused={"revised"}))
     for _ in range(2):
         releases.incremental_release(spark, data, target=target)
     runs = history.run_summary(spark, str(folder))
@@ -167,25 +167,29 @@ def test_a_log_of_all_attempts_lists_failures_too(spark, data, folder, receiver)
 
 
 def test_a_restart_skips_the_cells_recorded_as_accepted(spark, data, folder, receiver):
-    stopping = receiver.service(stop_after=len(CHANGED) - 1, per_wave=1)
+    stopping = receiver.service(stop_after=len(CHANGED) - 1)
     with pytest.raises(Exception, match="the job is stopped"):
         releases.incremental_release(spark, data, target=Target(str(folder), service=stopping))
     restart = releases.incremental_release(
         spark, data, target=Target(str(folder), service=receiver.service())
     )
-    assert 0 < restart.count() < len(CHANGED) - 1
+    assert restart.count() == 1
+    assert sorted(request["don_code"] for request in receiver.requests()) == CHANGED
     assert entities(csv_rows(folder, "logs/*")) == CHANGED
     assert RELEASED < set(public(spark, folder))
 
 
-def test_a_task_that_is_lost_while_sending_is_recorded_once(spark, data, folder):
+def test_a_task_that_is_lost_while_sending_goes_on_where_it_was(spark, data, folder, receiver):
+    deliver = receiver.service().transport
+
     def transport(request):
         if request["doncode"] == "revised" and TaskContext.get().attemptNumber() == 0:
             os._exit(1)
-        return 200, "OK"
+        return deliver(request)
 
     target = Target(str(folder), service=Service(transport, seconds_per_request=0, connections=1))
     releases.incremental_release(spark, data, target=target)
+    assert sorted(request["don_code"] for request in receiver.requests()) == CHANGED
     assert entities(csv_rows(folder, "logs/*")) == CHANGED
     assert RELEASED < set(public(spark, folder))
 

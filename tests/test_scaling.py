@@ -1,6 +1,7 @@
 """Hot keys are spread without changing results, and the core plan keeps its shape."""
 
 import random
+import re
 import statistics
 from types import SimpleNamespace
 
@@ -9,9 +10,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from panelmend.operators.medians import summarize_with_median
-from panelmend.operators.skew import HotKeys
+from panelmend.operators.skew import HOT_ROWS_SETTING, HotKeys
 from panelmend.plans import previews, releases
+from panelmend.reports.quality import check_saves
 from panelmend.session import scratch_folder
+from panelmend.sources import replies
+from panelmend.sources.tables import CATALOG, REGISTRY, REPLIES, VALUES, Inputs
 from tests.helpers import rows_of, settings
 
 ROWS = 90_000
@@ -96,6 +100,28 @@ def test_a_release_is_prepared_with_two_shuffles_and_no_join(spark, sample_dir,
     assert "partial_min_by" in plan
 
 
+def test_one_measure_loads_the_history_of_three_codes(spark, sample_dir, capsys):
+    plan = plan_of(previews.material_changes(spark, sample_dir), capsys)
+    wanted = "In(kpi_code, [KPI_ClimateHeat_CPD,KPI_NSGS_WasSubmitted,KPI_WasSubmitted])"
+    [pushed] = [line for line in plan.splitlines() if f"Or({wanted},And(" in line]
+    assert "EqualTo(kpi_year,2023)))" in pushed
+
+
+def test_saves_are_checked_with_one_shuffle_of_them(spark, sample_dir, capsys):
+    inputs = Inputs(spark, sample_dir)
+    with settings(spark, NO_SHORTCUTS | {HOT_ROWS_SETTING: "100"}):
+        checked = check_saves(*map(inputs.read, (VALUES, REGISTRY, CATALOG)), inputs.indicators())
+        # The other one is the registry's.
+        assert plan_of(checked, capsys).count("- Exchange") == 2
+
+
+def test_each_body_is_parsed_once_and_is_no_shuffle_key(spark, sample_dir, capsys):
+    landed = Inputs(spark, sample_dir).read(REPLIES)
+    plan = plan_of(replies.parse(replies.once(landed)), capsys)
+    assert plan.count("from_json") == 1 and not re.search(r"hashpartitioning\(.*body", plan)
+    assert "from_json" not in plan_of(replies.observations(replies.parse_once(landed)), capsys)
+
+
 @pytest.mark.parametrize("job", [previews.top_imputed_contributors, previews.review_sample])
 def test_rankings_are_cut_before_their_shuffle(spark, sample_dir, capsys, job):
     assert plan_of(job(spark, sample_dir), capsys).count("- WindowGroupLimit") == 2

@@ -9,8 +9,9 @@ from urllib.parse import parse_qsl
 import pytest
 from pyspark.sql import functions as F
 
+from panelmend.folders import Location
 from panelmend.plans import ingest, releases
-from panelmend.service.calls import Service
+from panelmend.service.calls import Service, answers_in
 from panelmend.service.transport import HttpTransport
 from panelmend.sources.tables import REPLIES, Inputs
 from tests.helpers import REACH, rows_of
@@ -38,7 +39,7 @@ def http(monkeypatch):
 
         monkeypatch.setenv("TEST_KEY", "made up&key")
         monkeypatch.setattr(urllib.request, "urlopen", urlopen)
-        return HttpTransport("https://example.invalid/api/", "TEST_KEY", backoff_seconds=0), made
+        return HttpTransport("https://example.invalid/api/", "TEST_KEY"), made
 
     return build
 
@@ -51,14 +52,19 @@ def test_the_key_is_sent_but_never_returned(http):
     assert request.method == "POST"
 
 
+def tries_of(transport):
+    tries = Service(transport, 0, retries=2, backoff_seconds=0).tries(REQUEST)
+    return [(answer["status"], answer["body"], answer["settled"]) for answer in tries]
+
+
 def test_an_overloaded_service_is_tried_again(http):
     transport, _ = http(ConnectionResetError("reset"), (503, b""), (200, b"OK"))
-    assert transport(REQUEST) == (200, "OK")
+    assert tries_of(transport) == [(None, "reset", False), (503, "", False), (200, "OK", True)]
 
 
 def test_a_lasting_connection_error_is_an_answer(http):
     transport, _ = http(*[TimeoutError("timed out")] * 3)
-    assert transport(REQUEST) == (None, "timed out")
+    assert tries_of(transport)[-1] == (None, "timed out", True)
 
 
 def test_a_missing_key_stops_the_job():
@@ -66,13 +72,16 @@ def test_a_missing_key_stops_the_job():
         HttpTransport("https://example.invalid", "NO_SUCH_VARIABLE")(REQUEST)
 
 
-def test_the_pace_holds_over_all_connections(spark):
-    service = Service(lambda request: (200, "OK"), seconds_per_request=0.05, connections=2)
-    answers = service.call(spark.range(20, numPartitions=1), "GET")
-    times = answers.select(F.spark_partition_id(), F.unix_micros("answered_at")).collect()
-    for connection in range(2):
-        own = sorted(micros for partition, micros in times if partition == connection)
-        assert own[-1] - own[0] >= 0.95 * (len(own) - 1) * 100_000 > 0
+def test_no_two_tries_on_any_connections_are_closer_than_the_pace(spark, tmp_path):
+    service = Service(lambda request: (503, ""), 0.05, connections=4, retries=1, backoff_seconds=0)
+    requests = spark.range(12).selectExpr("'cells' AS path", "string(id) AS query")
+    journal = Location(spark, str(tmp_path))
+    service.call(requests, "GET", journal)
+    # A line that is cut short on purpose, as by a task that dies while writing it.
+    (tmp_path / "torn.json").write_text('{"query": "12", "status": 200, "body": "O')
+    times = rows_of(answers_in(journal, "query string").select(F.unix_micros("sent_at")))
+    assert len(times) == 24
+    assert min(later - earlier for (earlier,), (later,) in zip(times, times[1:])) >= 50_000
 
 
 def test_a_pace_needs_a_number_of_connections():
@@ -95,7 +104,7 @@ def stand_in(down_in_year=None):
             return 503, ""
         return 200, json.dumps([{"doncode": entity, "value": 6}] if asked["year"] == "2022" else [])
 
-    return Service(transport, seconds_per_request=0, requests_per_wave=50)
+    return Service(transport, seconds_per_request=0)
 
 
 def test_an_interrupted_pull_resumes_and_feeds_a_release(spark, tmp_path):

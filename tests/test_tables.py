@@ -11,7 +11,8 @@ from panelmend.plans import history, releases
 from panelmend.sinks import table as table_module
 from panelmend.sinks.audit_log import AuditArchive
 from panelmend.sinks.table import Table, output_table
-from tests.helpers import NOON, REACH, rows_of
+from panelmend.sources.tables import ATTEMPTS, Inputs
+from tests.helpers import NOON, REACH, assert_same, rows_of, stated
 
 
 @pytest.fixture
@@ -112,10 +113,52 @@ def test_the_archive_keeps_earlier_runs_and_logs_nothing_twice(spark, tables, tm
     assert history.write_audit_log(spark, tables.write(), out=str(out)).count() == 7
 
     archive = AuditArchive(Location(spark, str(out / "audit_log")))
-    first_run = archive.read_run(2023, "20240701_120000").where("log_kind = 'attempted'")
+    first_run = archive.read_run(2023, "20240630_120000").where("log_kind = 'attempted'")
     assert rows_of(first_run, "doncode", "value") == [("A", None), ("B", 2**63 - 1), ("late", 0)]
-    lines = "".join(map(Path.read_text, out.glob("audit_log/*/log_kind=accepted/*/*/*.csv")))
-    assert f"1,1,20240701_120000,A,{REACH}_IP,\n" in lines
+    lines = "".join(map(Path.read_text, out.glob("audit_log/*/*/log_kind=accepted/*/*.csv")))
+    assert f"1,1,20240630_120000,A,{REACH}_IP,\n" in lines
+
+
+def test_adding_in_parts_equals_one_add_and_reads_no_other_month(
+    spark, tables, location, monkeypatch
+):
+    tables.attempt("A", 1)
+    tables.attempt("B", 2, run=2, at=NOON + timedelta(days=1))
+    tables.attempt("C", 3, run=3, at=NOON + timedelta(days=40))
+    archive, inputs = AuditArchive(location), Inputs(spark, tables.write())
+    archive.add(inputs.read(ATTEMPTS))
+    tables.attempt("earlier", 4, status=503, at=NOON - timedelta(hours=1))
+    tables.attempt("later", 5, run=3, at=NOON + timedelta(days=41))
+    tables.write()
+    with monkeypatch.context() as stopping, pytest.raises(AttributeError):
+        stopping.delattr(Table, "replace_parts")
+        archive.add(inputs.read(ATTEMPTS))
+
+    # August's logs are made unreadable on purpose, for the length of the add.
+    august = {file: file.read_bytes() for file in Path(location.path).glob("*/*202408/*/*/*.csv")}
+    for file, content in august.items():
+        file.write_bytes(bytes(len(content)))
+    archive.add(inputs.read(ATTEMPTS))
+    for file, content in august.items():
+        file.write_bytes(content)
+    assert august
+    assert_same(archive.read(), stated("write_audit_log", inputs.folder))
+
+
+def test_a_folder_that_was_half_moved_into_place_is_completed(spark, location, monkeypatch):
+    move = Location._move_to
+
+    def move_and_stop(source, target):
+        move(source, target)
+        if target.path.endswith(".parquet"):
+            raise RuntimeError("the job is stopped")
+
+    with monkeypatch.context() as stopping, pytest.raises(RuntimeError):
+        stopping.setattr(Location, "_move_to", move_and_stop)
+        location.write_rows(spark.range(9, numPartitions=3).write)
+    assert not location.is_written()
+    location.write_rows(spark.range(100).write)
+    assert rows_of(spark.read.parquet(location.path)) == [(number,) for number in range(9)]
 
 
 def test_any_entity_code_survives_the_archive(spark, tables):
