@@ -12,8 +12,9 @@ from panelmend.llm.cluster import stored
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a ranking learned from the folder's ``labels`` rejects, and texts without words."""
-    return queries.quality_model(quality.measure_texts(docs), sf_dir).accepted(docs)
+    """Drop texts without words, and what a model of the folder's labelled documents rejects."""
+    measured = quality.measure_texts(queries.read_table(spark, sf_dir, "documents"))
+    return queries.quality_model(measured, sf_dir).accepted(docs)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from panelmend.folders import Location
 from panelmend.llm.arrays import block_slices
 from panelmend.session import scratch_folder
 
-# Drivers and tasks may keep a few values per shard. Past this many, shards grow instead.
+# Any process may keep a few values per shard. Past this many, shards grow instead.
 MAX_SHARDS = 200_000
 
 # The most that is ever broadcast, as counted in an executor's memory.

@@ -20,7 +20,7 @@ from panelmend.llm.text_features import FEATURES, measure
 # The score of a document right on the cut. Documents with this score or more are accepted.
 ACCEPT_SCORE = 0.7
 
-# The most preference pairs that a model is fitted on; only these reach the driver.
+# The most preference pairs that a model is fitted on; only these are ever collected.
 MAX_PAIRS = 20_000
 
 _PAIRINGS = 8
