@@ -87,7 +87,8 @@ class Location:
             (self / _DRAFTED).write_text(name)
         draft = self / (self / _DRAFTED).read_text()
         for name in draft.names():
-            (draft / name)._move_to(self / name)
+            if not name.startswith("_"):
+                (draft / name)._move_to(self / name)
         (self / _WRITTEN).write_text("")
 
     def _draft(self) -> "Location":
@@ -97,7 +98,8 @@ class Location:
 
     def _move_to(self, target: "Location") -> None:
         file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        _, new_path = target._resolve()
+        if file_system.exists(new_path) or not file_system.rename(path, new_path):
             raise FileExistsError(f"cannot create {target.path}; is another job writing there?")
 
     def _resolve(self):

@@ -77,7 +77,10 @@ def once(replies: DataFrame) -> DataFrame:
 
 def parse_once(replies: DataFrame, fields: Sequence[str] = _VALUE_FIELDS) -> DataFrame:
     """``parse`` of one copy of each reply, stored for several uses; only bad ones keep a body."""
-    parsed = parse(once(replies), fields)
+    cores, distinct = replies.sparkSession.sparkContext.defaultParallelism, once(replies)
+    # Bodies unpack to many times their size, so a few small files are worth spreading out.
+    is_few = replies.rdd.getNumPartitions() < cores
+    parsed = parse(distinct.repartition(cores, "reply_id") if is_few else distinct, fields)
     return materialize(parsed.withColumn("body", F.expr("IF(elements IS NULL, body, NULL)")))
 
 

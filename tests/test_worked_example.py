@@ -1,4 +1,4 @@
-"""One small, made-up survey, and what each job must make of it, worked out by hand.
+"""One small, made-up collection, and what each job must make of it, worked out by hand.
 
 For the one measure that is followed, 2023 comes to: A reports 10 and is corrected to 11, then 12.
 B is silent and gets 7, the mean of 5 and 10 cut down. C submitted a blank. D is silent and gets
@@ -20,8 +20,8 @@ LATER = NOON + timedelta(hours=1)
 
 
 @pytest.fixture(scope="module")
-def survey(tmp_path_factory):
-    tables = Tables(tmp_path_factory.mktemp("survey"))
+def example(tmp_path_factory):
+    tables = Tables(tmp_path_factory.mktemp("example"))
     tables.add(CATALOG, (SUBMITTED, "Metadata", None, None), (DATE, "Metadata", None, None))
     tables.register(*"ABCDE")
     tables.save("A", REACH, [10])
@@ -149,12 +149,12 @@ EXPECTED = {
 
 
 @pytest.mark.parametrize("name", EXPECTED)
-def test_a_job_gives_the_rows_worked_out_by_hand(spark, survey, name):
+def test_a_job_gives_the_rows_worked_out_by_hand(spark, example, name):
     shown, rows = EXPECTED[name]
-    assert rows_of(JOBS[name](spark, survey).where(shown)) == rows
+    assert rows_of(JOBS[name](spark, example).where(shown)) == rows
 
 
-def test_a_new_zero_is_no_material_change(spark, survey):
-    material = JOBS["material_changes"](spark, survey, measure=REACH)
+def test_a_new_zero_is_no_material_change(spark, example):
+    material = JOBS["material_changes"](spark, example, measure=REACH)
     assert rows_of(material) == EXPECTED["change_report"][1][:3]
-    assert JOBS["material_changes"](spark, survey, measure=SUBMITTED).collect() == []
+    assert JOBS["material_changes"](spark, example, measure=SUBMITTED).collect() == []
