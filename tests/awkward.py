@@ -113,6 +113,7 @@ def write_awkward_tables(folder, seed=1):
         ATTEMPTS: _with_copies(chance, [_attempt(chance, number) for number in range(1500)]),
         LOG_FILES: [_log_file(chance, number) for number in range(60)],
     }
+    made[ATTEMPTS] += [_summer_attempt(chance, number) for number in range(1500, 1620)]
     for part in range(3):
         for table, rows in made.items():
             tables.add(table, *rows[part::3])
@@ -185,6 +186,13 @@ def _attempt(chance, attempt_id):
     return attempt_id, run, _time(chance), *cell, *sent, *answer
 
 
+def _summer_attempt(chance, attempt_id):
+    """An attempt of a run that begins just inside or outside August and September."""
+    edge, early = chance.choice([8, 10]), chance.randint(0, 1)
+    begun_at = utc(2024, edge, 1) - timedelta(microseconds=early)
+    return attempt_id, 300 + edge + early, begun_at, *_attempt(chance, attempt_id)[3:]
+
+
 def _reply(chance, reply_id):
     endpoints = ["indicator", "entities", "KpiValue", "KpiImputedValue"]
     [endpoint] = chance.choices(endpoints, [1, 1, 20, 8])
