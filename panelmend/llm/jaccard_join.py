@@ -28,6 +28,9 @@ SIMILAR_PERCENT = 80
 # How many leaders a document is offered. One that takes none is a group by itself.
 _DRAWS = 6
 
+# Handling a document at all costs a shelf's task as much as this many tokens do.
+_DOCUMENT_LOAD = 256
+
 _SET = ["n_shingles", "tokens", "weights"]
 
 
@@ -136,7 +139,7 @@ def _shelve(members: DataFrame, shelf_tokens: int) -> DataFrame:
     """
     shelves = F.ceil(F.sum("load") / shelf_tokens).cast("int")
     groups = (
-        members.withColumn("load", F.size("tokens"))
+        members.withColumn("load", _load())
         .groupBy("group")
         .agg(
             F.min_by("anchor", "row").alias("anchor"),
@@ -171,7 +174,7 @@ def _visits(shelved: DataFrame, percent: int) -> DataFrame:
     )
     size, smallest = F.col("n_shingles"), F.col("smallest")
     return (
-        shelved.select("row", "group", "n_shared", *_SET, F.size("tokens").alias("load"))
+        shelved.select("row", "group", "n_shared", *_SET, _load().alias("load"))
         .withColumn("token", F.explode(_rarest(percent, 100)))
         .join(stored(directory, "rack-directory"), "token")
         .where(~F.col("only_group").eqNullSafe(F.col("group")))
@@ -194,6 +197,10 @@ def _rarest(parts: int, whole: int) -> Column:
     return F.slice("tokens", 1, F.expr(count))
 
 
+def _load() -> Column:
+    return F.size("tokens") + _DOCUMENT_LOAD
+
+
 def _deal(key: str, count: str, name: str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(name)), count).cast("int").alias(name)
 

@@ -42,7 +42,7 @@ def families(draw):
     return list(zip(draw.sample(range(100, 10_000), len(texts)), map(" ".join, texts)))
 
 
-@pytest.mark.parametrize(("width", "percent", "shelf_tokens"), [(5, 80, 400), (2, 65, 100_000)])
+@pytest.mark.parametrize(("width", "percent", "shelf_tokens"), [(5, 80, 1500), (2, 65, 100_000)])
 def test_components_are_those_of_all_pairs(spark, width, percent, shelf_tokens):
     rows = [*odd_rows(), *families(random.Random(width)), (70, "ONE"), (71, prose(51))]
     found = similar_components(
