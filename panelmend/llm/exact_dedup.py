@@ -17,7 +17,7 @@ import json
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelmend.folders import Location
@@ -234,5 +234,5 @@ def _chain(owned: DataFrame) -> DataFrame:
     )
 
 
-def _in_order_of(id_column: str, *equal: str):
+def _in_order_of(id_column: str, *equal: str) -> WindowSpec:
     return Window.partitionBy(*equal).orderBy(F.asc_nulls_last(id_column))

@@ -13,6 +13,7 @@ Texts themselves are never shuffled. Words are known by 64-bit fingerprints.
 """
 
 import json
+from collections.abc import Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
 
@@ -180,7 +181,7 @@ def _route(texts: DataFrame, order: int, bounds: np.ndarray, counts: bool) -> Da
     return map_batches(texts, partial(_cut_by_shard, order, bounds, names), schema)
 
 
-def _forests(order: int, batches: Batches):
+def _forests(order: int, batches: Batches) -> Iterator[tuple]:
     """Each block with its name, words, distinct n-grams and the n-gram at each of its positions."""
     for number, block in enumerate(text_blocks(batches)):
         words = Words.of(block["text"])
