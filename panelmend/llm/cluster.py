@@ -1,4 +1,4 @@
-"""How the operators use Spark: Python in tasks, shards, stored steps and checked broadcasts."""
+"""How the operators use Spark: Python in tasks, shards, stored steps and balanced joins."""
 
 import io
 import math
@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from panelmend.folders import Location
 from panelmend.llm.arrays import block_slices
+from panelmend.operators.skew import HotKeys
 from panelmend.session import scratch_folder
 
 # Any process may keep a few values per shard. Past this many, shards grow instead.
@@ -95,7 +96,22 @@ def lookup_side(rows: DataFrame, row_bytes: int = 32) -> DataFrame:
     They are broadcast if a count shows them to be small, and shuffled like any table otherwise.
     """
     rows = stored(rows, "lookup")
-    return F.broadcast(rows) if rows.count() * row_bytes <= _BROADCAST_BYTES else rows
+    return F.broadcast(rows) if is_small(rows, row_bytes) else rows
+
+
+def is_small(rows: DataFrame, row_bytes: int) -> bool:
+    """Whether a count shows that stored ``rows`` of fixed width may be broadcast."""
+    return rows.count() * row_bytes <= _BROADCAST_BYTES
+
+
+def salted_join(
+    rows: DataFrame, per_key: DataFrame, keys: list[str], spread_by: str, how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` to a table with few rows per key; large keys are dealt out by ``spread_by``.
+
+    The keys of ``rows`` are read once beforehand, so they should come from a stored table.
+    """
+    return HotKeys.find(rows, keys).join(rows, per_key, how, spread_by)
 
 
 def _ship_package(spark: SparkSession) -> None:

@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.llm.cluster import stored
+from panelmend.llm.cluster import salted_join, stored
+from panelmend.operators.skew import HotKeys
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -13,15 +14,16 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
 
     In each pass every node hooks onto its smallest neighbour, skips ahead to that one's own hook
     and hands its other links on. Chains halve each time and links never multiply. A hub is only
-    ever aggregated or looked up in a join of two stored tables, whose skew Spark splits.
+    ever aggregated, or looked up in a salted join.
     """
     edges = _downward(links, *map(F.col, links.columns), moved=F.lit(True))
     while not edges.where("moved").isEmpty():
         hooks = stored(edges.groupBy("node").agg(F.min("target").alias("hook")), "hooks")
         onward = hooks.selectExpr("node AS target", "hook AS onward")
         is_hook = F.col("target") == F.col("hook")
+        hooked = salted_join(edges, hooks, ["node"], spread_by="target")
         edges = _downward(
-            edges.join(hooks, "node").join(onward, "target", "left"),
+            HotKeys.find(edges, ["target"]).join(hooked, onward, "left", spread_by="node"),
             F.when(is_hook, F.col("node")).otherwise(F.col("hook")),
             F.coalesce("onward", "target"),
             moved=~is_hook | F.col("onward").isNotNull(),

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelmend.llm.array_files import map_arrays, save_arrays
 from panelmend.llm.arrays import from_lists, mix
-from panelmend.llm.cluster import Batches, map_batches, map_groups, shard_count, stored
+from panelmend.llm.cluster import Batches, map_batches, map_groups, salted_join, shard_count, stored
 from panelmend.llm.components import with_component
 from panelmend.llm.hnsw import BATCH, DEGREE, Hnsw
 from panelmend.sinks.table import output_folder
@@ -66,13 +66,14 @@ def near_duplicates(
     )
     distinct = stored(distinct.withColumn("row", F.monotonically_increasing_id()), "vectors")
     found = stored(_search_shards(_build_shards(distinct, search, shard_vectors), search), "found")
-    members = stored(usable.join(distinct, ["label", "vector"]).drop("label", "vector"), "members")
+    members = salted_join(usable, distinct, ["label", "vector"], spread_by="vec_id")
+    members = stored(members.drop("label", "vector"), "members")
     links = members.select("vec_id", "first_id").union(
         found.select("first_id", F.explode("linked_ids"))
     )
     counts = stored(found.groupBy("row").agg(F.sum("n_links").alias("others")), "link-counts")
     counted = (
-        members.join(counts, "row", "left")
+        salted_join(members, counts, ["row"], spread_by="vec_id", how="left")
         .selectExpr("vec_id", "copies - 1 + coalesce(others, 0) AS n_links")
         .union(rows.where(~is_usable).selectExpr("vec_id", "0L"))
     )
@@ -89,7 +90,8 @@ def _build_shards(distinct: DataFrame, search: Search, shard_vectors: int) -> Da
     )
     spaces = stored(spaces, "spaces")
     shard = F.pmod(F.xxhash64("vector"), "shards").alias("shard")
-    dealt = vectors.join(spaces, _SPACE).select("space", shard, *_IDENTITY, "vector")
+    placed = salted_join(vectors, spaces, _SPACE, spread_by="row")
+    dealt = placed.select("space", shard, *_IDENTITY, "vector")
     # Graphs cost far more than their bytes suggest, so Spark must not merge these partitions.
     shards = spaces.agg(F.sum("shards")).first()[0] or 0
     tasks = shard_count(min(shards, distinct.count() // BATCH), 1)

@@ -10,6 +10,7 @@
    and only those that qualify are opened and compared member by member.
 
 Hashing only decides the groups and shelves, and so the amount of work. No link depends on it.
+A family of copies shares its ballots, leader, group, rack and tokens, so those joins are salted.
 """
 
 from functools import partial
@@ -17,7 +18,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from panelmend.llm.cluster import lookup_side, map_batches, stored
+from panelmend.llm.cluster import lookup_side, map_batches, salted_join, stored
 from panelmend.llm.components import with_component
 from panelmend.llm.shared_shingles import RARITY_SHIFT, reduced_sets
 from panelmend.llm.token_groups import is_similar, keep_similar, link_groups
@@ -81,11 +82,12 @@ def _grouped(sets: DataFrame, percent: int) -> DataFrame:
     cast = sets.select("row", rank.alias("rank"), F.explode(F.array(*ballots)).alias("ballot"))
     cast = stored(cast, "ballots")
     leaders = stored(cast.groupBy("ballot").agg(F.min("rank").alias("offer")), "leaders")
-    offered = cast.join(leaders, "ballot").where("row != offer.row")
-    offers = offered.select("row", "offer").distinct()
+    offered = salted_join(cast, leaders, ["ballot"], spread_by="row").where("row != offer.row")
+    offers = stored(offered.select("row", "offer").distinct(), "offers")
     as_member = sets.select("row", F.struct(*_SET).alias("member"))
     as_leader = sets.select(F.col("row").alias("leader_row"), F.struct(*_SET).alias("leader"))
-    pairs = offers.join(as_leader, F.expr("offer.row = leader_row")).join(as_member, "row")
+    led = offers.withColumn("leader_row", F.col("offer.row"))
+    pairs = salted_join(led, as_leader, ["leader_row"], spread_by="row").join(as_member, "row")
     taken = map_batches(
         pairs.select("row", "offer", "member", "leader"),
         partial(keep_similar, percent),
@@ -114,11 +116,11 @@ def _links_between(members: DataFrame, percent: int, shelf_tokens: int) -> DataF
     # A task takes one shelf and one batch of its rack's visitors, so both sides are bounded.
     batches = F.ceil(F.sum("load") / shelf_tokens).cast("int").alias("batches")
     racks = stored(visits.groupBy("rack").agg(batches), "racks")
-    queries = visits.join(racks, "rack").join(shelved.select("row", "group", *_SET), "row")
-    queries = queries.select(
+    batched = salted_join(visits, racks, ["rack"], spread_by="row")
+    queries = batched.join(shelved.select("row", "group", *_SET), "row").select(
         "rack", _each("shelves", "shelf"), _deal("row", "batches", "batch"), "group", *_SET
     )
-    visited = shelved.join(racks, "rack").select(
+    visited = salted_join(shelved, racks, ["rack"], spread_by="row").select(
         "rack", "shelf", _each("batches", "batch"), "group", *_SET
     )
     task = ["rack", "shelf", "batch"]
@@ -151,11 +153,10 @@ def _shelve(members: DataFrame, shelf_tokens: int) -> DataFrame:
     anchors = groups.where("shelves = 1").groupBy("anchor").agg(shelves.alias("racks"))
     shared_rack = F.xxhash64("anchor", F.pmod(F.xxhash64("group"), "racks"))
     rack = F.when(F.col("shelves") > 1, F.xxhash64("group")).otherwise(shared_rack)
-    placed = members.drop("anchor").join(groups.drop("load"), "group")
-    return placed.join(stored(anchors, "anchors"), "anchor", "left").select(
-        *["row", "group", "n_shared", *_SET, "shelves"],
-        rack.alias("rack"),
-        _deal("row", "shelves", "shelf"),
+    anchored = salted_join(groups, anchors, ["anchor"], spread_by="group", how="left")
+    placed = anchored.select("group", "shelves", rack.alias("rack"))
+    return salted_join(members, placed, ["group"], spread_by="row").select(
+        "row", "group", "n_shared", *_SET, "shelves", "rack", _deal("row", "shelves", "shelf")
     )
 
 
@@ -173,10 +174,12 @@ def _visits(shelved: DataFrame, percent: int) -> DataFrame:
         F.when(F.min("group") == F.max("group"), F.min("group")).alias("only_group"),
     )
     size, smallest = F.col("n_shingles"), F.col("smallest")
+    token = F.explode(_rarest(percent, 100)).alias("token")
+    asking = shelved.withColumn("load", _load()).select(
+        "row", "group", "n_shared", "n_shingles", "load", token
+    )
     return (
-        shelved.select("row", "group", "n_shared", *_SET, _load().alias("load"))
-        .withColumn("token", F.explode(_rarest(percent, 100)))
-        .join(stored(directory, "rack-directory"), "token")
+        salted_join(asking, stored(directory, "rack-directory"), ["token"], spread_by="row")
         .where(~F.col("only_group").eqNullSafe(F.col("group")))
         .where((smallest <= size) & (100 * F.col("largest") >= percent * size))
         .where(is_similar(F.col("n_shared"), size, smallest, percent))

@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelmend import task_files
 from panelmend.llm import warc_records
 from panelmend.llm.arrays import BLOCK_BYTES, block_slices
-from panelmend.llm.cluster import Batches, lookup_side, map_batches, shard_count, stored
+from panelmend.llm.cluster import Batches, is_small, map_batches, salted_join, shard_count, stored
 from panelmend.llm.warc_records import Frame, InvalidRecord
 from panelmend.sinks.table import output_folder
 
@@ -81,10 +81,14 @@ def write_archives(
         .groupBy("digest")
         .agg(F.max("page_id").alias("original_id"), F.count("*").alias("copies"))
     )
-    originals = lookup_side(originals.where("copies > 1").drop("copies"), row_bytes=100)
+    originals = stored(originals.where("copies > 1").drop("copies"), "originals")
+    if is_small(originals, row_bytes=100):
+        rows = rows.join(F.broadcast(originals), "digest", "left")
+    else:
+        rows = salted_join(rows, originals, ["digest"], spread_by="page_id", how="left")
     date = f"{datetime.now(timezone.utc):%Y-%m-%dT%H:%M:%SZ}"
     task = partial(_write, location.uri(), date, archive_bytes)
-    written = map_batches(rows.join(originals, "digest", "left"), task, "path string, records long")
+    written = map_batches(rows, task, "path string, records long")
     written.write.parquet((location / "manifest").path)
     return pages.sparkSession.read.schema(written.schema).parquet((location / "manifest").path)
 
@@ -121,7 +125,8 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
         "record_id AS refers_to_record", "payload_digest", "page_id AS refers_to", *borrowed
     )
     responses = stored(responses.dropDuplicates(key), "responses")
-    revisits = records.where(is_revisit).drop(*borrowed).join(responses, key, "left")
+    revisits = records.where(is_revisit).drop(*borrowed)
+    revisits = salted_join(revisits, responses, key, spread_by="offset", how="left")
     dangling = F.when(F.col("payload_bytes").isNull(), "the revisited record is missing")
     return records.where(~is_revisit).unionByName(
         revisits.withColumn("error", dangling), allowMissingColumns=True
