@@ -21,7 +21,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from panelmend.folders import Location
-from panelmend.llm.cluster import cores, lookup_side, stored, texts_of
+from panelmend.functions.frames import is_among
+from panelmend.llm.cluster import cores, lookup_side, salted_join, stored, texts_of
 from panelmend.sinks.table import output_folder
 
 # The directory has at most 2 ** _MAX_DEPTH slots, so it can be collected and broadcast. Buckets
@@ -34,6 +35,9 @@ _SPARE_DEPTH = 3
 # What an entry takes up besides its text.
 _ENTRY_BYTES = 64
 
+# A look-up names up to this many pages in its scan. One that touches more reads them all.
+_NAMED_PAGES = 10_000
+
 
 @dataclass(frozen=True)
 class Bucket:
@@ -125,7 +129,7 @@ class HashIndex:
         """
         entries = self._read("pages")
         overflowing = entries.where("overflows").drop("keep_id", "group_size", "text")
-        merged = stored(self._merged_overflow().drop("text", "text_sha256"), "overflow")
+        merged = stored(_merged_overflow(entries).drop("text", "text_sha256"), "overflow")
         settled = overflowing.join(merged, ["page", "key", "chain"])
         columns = ["doc_id", "keep_id", "group_size", "kept", "text_sha256"]
         return (
@@ -135,26 +139,22 @@ class HashIndex:
         )
 
     def look_up(self, docs: DataFrame) -> DataFrame:
-        """``doc_id`` and the indexed ``keep_id`` for those ``docs`` whose text the index holds."""
-        columns = ["key", "text", "keep_id"]
-        heads = self._read("pages").where("kept AND NOT overflows").select(columns)
-        heads = heads.unionByName(self._merged_overflow().where("leads").select(columns))
-        return _keyed(docs, self.key_bits).join(heads, ["key", "text"]).select("doc_id", "keep_id")
-
-    def _merged_overflow(self) -> DataFrame:
-        """The first entry of each text on each overflow page, compared across those pages."""
-        in_order = _in_order_of("keep_id", "key", "text")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return (
-            self._read("pages")
-            .where("kept AND overflows")
-            .select(
-                *["page", "key", "chain", "text", "text_sha256"],
-                F.min("keep_id").over(whole).alias("keep_id"),
-                F.sum("group_size").over(whole).alias("group_size"),
-                (F.row_number().over(in_order) == 1).alias("leads"),
-            )
-        )
+        """``doc_id`` and the indexed ``keep_id`` for those ``docs`` whose text the index holds.
+
+        The directory tells which pages can hold them, and the scan skips the others.
+        """
+        probes = stored(_keyed(docs, self.key_bits), "probes")
+        entries, columns = self._pages_for(probes), ["key", "text", "keep_id"]
+        heads = entries.where("kept AND NOT overflows").select(columns)
+        heads = heads.unionByName(_merged_overflow(entries).where("leads").select(columns))
+        found = salted_join(probes, heads, ["key", "text"], spread_by="doc_id")
+        return found.select("doc_id", "keep_id")
+
+    def _pages_for(self, probes: DataFrame) -> DataFrame:
+        buckets = self._with_bucket(probes).select("first_page", "pages").distinct()
+        pages = buckets.selectExpr("explode(sequence(first_page, first_page + pages - 1))")
+        few, entries = [page for (page,) in pages.take(_NAMED_PAGES + 1)], self._read("pages")
+        return entries.where(is_among("page", few)) if len(few) <= _NAMED_PAGES else entries
 
     def _with_bucket(self, entries: DataFrame) -> DataFrame:
         slot = F.shiftright("key", self.key_bits - self.global_depth)
@@ -234,5 +234,17 @@ def _chain(owned: DataFrame) -> DataFrame:
     )
 
 
+def _merged_overflow(entries: DataFrame) -> DataFrame:
+    """The first entry of each text on each overflow page, compared across those pages."""
+    in_order = _in_order_of("keep_id", "key", "text")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return entries.where("kept AND overflows").select(
+        *["page", "key", "chain", "text", "text_sha256"],
+        F.min("keep_id").over(whole).alias("keep_id"),
+        F.sum("group_size").over(whole).alias("group_size"),
+        (F.row_number().over(in_order) == 1).alias("leads"),
+    )
+
+
 def _in_order_of(id_column: str, *equal: str) -> WindowSpec:
     return Window.partitionBy(*equal).orderBy(F.asc_nulls_last(id_column))

@@ -55,6 +55,17 @@ def test_bytes_decide_also_when_keys_collide_and_pages_overflow(spark, tmp_path,
     assert rows_of(index.look_up(asked)) == [(1, 17), (3, 0)]
 
 
+def test_a_look_up_scans_only_the_pages_of_its_bucket(spark, capsys):
+    rows = [(doc_id, prose(doc_id)) for doc_id in range(200)]
+    index = HashIndex.build(documents(spark, rows), page_bytes=10_000)
+    found = index.look_up(documents(spark, [(900, prose(5))]))
+    found.explain("formatted")
+    scans = [line for line in capsys.readouterr().out.splitlines() if "(overflows," in line]
+    assert scans and all("EqualTo(page," in pushed for pushed in scans)
+    assert rows_of(found) == [(900, 5)]
+    assert index.look_up(documents(spark, [])).collect() == []
+
+
 def test_exactly_one_row_of_each_text_stays(spark):
     docs = documents(spark, ROWS)
     kept = drop_copies(docs)
