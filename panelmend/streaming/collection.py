@@ -31,7 +31,7 @@ def stream_ingest_replies(
     """
     inputs = Inputs(spark, data_dir).checked(REPLIES)
     folder = stream_folder(spark, out, "stream_ingest_replies")
-    ledger = Ledger(Table(folder / "receipts"), "reply_id", "fetched_at")
+    ledger = Ledger(folder / "receipts", "reply_id", "fetched_at")
     observations = Table(folder / "observations", ["kpi_year"])
     quarantine = Table(folder / "quarantine")
 

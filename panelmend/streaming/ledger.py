@@ -6,25 +6,34 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmend.folders import Location
 from panelmend.functions.frames import is_among
 from panelmend.functions.times import HOUR_MICROS
 from panelmend.sinks.table import Table
 
 _WEEK_MICROS = 7 * 24 * HOUR_MICROS
 
+# A folder for every week would have a catch-up over years write hundreds of small files.
+_QUARTER_WEEKS = 13
+
 
 @dataclass(frozen=True)
 class Ledger:
     """A table that holds each ``id_column`` once, however late a copy of the row arrives.
 
-    Its files are sorted by the week of ``time_column``. A batch only looks at the weeks that it
-    touches itself, so Parquet can skip the rest of the history.
+    It is divided into quarters of ``time_column``, sorted by week. A batch opens only the files of
+    the quarters that it touches itself, and Parquet can skip the other weeks within those.
     """
 
-    table: Table
+    folder: Location
     id_column: str
     time_column: str
 
+    @property
+    def table(self) -> Table:
+        """The recorded rows, each with its ``quarter`` and ``week``."""
+        return Table(self.folder, ["quarter"])
+
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each of ``rows`` that has not been recorded yet."""
         if not self.table.exists():
@@ -36,18 +45,20 @@ class Ledger:
     def record(self, rows: DataFrame, batch: int) -> None:
         """Note ``rows``, which must be unseen, as seen."""
         dated = rows.withColumn("week", _week(self.time_column))
-        self.table.append(dated.sortWithinPartitions("week"), batch)
+        dated = dated.withColumn("quarter", F.floor(F.col("week") / _QUARTER_WEEKS))
+        arranged = dated.hint("rebalance", "quarter").sortWithinPartitions("quarter", "week")
+        self.table.append(arranged, batch)
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record and return the unseen ``rows``; a replay of ``batch`` gets the same ones."""
         if not self.table.has_taken(batch):
             self.record(self.unseen(rows), batch)
-        return self.table.last_write().drop("week")
+        return self.table.last_write().drop("quarter", "week")
 
     def earlier_near(self, rows: DataFrame, time_column: str, within_micros: int) -> DataFrame:
         """From earlier batches, at least all rows within ``within_micros`` of any of ``rows``."""
         near = _in_weeks_of(rows, time_column, margin=math.ceil(within_micros / _WEEK_MICROS))
-        return self.table.before_last_write().where(near).drop("week")
+        return self.table.before_last_write().where(near).drop("quarter", "week")
 
 
 def _week(time_column: str) -> Column:
@@ -57,4 +68,4 @@ def _week(time_column: str) -> Column:
 def _in_weeks_of(rows: DataFrame, time_column: str, margin: int = 0) -> Column:
     touched = rows.select(_week(time_column)).distinct().collect()
     weeks = {week + step for (week,) in touched for step in range(-margin, margin + 1)}
-    return is_among("week", weeks)
+    return is_among("quarter", {week // _QUARTER_WEEKS for week in weeks}) & is_among("week", weeks)

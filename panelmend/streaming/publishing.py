@@ -51,7 +51,7 @@ def stream_failure_rates(
     """
     inputs = Inputs(spark, data_dir).checked(ATTEMPTS)
     folder = stream_folder(spark, out, "stream_failure_rates")
-    ledger = Ledger(Table(folder / "attempts"), "attempt_id", "posted_at")
+    ledger = Ledger(folder / "attempts", "attempt_id", "posted_at")
     hours = Table(folder / "hours")
     counted = {
         "attempts": F.lit(True),
@@ -88,8 +88,8 @@ def stream_publish_lag(
     """
     inputs = Inputs(spark, data_dir).checked(VALUES, ATTEMPTS)
     folder = stream_folder(spark, out, f"stream_publish_lag_{within_hours}h")
-    save_ledger = Ledger(Table(folder / "saves"), "seq", "saved_at")
-    post_ledger = Ledger(Table(folder / "posts"), "attempt_id", "posted_at")
+    save_ledger = Ledger(folder / "saves", "seq", "saved_at")
+    post_ledger = Ledger(folder / "posts", "attempt_id", "posted_at")
     pairs = Table(folder / "pairs")
     within = within_hours * HOUR_MICROS
     saves = cells.saves_with_text(inputs.stream(VALUES, schedule.files_per_batch)).select(

@@ -11,6 +11,7 @@ from panelmend.folders import Location
 from panelmend.jobs import JOBS
 from panelmend.sinks.table import output_table
 from panelmend.streaming import collection
+from panelmend.streaming.ledger import Ledger
 from panelmend.streaming.runner import Schedule
 from tests.helpers import FINANCE, REACH, SUBMITTED, assert_same, rows_of, stated
 
@@ -96,6 +97,20 @@ def test_a_batch_of_one_entity_opens_only_its_own_bucket(spark, tables, tmp_path
     assert_same(result, stated(name, tables.folder))
 
 
+def test_a_ledger_opens_only_the_quarters_of_a_batch(spark, tmp_path):
+    def days(start, stop):
+        return spark.range(start, stop).selectExpr("id", "timestamp_seconds(id * 86400) AS seen_at")
+
+    ledger = Ledger(Location(spark, str(tmp_path)), "id", "seen_at")
+    ledger.record(days(-30, 400), batch=0)
+    # All but the earliest quarter are made unreadable on purpose.
+    later = [file for file in tmp_path.glob("*/*/*.parquet") if file.parent.name != "quarter=-1"]
+    for file in later:
+        file.write_bytes(bytes(file.stat().st_size))
+    assert len(later) == 5
+    assert rows_of(ledger.unseen(days(-32, -20)), "id") == [(-32,), (-31,)]
+
+
 def test_a_stream_with_an_interval_runs_until_it_is_stopped(spark, tables):
     tables.save("A", REACH, [2], seq=20)
     schedule = Schedule(interval="1 second")
