@@ -3,8 +3,6 @@
 Only figures are compared, never source tags. Two blanks are equal; a blank and a zero are not.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,19 +16,33 @@ from panelmend.operators.release import corrected
 from panelmend.policy import span
 
 
-def compare(
-    release: DataFrame, published: DataFrame, measures: Sequence[str], year: int, *more: str
-) -> DataFrame:
-    """The cells of ``measures`` in the release of ``year``, each with its ``published_value``."""
-    cells = release.where(F.col("kpi_code").isin(*measures)).select(*CELL, "value", "source", *more)
-    return cells.join(snapshot(published, measures, year), CELL, "left").drop("published_source")
+def beside_published(panel: Panel, published: DataFrame, year: int) -> Panel:
+    """``panel`` with each cell's ``published_value`` and ``published_source`` of ``year``."""
+    return panel.carrying(snapshot(published, panel.indicators.measures, year).drop("kpi_year"))
+
+
+def beside_two_years(panel: Panel, published: DataFrame, year: int) -> Panel:
+    """``beside_published``, and the public figure of the year before as ``previous_value``."""
+    before = snapshot(published, panel.indicators.measures, year - 1)
+    previous = before.selectExpr(*SERIES, "published_value AS previous_value")
+    return beside_published(panel, published, year).carrying(previous)
+
+
+def compare(release: DataFrame) -> DataFrame:
+    """Each cell's ``value`` and ``published_value``, for a release made ``beside_published``."""
+    return release.select(*CELL, "value", "source", "published_value")
 
 
 def compare_corrected(
-    panel: Panel, overrides: DataFrame, published: DataFrame, year: int
+    panel: Panel,
+    overrides: DataFrame,
+    published: DataFrame,
+    year: int,
+    forced_entities: DataFrame | None = None,
 ) -> DataFrame:
     """Every cell of the corrected release of ``year``, with its ``published_value``."""
-    return compare(corrected(panel, overrides, year), published, panel.indicators.measures, year)
+    panel = beside_published(panel, published, year)
+    return compare(corrected(panel, overrides, year, forced_entities=forced_entities))
 
 
 def is_changed() -> Column:
@@ -87,30 +99,18 @@ def after_sending(compared: DataFrame, outcomes: DataFrame) -> DataFrame:
     return cells.select(*CELL, public, outcome.alias("outcome"))
 
 
-def describe_changes(
-    release: DataFrame, published: DataFrame, measures: Sequence[str], year: int
-) -> DataFrame:
-    """The change set with each cell's ``method``, ``delta`` and figure of the year before."""
-    year_before = snapshot(published, measures, year - 1).selectExpr(
-        *SERIES, "published_value AS previous_value"
-    )
-    changed = compare(release, published, measures, year, "method").where(is_changed())
-    return under_published_codes(changed.join(year_before, SERIES, "left")).select(
-        *changed.columns,
-        delta(F.col("value"), F.col("published_value")).alias("delta"),
-        "previous_value",
+def describe_changes(release: DataFrame) -> DataFrame:
+    """The change set of a release made ``beside_two_years``, with ``method`` and ``delta``."""
+    difference = delta(F.col("value"), F.col("published_value")).alias("delta")
+    return change_set(release).select(
+        *CELL, "value", "source", "method", "published_value", difference, "previous_value"
     )
 
 
-def mistagged(
-    release: DataFrame, published: DataFrame, measures: Sequence[str], year: int
-) -> DataFrame:
-    """The cells whose public figure is right but whose public source tag is not."""
-    return (
-        release.join(snapshot(published, measures, year), CELL)
-        .where("value = published_value AND NOT source <=> published_source")
-        .select(*SERIES, "value", "source", "published_source")
-    )
+def mistagged(release: DataFrame) -> DataFrame:
+    """Of a release made ``beside_published``, the cells whose public tag alone is wrong."""
+    wrong = release.where("value = published_value AND NOT source <=> published_source")
+    return wrong.select(*SERIES, "value", "source", "published_source")
 
 
 def left_behind(panel: Panel, published: DataFrame, year: int) -> DataFrame:

@@ -5,13 +5,14 @@ into one record per entity, and only then is each record spread over years and c
 at most one entry per catalogue code, however many saves the entity has made.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from panelmend.functions.codes import SERIES
 from panelmend.functions.frames import constant
 from panelmend.functions.series import number_before
 from panelmend.operators.cells import resolve_series, resolve_series_as_of
@@ -48,6 +49,7 @@ class Panel:
     indicators: Indicators
     policy: Policy = DEFAULT_POLICY
     registered_only: bool = False
+    carried: tuple[DataFrame, ...] = ()
 
     @classmethod
     def of(
@@ -64,6 +66,14 @@ class Panel:
         """This panel without the entities that the registry lacks."""
         return replace(self, registered_only=True)
 
+    def carrying(self, table: DataFrame) -> "Panel":
+        """This panel with ``table``, of at most one row per entity and code, laid beside its cells.
+
+        Cells get its other columns as from a left join. But the rows travel in the entities'
+        records, so the dense cells are neither shuffled nor sorted to meet them.
+        """
+        return replace(self, carried=(*self.carried, table))
+
     def cells(
         self, years: Sequence[int], loaded: range | None = None, codes: list[str] | None = None
     ) -> DataFrame:
@@ -109,19 +119,24 @@ class Panel:
 
     def _rows(self, series: DataFrame, codes: list[str], slots: Column) -> DataFrame:
         """Repeat each entity's record for those of ``slots`` in which it is a panel row."""
-        records = _records(series, self.registry)
+        carried = {
+            f"carried_{number}": table.where(F.col("kpi_code").isin(codes))
+            for number, table in enumerate(self.carried)
+        }
+        records = _records(series, self.registry, carried)
         if self.registered_only:
             records = records.where("registered")
         else:
             slots = F.filter(slots, lambda at: F.col("registered") | self._has_answered(at["slot"]))
         reported = F.col("reported")
         described = {
-            "entries": self._entries(codes),
+            "entries": self._entries(codes, carried),
             "submitted": reported[self.policy.submitted_flag],
             "submitted_governance": reported[self.policy.governance_flag],
         }
         return (
             records.withColumns(described)
+            .drop(*carried)
             .select("*", F.inline(slots))
             .selectExpr(
                 "* EXCEPT (reported, submitted, submitted_governance)",
@@ -139,12 +154,14 @@ class Panel:
             ),
         )
 
-    def _entries(self, codes: list[str]) -> Column:
+    def _entries(self, codes: list[str], carried: Mapping[str, DataFrame]) -> Column:
         def entry(code: Column, family: Column, series: Column) -> Column:
             return F.struct(code.alias("kpi_code"), family.alias("family"), series.alias("series"))
 
         # Zipped maps have the keys of both, those of the first in front and in their order.
         zipped = F.map_zip_with(self.indicators.family_map(codes), "reported", entry)
+        for name, table in carried.items():
+            zipped = _with_fields(zipped, F.col(name), table.drop(*SERIES).columns)
         return F.slice(F.map_values(zipped), 1, len(codes))
 
 
@@ -154,18 +171,37 @@ def spread(rows: DataFrame) -> DataFrame:
     return cells.withColumn("number", number_before(0))
 
 
-def _records(series: DataFrame, registry: DataFrame) -> DataFrame:
-    """One row per entity: what the registry says of it, and a map of its ``reported`` series."""
+def _with_fields(entries: Column, others: Column, fields: list[str]) -> Column:
+    """A map of structs, each with the ``fields`` that its key has in the map ``others``."""
+
+    def extended(code: Column, entry: Column, other: Column) -> Column:
+        for field in fields:
+            entry = entry.withField(field, other[field])
+        return entry
+
+    return F.map_zip_with(entries, others, extended)
+
+
+def _by_code(name: str) -> Column:
+    pairs = F.expr(f"collect_list(struct(kpi_code, {name})) FILTER (WHERE {name} IS NOT NULL)")
+    return F.map_from_entries(pairs)
+
+
+def _records(series: DataFrame, registry: DataFrame, carried: Mapping[str, DataFrame]) -> DataFrame:
+    """One row per entity: its registry row, and by code its ``reported`` and ``carried`` rows."""
     # The registry rides along in the aggregation, which saves a join. Nothing would combine before
     # the shuffle, so the rows are moved first and gathered in place.
-    reported = F.expr("collect_list(struct(kpi_code, series)) FILTER (WHERE series IS NOT NULL)")
+    rows = series.unionByName(members(registry), allowMissingColumns=True)
+    for name, table in carried.items():
+        packed = table.select(*SERIES, F.struct(*table.drop(*SERIES).columns).alias(name))
+        rows = rows.unionByName(packed, allowMissingColumns=True)
     return (
-        series.unionByName(members(registry), allowMissingColumns=True)
-        .repartition("doncode")
+        rows.repartition("doncode")
         .groupBy("doncode")
         .agg(
             F.expr("count(registered) > 0 AS registered"),
             *[F.expr(f"max({name}) AS {name}") for name in ("nso_don_name", "zone", "iso_3")],
-            F.map_from_entries(reported).alias("reported"),
+            _by_code("series").alias("reported"),
+            *[_by_code(name).alias(name) for name in carried],
         )
     )

@@ -22,9 +22,9 @@ OVERRIDE = "override"
 FORCED = "forced"
 
 
-def prepare(panel: Panel, years: Sequence[int]) -> DataFrame:
-    """Every cell of ``years`` filled by the standard rule, with ``value`` and ``source``."""
-    return tag(impute(panel, years))
+def prepare(panel: Panel, years: Sequence[int], measures: list[str] | None = None) -> DataFrame:
+    """The filled cells of ``years``, of all or some ``measures``, with ``value`` and ``source``."""
+    return tag(impute(panel, years, measures))
 
 
 def tag(filled_cells: DataFrame) -> DataFrame:
@@ -42,25 +42,19 @@ def corrected(
 ) -> DataFrame:
     """The release of ``year``, of all or some ``measures``, with that year's corrections applied.
 
-    The gaps of registered ``forced_entities`` are filled first, whatever they submitted.
+    The gaps of registered ``forced_entities`` are filled first, whatever they submitted. Then the
+    last correction of each cell sets its value, or blanks it. The source tag stays.
     """
-    cells = impute(panel, [year], measures)
+    in_force = _in_force(overrides.where(F.col("kpi_year") == year))
+    cells = impute(panel.carrying(in_force.drop("kpi_year", "entered_at")), [year], measures)
     if forced_entities is not None:
         cells = _force(cells, forced_entities, panel.policy.lookback)
-    if measures is not None:
-        overrides = overrides.where(F.col("kpi_code").isin(measures))
-    return apply_overrides(tag(cells), overrides.where(F.col("kpi_year") == year))
-
-
-def apply_overrides(release: DataFrame, overrides: DataFrame) -> DataFrame:
-    """Let the last correction of each cell set its value, or blank it. The source tag stays."""
     overridden = F.isnotnull("override_seq")
     changed = {
         "value": F.when(overridden, F.col("override_value")).otherwise(F.col("value")),
         "method": F.when(overridden, OVERRIDE).otherwise(F.col("method")),
     }
-    matched = release.join(_in_force(overrides), CELL, "left")
-    return matched.withColumns(changed).select(release.columns)
+    return tag(cells).withColumns(changed).drop("override_seq", "override_value")
 
 
 def with_overridden(cells: DataFrame, overrides: DataFrame) -> DataFrame:

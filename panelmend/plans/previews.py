@@ -67,9 +67,8 @@ def stale_sources(
     A release compares figures only, so it never sends these cells again.
     """
     inputs = Inputs(spark, data_dir, policy)
-    panel = inputs.panel()
-    corrected = release.corrected(panel, inputs.read(OVERRIDES), year)
-    return changes.mistagged(corrected, inputs.read(PUBLISHED), panel.indicators.measures, year)
+    panel = changes.beside_published(inputs.panel(), inputs.read(PUBLISHED), year)
+    return changes.mistagged(release.corrected(panel, inputs.read(OVERRIDES), year))
 
 
 def orphaned_published(
@@ -127,8 +126,7 @@ def _compared(inputs: Inputs, year: int) -> DataFrame:
 
 
 def _described(inputs: Inputs, year: int, only: str | None = None) -> DataFrame:
-    panel = inputs.panel()
+    panel = changes.beside_two_years(inputs.panel(), inputs.read(PUBLISHED), year)
     measures = [measure for measure in panel.indicators.measures if only in (None, measure)]
     corrected = release.corrected(panel, inputs.read(OVERRIDES), year, measures)
-    described = changes.describe_changes(corrected, inputs.read(PUBLISHED), measures, year)
-    return described.drop("kpi_year", "source", "method")
+    return changes.describe_changes(corrected).drop("kpi_year", "source", "method")

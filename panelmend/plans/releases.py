@@ -140,8 +140,7 @@ def incremental_release(
         spark, inputs.panel, lambda: publisher.published(inputs.read(PUBLISHED))
     )
     forced = inputs.read(FORCED) if force else None
-    cells = release.corrected(panel, inputs.read(OVERRIDES), year, forced_entities=forced)
-    compared = changes.compare(cells, published, panel.indicators.measures, year)
+    compared = changes.compare_corrected(panel, inputs.read(OVERRIDES), published, year, forced)
     return publisher.start_run(year).release(changes.change_set(compared), hold)
 
 
@@ -273,12 +272,10 @@ def refresh_published_year(
     inputs = Inputs(spark, data_dir, policy).checked(*PANEL_TABLES, PUBLISHED)
     publisher = Publisher.open(spark, target, analyst)
     published = publisher.published(inputs.read(PUBLISHED))
-    panel = inputs.panel()
+    panel = changes.beside_published(inputs.panel(), published, year)
     measures = public_measures(published, panel.indicators.measures, year)
     run = publisher.start_run(year)
-    preview = run.keep(
-        "preview", changes.compare(release.prepare(panel, [year]), published, measures, year)
-    )
+    preview = run.keep("preview", changes.compare(release.prepare(panel, [year], measures)))
     return run.release(changes.change_set(preview))
 
 
@@ -325,8 +322,8 @@ def release_from_replies(
     landed = Inputs(spark, data_dir).checked(REPLIES).read(REPLIES)
     publisher = Publisher.open(spark, target, analyst)
     panel, published = _unpacked(landed, publisher, policy)
-    prepared = release.prepare(panel, [year])
-    compared = changes.compare(prepared, published, panel.indicators.measures, year)
+    prepared = release.prepare(changes.beside_published(panel, published, year), [year])
+    compared = changes.compare(prepared)
     return publisher.start_run(year).release(changes.change_set(compared))
 
 
@@ -353,11 +350,12 @@ def reviewed_release(
     if approve:
         return publisher.held_run(year, approve).approve()
     panel, published = _unpacked(inputs.read(REPLIES), publisher, policy)
-    run, indicators = publisher.start_run(year), panel.indicators
+    run, panel = publisher.start_run(year), changes.beside_two_years(panel, published, year)
     cells = release.corrected(panel, inputs.read(OVERRIDES), year, None, inputs.read(FORCED))
-    cells = run.keep("preview", cells.select(*CELL, "value", "source", "method"))
-    run.keep("impact", changes.impact_on_totals(cells, published, indicators, year))
-    return run.release(changes.describe_changes(cells, published, indicators.measures, year), hold)
+    shown = [*CELL, "value", "source", "method", "published_value", "previous_value"]
+    cells = run.keep("preview", cells.select(shown))
+    run.keep("impact", changes.impact_on_totals(cells, published, panel.indicators, year))
+    return run.release(changes.describe_changes(cells), hold)
 
 
 def publish_cells(

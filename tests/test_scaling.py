@@ -100,6 +100,17 @@ def test_a_release_is_prepared_with_two_shuffles_and_no_join(spark, sample_dir,
     assert "partial_min_by" in plan
 
 
+@pytest.mark.parametrize(
+    ("job", "sparse_inputs"),
+    [(releases.release_wide, 2), (previews.diff_published, 3), (previews.change_report, 4)],
+)
+def test_dense_cells_are_never_shuffled(spark, sample_dir, capsys, job, sparse_inputs):
+    with settings(spark, NO_SHORTCUTS):
+        plan = plan_of(job(spark, sample_dir), capsys)
+    assert plan.count("- Exchange") == sparse_inputs + 1 and "Join" not in plan
+    assert plan.rindex("- Generate") < plan.index("- Exchange")
+
+
 def test_one_measure_loads_the_history_of_three_codes(spark, sample_dir, capsys):
     plan = plan_of(previews.material_changes(spark, sample_dir), capsys)
     wanted = "In(kpi_code, [KPI_ClimateHeat_CPD,KPI_NSGS_WasSubmitted,KPI_WasSubmitted])"
