@@ -17,8 +17,8 @@ from panelmend.llm.arrays import block_slices
 from panelmend.operators.skew import HotKeys
 from panelmend.session import scratch_folder
 
-# Any process may keep a few values per shard. Past this many, shards grow instead.
-MAX_SHARDS = 200_000
+# The most tasks that a step is given, so any process may keep a few values per task.
+MAX_TASKS = 200_000
 
 # The most that is ever broadcast, as counted in an executor's memory.
 _BROADCAST_BYTES = 128_000_000
@@ -69,13 +69,22 @@ def map_groups(
 def map_shards(
     rows: DataFrame, shards: int, function: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
-    """Run ``function`` on the rows of each ``shard`` number, every one in a task of its own."""
-    return map_groups(rows.repartitionById(shards, "shard"), ["shard"], function, schema)
+    """Run ``function`` on the rows of each ``shard`` number, every one in a task of its own.
+
+    Where there are more shards than ``MAX_TASKS``, a task takes several, one after another.
+    """
+    dealt = rows.repartitionById(task_count(shards), "shard")
+    return map_groups(dealt, ["shard"], function, schema)
 
 
 def shard_count(amount: int, per_shard: int, at_least: int = 1) -> int:
     """How many shards it takes to hold ``amount``."""
-    return min(max(math.ceil(amount / per_shard), at_least), MAX_SHARDS)
+    return max(math.ceil(amount / per_shard), at_least)
+
+
+def task_count(parts: int) -> int:
+    """How many tasks to share so many ``parts`` of the work between."""
+    return min(max(parts, 1), MAX_TASKS)
 
 
 def cores(rows: DataFrame) -> int:

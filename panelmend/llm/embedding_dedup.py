@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from panelmend.llm.array_files import map_arrays, save_arrays
 from panelmend.llm.arrays import from_lists, mix
-from panelmend.llm.cluster import Batches, map_batches, map_groups, salted_join, shard_count, stored
+from panelmend.llm.cluster import Batches, map_batches, map_groups, salted_join, stored, task_count
 from panelmend.llm.components import with_component
 from panelmend.llm.hnsw import BATCH, DEGREE, Hnsw
 from panelmend.sinks.table import output_folder
@@ -94,7 +94,7 @@ def _build_shards(distinct: DataFrame, search: Search, shard_vectors: int) -> Da
     dealt = placed.select("space", shard, *_IDENTITY, "vector")
     # Graphs cost far more than their bytes suggest, so Spark must not merge these partitions.
     shards = spaces.agg(F.sum("shards")).first()[0] or 0
-    tasks = shard_count(min(shards, distinct.count() // BATCH), 1)
+    tasks = task_count(min(shards, distinct.count() // BATCH))
     folder = output_folder(distinct.sparkSession, None, "graphs")
     task = partial(_build, folder.uri(), search.cosine)
     dealt = dealt.repartitionByRange(tasks, "space", "shard")
@@ -107,7 +107,7 @@ def _search_shards(shards: DataFrame, search: Search) -> DataFrame:
     later = shards.selectExpr("space", "explode(sequence(0, shard)) AS shard", "file AS query_file")
     turns = shards.join(later, ["space", "shard"])
     count, vectors = turns.agg(F.count("*"), F.sum("size")).first()
-    tasks = shard_count(min(count, (vectors or 0) // BATCH), 1)
+    tasks = task_count(min(count, (vectors or 0) // BATCH))
     return map_batches(
         turns.select("file", "query_file").repartitionByRange(tasks, "file", "query_file"),
         partial(_search, search),

@@ -43,6 +43,7 @@ from panelmend.llm.cluster import (
     map_batches,
     map_shards,
     shard_count,
+    task_count,
     text_bytes,
     texts_of,
 )
@@ -154,7 +155,8 @@ class NgramModel:
 
 def _shard_bounds(texts: DataFrame, shard_bytes: int) -> np.ndarray:
     total = text_bytes(texts)
-    shards = shard_count(total, shard_bytes, at_least=cores(texts))
+    # Every task holds the bounds of all shards, so past the number of tasks shards grow instead.
+    shards = task_count(shard_count(total, shard_bytes, at_least=cores(texts)))
     sample = texts.sample(min(1.0, shards * _SAMPLE_BYTES_PER_SHARD / max(total, 1)), seed=0)
     pairs = map_batches(sample, _sample_pairs, "pair binary").limit(shards * _SAMPLE_KEYS_PER_SHARD)
     keys = np.append(np.uint64([BEGIN, 0]), from_bytes(pairs.toArrow()["pair"], np.uint64)[0])

@@ -58,7 +58,7 @@ def reduced_sets(
     """``doc_id``, ``n_shingles``, ``n_shared``, rising ``tokens`` and their ``weights`` per row.
 
     A document that shares less than ``percent`` of its shingles is similar to none and is given
-    no tokens. One task takes the shingles of ``shard_bytes`` of text.
+    no tokens. A task holds the shingles of ``shard_bytes`` of text at a time, in any corpus.
     """
     shards = shard_count(text_bytes(texts_of(docs)), shard_bytes, at_least=cores(docs))
     # Sorting makes a retried task cut the same blocks, in whatever order its rows arrive.
@@ -78,29 +78,29 @@ def reduced_sets(
 
 
 def _send_shingles(width: int, shards: int, batches: Batches) -> Batches:
-    """One row per block and shard. One of a block's rows also carries its documents' circles."""
+    """Per block, a row for each shard that gets any shingle, and one with its documents."""
     for number, block in enumerate(text_blocks(batches)):
         shingles, doc = _distinct_shingles(block["text"], width)
         offsets = runs(shingles)
         circles, members = _circles(doc, offsets, block.num_rows)
         shingles = shingles[offsets[:-1]]
-        shard = ((shingles >> (64 - _CIRCLE_BITS)) * shards) >> _CIRCLE_BITS
-        cuts = np.searchsorted(shard, np.arange(shards + 1, dtype=np.uint64))
+        shard = ((shingles >> 32) * shards) >> 32
+        cuts = np.append(runs(shard), len(shard))
         name = (block["partition"][0].as_py() << 32) + number
-        has_roster = np.arange(shards) == int(mix(np.array([name]))[0]) % shards
+        receivers = np.append(shard[cuts[:-2]], mix(np.array([name])) % shards)
         roster = pa.StructArray.from_arrays(
             [block["doc_id"], np.bincount(doc, minlength=block.num_rows), members],
             ["doc_id", "n_shingles", "circles"],
         )
         yield pa.record_batch(
             {
-                "shard": np.arange(shards, dtype=np.int32),
-                "block": np.full(shards, name),
+                "shard": receivers.astype(np.int32),
+                "block": np.full(len(receivers), name),
                 "shingles": to_bytes((shingles << _CIRCLE_BITS) | np.uint64(circles), cuts),
                 "holders": to_bytes(np.diff(offsets).clip(max=0xFFFF).astype(np.uint16), cuts),
-                "roster": to_lists(roster, offsets_of(has_roster * block.num_rows)),
+                "roster": to_lists(roster, np.pad([block.num_rows], (len(receivers), 0))),
             }
-        ).filter(has_roster | (np.diff(cuts) > 0))
+        )
 
 
 def _distinct_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:

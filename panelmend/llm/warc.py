@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from panelmend import task_files
 from panelmend.llm import warc_records
 from panelmend.llm.arrays import BLOCK_BYTES, block_slices
-from panelmend.llm.cluster import Batches, is_small, map_batches, salted_join, shard_count, stored
+from panelmend.llm.cluster import Batches, is_small, map_batches, salted_join, stored, task_count
 from panelmend.llm.warc_records import Frame, InvalidRecord
 from panelmend.sinks.table import output_folder
 
@@ -107,7 +107,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
     frame or record gives a row with only ``path``, ``offset`` and ``error``, and reading goes on.
     """
     paths = archives.select("path").dropna()
-    spread = paths.repartitionByRange(shard_count(paths.count(), 1), "path")
+    spread = paths.repartitionByRange(task_count(paths.count()), "path")
     return map_batches(spread, _read, from_arrow_schema(_RECORDS).toDDL())
 
 
