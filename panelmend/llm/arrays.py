@@ -13,12 +13,12 @@ BLOCK_BYTES = 6_000_000
 ArrowColumn = pa.Array | pa.ChunkedArray
 
 
-def block_slices(texts: pa.Array) -> Iterator[slice]:
-    """Consecutive rows with ``BLOCK_BYTES`` of text at most; a longer text is a block by itself."""
+def block_slices(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Consecutive rows with ``block_bytes`` of text at most; a longer text is a block by itself."""
     offsets = offsets_of(pc.binary_length(texts).fill_null(0).to_numpy())
     start = 0
     while start < len(texts):
-        fitting = np.searchsorted(offsets, offsets[start] + BLOCK_BYTES, "right") - 1
+        fitting = np.searchsorted(offsets, offsets[start] + block_bytes, "right") - 1
         stop = max(start + 1, int(fitting))
         yield slice(start, stop)
         start = stop

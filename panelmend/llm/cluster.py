@@ -23,6 +23,9 @@ MAX_TASKS = 200_000
 # The most that is ever broadcast, as counted in an executor's memory.
 _BROADCAST_BYTES = 128_000_000
 
+# Work that treats each text by itself gains nothing from large blocks, and saves memory in small.
+_SMALL_BLOCK_BYTES = 1_000_000
+
 _PACKAGE = Path(__file__).parent.parent
 _has_package: WeakSet[SparkContext] = WeakSet()
 
@@ -47,12 +50,12 @@ def map_batches(rows: DataFrame, function: Callable[[Batches], Batches], schema:
 
 
 def map_texts(text: Column, function: Callable[[pa.Array], pa.Array], data_type: str) -> Column:
-    """``function`` of a text column, evaluated a block at a time."""
+    """``function`` of a text column, evaluated a small block of whole texts at a time."""
     _ship_package(SparkSession.active())
 
     def by_block(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in columns:
-            yield from (function(texts[rows]) for rows in block_slices(texts))
+            yield from (function(texts[rows]) for rows in block_slices(texts, _SMALL_BLOCK_BYTES))
 
     # The mark stops the optimizer from copying the call into every filter on its result.
     return F.arrow_udf(by_block, data_type).asNondeterministic()(text)
