@@ -28,17 +28,28 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def linked_credentials(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document, how many strong findings of each kind it has, their digest, and all spans."""
+    """Per document, how many strong findings of each kind it has, their digest, and all spans.
+
+    A strong finding's span is its whole match, so that of an assignment begins with the name.
+    """
     found = credentials.find_credentials(read_table(spark, data_dir, "documents"))
     strong = F.filter("findings", lambda finding: finding.strong)
     kinds = [shape.kind for shape in credentials.SHAPES if shape.strong]
+    kind_order = F.lit([shape.kind for shape in credentials.SHAPES])
 
     def count(kind: str) -> Column:
         return F.size(F.filter("findings", lambda finding: finding.kind == kind)).cast("long")
 
+    def span(finding: Column) -> Column:
+        start = F.when(finding.strong, finding.match_start).otherwise(finding.start)
+        return F.struct(
+            start.alias("start"),
+            F.array_position(kind_order, finding.kind).alias("rank"),
+            F.concat_ws(":", finding.kind, start, finding.end).alias("text"),
+        )
+
     def listed(findings: Column) -> Column:
-        spans = F.transform(findings, lambda at: F.concat_ws(":", at.kind, at.start, at.end))
-        return F.array_join(spans, ",")
+        return F.array_join(F.sort_array(F.transform(findings, span))["text"], ",")
 
     return found.select(
         "doc_id",

@@ -17,13 +17,16 @@ OPAQUE = "q7Zr2LmX9vKd4TsB8wNc1HyF6uJe3PgA5oVi0RxW"
 HEX = "0123456789abcdef" * 2
 
 
-def strong_spans(text):
-    """Each pattern's leftmost matches, with those that are too short dropped afterwards."""
+def strong_spans(text, whole=False):
+    """Each pattern's leftmost matches, with those that are too short dropped afterwards.
+
+    An assignment's span is that of its value, unless the ``whole`` match is asked for.
+    """
     name = "(password|passwd|secret|token|api_?key)"
     assign = name + r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
     rules = [("assign", f"(?ai){assign}", 2, 6), ("access", "AKIA[A-Z0-9]+", 0, 20)]
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole else group))
         for kind, pattern, group, least in [*rules, ("hex", "[0-9a-f]+", 0, 24)]
         for match in re.finditer(pattern, text or "")
         if len(match[group]) >= least
@@ -80,7 +83,7 @@ def test_strong_findings_are_the_leftmost_matches(text):
 def test_the_sample_documents_have_the_spans_of_a_plain_scan(spark, sample_dir):
     expected = []
     for doc_id, text in sample_rows(sample_dir):
-        spans = strong_spans(text)
+        spans = strong_spans(text, whole=True)
         listed = ",".join("{}:{}:{}".format(*span) for span in spans)
         counts = [[span[0] for span in spans].count(kind) for kind in ("assign", "access", "hex")]
         expected.append((doc_id, *counts, hashlib.sha256(listed.encode()).hexdigest(), listed))
@@ -88,6 +91,26 @@ def test_the_sample_documents_have_the_spans_of_a_plain_scan(spark, sample_dir):
     assert rows_of(queries.linked_credentials(spark, sample_dir)) == expected
 
 
+def test_an_assignment_is_listed_from_its_name_and_sorted_by_it(spark, tmp_path):
+    # A text, its counts, its strong spans, and all its spans where there are more.
+    cases = [
+        (None, (0, 0, 0), "", None),
+        ("token=plums", (0, 0, 0), "", None),
+        ("token=plums4", (1, 0, 0), "assign:0:12", None),
+        ('{"db_PASSWD": "plums42"}', (1, 0, 0), "assign:5:22", None),
+        (f"🙂 Token = '{HEX}'", (1, 0, 1), "assign:2:43,hex:11:43", None),
+        (f"apikey:{ACCESS}", (1, 1, 0), "assign:0:27,access:7:27", None),
+        ("login: maria\npassword: plums42", (1, 0, 0), "assign:13:30", "account:7:12,assign:13:30"),
+        ("user=token:plums42", (1, 0, 0), "assign:5:18", "assign:5:18,account:5:10"),
+    ]
+    docs = documents(spark, [(doc_id, case[0]) for doc_id, case in enumerate(cases)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    assert rows_of(queries.linked_credentials(spark, str(tmp_path))) == [
+        (doc_id, *counts, hashlib.sha256(strong.encode()).hexdigest(), spans or strong)
+        for doc_id, (_, counts, strong, spans) in enumerate(cases)
+    ]
+
+
 def test_every_odd_row_is_scanned_and_only_findings_are_redacted(spark):
     crowded = f"user=maria token={HEX} " * 5000
     docs = documents(spark, [*odd_rows(), (90, crowded), (91, f"é secret: {HEX}x, {ACCESS}!")])
