stream_publish_lag: stop rereading saves and posts

Symptom: Catching up on 5.3 million saves and posts read 20.9 million rows.
Evidence: The ledger of saves and the ledger of posts each scanned both inputs (5,343,112 rows twice). All 4,377,651 recorded saves were then read twice more, for hot keys and for the join, however far they lay from any post.
Fix: One ledger records both kinds in one pass, and only saves in weeks near a new post are read back. Copies are dropped by sorting, which makes room for the extra column. Existing stream folders are carried over on their next start.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1014 -> 872 s, shuffle 5.26 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 3.14 -> 1.20 GB, longest task 14 -> 20 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 4592 -> 3597 s, shuffle 31.67 -> 23.58 GB, spill 0.00 -> 0.00 GB, read 20.68 -> 7.45 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 705 -> 570 MB; with hot keys, at 1 GB of input CPU 1019 -> 929 s, shuffle 5.08 -> 3.74 GB, spill 0.00 -> 0.00 GB, read 3.08 -> 1.17 GB, longest task 15 -> 21 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -1,9 +1,10 @@
 """A stream's memory of the rows it has seen, kept in a table rather than on the executors."""
 
 import math
+from collections import defaultdict
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelmend.folders import Location
@@ -23,31 +24,37 @@ class Ledger:
 
     It is divided into quarters of ``time_column``, sorted by week. A batch opens only the files of
     the quarters that it touches itself, and Parquet can skip the other weeks within those.
+
+    Rows of several kinds can share a ledger, so that one pass over a batch records them all. Each
+    value of ``kind_column`` then has ids and files of its own.
     """
 
     folder: Location
     id_column: str
     time_column: str
+    kind_column: str | None = None
 
     @property
     def table(self) -> Table:
         """The recorded rows, each with its ``quarter`` and ``week``."""
-        return Table(self.folder, ["quarter"])
+        return Table(self.folder, self._with_kind("quarter"))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
         """One copy of each of ``rows`` that has not been recorded yet."""
+        once = _one_copy(rows, self.id_column)
         if not self.table.exists():
-            return rows.distinct()
-        # A copy has the time of its original.
-        nearby = self.table.read().where(_in_weeks_of(rows, self.time_column))
-        return rows.distinct().join(nearby, self.id_column, "anti").select(rows.columns)
+            return once
+        # A copy has the time and the kind of its original.
+        near = _in_weeks_of(rows, self.time_column, kind_column=self.kind_column)
+        nearby, key = self.table.read().where(near), self._with_kind(self.id_column)
+        return once.join(nearby, key, "anti").select(rows.columns)
 
     def record(self, rows: DataFrame, batch: int) -> None:
         """Note ``rows``, which must be unseen, as seen."""
-        dated = rows.withColumn("week", _week(self.time_column))
-        dated = dated.withColumn("quarter", F.floor(F.col("week") / _QUARTER_WEEKS))
-        arranged = dated.hint("rebalance", "quarter").sortWithinPartitions("quarter", "week")
-        self.table.append(arranged, batch)
+        week, parts = _week(self.time_column), self.table.partition_by
+        dated = rows.withColumn("quarter", F.floor(week / _QUARTER_WEEKS))
+        arranged = dated.hint("rebalance", *parts).sortWithinPartitions(*parts, week)
+        self.table.append(arranged.withColumn("week", week), batch)
 
     def admit(self, rows: DataFrame, batch: int) -> DataFrame:
         """Record and return the unseen ``rows``; a replay of ``batch`` gets the same ones."""
@@ -55,17 +62,43 @@ class Ledger:
             self.record(self.unseen(rows), batch)
         return self.table.last_write().drop("quarter", "week")
 
+    def near(self, rows: DataFrame, time_column: str, within_micros: int) -> DataFrame:
+        """From all batches, at least all rows within ``within_micros`` of any of ``rows``."""
+        return _near(self.table.read(), rows, time_column, within_micros)
+
     def earlier_near(self, rows: DataFrame, time_column: str, within_micros: int) -> DataFrame:
         """From earlier batches, at least all rows within ``within_micros`` of any of ``rows``."""
-        near = _in_weeks_of(rows, time_column, margin=math.ceil(within_micros / _WEEK_MICROS))
-        return self.table.before_last_write().where(near).drop("quarter", "week")
+        return _near(self.table.before_last_write(), rows, time_column, within_micros)
+
+    def _with_kind(self, column: str) -> list[str]:
+        return [column, self.kind_column] if self.kind_column else [column]
+
+
+def _one_copy(rows: DataFrame, id_column: str) -> DataFrame:
+    """``distinct`` by sorting, which holds less per row. Copies still go before the shuffle."""
+    copies = Window.partitionBy(id_column, *rows.drop(id_column).columns).orderBy(id_column)
+    return rows.withColumn("_copy", F.row_number().over(copies)).where("_copy = 1").drop("_copy")
+
+
+def _near(recorded: DataFrame, rows: DataFrame, time_column: str, within_micros: int) -> DataFrame:
+    near = _in_weeks_of(rows, time_column, margin=math.ceil(within_micros / _WEEK_MICROS))
+    return recorded.where(near).drop("quarter", "week")
 
 
 def _week(time_column: str) -> Column:
     return F.expr(f"unix_micros({time_column}) div {_WEEK_MICROS}")
 
 
-def _in_weeks_of(rows: DataFrame, time_column: str, margin: int = 0) -> Column:
-    touched = rows.select(_week(time_column)).distinct().collect()
-    weeks = {week + step for (week,) in touched for step in range(-margin, margin + 1)}
-    return is_among("quarter", {week // _QUARTER_WEEKS for week in weeks}) & is_among("week", weeks)
+def _in_weeks_of(
+    rows: DataFrame, time_column: str, margin: int = 0, kind_column: str | None = None
+) -> Column:
+    """A filter for the weeks that ``rows`` touch; given a ``kind_column``, kind by kind."""
+    kind = F.col(kind_column) if kind_column else F.lit("any")
+    touched = defaultdict(set)
+    for name, week in rows.select(kind, _week(time_column)).distinct().collect():
+        touched[name].update(range(week - margin, week + margin + 1))
+    near = F.lit(False)
+    for name, weeks in touched.items():
+        quarters = {week // _QUARTER_WEEKS for week in weeks}
+        near |= (kind == name) & is_among("quarter", quarters) & is_among("week", weeks)
+    return near

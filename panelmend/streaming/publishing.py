@@ -1,8 +1,11 @@
 """Streams on the way out: the outcomes of attempts to publish."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelmend.folders import Location
 from panelmend.functions.codes import CELL, PUBLISHED_SUFFIX, plain_code
 from panelmend.functions.times import HOUR_MICROS, period_start
 from panelmend.operators import attempts, cells, published
@@ -88,9 +91,11 @@ def stream_publish_lag(
     """
     inputs = Inputs(spark, data_dir).checked(VALUES, ATTEMPTS)
     folder = stream_folder(spark, out, f"stream_publish_lag_{within_hours}h")
-    save_ledger = Ledger(folder / "saves", "seq", "saved_at")
-    post_ledger = Ledger(folder / "posts", "attempt_id", "posted_at")
+    # Every pass over a batch reads the files of both inputs, so one ledger takes both in one pass.
+    ledger = Ledger(folder / "events", "id", "happened_at", kind_column="is_post")
     pairs = Table(folder / "pairs")
+    if pairs.exists() and not ledger.table.exists():
+        _take_over_separate_ledgers(folder, ledger, pairs.last_batch())
     within = within_hours * HOUR_MICROS
     saves = cells.saves_with_text(inputs.stream(VALUES, schedule.files_per_batch)).select(
         "seq", *CELL, "saved_at"
@@ -103,18 +108,49 @@ def stream_publish_lag(
     )
 
     def match(events: DataFrame, batch: int) -> None:
-        new_saves, new_posts = side_by_side(
-            spark,
-            lambda: save_ledger.admit(events.select(saves.columns).dropna(), batch),
-            lambda: post_ledger.admit(events.select(posts.columns).dropna(), batch),
-        )
-        found = attempts.posts_after_saves(new_saves, new_posts, within)
-        if pairs.exists():
-            near_posts = post_ledger.earlier_near(new_saves, "saved_at", within)
-            near_saves = save_ledger.earlier_near(new_posts, "posted_at", within)
-            found = found.union(attempts.posts_after_saves(new_saves, near_posts, within))
-            found = found.union(attempts.posts_after_saves(near_saves, new_posts, within))
-        pairs.append(found, batch)
+        new = ledger.admit(_ledger_entries(events), batch)
+        new_saves, new_posts = _saves_among(new), _posts_among(new)
+
+        def of_new_posts() -> DataFrame:
+            near_saves = _saves_among(ledger.near(new_posts, "posted_at", within))
+            return attempts.posts_after_saves(near_saves, new_posts, within)
+
+        def of_earlier_posts() -> DataFrame:
+            near_posts = _posts_among(ledger.earlier_near(new_saves, "saved_at", within))
+            return attempts.posts_after_saves(new_saves, near_posts, within)
+
+        searches = [of_new_posts, of_earlier_posts] if pairs.exists() else [of_new_posts]
+        pairs.append(reduce(DataFrame.union, side_by_side(spark, *searches)), batch)
 
     schedule.run(saves.unionByName(posts, allowMissingColumns=True), match, folder)
     return pairs.read()
+
+
+def _ledger_entries(events: DataFrame) -> DataFrame:
+    return events.selectExpr(
+        "attempt_id IS NOT NULL AS is_post",
+        "coalesce(seq, attempt_id) AS id",
+        *CELL,
+        "coalesce(saved_at, posted_at) AS happened_at",
+    ).dropna()
+
+
+def _saves_among(entries: DataFrame) -> DataFrame:
+    return entries.where("NOT is_post").selectExpr("id AS seq", *CELL, "happened_at AS saved_at")
+
+
+def _posts_among(entries: DataFrame) -> DataFrame:
+    posts = entries.where("is_post")
+    return posts.selectExpr("id AS attempt_id", *CELL, "happened_at AS posted_at")
+
+
+def _take_over_separate_ledgers(folder: Location, ledger: Ledger, last_paired: int) -> None:
+    """Let a stream go on whose folder holds one ledger of saves and another of posts.
+
+    A batch that they took after ``last_paired`` is left out, as the stream will replay it.
+    """
+    saves, posts = [
+        table.read() if table.has_taken(last_paired) else table.before_last_write()
+        for table in (Table(folder / "saves"), Table(folder / "posts"))
+    ]
+    ledger.record(_ledger_entries(saves.unionByName(posts, allowMissingColumns=True)), last_paired)
