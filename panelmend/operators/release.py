stale_overrides: drop unaffected saves before the shuffle

Symptom: Shuffle jumped from 0.16 to 153 MB between 0.005 and 0.064 GB of input, a growth power of 2.70.
Evidence: Once the corrections outgrew Spark's automatic broadcast, all 4,027,434 readable saves were shuffled and sorted to yield 2,152 rows.
Fix: The scan keeps only saves later than the earliest correction under their cell's hash. That lookup never exceeds 500,000 rows; beyond that, cells share buckets and more saves pass. The exact, salted join still decides the result.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 474 -> 327 s, shuffle 1.62 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.75 -> 0.75 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 336 -> 104 MB; at 6 GB of input CPU 1678 -> 1200 s, shuffle 9.76 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 4.48 -> 4.50 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 370 -> 370 MB; with hot keys, at 1 GB of input CPU 458 -> 299 s, shuffle 1.57 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.74 -> 0.74 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 370 -> 104 MB.

@@ -21,6 +21,9 @@ SOURCE_IMPUTED = "I"
 OVERRIDE = "override"
 FORCED = "forced"
 
+# However many corrections there are, no more buckets than these are broadcast, each of two numbers.
+_MOST_BUCKETS = 500_000
+
 
 def prepare(panel: Panel, years: Sequence[int], measures: list[str] | None = None) -> DataFrame:
     """The filled cells of ``years``, of all or some ``measures``, with ``value`` and ``source``."""
@@ -90,6 +93,7 @@ def overtaken_overrides(values: DataFrame, overrides: DataFrame) -> DataFrame:
     """The corrections in force whose cell has had a readable figure saved since."""
     saves = values.selectExpr(*CELL, "seq", "value", "saved_at")
     hot = HotKeys.find(saves, CELL)
+    saves = _possibly_later(saves, overrides)
     # Copies of one save would share a salt, so those of hot cells are collapsed first.
     saves = saves.where(~hot.is_hot()).union(saves.where(hot.is_hot()).distinct())
     latest = F.max(F.struct("saved_at", "seq", "number"))
@@ -107,6 +111,20 @@ def overtaken_overrides(values: DataFrame, overrides: DataFrame) -> DataFrame:
     )
 
 
+def _possibly_later(saves: DataFrame, overrides: DataFrame) -> DataFrame:
+    """At least the saves that follow a correction of their cell, picked without shuffling them.
+
+    Each corrected cell is a bucket, or shares one with others if there are too many. A save is
+    kept if it follows the earliest correction in its bucket.
+    """
+    bucket = F.xxhash64(*SERIES, F.col("kpi_year").cast("bigint"))
+    if overrides.count() > _MOST_BUCKETS:
+        bucket = F.pmod(bucket, F.lit(_MOST_BUCKETS))
+    buckets = overrides.groupBy(bucket.alias("bucket")).agg(F.min("entered_at").alias("earliest"))
+    follows = (bucket == F.col("bucket")) & F.expr("saved_at > earliest")
+    return saves.join(F.broadcast(buckets), follows, "semi")
+
+
 def _force(cells: DataFrame, forced_entities: DataFrame, lookback: int) -> DataFrame:
     listed = forced_entities.selectExpr("doncode", "true AS listed").distinct()
     is_open = F.expr("registered AND listed AND filled IS NULL")
