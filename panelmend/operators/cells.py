release_vintages: shuffle the cells twice, not three times

Symptom: Replaying the monthly refreshes shuffled 112 MB for 64 MB of input.
Evidence: The same readings moved by cell (42 MB), by entity and code (43 MB) and by entity (27 MB), each row with its code's name, along with flags of earlier years that no fill reads.
Fix: Cells go straight to their entity, together with the registry, and become series there. They carry a number for their code, and the unused flags stay behind. Repeated saves still collapse before the first shuffle, and nothing is broadcast.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 699 -> 650 s, shuffle 1.18 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.38 -> 0.38 GB, longest task 19 -> 30 s, peak JVM execution memory of a task 671 -> 570 MB; at 6 GB of input CPU 2475 -> 2338 s, shuffle 7.24 -> 4.19 GB, spill 0.42 -> 0.32 GB, read 2.28 -> 2.28 GB, longest task 31 -> 45 s, peak JVM execution memory of a task 885 -> 839 MB; with hot keys, at 1 GB of input CPU 695 -> 675 s, shuffle 1.02 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.37 -> 0.37 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 570 -> 503 MB.

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelmend.functions.codes import CELL, SERIES
+from panelmend.functions.frames import constant
 from panelmend.functions.parsing import has_text, moment_of, number_of
 
 
@@ -63,19 +64,39 @@ def resolve_series(values: DataFrame, codes: Sequence[str] | None, years: range)
     return _readings(values, codes, years).groupBy(*SERIES).agg(firsts.alias("series"))
 
 
-def resolve_series_as_of(
-    values: DataFrame, codes: Sequence[str] | None, years: range, cutoffs: Sequence[date]
+def resolve_cells_as_of(
+    values: DataFrame, codes: Sequence[str], years: range, cutoffs: Sequence[date]
 ) -> DataFrame:
-    """Series with one block of ``years`` per cutoff, from what was saved before that day in UTC."""
+    """One row per cell with its reading ``by_cutoff``, from what was saved before that day in UTC.
+
+    A code is given as its ``code_number`` among ``codes``, which is less to shuffle than its name.
+    """
     firsts = _first_readings([f"saved_at < TIMESTAMP '{day} 00:00:00Z'" for day in cutoffs])
-    blocks = [f"in_{year}[{block}]" for block in range(len(cutoffs)) for year in years]
+    code_number = F.array_position(constant(codes, "array<string>"), F.col("kpi_code"))
     return (
         _readings(values, codes, years)
-        .groupBy(*CELL)
+        .groupBy("doncode", "kpi_year", code_number.cast("int").alias("code_number"))
         .agg(firsts.alias("by_cutoff"))
-        .groupBy(*SERIES)
+    )
+
+
+def resolve_series_as_of(
+    cells: DataFrame, codes: Sequence[str], years: range, cutoffs: Sequence[date]
+) -> DataFrame:
+    """Turn the rows of ``resolve_cells_as_of`` into series with one block of ``years`` per cutoff.
+
+    Rows of another table that were appended to ``cells`` keep their columns and get no series.
+    """
+    blocks = [f"in_{year}[{block}]" for block in range(len(cutoffs)) for year in years]
+    kept = cells.drop("kpi_year", "code_number", "by_cutoff").columns
+    return (
+        cells.groupBy(*kept, "code_number")
         .agg(*[F.expr(f"max(IF(kpi_year = {y}, by_cutoff, NULL)) AS in_{y}") for y in years])
-        .selectExpr(*SERIES, f"array({', '.join(blocks)}) AS series")
+        .select(
+            *kept,
+            F.element_at(constant(codes, "array<string>"), F.col("code_number")).alias("kpi_code"),
+            F.expr(f"IF(code_number IS NULL, NULL, array({', '.join(blocks)})) AS series"),
+        )
     )
 
 

@@ -5,7 +5,7 @@ into one record per entity, and only then is each record spread over years and c
 at most one entry per catalogue code, however many saves the entity has made.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelmend.functions.codes import SERIES
 from panelmend.functions.frames import constant
 from panelmend.functions.series import number_before
-from panelmend.operators.cells import resolve_series, resolve_series_as_of
+from panelmend.operators.cells import resolve_cells_as_of, resolve_series, resolve_series_as_of
 from panelmend.operators.indicators import Indicators
 from panelmend.policy import DEFAULT_POLICY, Policy, span
 
@@ -98,12 +98,21 @@ class Panel:
     def rows_as_of(self, year: int, cutoffs: Sequence[date]) -> DataFrame:
         """The panel rows of ``year`` as they stood at 00:00 UTC of each ``cutoff``."""
         loaded, codes = self.policy.window(year), self.indicators.measures
-        series = resolve_series_as_of(self._saves_to_load(codes, [year]), None, loaded, cutoffs)
+        flags = [self.policy.submitted_flag, self.policy.governance_flag]
+        known = sorted({*self.indicators.classified, *flags})
+        # Only measures are filled from earlier years; a flag counts in its own year alone.
+        is_needed = F.col("kpi_code").isin(codes) | (F.col("kpi_year") == year)
+        saves = self._saves_to_load(codes, [year]).where(is_needed)
         slots = [
             {"cutoff": cutoff.isoformat(), "slot": block * len(loaded) - 1}
             for block, cutoff in enumerate(cutoffs, start=1)
         ]
-        return self._rows(series, codes, constant(slots, "array<struct<cutoff: date, slot: int>>"))
+        return self._rows(
+            resolve_cells_as_of(saves, known, loaded, cutoffs),
+            codes,
+            constant(slots, "array<struct<cutoff: date, slot: int>>"),
+            assemble=lambda cells: resolve_series_as_of(cells, known, loaded, cutoffs),
+        )
 
     def _saves_to_load(self, codes: list[str], years: Sequence[int]) -> DataFrame:
         code = F.col("kpi_code")
@@ -117,13 +126,15 @@ class Panel:
         as_one = F.when(code.isin(wanted), code).otherwise(others[0])
         return self.values.where(code.isin(wanted) | admits).withColumn("kpi_code", as_one)
 
-    def _rows(self, series: DataFrame, codes: list[str], slots: Column) -> DataFrame:
+    def _rows(
+        self, series: DataFrame, codes: list[str], slots: Column, assemble: Callable | None = None
+    ) -> DataFrame:
         """Repeat each entity's record for those of ``slots`` in which it is a panel row."""
         carried = {
             f"carried_{number}": table.where(F.col("kpi_code").isin(codes))
             for number, table in enumerate(self.carried)
         }
-        records = _records(series, self.registry, carried)
+        records = _records(series, self.registry, carried, assemble)
         if self.registered_only:
             records = records.where("registered")
         else:
@@ -187,11 +198,22 @@ def _by_code(name: str) -> Column:
     return F.map_from_entries(pairs)
 
 
-def _records(series: DataFrame, registry: DataFrame, carried: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per entity: its registry row, and by code its ``reported`` and ``carried`` rows."""
+def _records(
+    series: DataFrame,
+    registry: DataFrame,
+    carried: Mapping[str, DataFrame],
+    assemble: Callable | None = None,
+) -> DataFrame:
+    """One row per entity: its registry row, and by code its ``reported`` and ``carried`` rows.
+
+    If ``series`` come in pieces, ``assemble`` makes them whole once they lie with their entity.
+    """
     # The registry rides along in the aggregation, which saves a join. Nothing would combine before
     # the shuffle, so the rows are moved first and gathered in place.
     rows = series.unionByName(members(registry), allowMissingColumns=True)
+    if assemble:
+        # The rows stay divided by entity, so they move again only to meet carried tables.
+        rows = assemble(rows.repartition("doncode"))
     for name, table in carried.items():
         packed = table.select(*SERIES, F.struct(*table.drop(*SERIES).columns).alias(name))
         rows = rows.unionByName(packed, allowMissingColumns=True)
